@@ -1,0 +1,14 @@
+"""Frames for reports that must show every category, even one without data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def fixed_rows(spark: SparkSession, **values: Sequence) -> DataFrame:
+    """One row for each combination of the given columns' values, to left-join measurements onto."""
+    rows = spark.range(1, numPartitions=1).drop("id")
+    for name, choices in values.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(choices))))
+    return rows

@@ -10,7 +10,7 @@ from starweave.models.als import fit_als
 from starweave.models.experiments import factor_errors
 from starweave.models.factors import AlsSettings, FactorModel
 from starweave.operators.ratings import PAIR, USER, usable_rows
-from starweave.operators.reports import fixed_rows
+from starweave.operators.frames import fixed_rows
 from starweave.sources.folders import Folder
 from starweave.sources.tables import replace_table
 from starweave.sources.versioned import VersionedTable

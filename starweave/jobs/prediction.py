@@ -46,7 +46,8 @@ def run_user_based(
 ) -> PredictionRun:
     """Predict from similar users. Pairs without evidence get 0, and those zeros count in the RMSE."""
     train, test = _load(spark, train_path, test_path, output, strict)
-    return _publish(user_based.predict_user_based(RatingMatrix.build(train), test, k, max_overlap), test, output)
+    model = user_based.UserBasedModel(RatingMatrix.build(train), k, max_overlap)
+    return _publish(model.predict(test), test, output)
 
 
 def run_item_based(
@@ -65,9 +66,8 @@ def run_item_based(
     predict for them from their ``k`` best neighbours.
     """
     train, test = _load(spark, train_path, test_path, output, strict)
-    matrix = RatingMatrix.build(train)
-    predictions = item_based.predict_item_based(matrix, test, k, max_overlap, overflow_threshold=overflow_threshold)
-    return _publish(predictions, test, output)
+    model = item_based.ItemBasedModel(RatingMatrix.build(train), k, max_overlap, overflow_threshold)
+    return _publish(model.predict(test), test, output)
 
 
 def run_als(

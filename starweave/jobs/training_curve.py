@@ -12,7 +12,7 @@ from starweave.models.alternating import rating_layout
 from starweave.models.factors import AlsSettings
 from starweave.operators.encoding import encode_ids
 from starweave.operators.ratings import BUSINESS, USER, average_repeats, union_splits, usable_rows
-from starweave.operators.reports import fixed_rows
+from starweave.operators.frames import fixed_rows
 from starweave.sources.folders import Folder
 from starweave.workspace import materialize
 

@@ -4,17 +4,33 @@ For a request (user, business), every other business that the user rated is a ca
 the cosine between the two businesses' uncentred ratings by the ``max_overlap`` smallest ids among their
 common raters, and 0 if there are none. The ``k`` highest are the neighbours, with ties going to smaller ids.
 The prediction is the similarity-weighted mean of the user's own ratings of them.
+
+In the terms of ``operators.holders``, entity_1 is the requested business, ``via`` the user and entity_2 the
+candidate, which the user gave ``via_value`` stars.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.numeric import best_first, clipped, weighted_mean
-from starweave.models.requests import REQUEST, Requests, as_entity_pair, with_history, with_raters
+from starweave.functions.numeric import best_first, clipped, cosine, ranking_score, weighted_mean
+from starweave.models.requests import REQUEST, as_asks, resolve, with_fallback
 from starweave.operators.cosine import cosines_of
+from starweave.operators.frames import union_all
+from starweave.operators.holders import (
+    ASK,
+    COMPARISON,
+    HolderIndex,
+    IndexLimits,
+    best_holders,
+    in_lanes,
+    lane_finalists,
+    nth_shared,
+)
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.overlap import ENTITY_PAIR, SIZED_PAIR, shared_entries
-from starweave.operators.ranking import top_k, with_position
+from starweave.operators.overlap import shared_entries
+from starweave.operators.ranking import top_k
 from starweave.operators.ratings import (
     BUSINESS,
     HIGHEST_STARS,
@@ -24,69 +40,150 @@ from starweave.operators.ratings import (
     average_repeats,
     distinct_pairs,
 )
-from starweave.operators.skew import count_up, salted_join
+from starweave.operators.skew import salted_join
 from starweave.workspace import materialize
 
 NEIGHBORS = 4000
 MAX_OVERLAP = 4000
 
-# A history is walked in full up to this many times the neighbour count. Beyond that it is shortlisted.
-LONG_HISTORY_FACTOR = 2
 # The product of two ratings this far from 0 is never mistaken for noise.
 CLEARLY_NONZERO = 1e-4
 
 
-def predict_item_based(
-    matrix: RatingMatrix,
-    pairs: DataFrame,
-    k: int = NEIGHBORS,
-    max_overlap: int | None = MAX_OVERLAP,
-    fallback: float = 0.0,
-    overflow_threshold: float | None = None,
-) -> DataFrame:
-    """(user_id, business_id, prediction, is_fallback) per distinct pair. Predictions are not clipped.
+class ItemBasedModel:
+    """Built once from a matrix, it answers any number of requests.
 
-    ``fallback`` is given where an id is untrained or all neighbours have similarity 0. With an
-    ``overflow_threshold``, a request with ``k`` or more candidates uses only similarities above it. No cosine
-    is above 1, so that threshold gives such requests the fallback.
+    With an ``overflow_threshold``, a request with ``k`` or more candidates uses only the similarities above it.
+    No cosine is above 1, so a threshold of 1 gives such requests the fallback.
     """
-    requests = Requests.resolve(matrix, pairs)
-    return requests.answer(_estimates(requests, k, max_overlap, overflow_threshold), fallback)
-
-
-def predict_with_mean_fallbacks(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """(user_id, business_id, prediction, source): the item-based value or the best known mean, clipped to the scale."""
-    requests = Requests.resolve(matrix, pairs)
-    sources = {
-        "item_based": F.col("estimate"),
-        "user_mean": F.col("user_mean"),
-        "business_mean": F.col("business_mean"),
-        "global_mean": F.lit(matrix.mean_stars),
-    }
-    return requests.rows.join(_estimates(requests, NEIGHBORS, MAX_OVERLAP), REQUEST, "left").select(
-        *PAIR,
-        clipped(F.coalesce(*sources.values()), LOWEST_STARS, HIGHEST_STARS).alias("prediction"),
-        F.coalesce(*[F.when(value.isNotNull(), name) for name, value in sources.items()]).alias("source"),
-    )
-
 
-def item_neighbors(
-    matrix: RatingMatrix, pairs: DataFrame, k: int = NEIGHBORS, max_overlap: int | None = MAX_OVERLAP
-) -> DataFrame:
-    """(user_id, business_id, neighbor_id, rank, similarity, stars): the user's ratings behind each prediction."""
-    requests = Requests.resolve(matrix, pairs)
-    kept = ["rated", "rank", "similarity", "stars"]
-    ranked = top_k(_candidates(requests, k, max_overlap), REQUEST, [best_first("similarity"), "rated"], k)
-    warm = ranked.join(requests.rows.select(*REQUEST, *PAIR), REQUEST).select(*PAIR, *kept)
-
-    # An untrained business resembles nothing, so ids alone order the user's history.
-    strangers = requests.rows.where(F.col("business").isNull()).select(*PAIR, "user", "user_degree").dropna()
-    history = matrix.entries.select("user", "user_degree", F.col("business").alias("rated"), "stars")
-    n_kept = F.least("user_degree", F.lit(k))
-    first_rated = top_k(history, ["user"], ["rated"], k).withColumn("user_degree", n_kept)
-    cold = salted_join(strangers.withColumn("user_degree", n_kept), first_rated, ["user"], "user_degree", "rated")
-    rows = warm.union(cold.withColumn("similarity", F.lit(0.0)).select(*PAIR, *kept))
-    return matrix.decode(rows, BUSINESS, rated="neighbor_id")
+    def __init__(
+        self,
+        matrix: RatingMatrix,
+        k: int = NEIGHBORS,
+        max_overlap: int | None = MAX_OVERLAP,
+        overflow_threshold: float | None = None,
+        limits: IndexLimits = IndexLimits(),
+    ):
+        self.matrix = matrix
+        self.k = k
+        self.max_overlap = max_overlap
+        self.overflow_threshold = overflow_threshold
+        self.index = HolderIndex.build(matrix.vectors(BUSINESS), limits)
+
+    def predict(self, pairs: DataFrame, fallback: float = 0.0) -> DataFrame:
+        """(user_id, business_id, prediction, is_fallback) per distinct pair. Predictions are not clipped.
+
+        ``fallback`` is given where an id is untrained or all neighbours have similarity 0.
+        """
+        return with_fallback(self._with_estimates(pairs), F.col("estimate"), fallback)
+
+    def predict_with_mean_fallbacks(self, pairs: DataFrame) -> DataFrame:
+        """(user_id, business_id, prediction, source): the model's value or else the best known mean, clipped to the scale."""
+        sources = {
+            "item_based": F.col("estimate"),
+            "user_mean": F.col("user_mean"),
+            "business_mean": F.col("business_mean"),
+            "global_mean": F.lit(self.matrix.mean_stars),
+        }
+        return self._with_estimates(pairs).select(
+            *PAIR,
+            clipped(F.coalesce(*sources.values()), LOWEST_STARS, HIGHEST_STARS).alias("prediction"),
+            F.coalesce(*[F.when(value.isNotNull(), name) for name, value in sources.items()]).alias("source"),
+        )
+
+    def neighbors(self, pairs: DataFrame) -> DataFrame:
+        """(user_id, business_id, neighbor_id, rank, similarity, stars): the user's ratings behind each prediction."""
+        requests = resolve(self.matrix, pairs)
+        kept = [*PAIR, "entity_2", "rank", "similarity", "via_value"]
+        longest = self.matrix.largest_degree(USER)
+        ranked = top_k(self._candidates(requests, with_zeros=True), ASK, [best_first("similarity"), "entity_2"], self.k, longest)
+        warm = ranked.join(requests.selectExpr(*PAIR, "business AS entity_1", "user AS via"), ASK)
+
+        # An untrained business resembles nothing, so ids alone order the user's history.
+        strangers = requests.where("business IS NULL AND user IS NOT NULL").select(*PAIR, "user", "user_degree")
+        history = self.matrix.entries.selectExpr("user", "user_degree", "business AS entity_2", "stars AS via_value")
+        n_kept = F.least("user_degree", F.lit(self.k))
+        first = top_k(history.join(strangers, "user", "left_semi"), ["user"], ["entity_2"], self.k, longest).withColumn("n", n_kept)
+        cold = salted_join(strangers.withColumn("n", n_kept), first, ["user"], "n", "entity_2").withColumn("similarity", F.lit(0.0))
+        rows = warm.select(*kept).union(cold.select(*kept)).withColumnRenamed("via_value", "stars")
+        return self.matrix.decode(rows, BUSINESS, entity_2="neighbor_id")
+
+    def _with_estimates(self, pairs: DataFrame) -> DataFrame:
+        """The resolved requests with an ``estimate``, which is null without evidence."""
+        requests = resolve(self.matrix, pairs)
+        # A history shorter than k needs no ranking, so it is summed at once and goes on as a single row.
+        needs_rank = F.col("via_size") >= self.k
+        ranked_by = {name: F.when(needs_rank, F.col(name)) for name in ("entity_2", "similarity", "n_candidates")}
+        terms = (
+            self._candidates(requests, with_zeros=False)
+            .withColumns({"total": F.expr("similarity * via_value"), "weight": F.abs("similarity"), **ranked_by})
+            .groupBy(*ASK, "via_size", "entity_2", "n_candidates")
+            .agg(*[F.sum(name).alias(name) for name in ("total", "weight", "similarity")])
+        )
+        best = best_holders(lane_finalists(in_lanes(terms), self.k), self.k)
+        if self.overflow_threshold is not None:
+            is_strong = ranking_score("similarity") > ranking_score(F.lit(self.overflow_threshold))
+            best = best.where((F.col("n_candidates") < self.k) | is_strong)
+        estimates = best.groupBy(*ASK).agg(F.try_divide(F.sum("total"), F.sum("weight")))
+        return requests.join(estimates.toDF("business", "user", "estimate"), REQUEST, "left")
+
+    def _candidates(self, requests: DataFrame, with_zeros: bool) -> DataFrame:
+        """Scored comparisons that include every neighbour; those with similarity 0 for certain only ``with_zeros``."""
+        direct, indirect = self.index.set_apart(as_asks(requests, BUSINESS), walked="via_size")
+        keep_empty = F.lit(with_zeros) | (F.col("via_size") >= self.k)
+        scored = self.index.cosines(direct, self.max_overlap, keep_empty)
+        candidates = scored.select(*COMPARISON, "similarity", F.lit(None).cast("long").alias("n_candidates"))
+        if indirect is None:
+            return candidates
+        return candidates.union(self._long_history_candidates(indirect, with_zeros).select(*candidates.columns))
+
+    def _long_history_candidates(self, asks: DataFrame, with_zeros: bool) -> DataFrame:
+        """Score those of a busy user's businesses that can be neighbours, without visiting all the others.
+
+        Some are linked to the requested business by a further rater. The rest share at most the user with it.
+        They have similarity 0 unless the user has an ``own`` rating of the requested business.
+        """
+        history = self.index.as_holders().where(F.col("via_size") > self.index.limits.short_vector)
+        history = history.select("entity_2", "via", "via_value")
+        asks = materialize(asks.join(history.toDF(*ASK, "own"), ASK, "left"))
+        rows = self.index.indirect_overlaps(asks)
+        padded = asks if with_zeros else asks.where("own IS NOT NULL")
+        if not padded.isEmpty():
+            rows = union_all([rows, self._unlinked(padded, history)])
+
+        # The user is a common rater of every candidate, and takes up one place of the overlap like any other.
+        limit = math.inf if self.max_overlap is None else self.max_overlap
+        counts = F.col("nth") + F.expr("int(own IS NOT NULL AND token > via)") <= limit
+        user_counts = F.col("own").isNotNull() & (F.count_if(F.col("token") < F.col("via")) < limit)
+
+        def total(of_others: str, of_user: str) -> Column:
+            others = F.sum(F.when(counts, F.expr(of_others)).otherwise(0.0))
+            return others + F.when(user_counts, F.expr(of_user)).otherwise(0.0)
+
+        similarity = cosine(
+            total("value_1 * value_2", "own * via_value"),
+            total("value_1 * value_1", "own * own"),
+            total("value_2 * value_2", "via_value * via_value"),
+        )
+        return (
+            in_lanes(rows.where("entity_1 != entity_2"))
+            .withColumn("nth", nth_shared())
+            .groupBy(*COMPARISON, "lane", "own")
+            .agg(similarity.alias("similarity"))
+            .withColumn("n_candidates", F.when(F.col("own").isNull(), F.col("via_size")))
+        )
+
+    def _unlinked(self, asks: DataFrame, history: DataFrame) -> DataFrame:
+        """Enough comparisons with unlinked businesses to settle the ranking.
+
+        All those that the user rated above 0 have one and the same similarity, so ids decide between them and the
+        first ``k`` suffice. That fails if the own rating is so close to 0 that only some products vanish as noise.
+        """
+        is_ordinary = F.col("via_value") >= CLEARLY_NONZERO
+        is_faint = (F.col("own") != 0) & (F.abs("own") < CLEARLY_NONZERO)
+        spare = F.when(is_faint, F.col("via_size")).otherwise(self.k + 1)
+        return self.index.first_holders(asks, spare, is_ordinary).unionByName(asks.join(history.where(~is_ordinary), "via"))
 
 
 def predict_from_similarities(
@@ -98,16 +195,12 @@ def predict_from_similarities(
     vectors, the user's ratings and the business's similarities, and the shorter of them is walked.
     """
 
-    def vector(rows: DataFrame, kind: str, token: str, value: str) -> DataFrame:
-        return rows.select(entity(kind).alias("entity"), F.col(token).alias("token"), F.col(value).alias("value"))
-
-    def entity(kind: str):
+    def entity(kind: str) -> Column:
         return F.concat(F.lit(kind[0]), f"{kind}_id")
 
-    listed = similarities.where("similarity != 0 AND business_id != neighbor_id")
-    vectors = materialize(
-        vector(average_repeats(train), USER, "business_id", "stars").union(vector(listed, BUSINESS, "neighbor_id", "similarity"))
-    )
+    ratings = average_repeats(train).select(entity(USER), "business_id", "stars")
+    weights = similarities.where("similarity != 0 AND business_id != neighbor_id").select(entity(BUSINESS), "neighbor_id", "similarity")
+    vectors = materialize(ratings.union(weights).toDF("entity", "token", "value"))
     sizes = materialize(vectors.groupBy("entity").count())
     requests = distinct_pairs(pairs)
     sized = (
@@ -123,64 +216,5 @@ def predict_from_similarities(
     return requests.join(estimates, PAIR, "left").fillna({"prediction": float(fallback), "n_neighbors": 0})
 
 
-def _estimates(requests: Requests, k: int, max_overlap: int | None, overflow_threshold: float | None = None) -> DataFrame:
-    candidates = _candidates(requests, k, max_overlap)
-    if requests.longest_history >= k:
-        # Only histories that reach the neighbour count pay for a ranking.
-        candidates = materialize(candidates)
-        crowded = top_k(candidates.where(F.col("user_degree") >= k), REQUEST, [best_first("similarity"), "rated"], k)
-        if overflow_threshold is not None:
-            overflows = F.expr("max(rank) OVER (PARTITION BY user, business)") == k
-            crowded = crowded.withColumn("overflows", overflows).where(
-                ~F.col("overflows") | (F.round("similarity", 9) > overflow_threshold)
-            )
-        candidates = candidates.where(F.col("user_degree") < k).union(crowded.select(*candidates.columns))
-    weighted = candidates.where(F.col("similarity") != 0)
-    return weighted.groupBy(*REQUEST).agg(weighted_mean("stars", "similarity").alias("estimate"))
-
-
-def _candidates(requests: Requests, k: int, max_overlap: int | None) -> DataFrame:
-    """(user, business, user_degree, rated, stars, similarity) for every candidate that could be a neighbour."""
-    matrix = requests.matrix
-    longest_walk = LONG_HISTORY_FACTOR * k
-    columns = [*requests.warm.columns, "rated", "rated_degree", "stars"]
-    candidates = with_history(requests.warm.where(F.col("user_degree") <= longest_walk), matrix).select(*columns)
-    if requests.longest_history > longest_walk:
-        candidates = candidates.union(materialize(_shortlist(requests, longest_walk, k).select(*columns)))
-    candidates = as_entity_pair(candidates, "business", "rated")
-    # Each pair of businesses is scored once, whichever way round and however many requests need it.
-    similarities = cosines_of(candidates.select(*SIZED_PAIR).distinct(), matrix.vectors(BUSINESS), max_overlap, requests.in_bulk)
-    return candidates.join(similarities, ENTITY_PAIR, "left").select(
-        *REQUEST, "user_degree", "rated", "stars", F.coalesce("similarity", F.lit(0.0)).alias("similarity")
-    )
-
-
-def _shortlist(requests: Requests, longer_than: int, k: int) -> DataFrame:
-    """For very long histories, find the candidates that could be neighbours without visiting all the others.
-
-    Some businesses are linked to the requested one by a further rater; those all make the list. The rest
-    share at most the user with it, so the positively rated among them all have one and the same similarity.
-    Ids decide between those, and the first ``k`` suffice.
-    """
-    matrix = requests.matrix
-    is_long = F.col("user_degree") > longer_than
-    asked = requests.warm.where(is_long)
-    history = matrix.entries.where(is_long).select(
-        "user", F.col("business").alias("rated"), F.col("business_degree").alias("rated_degree"), "stars"
-    )
-    visits = as_entity_pair(with_raters(asked, matrix).where("rater != user"), "user", "rater")
-    links = shared_entries(visits.select(*REQUEST, *SIZED_PAIR), matrix.vectors(USER))
-    linked = materialize(links.select(*REQUEST, F.col("token").alias("rated")).distinct())
-
-    is_ordinary = F.col("stars") >= CLEARLY_NONZERO
-    own_rating = history.select("user", F.col("rated").alias("business"), F.abs("stars").alias("own"))
-    # A rating barely above 0 makes some products vanish as noise and others not, so then nothing can be skipped.
-    reach = F.when((F.col("own") > 0) & (F.col("own") < CLEARLY_NONZERO), F.col("user_degree")).otherwise(
-        F.coalesce("count", F.lit(0)) + k + 1
-    )
-    sized = asked.join(linked.groupBy(*REQUEST).count(), REQUEST, "left").join(own_rating, REQUEST, "left")
-    ordinary = with_position(history.where(is_ordinary).select("user", "rated"), ["user"], ["rated"])
-    first_ordinary = count_up(sized, REQUEST, reach, "position").join(ordinary, ["user", "position"])
-    unusual = asked.join(history.where(~is_ordinary), "user")
-    listed = linked.union(first_ordinary.select(*linked.columns)).union(unusual.select(*linked.columns))
-    return listed.where("rated != business").distinct().join(history, ["user", "rated"]).join(asked, REQUEST)
+def _neighbor_order() -> list[Column | str]:
+    return [best_first("similarity"), "entity_2"]

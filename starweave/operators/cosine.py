@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import NOISE, best_first, cosine, cosine_of
-from starweave.operators.overlap import ENTITY_PAIR, both_ways, overlap_sums, shared_entries, shared_entries_in_bulk
+from starweave.operators.overlap import ENTITY_PAIR, SIZED_PAIR, both_ways, in_code_order, overlap_sums, shared_entries
 from starweave.operators.ranking import top_k
 from starweave.operators.skew import salted_join
 from starweave.workspace import materialize
@@ -27,16 +27,21 @@ def cosine_pairs(vectors: DataFrame, min_shared: int = 1, max_overlap: int | Non
     return _rescore_within_limit(scored, over_limit, vectors, max_overlap)
 
 
-def cosines_of(pairs: DataFrame, vectors: DataFrame, max_overlap: int | None, in_bulk: bool = False) -> DataFrame:
-    """(entity_1, entity_2, n_shared, similarity) for those of the given distinct pairs that overlap."""
-    shared = (shared_entries_in_bulk if in_bulk else shared_entries)(pairs, vectors)
-    scored = shared.groupBy(*ENTITY_PAIR).agg(
+def cosines_of(pairs: DataFrame, vectors: DataFrame, max_overlap: int | None, one_longer_than: int = 0) -> DataFrame:
+    """Add ``n_shared`` and ``similarity`` to given pairs with sizes; both are 0 without overlap.
+
+    A pair is scored once, whichever way round and however often it is given. ``pairs`` is read several times.
+    """
+    distinct = in_code_order(pairs).select(*SIZED_PAIR).distinct()
+    scored = shared_entries(distinct, vectors, one_longer_than).groupBy(*ENTITY_PAIR).agg(
         F.count("*").alias("n_shared"), cosine_of(F.col("value_1"), F.col("value_2")).alias("similarity")
     )
-    if max_overlap is None:
-        return scored
-    both_long = (F.col("size_1") > max_overlap) & (F.col("size_2") > max_overlap)
-    return _rescore_within_limit(scored, pairs.where(both_long), vectors, max_overlap)
+    if max_overlap is not None:
+        both_long = (F.col("size_1") > max_overlap) & (F.col("size_2") > max_overlap)
+        scored = _rescore_within_limit(scored, distinct.where(both_long), vectors, max_overlap)
+    ends = {"_low": F.least(*ENTITY_PAIR), "_high": F.greatest(*ENTITY_PAIR)}
+    joined = pairs.withColumns(ends).join(scored.toDF(*ends, "n_shared", "similarity"), list(ends), "left")
+    return joined.drop(*ends).fillna(0, ["n_shared", "similarity"])
 
 
 def nearest_neighbors(pairs: DataFrame, k: int) -> DataFrame:
@@ -69,7 +74,7 @@ def _sharing_at_least(vectors: DataFrame, min_shared: int) -> DataFrame:
 
 def _rescore_within_limit(scored: DataFrame, suspects: DataFrame, vectors: DataFrame, max_overlap: int) -> DataFrame:
     """Picking a pair's smallest tokens takes a sort, so only the pairs that may exceed the limit pay for one."""
-    shared = shared_entries(suspects.select(*ENTITY_PAIR, "size_1", "size_2"), vectors.where(F.col("size") > max_overlap))
+    shared = shared_entries(suspects.select(*SIZED_PAIR), vectors.where(F.col("size") > max_overlap))
     limited = (
         top_k(shared, ENTITY_PAIR, ["token"], max_overlap)
         .groupBy(*ENTITY_PAIR)

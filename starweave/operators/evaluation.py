@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starweave.functions.numeric import best_first, ranking_score, root_mean_square, uniform_hash
 from starweave.operators.ranking import top_k
 from starweave.operators.ratings import PAIR, average_repeats, usable_rows
-from starweave.operators.reports import fixed_rows
+from starweave.operators.frames import fixed_rows
 from starweave.operators.skew import spread
 from starweave.operators.statistics import with_degrees
 from starweave.workspace import materialize

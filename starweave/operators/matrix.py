@@ -65,26 +65,20 @@ class RatingMatrix:
 
     @cached_property
     def _totals(self) -> Row:
-        degree = F.col("user_degree")
-        return self.users.agg(
-            F.sum(degree).alias("n_ratings"),
-            F.max(degree).alias("longest_history"),
-            (F.sum(degree * F.col("user_mean")) / F.sum(degree)).alias("mean_stars"),
+        degree = F.col("n_ratings")
+        return self.ids.agg(
+            *[F.max(F.when(F.col("kind") == kind, degree)).alias(kind) for kind in (USER, BUSINESS)],
+            (F.sum(degree * F.col("mean_stars")) / F.sum(degree)).alias("mean_stars"),
         ).first()
 
-    @property
-    def n_ratings(self) -> int:
-        return self._totals.n_ratings or 0
-
-    @property
-    def longest_history(self) -> int:
-        """The most businesses that any one user rated."""
-        return self._totals.longest_history or 0
+    def largest_degree(self, kind: str) -> int:
+        """The most ratings that any one user, or any one business, has."""
+        return self._totals[kind] or 0
 
     @property
     def mean_stars(self) -> float:
         """The mean of all ratings; the middle of the scale if there are none."""
-        return self._totals.mean_stars if self.n_ratings else MIDDLE_STARS
+        return MIDDLE_STARS if self._totals.mean_stars is None else self._totals.mean_stars
 
     def vectors(self, kind: str, centered_on: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Users or businesses as sparse vectors: (entity, token, value, size, token_size).

@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.operators.ranking import top_k
-from starweave.operators.skew import SLICE_ROWS, salted_join
+from starweave.operators.skew import salted_join
 
 ENTITY_PAIR = ["entity_1", "entity_2"]
 SIZED_PAIR = [*ENTITY_PAIR, "size_1", "size_2"]
 
-# Pairs that stem from at least one rating in this many are cheaper to serve in bulk than one by one.
-BULK_RATIO = 30
-
 
 def in_code_order(pairs: DataFrame) -> DataFrame:
     """Swap the ends of pairs, and their sizes, so that entity_1 is the smaller code."""
@@ -37,22 +34,26 @@ def meet_on_tokens(left: DataFrame, right: DataFrame, condition: Column) -> Data
     return salted_join(suffixed(left, "_1"), suffixed(right, "_2"), ["token"], "token_size", "entity_2").where(condition)
 
 
-def shared_entries(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+def shared_entries(pairs: DataFrame, vectors: DataFrame, one_longer_than: int = 0, keep_misses: bool = False) -> DataFrame:
     """Repeat each given pair for every token that both entities have, adding token, value_1 and value_2.
 
     The shorter vector is walked and each of its tokens is looked up in the longer one. A pair thus costs
     the smaller of its sizes, and a hot entity is only ever reached through (entity, token), which is unique.
+    Knowing that every pair has ``one_longer_than`` some size makes the table to look in smaller. With
+    ``keep_misses``, the tokens that only the shorter vector has stay as well, with a null for the other value.
     """
     first_is_short = F.col("size_1") <= F.col("size_2")
 
     def pick(if_first_is_short: str, otherwise: str) -> Column:
         return F.when(first_is_short, F.col(if_first_is_short)).otherwise(F.col(otherwise))
 
+    how = "left" if keep_misses else "inner"
     entries = vectors.select("entity", "token", "value")
+    long_entries = vectors.where(F.col("size") > one_longer_than).select(*entries.columns) if one_longer_than else entries
     return (
         pairs.withColumns({"_short": pick("entity_1", "entity_2"), "_long": pick("entity_2", "entity_1")})
-        .join(entries.toDF("_short", "token", "_short_value"), "_short")
-        .join(entries.toDF("_long", "token", "_long_value"), ["_long", "token"])
+        .join(entries.toDF("_short", "token", "_short_value"), "_short", how)
+        .join(long_entries.toDF("_long", "token", "_long_value"), ["_long", "token"], how)
         .select(
             *pairs.columns,
             "token",
@@ -62,18 +63,6 @@ def shared_entries(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def shared_entries_in_bulk(pairs: DataFrame, vectors: DataFrame, rare_up_to: int = SLICE_ROWS) -> DataFrame:
-    """``shared_entries`` for pairs that cover much of the matrix; entity_1 must be the smaller code.
-
-    Most lookups miss. With this many pairs it is cheaper to start from the rare tokens, whose size bounds
-    their cost, and to look up only the common ones.
-    """
-    is_rare = F.col("token_size") <= rare_up_to
-    rare = vectors.where(is_rare).drop("size")
-    meetings = meet_on_tokens(rare, rare, F.col("entity_1") < F.col("entity_2")).drop("token_size")
-    return shared_entries(pairs, vectors.where(~is_rare)).unionByName(pairs.join(meetings, ENTITY_PAIR))
-
-
 def overlap_sums(vectors: DataFrame, riders: int = 0, rider_weight: float = math.inf) -> DataFrame:
     """Find overlapping pairs, smaller code first, and sum over all their shared tokens.
 

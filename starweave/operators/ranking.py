@@ -1,21 +1,26 @@
 """Ranks within groups, without ever sorting a whole hot group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.operators.skew import task_count
+from starweave.operators.skew import LANE_ROWS, task_count
 from starweave.workspace import materialize
 
 
-def top_k(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, largest_group: float = math.inf
+) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1. ``order`` must end in a unique tie-break.
 
     Spark applies a small limit before the shuffle by itself. A larger one is first applied within hash
     lanes of the group, so that either way a group sends at most ``k`` rows per task to its final sort.
+    That step is skipped if the ``largest_group`` is known to fit in one lane.
     """
-    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    is_small_limit = k <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if largest_group > LANE_ROWS and not is_small_limit:
         # Sums of doubles can differ in the last bit when a task is retried, so they must not pick the lane.
         stable = [name for name, kind in frame.dtypes if kind in ("string", "bigint", "int")]
         lanes = Window.partitionBy(*by, F.pmod(F.xxhash64(*stable), F.lit(task_count(frame)))).orderBy(*order)

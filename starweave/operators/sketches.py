@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators.matrix import other_kind
 from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, distinct_pairs, union_splits, usable_rows
-from starweave.operators.reports import fixed_rows
+from starweave.operators.frames import fixed_rows
 from starweave.operators.statistics import SPLITS
 from starweave.workspace import materialize
 

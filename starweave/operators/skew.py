@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starweave.functions.numeric import as_column
 
 # Members of one group that meet the other side of a join in one task.
-SLICE_ROWS = 512
+SLICE_ROWS = 128
 # Members of one group that a window may sort in one task.
 LANE_ROWS = 50_000
 
@@ -44,17 +44,20 @@ def every_slice(size: Column | str, rows: int) -> Column:
 
 
 def salted_join(
-    frame: DataFrame, members: DataFrame, on: Sequence[str], size: str, member: str, rows: int = SLICE_ROWS
+    frame: DataFrame, members: DataFrame, on: Sequence[str], size: str, member: str, slice_as: str | None = None
 ) -> DataFrame:
     """Inner join that pairs each row of ``frame`` with all ``members`` of its group, slice by slice.
 
     Both sides carry the group key ``on`` and the group's member count ``size``. Members are dealt to
     slices by their ``member`` column, and only the rows of ``frame`` that face a large group are copied.
+    ``slice_as`` keeps the slice number; grouping by it, ``on`` and ``size`` then needs no further shuffle.
     """
-    keys = [*on, size, "_slice"]
-    copies = spread(frame.withColumn("_slice", every_slice(size, rows)), *keys)
-    slices = spread(members.withColumn("_slice", slice_of(member, size, rows)), *keys)
-    return copies.join(slices.hint("merge"), keys).drop("_slice")
+    name = slice_as or "_slice"
+    keys = [*on, size, name]
+    copies = spread(frame.withColumn(name, every_slice(size, SLICE_ROWS)), *keys)
+    slices = spread(members.withColumn(name, slice_of(member, size, SLICE_ROWS)), *keys)
+    joined = copies.join(slices.hint("merge"), keys)
+    return joined if slice_as else joined.drop(name)
 
 
 def count_up(frame: DataFrame, key: Sequence[str], stop: Column | str, name: str) -> DataFrame:

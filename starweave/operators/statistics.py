@@ -13,7 +13,7 @@ from starweave.operators.ratings import (
     union_splits,
     usable_rows,
 )
-from starweave.operators.reports import fixed_rows
+from starweave.operators.frames import fixed_rows
 from starweave.workspace import materialize
 
 SPLITS = ("train", "test", "all")

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.models import baseline, item_based, recommend, user_based
+from starweave.models import baseline, recommend
+from starweave.models.item_based import ItemBasedModel, predict_from_similarities
+from starweave.models.user_based import UserBasedModel
 from starweave.operators.pair_lists import merge_listed_pairs, symmetrize
 from starweave.plans.inputs import held_out_rows, supplied_pairs, training_matrix, training_rows
 from starweave.sources.tables import replace_table
@@ -11,33 +13,33 @@ from starweave.workspace import output_folder
 
 def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 raters behind each user-based prediction."""
-    return user_based.user_neighbors(training_matrix(spark, data_dir), held_out_rows(spark, data_dir))
+    return UserBasedModel(training_matrix(spark, data_dir)).neighbors(held_out_rows(spark, data_dir))
 
 
 def user_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair predicted as the user's mean plus the weighted deviations of the 14 most similar raters."""
-    return user_based.predict_user_based(training_matrix(spark, data_dir), held_out_rows(spark, data_dir))
+    return UserBasedModel(training_matrix(spark, data_dir)).predict(held_out_rows(spark, data_dir))
 
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's own ratings behind each item-based prediction, with their weights."""
-    return item_based.item_neighbors(training_matrix(spark, data_dir), held_out_rows(spark, data_dir))
+    return ItemBasedModel(training_matrix(spark, data_dir)).neighbors(held_out_rows(spark, data_dir))
 
 
 def item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair predicted as the similarity-weighted mean of the user's own ratings."""
-    return item_based.predict_item_based(training_matrix(spark, data_dir), held_out_rows(spark, data_dir))
+    return ItemBasedModel(training_matrix(spark, data_dir)).predict(held_out_rows(spark, data_dir))
 
 
 def item_based_from_stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair predicted from the supplied similarities, without computing any."""
     similarities = symmetrize(merge_listed_pairs(supplied_pairs(spark, data_dir)))
-    return item_based.predict_from_similarities(training_rows(spark, data_dir), held_out_rows(spark, data_dir), similarities)
+    return predict_from_similarities(training_rows(spark, data_dir), held_out_rows(spark, data_dir), similarities)
 
 
 def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A usable rating for every test pair: the item-based value where there is evidence, otherwise a mean."""
-    return item_based.predict_with_mean_fallbacks(training_matrix(spark, data_dir), held_out_rows(spark, data_dir))
+    return ItemBasedModel(training_matrix(spark, data_dir)).predict_with_mean_fallbacks(held_out_rows(spark, data_dir))
 
 
 def bias_baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.instants import HOUR, micros_between, utc_date
-from starweave.models.item_based import predict_item_based
+from starweave.models.item_based import ItemBasedModel
 from starweave.operators.evaluation import error, score
 from starweave.operators.events import DELETE, RATE, rate_events, valid_events
-from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import average_repeats
 from starweave.sources.versioned import VersionedTable
 from starweave.streaming.job import StreamJob
@@ -79,10 +78,10 @@ class DailyPredictionError(StreamJob):
         schema = "event_date date, n bigint, n_fallback bigint, squares double, squares_with_evidence double"
         return self._table("days", schema, ["event_date"])
 
-    def start(self, events: DataFrame, matrix: RatingMatrix) -> Self:
+    def start(self, events: DataFrame, model: ItemBasedModel) -> Self:
         def add_batch(rates: DataFrame, version: int) -> None:
             square = error() * error()
-            terms = score(rates, predict_item_based(matrix, rates)).select(
+            terms = score(rates, model.predict(rates)).select(
                 utc_date("event_time"), F.lit(1), F.col("is_fallback").cast("long"), square, F.when(~F.col("is_fallback"), square)
             )
             so_far = self.table.read(as_of=version - 1).union(terms)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.instants import DAY
-from starweave.models.item_based import predict_item_based
+from starweave.models.item_based import ItemBasedModel
 from starweave.operators.events import first_feedback, rate_events
-from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import PAIR, has_both_ids, missing_id_reason
 from starweave.sources.tables import PREDICTION_REQUESTS
 from starweave.sources.versioned import VersionedTable
@@ -28,9 +27,9 @@ class RequestScoring(StreamJob):
         schema = "request_id bigint, user_id string, business_id string, prediction double, is_fallback boolean"
         return self._table("answers", schema, ["request_id"])
 
-    def start(self, requests: DataFrame, matrix: RatingMatrix) -> Self:
+    def start(self, requests: DataFrame, model: ItemBasedModel) -> Self:
         def answer(batch: DataFrame, version: int) -> None:
-            self.table.upsert(batch.join(predict_item_based(matrix, batch), PAIR), version)
+            self.table.upsert(batch.join(model.predict(batch), PAIR), version)
 
         self._process(distinct_requests(requests), answer)
         self._quarantine(requests.where(~has_both_ids()).withColumn("reason", missing_id_reason()))

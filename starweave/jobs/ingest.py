@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starweave.operators.events import invalid_events, last_events
 from starweave.operators.ratings import PAIR, average_repeats, unusable_rows
 from starweave.sources.delimited import read_ratings
-from starweave.sources.tables import RATINGS, replace_table
+from starweave.sources.tables import RATING_EVENTS, RATINGS, replace_table
 from starweave.sources.versioned import VersionedTable
 from starweave.workspace import concurrently
 
@@ -45,9 +45,9 @@ class RatingStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         schema = f"{RATINGS}, in_base boolean, event_time timestamp, event_id bigint"
         self.table = VersionedTable(spark, f"{path}/ratings", schema, PAIR)
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine", f"{RATING_EVENTS}, reason string", ["event_id"])
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the base ratings from raw rows, unless that has happened already."""
@@ -55,14 +55,13 @@ class RatingStore:
         self.table.replace(average_repeats(rows).withColumns({"in_base": F.lit(True), **no_event}), version=0)
 
     def merge(self, events: DataFrame) -> None:
-        """Apply the valid events as a new version. The invalid ones go to that version's quarantine folder."""
-        version = self.table.next_version()
+        """Apply the valid events as a new version. The invalid ones go to the quarantine, once each."""
         order = F.struct("event_time", "event_id")
         stored = self.table.read().select(*PAIR, "in_base", order.alias("applied"))
         # A base rating has a null time, which orders before any event.
         changes = last_events(events).join(stored, PAIR, "left").where(F.col("applied").isNull() | (order > F.col("applied")))
-        replace_table(invalid_events(events), f"{self.path}/quarantine/version={version}")
-        self.table.upsert(changes.fillna(False, ["in_base"]), version)
+        self.quarantine.upsert(invalid_events(events).dropDuplicates(["event_id"]))
+        self.table.upsert(changes.fillna(False, ["in_base"]))
 
     def ratings(self, as_of: int | None = None) -> DataFrame:
         """(user_id, business_id, stars, origin, event_id); ``origin`` is 'kept', 'updated' or 'inserted'."""

@@ -70,3 +70,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for left, right in zip(actual, expected):
         assert len(left) == len(right) and all(map(same, left, right)), f"got {left}, expected {right}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in the order of the parts."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]

@@ -62,7 +62,9 @@ def _report(run: PredictionRun) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starweave", description="Jobs over files of user_id,business_id,stars lines.")
+    parser = argparse.ArgumentParser(
+        prog="starweave", description="Jobs over files of user_id,business_id,stars lines."
+    )
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def add_job(name: str, run, summary: str, *inputs: str) -> argparse.ArgumentParser:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starweave.operators.events import invalid_events, last_events
 from starweave.operators.ratings import PAIR, average_repeats, unusable_rows
 from starweave.sources.delimited import read_ratings
-from starweave.sources.tables import RATING_EVENTS, RATINGS, replace_table
+from starweave.sources.tables import RATINGS, RATING_EVENTS, replace_table
 from starweave.sources.versioned import VersionedTable
 from starweave.workspace import concurrently
 
@@ -22,7 +22,9 @@ def load_rating_files(
     """
     paths = {"train": train_path, "test": test_path}
     checks = [partial(read_ratings, spark, path, f"{quarantine}/{split}", strict) for split, path in paths.items()]
-    writes = [partial(replace_table, rows, f"{tables}/{split}") for split, rows in zip(paths, concurrently(spark, *checks))]
+    writes = [
+        partial(replace_table, rows, f"{tables}/{split}") for split, rows in zip(paths, concurrently(spark, *checks))
+    ]
     train, test = concurrently(spark, *writes)
     return train, test
 
@@ -59,7 +61,9 @@ class RatingStore:
         order = F.struct("event_time", "event_id")
         stored = self.table.read().select(*PAIR, "in_base", order.alias("applied"))
         # A base rating has a null time, which orders before any event.
-        changes = last_events(events).join(stored, PAIR, "left").where(F.col("applied").isNull() | (order > F.col("applied")))
+        changes = (
+            last_events(events).join(stored, PAIR, "left").where(F.col("applied").isNull() | (order > F.col("applied")))
+        )
         self.quarantine.upsert(invalid_events(events).dropDuplicates(["event_id"]))
         self.table.upsert(changes.fillna(False, ["in_base"]))
 

@@ -9,8 +9,8 @@ from starweave.jobs.ingest import RatingStore
 from starweave.models.als import fit_als
 from starweave.models.experiments import factor_errors
 from starweave.models.factors import AlsSettings, FactorModel
-from starweave.operators.ratings import PAIR, USER, usable_rows
 from starweave.operators.frames import fixed_rows
+from starweave.operators.ratings import PAIR, USER, usable_rows
 from starweave.sources.folders import Folder
 from starweave.sources.tables import replace_table
 from starweave.sources.versioned import VersionedTable
@@ -87,7 +87,9 @@ def refresh_model(
             )
         )
         errors = factor_errors(models[version], ratings[version], fair_test)
-        return errors.withColumn("sizes", sizes.scalar()).select(F.lit(version).alias("version"), "sizes.*", *errors.columns)
+        return errors.withColumn("sizes", sizes.scalar()).select(
+            F.lit(version).alias("version"), "sizes.*", *errors.columns
+        )
 
     report = replace_table(measured("old").union(measured("new")), f"{output}/report")
     test_rmse = dict(report.select("version", "test_rmse").take(len(ratings)))

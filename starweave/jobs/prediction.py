@@ -85,7 +85,9 @@ def run_als(
     return _publish(model.predict(test), test, output, spaced_header=True)
 
 
-def _load(spark: SparkSession, train_path: str, test_path: str, output: str, strict: bool) -> tuple[DataFrame, DataFrame]:
+def _load(
+    spark: SparkSession, train_path: str, test_path: str, output: str, strict: bool
+) -> tuple[DataFrame, DataFrame]:
     return load_rating_files(spark, train_path, test_path, scratch_folder(spark), f"{output}/quarantine", strict)
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators.jaccard import jaccard_pairs
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.pair_lists import BUSINESS_PAIR, audit_pairs, merge_listed_pairs, precision_and_recall, symmetrize
+from starweave.operators.pair_lists import (
+    BUSINESS_PAIR,
+    audit_pairs,
+    merge_listed_pairs,
+    precision_and_recall,
+    symmetrize,
+)
 from starweave.operators.ratings import BUSINESS
 from starweave.sources.delimited import read_ratings
 from starweave.sources.exports import read_pairs, write_pairs, write_record

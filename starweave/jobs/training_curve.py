@@ -1,18 +1,17 @@
 """A factor fit that stores every iteration, so that it can be resumed after a stop and inspected afterwards."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import root_mean_square
 from starweave.functions.vectors import dot
-from starweave.models.als import VECTORS, TrainingSet, iterate
+from starweave.models.als import VECTORS, TrainingSet, half_step
 from starweave.models.alternating import rating_layout
 from starweave.models.factors import AlsSettings
 from starweave.operators.encoding import encode_ids
+from starweave.operators.frames import fixed_rows, union_all
+from starweave.operators.matrix import other_kind
 from starweave.operators.ratings import BUSINESS, USER, average_repeats, union_splits, usable_rows
-from starweave.operators.frames import fixed_rows
 from starweave.sources.folders import Folder
 from starweave.workspace import materialize
 
@@ -25,15 +24,18 @@ def fit_resumably(training_set: TrainingSet, settings: AlsSettings, folder: str)
     spark = training_set.ratings.sparkSession
     checksum = training_set.ratings.agg(F.sum(F.xxhash64(USER, BUSINESS, "stars").cast("decimal(38, 0)"))).first()[0]
     fit_name = f"rank{settings.rank}-penalty{settings.penalty}-seed{settings.seed}-{int(checksum or 0) % 2**64:016x}"
-    history = [training_set.start_vectors(settings)]
+    latest = {USER: training_set.start_vectors(settings)}
+    history = []
     with rating_layout(training_set.ratings) as layout:
         for number in range(1, settings.iterations + 1):
-            step = Folder(spark, f"{folder}/{fit_name}/iteration-{number:04d}")
-            if not step.is_committed():
-                iterate(layout, history[-1], settings).write.mode("overwrite").parquet(step.path)
-                step.commit()
-            history.append(spark.read.schema(VECTORS).parquet(step.path))
-    return history[1:]
+            for kind in (BUSINESS, USER):
+                step = Folder(spark, f"{folder}/{fit_name}/iteration-{number:04d}-{kind}")
+                if not step.is_committed():
+                    half_step(layout, kind, latest[other_kind(kind)], settings).write.parquet(step.path, "overwrite")
+                    step.commit()
+                latest[kind] = spark.read.schema(VECTORS).parquet(step.path)
+            history.append(union_all(latest.values()))
+    return history
 
 
 def training_curve(train: DataFrame, test: DataFrame, folder: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
@@ -45,7 +47,7 @@ def training_curve(train: DataFrame, test: DataFrame, folder: str, settings: Als
         raise ValueError("the curve measures errors in stars, which an implicit fit does not predict")
     training_set = TrainingSet.encode(average_repeats(train))
     steps = fit_resumably(training_set, settings, folder)
-    history = reduce(DataFrame.union, [step.withColumn("round_no", F.lit(i)) for i, step in enumerate(steps, start=1)])
+    history = union_all(step.withColumn("round_no", F.lit(i)) for i, step in enumerate(steps, start=1))
     weighted_lengths = F.sum(F.col("n_ratings") * dot("features", "features", settings.rank))
     penalties = history.groupBy("round_no").agg((settings.penalty * weighted_lengths).alias("penalties"))
 
@@ -58,7 +60,9 @@ def training_curve(train: DataFrame, test: DataFrame, folder: str, settings: Als
         encoded_test.selectExpr("user_idx AS user", "business_idx AS business", "stars"),
     )
     for kind in (BUSINESS, USER):
-        rows = rows.join(tracks.where(F.col("kind") == kind).selectExpr(f"idx AS {kind}", f"track AS {kind}_track"), kind)
+        rows = rows.join(
+            tracks.where(F.col("kind") == kind).selectExpr(f"idx AS {kind}", f"track AS {kind}_track"), kind
+        )
     is_test, miss = F.col("split") == "test", F.col("miss")
     errors = (
         rows.select("split", "stars", "business_track", F.posexplode("user_track").alias("step", "p"))

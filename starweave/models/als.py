@@ -3,13 +3,14 @@
 Each iteration solves the businesses and then the users. Two solvers minimise the same objective:
 
 ``spark_ml``
-    Spark ML's ALS, the faster one. It keeps all ratings of an id in one task's memory and numbers ids with
-    32 bits, and it can neither be resumed nor started from given vectors.
+    Spark ML's ALS, which is quick on small matrices. It keeps all ratings of an id in one task's memory and
+    numbers ids with 32 bits. It starts from random signs, and the weakly linked regions of a large matrix
+    take many iterations to agree on them.
 ``joins``
-    The half-steps of ``models.alternating``, which have none of those limits. It starts all users in one
-    common direction, so that weakly linked regions of a large matrix don't settle with opposite signs.
+    The half-steps of ``models.alternating``, which split hot ids and can be resumed. All users start in
+    about the same direction, so regions agree from the outset.
 
-``auto`` takes Spark ML as long as the data is within its limits.
+``auto`` takes Spark ML for small matrices and the joins for all others.
 """
 
 import math
@@ -18,7 +19,7 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import uniform_hash
@@ -32,10 +33,10 @@ from starweave.workspace import materialize
 AUTO, SPARK_ML, JOINS = "auto", "spark_ml", "joins"
 SOLVERS = (AUTO, SPARK_ML, JOINS)
 
+SMALL_MATRIX_RATINGS = 1_000_000
 # Spark ML's start values depend on its block count, so that follows from the data and not from the cluster.
 RATINGS_PER_BLOCK = 2_000_000
-MIN_BLOCKS = 8
-LARGEST_SPARK_ML_ID = 2**31 - 1
+MIN_BLOCKS = 4
 
 VECTORS = "kind string, idx bigint, n_ratings bigint, features array<double>"
 
@@ -64,22 +65,16 @@ class TrainingSet:
         return cls(dictionary, materialize(observations.drop(*PAIR)))
 
     @cached_property
-    def shape(self) -> Row:
-        """n_ratings, largest_degree and largest_idx; all 0 without data."""
-        return self.dictionary.selectExpr(
-            "ifnull(sum(n_ratings), 0) div 2 AS n_ratings",
-            "ifnull(max(n_ratings), 0) AS largest_degree",
-            "ifnull(max(idx), 0) AS largest_idx",
-        ).first()
+    def n_ratings(self) -> int:
+        return self.ratings.count()
 
     def fit(self, settings: AlsSettings = AlsSettings(), solver: str = AUTO) -> FactorModel:
         if solver not in SOLVERS:
             raise ValueError(f"solver must be one of {SOLVERS}, not {solver!r}")
-        if not self.shape.n_ratings:
+        if not self.n_ratings:
             return self.model_of(self.ratings.sparkSession.createDataFrame([], VECTORS).limit(0), settings)
         if solver == AUTO:
-            fits = self.shape.largest_degree <= RATINGS_PER_BLOCK and self.shape.largest_idx <= LARGEST_SPARK_ML_ID
-            solver = SPARK_ML if fits else JOINS
+            solver = SPARK_ML if self.n_ratings <= SMALL_MATRIX_RATINGS else JOINS
         vectors = self._fit_with_spark_ml(settings) if solver == SPARK_ML else self._fit_with_joins(settings)
         return self.model_of(vectors, settings)
 
@@ -94,14 +89,15 @@ class TrainingSet:
         return users.select("kind", "idx", "n_ratings", start_vector("id", settings).alias("features"))
 
     def _fit_with_joins(self, settings: AlsSettings) -> DataFrame:
-        vectors = self.start_vectors(settings)
+        users = self.start_vectors(settings)
         with rating_layout(self.ratings) as layout:
-            for _ in range(settings.iterations):
-                vectors = materialize(iterate(layout, vectors, settings))
-        return vectors
+            for _ in range(settings.iterations - 1):
+                users = materialize(half_step(layout, USER, half_step(layout, BUSINESS, users, settings), settings))
+            businesses = materialize(half_step(layout, BUSINESS, users, settings))
+            return businesses.union(materialize(half_step(layout, USER, businesses, settings)))
 
     def _fit_with_spark_ml(self, settings: AlsSettings) -> DataFrame:
-        blocks = max(MIN_BLOCKS, math.ceil(self.shape.n_ratings / RATINGS_PER_BLOCK))
+        blocks = max(MIN_BLOCKS, math.ceil(self.n_ratings / RATINGS_PER_BLOCK))
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -114,7 +110,9 @@ class TrainingSet:
             itemCol=BUSINESS,
             ratingCol="stars",
         ).fit(self.ratings.selectExpr("int(user)", "int(business)", "stars"))
-        businesses = materialize(fitted.itemFactors.selectExpr("bigint(id) AS business", "CAST(features AS array<double>)"))
+        businesses = materialize(
+            fitted.itemFactors.selectExpr("bigint(id) AS business", "CAST(features AS array<double>)")
+        )
         # Spark ML works in single precision, so its last half-step is repeated in double precision.
         users = _solve(self.ratings.join(businesses, BUSINESS), USER, businesses, settings)
         counts = self.dictionary.where(F.col("kind") == BUSINESS).drop("id")
@@ -132,16 +130,11 @@ def start_vector(identifier: str, settings: AlsSettings) -> Column:
     return F.array(F.lit(2.0), *noise)
 
 
-def iterate(layout: RatingLayout, vectors: DataFrame, settings: AlsSettings) -> DataFrame:
-    """One iteration of the ``joins`` solver, from and to vectors (kind, idx, n_ratings, features)."""
-
-    def half_step(kind: str, known: DataFrame) -> DataFrame:
-        other = other_kind(kind)
-        fixed = known.where(F.col("kind") == other).selectExpr(f"idx AS {other}", f"n_ratings AS {other}_degree", "features")
-        return _solve(layout.attach(other, fixed), kind, fixed, settings)
-
-    businesses = half_step(BUSINESS, vectors)
-    return businesses.union(half_step(USER, businesses))
+def half_step(layout: RatingLayout, kind: str, others: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The best vectors of one kind given the ``others``; both are (kind, idx, n_ratings, features)."""
+    other = other_kind(kind)
+    fixed = others.selectExpr(f"idx AS {other}", f"n_ratings AS {other}_degree", "features")
+    return _solve(layout.attach(other, fixed, settings.rank), kind, fixed, settings)
 
 
 def _solve(observations: DataFrame, kind: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:

@@ -11,8 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.operators.matrix import other_kind
 from starweave.operators.ratings import BUSINESS, USER
 from starweave.operators.skew import LANE_ROWS, every_slice, slice_of, spread
+from starweave.workspace import concurrently
+
+# One side's values are broadcast while they take up no more than this many bytes.
+BROADCAST_BYTES = 32_000_000
 
 
 @dataclass(frozen=True)
@@ -20,10 +25,14 @@ class RatingLayout:
     """The ratings cached twice, partitioned and sorted by user and by business, so half-steps never move them."""
 
     by_kind: dict[str, DataFrame]
-
-    def attach(self, kind: str, values: DataFrame) -> DataFrame:
-        """Join each rating to the ``values`` of its user or business: a frame with <kind> and <kind>_degree."""
-        copies = values.withColumn("slice", every_slice(f"{kind}_degree", LANE_ROWS)).drop(f"{kind}_degree")
+    n_ids: dict[str, int]
+
+    def attach(self, kind: str, values: DataFrame, width: int) -> DataFrame:
+        """Join each rating to the ``values`` of its user or business: <kind>, <kind>_degree and ``width`` numbers."""
+        if self.n_ids[kind] * 8 * (width + 5) <= BROADCAST_BYTES:
+            # Ratings that lie together by the other kind are then summed almost completely before the shuffle.
+            return self.by_kind[other_kind(kind)].join(F.broadcast(values), kind)
+        copies = values.withColumn("slice", every_slice(f"{kind}_degree", LANE_ROWS))
         return self.by_kind[kind].join(copies.hint("merge"), [kind, "slice"])
 
 
@@ -32,20 +41,18 @@ def rating_layout(ratings: DataFrame) -> Iterator[RatingLayout]:
     """Lay out (user, business, stars, user_degree, business_degree) for as long as the block lasts."""
 
     def laid_out(kind: str) -> DataFrame:
-        # Repeated observations of one pair differ in nothing, so they stay together.
-        lane = slice_of(F.struct(USER, BUSINESS), f"{kind}_degree", LANE_ROWS)
+        lane = slice_of(other_kind(kind), f"{kind}_degree", LANE_ROWS)
         sliced = ratings.select(USER, BUSINESS, "stars", lane.alias("slice"))
-        cached = spread(sliced, kind, "slice").sortWithinPartitions(kind, "slice").persist()
-        # Spark learns a cached table's partitioning only once it is filled.
-        cached.write.format("noop").mode("append").save()
-        return cached
+        return spread(sliced, kind, "slice").sortWithinPartitions(kind, "slice").persist()
 
-    layout = RatingLayout({kind: laid_out(kind) for kind in (USER, BUSINESS)})
+    cached = {kind: laid_out(kind) for kind in (USER, BUSINESS)}
     try:
-        yield layout
+        # Counting also fills the caches, and Spark makes use of a cache's partitioning only once it is filled.
+        counts = [rows.select(kind, "slice").distinct().count for kind, rows in cached.items()]
+        yield RatingLayout(cached, dict(zip(cached, concurrently(ratings.sparkSession, *counts))))
     finally:
-        for cached in layout.by_kind.values():
-            cached.unpersist()
+        for rows in cached.values():
+            rows.unpersist()
 
 
 def solve_vectors(
@@ -67,7 +74,9 @@ def solve_vectors(
         sums |= {(i, rank): f"sum(features[{i}] * stars)" for i in range(rank)}
     else:
         gram = implicit_against.selectExpr(*[f"sum({product})" for product in products.values()]).first()
-        sums = {cell: f"sum({product} * stars) + {shared!r}D" for (cell, product), shared in zip(products.items(), gram)}
+        sums = {
+            cell: f"sum({product} * stars) + {shared!r}D" for (cell, product), shared in zip(products.items(), gram)
+        }
         sums |= {(i, rank): f"sum(features[{i}] * (1 + stars))" for i in range(rank)}
     for i in range(rank):
         sums[i, i] += f" + {penalty!r}D * count(*)"

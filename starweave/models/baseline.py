@@ -22,7 +22,7 @@ def fit_biases(matrix: RatingMatrix, iterations: int = 10, damping: float = 5.0)
 
         def refit(kind: str, others: DataFrame) -> DataFrame:
             n = F.count("*")
-            ratings = layout.attach(other_kind(kind), others)
+            ratings = layout.attach(other_kind(kind), others, width=1)
             return ratings.groupBy(kind).agg(n.alias(f"{kind}_degree"), (F.sum(residual) / (n + damping)).alias("bias"))
 
         users = matrix.users.select("user", "user_degree", F.lit(0.0).alias("bias"))
@@ -33,7 +33,9 @@ def fit_biases(matrix: RatingMatrix, iterations: int = 10, damping: float = 5.0)
     return users.selectExpr("user", "bias AS user_bias"), businesses.selectExpr("business", "bias AS business_bias")
 
 
-def predict_bias_baseline(matrix: RatingMatrix, pairs: DataFrame, iterations: int = 10, damping: float = 5.0) -> DataFrame:
+def predict_bias_baseline(
+    matrix: RatingMatrix, pairs: DataFrame, iterations: int = 10, damping: float = 5.0
+) -> DataFrame:
     """(user_id, business_id, user_bias, business_bias, prediction) per distinct pair; untrained ids have bias 0."""
     user_biases, business_biases = fit_biases(matrix, iterations, damping)
     biases = ["user_bias", "business_bias"]

@@ -84,7 +84,9 @@ class FactorModel:
 
     def unscorable(self, rows: DataFrame) -> DataFrame:
         """The rows that ``score`` drops, each with a ``reason``."""
-        reason = missing_id_reason().when(F.col("user_features").isNull(), "untrained_user").otherwise("untrained_business")
+        reason = (
+            missing_id_reason().when(F.col("user_features").isNull(), "untrained_user").otherwise("untrained_business")
+        )
         return self.with_predictions(rows).where("prediction IS NULL").select(*rows.columns, reason.alias("reason"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -103,7 +105,9 @@ class FactorModel:
         queries = users.join(seen.groupBy("query").count(), "query", "left").select(
             "query", F.col("user_features").alias("vector"), (F.coalesce("count", F.lit(0)) + n).alias("depth")
         )
-        found = top_by_dot_product(queries, businesses.selectExpr("item", "business_features AS vector"), self.settings.rank)
+        found = top_by_dot_product(
+            queries, businesses.selectExpr("item", "business_features AS vector"), self.settings.rank
+        )
         best = top_k(found.join(seen, ["query", "item"], "left_anti"), ["query"], [F.desc("score"), "item"], n)
         return (
             best.join(users, "query")
@@ -112,7 +116,7 @@ class FactorModel:
         )
 
     def similar_businesses(self, n: int = 10) -> DataFrame:
-        """(business_id, rank, neighbor_id, similarity, features): the ``n`` nearest others by cosine in factor space."""
+        """(business_id, rank, neighbor_id, similarity, features): the ``n`` nearest others by cosine."""
         businesses = of_kind(self.factors, BUSINESS, idx="idx", features="features")
         directions = businesses.select("idx", unit("features", self.settings.rank).alias("vector"))
         # Businesses with one and the same rater point the same way and would all tie. Where directions agree to

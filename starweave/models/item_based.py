@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starweave.functions.numeric import best_first, clipped, cosine, ranking_score, weighted_mean
 from starweave.models.requests import REQUEST, as_asks, resolve, with_fallback
-from starweave.operators.cosine import cosines_of
 from starweave.operators.frames import union_all
 from starweave.operators.holders import (
     ASK,
@@ -79,7 +78,7 @@ class ItemBasedModel:
         return with_fallback(self._with_estimates(pairs), F.col("estimate"), fallback)
 
     def predict_with_mean_fallbacks(self, pairs: DataFrame) -> DataFrame:
-        """(user_id, business_id, prediction, source): the model's value or else the best known mean, clipped to the scale."""
+        """(user_id, business_id, prediction, source): the model's value or else a mean, clipped to the scale."""
         sources = {
             "item_based": F.col("estimate"),
             "user_mean": F.col("user_mean"),
@@ -97,46 +96,53 @@ class ItemBasedModel:
         requests = resolve(self.matrix, pairs)
         kept = [*PAIR, "entity_2", "rank", "similarity", "via_value"]
         longest = self.matrix.largest_degree(USER)
-        ranked = top_k(self._candidates(requests, with_zeros=True), ASK, [best_first("similarity"), "entity_2"], self.k, longest)
+        visited, reached = self._candidates(requests, with_zeros=True)
+        ranked = top_k(union_all([visited, *reached]), ASK, [best_first("similarity"), "entity_2"], self.k, longest)
         warm = ranked.join(requests.selectExpr(*PAIR, "business AS entity_1", "user AS via"), ASK)
 
         # An untrained business resembles nothing, so ids alone order the user's history.
         strangers = requests.where("business IS NULL AND user IS NOT NULL").select(*PAIR, "user", "user_degree")
         history = self.matrix.entries.selectExpr("user", "user_degree", "business AS entity_2", "stars AS via_value")
         n_kept = F.least("user_degree", F.lit(self.k))
-        first = top_k(history.join(strangers, "user", "left_semi"), ["user"], ["entity_2"], self.k, longest).withColumn("n", n_kept)
-        cold = salted_join(strangers.withColumn("n", n_kept), first, ["user"], "n", "entity_2").withColumn("similarity", F.lit(0.0))
+        first = top_k(history.join(strangers, "user", "left_semi"), ["user"], ["entity_2"], self.k, longest).withColumn(
+            "n", n_kept
+        )
+        cold = salted_join(strangers.withColumn("n", n_kept), first, ["user"], "n", "entity_2").withColumn(
+            "similarity", F.lit(0.0)
+        )
         rows = warm.select(*kept).union(cold.select(*kept)).withColumnRenamed("via_value", "stars")
         return self.matrix.decode(rows, BUSINESS, entity_2="neighbor_id")
 
     def _with_estimates(self, pairs: DataFrame) -> DataFrame:
         """The resolved requests with an ``estimate``, which is null without evidence."""
         requests = resolve(self.matrix, pairs)
+        visited, reached = self._candidates(requests, with_zeros=False)
+        terms = {"total": F.expr("similarity * via_value"), "weight": F.abs("similarity")}
         # A history shorter than k needs no ranking, so it is summed at once and goes on as a single row.
-        needs_rank = F.col("via_size") >= self.k
-        ranked_by = {name: F.when(needs_rank, F.col(name)) for name in ("entity_2", "similarity", "n_candidates")}
-        terms = (
-            self._candidates(requests, with_zeros=False)
-            .withColumns({"total": F.expr("similarity * via_value"), "weight": F.abs("similarity"), **ranked_by})
-            .groupBy(*ASK, "via_size", "entity_2", "n_candidates")
-            .agg(*[F.sum(name).alias(name) for name in ("total", "weight", "similarity")])
+        ranked_by = {name: F.when(F.col("via_size") >= self.k, F.col(name)) for name in ("entity_2", "similarity")}
+        summed = (
+            visited.withColumns(terms | ranked_by)
+            .groupBy(*ASK, "via_size", "entity_2")
+            .agg(*[F.sum(name).alias(name) for name in (*terms, "similarity")])
+            .withColumn("n_candidates", F.lit(None).cast("long"))
         )
-        best = best_holders(lane_finalists(in_lanes(terms), self.k), self.k)
+        parts = [in_lanes(summed), *[part.withColumns(terms) for part in reached]]
+        best = best_holders(union_all(lane_finalists(part, self.k) for part in parts), self.k)
         if self.overflow_threshold is not None:
             is_strong = ranking_score("similarity") > ranking_score(F.lit(self.overflow_threshold))
             best = best.where((F.col("n_candidates") < self.k) | is_strong)
         estimates = best.groupBy(*ASK).agg(F.try_divide(F.sum("total"), F.sum("weight")))
         return requests.join(estimates.toDF("business", "user", "estimate"), REQUEST, "left")
 
-    def _candidates(self, requests: DataFrame, with_zeros: bool) -> DataFrame:
-        """Scored comparisons that include every neighbour; those with similarity 0 for certain only ``with_zeros``."""
+    def _candidates(self, requests: DataFrame, with_zeros: bool) -> tuple[DataFrame, list[DataFrame]]:
+        """Scored comparisons that include every neighbour: those visited and, if any, those reached indirectly.
+
+        Without ``with_zeros``, candidates that overlap with nothing are left out where they cannot matter.
+        """
         direct, indirect = self.index.set_apart(as_asks(requests, BUSINESS), walked="via_size")
         keep_empty = F.lit(with_zeros) | (F.col("via_size") >= self.k)
-        scored = self.index.cosines(direct, self.max_overlap, keep_empty)
-        candidates = scored.select(*COMPARISON, "similarity", F.lit(None).cast("long").alias("n_candidates"))
-        if indirect is None:
-            return candidates
-        return candidates.union(self._long_history_candidates(indirect, with_zeros).select(*candidates.columns))
+        reached = [] if indirect is None else [self._long_history_candidates(indirect, with_zeros)]
+        return self.index.cosines(direct, self.max_overlap, keep_empty), reached
 
     def _long_history_candidates(self, asks: DataFrame, with_zeros: bool) -> DataFrame:
         """Score those of a busy user's businesses that can be neighbours, without visiting all the others.
@@ -183,7 +189,9 @@ class ItemBasedModel:
         is_ordinary = F.col("via_value") >= CLEARLY_NONZERO
         is_faint = (F.col("own") != 0) & (F.abs("own") < CLEARLY_NONZERO)
         spare = F.when(is_faint, F.col("via_size")).otherwise(self.k + 1)
-        return self.index.first_holders(asks, spare, is_ordinary).unionByName(asks.join(history.where(~is_ordinary), "via"))
+        return self.index.first_holders(asks, spare, is_ordinary).unionByName(
+            asks.join(history.where(~is_ordinary), "via")
+        )
 
 
 def predict_from_similarities(
@@ -199,7 +207,9 @@ def predict_from_similarities(
         return F.concat(F.lit(kind[0]), f"{kind}_id")
 
     ratings = average_repeats(train).select(entity(USER), "business_id", "stars")
-    weights = similarities.where("similarity != 0 AND business_id != neighbor_id").select(entity(BUSINESS), "neighbor_id", "similarity")
+    weights = similarities.where("similarity != 0 AND business_id != neighbor_id").select(
+        entity(BUSINESS), "neighbor_id", "similarity"
+    )
     vectors = materialize(ratings.union(weights).toDF("entity", "token", "value"))
     sizes = materialize(vectors.groupBy("entity").count())
     requests = distinct_pairs(pairs)

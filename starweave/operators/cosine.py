@@ -19,12 +19,18 @@ MAX_RIDERS = 3
 
 def cosine_pairs(vectors: DataFrame, min_shared: int = 1, max_overlap: int | None = None) -> DataFrame:
     """(entity_1, entity_2, n_shared, similarity) for all pairs with at least ``min_shared`` common tokens."""
+    # With fewer riders than ``min_shared``, a qualifying pair must also share a token that doesn't ride.
+    sums = overlap_sums(vectors.where(F.col("size") >= min_shared), riders=min(min_shared - 1, MAX_RIDERS))
     similarity = cosine(F.col("products"), F.col("squares_1"), F.col("squares_2"))
-    scored = _sharing_at_least(vectors, min_shared).select(*ENTITY_PAIR, "n_shared", similarity.alias("similarity"))
+    scored = sums.where(F.col("n_shared") >= min_shared).select(*SIZED_PAIR, "n_shared", similarity.alias("similarity"))
     if max_overlap is None:
-        return scored
-    over_limit = _sharing_at_least(vectors.where(F.col("size") > max_overlap), max_overlap + 1)
-    return _rescore_within_limit(scored, over_limit, vectors, max_overlap)
+        return scored.drop("size_1", "size_2")
+    if min_shared > 1:
+        counted = scored = materialize(scored)
+    else:
+        # Too many pairs to store twice: counting again among the long vectors is cheaper.
+        counted = overlap_sums(vectors.where(F.col("size") > max_overlap))
+    return _rescore_within_limit(scored, counted.where(F.col("n_shared") > max_overlap), vectors, max_overlap)
 
 
 def cosines_of(pairs: DataFrame, vectors: DataFrame, max_overlap: int | None, one_longer_than: int = 0) -> DataFrame:
@@ -66,12 +72,6 @@ def whole_vector_cosine_pairs(vectors: DataFrame, threshold: float) -> DataFrame
     return sums.where(F.col("products") >= lowest).select(*ENTITY_PAIR, F.col("products").alias("similarity"))
 
 
-def _sharing_at_least(vectors: DataFrame, min_shared: int) -> DataFrame:
-    # With fewer riders than ``min_shared``, a qualifying pair must also share a token that doesn't ride.
-    sums = overlap_sums(vectors.where(F.col("size") >= min_shared), riders=min(min_shared - 1, MAX_RIDERS))
-    return sums.where(F.col("n_shared") >= min_shared)
-
-
 def _rescore_within_limit(scored: DataFrame, suspects: DataFrame, vectors: DataFrame, max_overlap: int) -> DataFrame:
     """Picking a pair's smallest tokens takes a sort, so only the pairs that may exceed the limit pay for one."""
     shared = shared_entries(suspects.select(*SIZED_PAIR), vectors.where(F.col("size") > max_overlap))

@@ -10,13 +10,14 @@ DICTIONARY = "kind string, id string, idx bigint"
 
 
 def build_dictionary(rows: DataFrame) -> DataFrame:
-    """Number the users and the businesses of ``rows``, each from 0 in id order, so the same ids get the same numbers."""
+    """Number the users and the businesses of ``rows``, each from 0 in id order, so that reruns agree."""
     return _numbered(by_kind(rows).distinct())
 
 
 def new_entries(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
     """Entries for the ids in ``rows`` that the dictionary lacks, numbered on from its last number of each kind."""
     unseen = _numbered(by_kind(rows).distinct().join(dictionary, ["kind", "id"], "left_anti"))
+    # One row per kind.
     sizes = dictionary.groupBy("kind").agg(F.count("*").alias("first_free"))
     idx = F.col("idx") + F.coalesce("first_free", F.lit(0))
     return unseen.join(F.broadcast(sizes), "kind", "left").select("kind", "id", idx.alias("idx"))

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import best_first, ranking_score, root_mean_square, uniform_hash
+from starweave.operators.frames import fixed_rows
 from starweave.operators.ranking import top_k
 from starweave.operators.ratings import PAIR, average_repeats, usable_rows
-from starweave.operators.frames import fixed_rows
 from starweave.operators.skew import spread
 from starweave.operators.statistics import with_degrees
 from starweave.workspace import materialize
@@ -23,6 +23,7 @@ from starweave.workspace import materialize
 LIKED_FROM = 4.0
 ACTIVITY_BANDS = (0, 1, 5, 20, 100)
 WORST_ERROR_BAND = 4
+BOOTSTRAP_BUCKETS = 8192
 
 
 def error() -> Column:
@@ -63,7 +64,9 @@ def error_and_coverage(logged: DataFrame, test: DataFrame) -> DataFrame:
         .agg(n.alias("n"), (F.count("*") - n).alias("n_extra"), mse.alias("mse"))
     )
     n_missing = test.agg(F.count("*")).scalar() - F.col("n")
-    return per_model.select("model_name", "n", n_missing.alias("n_missing"), "n_extra", "mse", F.sqrt("mse").alias("rmse"))
+    return per_model.select(
+        "model_name", "n", n_missing.alias("n_missing"), "n_extra", "mse", F.sqrt("mse").alias("rmse")
+    )
 
 
 def error_bands(logged: DataFrame, test: DataFrame) -> DataFrame:
@@ -90,20 +93,26 @@ def error_by_activity(
 
     return (
         score(with_degrees(test, train), average_predictions(logged))
-        .groupBy("model_name", band_of("user_degree").alias("user_band"), band_of("business_degree").alias("business_band"))
+        .groupBy(
+            "model_name", band_of("user_degree").alias("user_band"), band_of("business_degree").alias("business_band")
+        )
         .agg(F.count("*").alias("n"), root_mean_square(error()).alias("rmse"), F.avg(F.abs(error())).alias("mae"))
     )
 
 
 def ranking_quality(logged: DataFrame, test: DataFrame, depth: int = 10) -> DataFrame:
-    """Per model: NDCG at ``depth`` and mean reciprocal rank over users with two test pairs or more, one of them liked."""
+    """Per model: NDCG at ``depth`` and mean reciprocal rank, over users with a liked test pair and another."""
     viewer = ["model_name", "user_id"]
     liked = F.col("stars") >= LIKED_FROM
     judged = materialize(score(average_repeats(test).drop("n_rows"), average_predictions(logged)))
     place = F.struct(-ranking_score("prediction"), "business_id")
     counted = materialize(
         judged.groupBy(*viewer)
-        .agg(F.count("*").alias("n"), F.count_if(liked).alias("n_liked"), F.min(F.when(liked, place)).alias("first_liked"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(liked).alias("n_liked"),
+            F.min(F.when(liked, place)).alias("first_liked"),
+        )
         .where("n >= 2 AND n_liked >= 1")
     )
     # The first liked pair may lie at any depth, so its position is counted and not read off a sorted list.
@@ -135,28 +144,28 @@ def rmse_intervals(
 ) -> DataFrame:
     """Per model: the RMSE with a bootstrap interval that resamples whole users.
 
-    Each user joins each resample a Poisson(1) number of times, drawn from a hash. That stands in for
-    drawing with replacement, needs no coordination between tasks and gives the same interval on every run.
+    Users are hashed into a fixed number of buckets, and each bucket joins each resample a Poisson(1) number of
+    times (Chamandy et al., 2012). That stands in for drawing users with replacement, costs one pass over the
+    data however many resamples there are, and gives the same interval on every run.
     """
-    per_user = (
-        spread(score(test, average_predictions(logged)).groupBy("model_name", "user_id").agg(
-            F.count("*").alias("n"), F.sum(error() * error()).alias("squares")
-        ), "model_name", "user_id")
+    buckets = (
+        score(test, average_predictions(logged))
+        .groupBy("model_name", F.pmod(F.xxhash64("user_id"), F.lit(BOOTSTRAP_BUCKETS)).alias("bucket"))
+        .agg(
+            F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n"), F.sum(error() ** 2).alias("squares")
+        )
     )
     poisson_steps = accumulate(exp(-1) / factorial(times) for times in range(12))
-    # Resample 0 takes every user once and yields the exact figures.
+    # Resample 0 takes every bucket once and yields the exact figures.
     exact = F.col("resample") == 0
     times = F.when(exact, 1).otherwise(sum((F.col("draw") >= step).cast("int") for step in poisson_steps))
     resampled = (
-        per_user.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform_hash(F.lit(seed), "user_id", "resample"))
+        spread(buckets, "bucket")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", uniform_hash(F.lit(seed), "bucket", "resample"))
         .withColumn("times", times)
         .groupBy("model_name", "resample")
-        .agg(
-            F.sum("times").alias("n_users"),
-            F.sum(F.col("times") * F.col("n")).alias("n"),
-            F.sum(F.col("times") * F.col("squares")).alias("squares"),
-        )
+        .agg(*[F.sum(F.col("times") * F.col(name)).alias(name) for name in ("n_users", "n", "squares")])
         .withColumn("rmse", F.sqrt(F.try_divide("squares", "n")))
     )
 
@@ -193,4 +202,8 @@ def list_quality(lists: Mapping[str, DataFrame], test: DataFrame, train: DataFra
     )
     shown = listed.groupBy("method").agg(F.count_distinct("business_id").alias("n_businesses"))
     methods = fixed_rows(test.sparkSession, method=list(lists))
-    return methods.join(found, "method", "left").join(shown, "method", "left").fillna(0, ["n_users", "n_hits", "n_businesses"])
+    return (
+        methods.join(found, "method", "left")
+        .join(shown, "method", "left")
+        .fillna(0, ["n_users", "n_hits", "n_businesses"])
+    )

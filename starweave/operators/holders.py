@@ -127,7 +127,9 @@ class HolderIndex(ABC):
         """A comparison for each ``token`` other than ``via`` that it shares, with value_1 and value_2."""
         # Seen from the tokens' side, the holders sought are what ``via`` and the other token have in common.
         by_token = self.vectors.toDF("token", "entity", "value", "token_size", "size")
-        steps = self._other_tokens(asks).select("via", "token", "via_size", "token_size", F.struct(*asks.columns, "value_1"))
+        steps = self._other_tokens(asks).select(
+            "via", "token", "via_size", "token_size", F.struct(*asks.columns, "value_1")
+        )
         common = self.shared_entries(steps.toDF(*SIZED_PAIR, "step"), by_token)
         return common.selectExpr("step.*", "token AS entity_2", "value_1 AS via_value", "entity_2 AS token", "value_2")
 
@@ -160,7 +162,9 @@ class BroadcastIndex(HolderIndex):
         probes = shared_entries(pairs.where(self._is_inline()), F.broadcast(self.vectors), keep_misses=True)
         is_shared = F.isnotnull("value_1") & F.isnotnull("value_2") & (F.expr("token != via") | F.lit(not skip_via))
         overlaps = probes.where(is_shared | keep_empty).select(
-            *COMPARISON, "lane", *[F.when(is_shared, F.col(name)).alias(name) for name in ("token", "value_1", "value_2")]
+            *COMPARISON,
+            "lane",
+            *[F.when(is_shared, F.col(name)).alias(name) for name in ("token", "value_1", "value_2")],
         )
         return overlaps.withColumn("nth", nth_shared())
 

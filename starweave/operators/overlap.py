@@ -22,7 +22,9 @@ def in_code_order(pairs: DataFrame) -> DataFrame:
     """Swap the ends of pairs, and their sizes, so that entity_1 is the smaller code."""
     in_order = F.col("entity_1") <= F.col("entity_2")
     swapped = ["entity_2", "entity_1", "size_2", "size_1"]
-    return pairs.withColumns({name: F.when(in_order, F.col(name)).otherwise(F.col(other)) for name, other in zip(SIZED_PAIR, swapped)})
+    return pairs.withColumns(
+        {name: F.when(in_order, F.col(name)).otherwise(F.col(other)) for name, other in zip(SIZED_PAIR, swapped)}
+    )
 
 
 def meet_on_tokens(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
@@ -31,10 +33,14 @@ def meet_on_tokens(left: DataFrame, right: DataFrame, condition: Column) -> Data
     def suffixed(entries: DataFrame, suffix: str) -> DataFrame:
         return entries.toDF(*[name if name in ("token", "token_size") else name + suffix for name in entries.columns])
 
-    return salted_join(suffixed(left, "_1"), suffixed(right, "_2"), ["token"], "token_size", "entity_2").where(condition)
+    return salted_join(suffixed(left, "_1"), suffixed(right, "_2"), ["token"], "token_size", "entity_2").where(
+        condition
+    )
 
 
-def shared_entries(pairs: DataFrame, vectors: DataFrame, one_longer_than: int = 0, keep_misses: bool = False) -> DataFrame:
+def shared_entries(
+    pairs: DataFrame, vectors: DataFrame, one_longer_than: int = 0, keep_misses: bool = False
+) -> DataFrame:
     """Repeat each given pair for every token that both entities have, adding token, value_1 and value_2.
 
     The shorter vector is walked and each of its tokens is looked up in the longer one. A pair thus costs
@@ -49,7 +55,9 @@ def shared_entries(pairs: DataFrame, vectors: DataFrame, one_longer_than: int =
 
     how = "left" if keep_misses else "inner"
     entries = vectors.select("entity", "token", "value")
-    long_entries = vectors.where(F.col("size") > one_longer_than).select(*entries.columns) if one_longer_than else entries
+    long_entries = (
+        vectors.where(F.col("size") > one_longer_than).select(*entries.columns) if one_longer_than else entries
+    )
     return (
         pairs.withColumns({"_short": pick("entity_1", "entity_2"), "_long": pick("entity_2", "entity_1")})
         .join(entries.toDF("_short", "token", "_short_value"), "_short", how)
@@ -81,7 +89,9 @@ def overlap_sums(vectors: DataFrame, riders: int = 0, rider_weight: float = math
         meetings = meet_on_tokens(vectors, vectors, in_order)
 
     def by_end(name: str, left: Column, right: Column) -> dict[str, Column]:
-        return {f"{name}_1": F.when(in_order, left).otherwise(right), f"{name}_2": F.when(in_order, right).otherwise(left)}
+        return {
+            f"{name}_1": F.when(in_order, left).otherwise(right), f"{name}_2": F.when(in_order, right).otherwise(left)
+        }
 
     def terms(left: str, right: str) -> dict[str, Column]:
         x, y = F.col(left), F.col(right)

@@ -58,7 +58,9 @@ def union_splits(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def by_kind(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """Each row twice as (kind, id), for its user and for its business, so that one pass serves both."""
-    return rows.select(F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(BUSINESS), "business_id").alias("kind", "id"), *keep)
+    return rows.select(
+        F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(BUSINESS), "business_id").alias("kind", "id"), *keep
+    )
 
 
 def of_kind(table: DataFrame, kind: str, **renamed: str) -> DataFrame:
@@ -67,10 +69,9 @@ def of_kind(table: DataFrame, kind: str, **renamed: str) -> DataFrame:
     return table.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), *columns)
 
 
-def rating_stats(ratings: DataFrame) -> DataFrame:
-    """(kind, id, n_ratings, mean_stars) for every user and every business."""
-    return (
-        by_kind(ratings, "stars")
-        .groupBy("kind", "id")
-        .agg(F.count("*").alias("n_ratings"), F.avg("stars").alias("mean_stars"))
-    )
+def rating_stats(ratings: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """(kind, id, n_ratings, mean_stars) for every user and every business, or ``only`` for some (kind, id)."""
+    rows = by_kind(ratings, "stars")
+    if only is not None:
+        rows = rows.join(only, ["kind", "id"], "left_semi")
+    return rows.groupBy("kind", "id").agg(F.count("*").alias("n_ratings"), F.avg("stars").alias("mean_stars"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.operators.frames import fixed_rows
 from starweave.operators.matrix import other_kind
 from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, distinct_pairs, union_splits, usable_rows
-from starweave.operators.frames import fixed_rows
 from starweave.operators.statistics import SPLITS
 from starweave.workspace import materialize
 
@@ -28,7 +28,10 @@ def estimate_cardinalities(train: DataFrame, test: DataFrame, precision: int = 1
     estimates = (
         sketches.withColumn("split", F.explode(F.array("split", F.lit("all"))))
         .groupBy("split")
-        .agg(F.sum("n_rows").alias("n_rows"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys])
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys],
+        )
     )
     return fixed_rows(train.sparkSession, split=SPLITS).join(estimates, "split", "left").fillna(0)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.operators.frames import fixed_rows
 from starweave.operators.ratings import (
     BUSINESS,
     PAIR,
@@ -13,7 +14,6 @@ from starweave.operators.ratings import (
     union_splits,
     usable_rows,
 )
-from starweave.operators.frames import fixed_rows
 from starweave.workspace import materialize
 
 SPLITS = ("train", "test", "all")
@@ -39,7 +39,10 @@ def summarize_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     rows = usable_rows(union_splits(train, test))
     pairs = rows.groupBy(*PAIR).agg(
         *[F.count_if(F.col("split") == name).alias(f"{name}_rows") for name in SPLITS[:2]],
-        *[F.sum(F.when(F.col("split") == name, F.col("stars")).otherwise(0)).alias(f"{name}_stars") for name in SPLITS[:2]],
+        *[
+            F.sum(F.when(F.col("split") == name, F.col("stars")).otherwise(0)).alias(f"{name}_stars")
+            for name in SPLITS[:2]
+        ],
     )
     per_split = pairs.selectExpr(
         *PAIR,

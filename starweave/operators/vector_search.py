@@ -50,9 +50,13 @@ def top_by_dot_product(queries: DataFrame, items: DataFrame, rank: int, cell_wor
         )
         items = materialize(_prune(_cones(queries, rank), items.withColumnRenamed("cell", "parent"), rank))
         n_items = F.count("*")
-        is_busy = (n_items > cell_work / F.col("n_queries")) & (n_items > SPLIT * F.col("depth")) & F.lit(level < MAX_LEVELS)
+        is_busy = (
+            (n_items > cell_work / F.col("n_queries")) & (n_items > SPLIT * F.col("depth")) & F.lit(level < MAX_LEVELS)
+        )
         cells = materialize(
-            items.groupBy("cell", "n_queries", "depth").agg(n_items.alias("n_items"), is_busy.alias("is_busy")).drop("depth")
+            items.groupBy("cell", "n_queries", "depth")
+            .agg(n_items.alias("n_items"), is_busy.alias("is_busy"))
+            .drop("depth")
         )
         queries = queries.select("cell", "query", "vector", "depth").join(cells, "cell")
         items = items.select("cell", "item", "vector").join(cells, "cell")

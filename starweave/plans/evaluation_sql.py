@@ -51,7 +51,8 @@ PREDICTION_ERROR_BY_ACTIVITY = statement(
     select="""
     SELECT model_name, coalesce(u.band, 0) AS user_band, coalesce(b.band, 0) AS business_band, count(*) AS n,
            sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae
-    FROM matched LEFT JOIN user_bands u USING (user_id) LEFT JOIN business_bands b USING (business_id) GROUP BY 1, 2, 3""",
+    FROM matched LEFT JOIN user_bands u USING (user_id) LEFT JOIN business_bands b USING (business_id)
+    GROUP BY 1, 2, 3""",
 )
 
 PREDICTION_RANKING_QUALITY = statement(
@@ -89,7 +90,8 @@ NEIGHBOR_COUNT_SWEEP = statement(
 ITEM_BASED_CROSS_VALIDATION = statement(
     TRAIN,
     """folded AS (
-        SELECT *, CAST(CAST('0x' || md5(user_id || ':' || business_id)[1:8] AS BIGINT) % 5 AS INT) AS fold FROM ratings)""",
+        SELECT *, CAST(CAST('0x' || md5(user_id || ':' || business_id)[1:8] AS BIGINT) % 5 AS INT) AS fold
+        FROM ratings)""",
     *[
         f"""held_{fold} AS (SELECT * FROM folded WHERE fold = {fold}),
         rest_{fold} AS (SELECT * FROM folded WHERE fold <> {fold}),
@@ -97,7 +99,8 @@ ITEM_BASED_CROSS_VALIDATION = statement(
         for fold in FOLDS
     ],
     select="\nUNION ALL ".join(
-        f"SELECT fold, {ERRORS} FROM held_{fold} JOIN model_{fold} USING (user_id, business_id) GROUP BY 1" for fold in FOLDS
+        f"SELECT fold, {ERRORS} FROM held_{fold} JOIN model_{fold} USING (user_id, business_id) GROUP BY 1"
+        for fold in FOLDS
     ),
 )
 

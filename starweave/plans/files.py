@@ -46,7 +46,9 @@ def rating_files_load(spark: SparkSession, data_dir: str, output: str | None = N
 
 def rating_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell before a long run which rating files would fail a strict load, why and on which line."""
-    return union_splits(*[validate_rating_lines(read_table(spark, data_dir, name)) for name in ("train_lines", "test_lines")])
+    return union_splits(
+        *[validate_rating_lines(read_table(spark, data_dir, name)) for name in ("train_lines", "test_lines")]
+    )
 
 
 def similar_pairs_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -37,14 +37,16 @@ def parsed(name: str, table: str, header: str = "user_id") -> str:
 def accepted(name: str, table: str) -> str:
     return f"""{parsed(f"{name}_parsed", table)},
     {name} AS (
-        SELECT first_id AS user_id, second_id AS business_id, number AS stars FROM {name}_parsed WHERE status = 'good')"""
+        SELECT first_id AS user_id, second_id AS business_id, number AS stars
+        FROM {name}_parsed WHERE status = 'good')"""
 
 
 def merged(name: str, events: str) -> str:
     """``ratings`` after the valid ``events``."""
     return f"""{name} AS (
         SELECT user_id, business_id, CASE WHEN e.event_id IS NULL THEN r.stars ELSE e.stars END AS stars,
-               CASE WHEN e.event_id IS NULL THEN 'kept' WHEN r.stars IS NULL THEN 'inserted' ELSE 'updated' END AS origin,
+               CASE WHEN e.event_id IS NULL THEN 'kept'
+                    WHEN r.stars IS NULL THEN 'inserted' ELSE 'updated' END AS origin,
                e.event_id
         FROM ratings r FULL JOIN (
             SELECT * FROM {events}

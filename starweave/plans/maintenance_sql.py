@@ -13,7 +13,8 @@ BUSINESS_SIMILARITY_CHANGES = statement(
     business_cosines("later", "merged"),
     select="""
     SELECT business_id_1, business_id_2,
-           CASE WHEN a.n_shared IS NULL THEN 'added' WHEN b.n_shared IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+           CASE WHEN a.n_shared IS NULL THEN 'added' WHEN b.n_shared IS NULL THEN 'removed'
+                ELSE 'changed' END AS change_kind,
            coalesce(a.n_shared, 0) AS old_shared, coalesce(b.n_shared, 0) AS new_shared,
            a.similarity AS old_similarity, b.similarity AS new_similarity
     FROM earlier a FULL JOIN later b USING (business_id_1, business_id_2)
@@ -40,7 +41,8 @@ EXTENDED_DICTIONARIES = statement(
     TRAIN,
     EVENTS,
     """sightings AS (
-        SELECT user_id, business_id, false AS in_feed FROM train UNION ALL SELECT user_id, business_id, true FROM rates)""",
+        SELECT user_id, business_id, false AS in_feed FROM train
+        UNION ALL SELECT user_id, business_id, true FROM rates)""",
     select=f"""
     SELECT kind, id, row_number() OVER (PARTITION BY kind ORDER BY is_new, id) - 1 AS idx, is_new
     FROM (SELECT kind, id, bool_and(in_feed) AS is_new FROM {by_kind("sightings")} GROUP BY 1, 2)""",

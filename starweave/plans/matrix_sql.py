@@ -29,7 +29,8 @@ BUSINESS_RATER_INDEX = statement(
     TRAIN,
     select="""
     SELECT business_id, block_no, count(*) AS n_users, string_agg(user_id, ',' ORDER BY user_id) AS user_ids
-    FROM (SELECT *, (row_number() OVER (PARTITION BY business_id ORDER BY user_id) - 1) // 1000 AS block_no FROM ratings)
+    FROM (SELECT *, (row_number() OVER (PARTITION BY business_id ORDER BY user_id) - 1) // 1000 AS block_no
+          FROM ratings)
     GROUP BY 1, 2""",
 )
 
@@ -81,7 +82,8 @@ DEGREE_DISTRIBUTION = statement(
     f"degrees AS (SELECT kind, id, count(*) AS d FROM {by_kind('ratings')} GROUP BY 1, 2)",
     select="""
     SELECT kind, CAST(pow(2, floor(log2(d + 0.5))) AS BIGINT) AS degree_from, count(*) AS n_ids,
-           CAST(sum(d) AS BIGINT) AS n_ratings, max(d) AS max_degree, CAST(sum(d * (d - 1) // 2) AS BIGINT) AS n_co_ratings
+           CAST(sum(d) AS BIGINT) AS n_ratings, max(d) AS max_degree,
+           CAST(sum(d * (d - 1) // 2) AS BIGINT) AS n_co_ratings
     FROM degrees GROUP BY 1, 2""",
 )
 
@@ -95,7 +97,8 @@ RATING_GRAPH_ISLANDS = statement(
     select="""
     SELECT island_id, count(DISTINCT user_id) AS n_users, count(DISTINCT business_id) AS n_businesses,
            count(*) AS n_ratings
-    FROM ratings JOIN (SELECT business_id, min(seed) AS island_id FROM reach GROUP BY 1) USING (business_id) GROUP BY 1""",
+    FROM ratings JOIN (SELECT business_id, min(seed) AS island_id FROM reach GROUP BY 1) USING (business_id)
+    GROUP BY 1""",
 )
 
 HOT_IDS = statement(

@@ -37,7 +37,9 @@ def business_similarity(spark: SparkSession, data_dir: str, output: str | None =
 def business_similarity_centered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of ratings centred on each business's mean, for businesses with at least three common raters."""
     matrix = training_matrix(spark, data_dir)
-    return matrix.decode_pairs(cosine.cosine_pairs(matrix.vectors(BUSINESS, centered_on=BUSINESS), min_shared=3), BUSINESS)
+    return matrix.decode_pairs(
+        cosine.cosine_pairs(matrix.vectors(BUSINESS, centered_on=BUSINESS), min_shared=3), BUSINESS
+    )
 
 
 def related_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,12 @@ def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.decode_pairs(pairs.drop("n_either"), USER)
 
 
+def jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of businesses that share at least half of their raters, exactly."""
+    matrix = training_matrix(spark, data_dir)
+    return matrix.decode_pairs(jaccard.jaccard_pairs(matrix.vectors(BUSINESS), threshold=0.5), BUSINESS)
+
+
 def jaccard_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many similar pairs and businesses each threshold from 20% to 100% would keep."""
     sweep = jaccard.threshold_sweep(training_matrix(spark, data_dir).vectors(BUSINESS), range(20, 101, 10))
@@ -81,7 +89,7 @@ def jaccard_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cosine_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Businesses whose whole rating vectors have a cosine of 0.5 or more, without pairing through the busiest raters."""
+    """Businesses whose whole rating vectors have a cosine of 0.5 or more, found from their rarer raters."""
     matrix = training_matrix(spark, data_dir)
     return matrix.decode_pairs(cosine.whole_vector_cosine_pairs(matrix.vectors(BUSINESS), threshold=0.5), BUSINESS)
 

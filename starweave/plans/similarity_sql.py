@@ -73,6 +73,8 @@ LOOKALIKE_USERS = statement(
     select="SELECT user_id_1, user_id_2, n_shared, similarity FROM pairs WHERE 2 * n_shared >= n_either",
 )
 
+JACCARD_PAIRS = statement(TRAIN, BUSINESS_JACCARD, select="SELECT * FROM pairs WHERE 2 * n_shared >= n_either")
+
 JACCARD_THRESHOLD_SWEEP = statement(
     TRAIN,
     BUSINESS_JACCARD,
@@ -89,7 +91,8 @@ SIMILAR_PAIRS_AUDIT = statement(
     BUSINESS_JACCARD,
     select="""
     SELECT business_id_1, business_id_2, coalesce(pairs.similarity, 0.0) AS similarity,
-           CASE WHEN n_lines IS NULL THEN 'missed' WHEN 2 * n_shared >= n_either THEN 'confirmed' ELSE 'wrong' END AS verdict
+           CASE WHEN n_lines IS NULL THEN 'missed' WHEN 2 * n_shared >= n_either THEN 'confirmed'
+                ELSE 'wrong' END AS verdict
     FROM listed FULL JOIN pairs USING (business_id_1, business_id_2)
     WHERE n_lines IS NOT NULL OR 2 * n_shared >= n_either""",
 )
@@ -111,7 +114,8 @@ SIMILAR_BUSINESS_GROUPS = statement(
 WHOLE_VECTOR_COSINE_PAIRS = statement(
     TRAIN,
     """units AS (
-        SELECT user_id, business_id, stars / nullif(sqrt(sum(stars * stars) OVER (PARTITION BY business_id)), 0) AS value
+        SELECT user_id, business_id,
+               stars / nullif(sqrt(sum(stars * stars) OVER (PARTITION BY business_id)), 0) AS value
         FROM ratings)""",
     select="""
     SELECT a.business_id AS business_id_1, b.business_id AS business_id_2, sum(a.value * b.value) AS similarity

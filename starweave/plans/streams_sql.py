@@ -18,7 +18,8 @@ CURRENT_RATINGS = statement(
 )
 
 RATING_MEANS = statement(
-    MERGED, select=f"SELECT kind, id, count(*) AS n_ratings, avg(stars) AS mean_stars FROM {by_kind('merged')} GROUP BY 1, 2"
+    MERGED,
+    select=f"SELECT kind, id, count(*) AS n_ratings, avg(stars) AS mean_stars FROM {by_kind('merged')} GROUP BY 1, 2",
 )
 
 DAILY_ACTIVITY = statement(
@@ -47,7 +48,8 @@ REQUEST_ANSWERS = statement(
     ASKED,
     item_based("model", requests="asked"),
     select="""
-    SELECT request_id, user_id, business_id, prediction, is_fallback FROM asked JOIN model USING (user_id, business_id)""",
+    SELECT request_id, user_id, business_id, prediction, is_fallback
+    FROM asked JOIN model USING (user_id, business_id)""",
 )
 
 REQUEST_FEEDBACK = statement(

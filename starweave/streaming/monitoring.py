@@ -52,7 +52,12 @@ class RatingBursts(StreamJob):
         return self._table("bursts", schema, ["business_id", "window_start"])
 
     def start(
-        self, events: DataFrame, train: DataFrame, min_users: int = 10, length: str = "1 hour", slide: str = "15 minutes"
+        self,
+        events: DataFrame,
+        train: DataFrame,
+        min_users: int = 10,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
     ) -> Self:
         usual = materialize(average_repeats(train).groupBy("business_id").agg(F.avg("stars").alias("train_mean")))
         rates = valid_events(events).where(F.col("event_kind") == RATE)
@@ -61,7 +66,10 @@ class RatingBursts(StreamJob):
         crowds = (
             _first_sightings(windowed, self.table.key)
             .groupBy(*self.table.key)
-            .agg(F.count_if("is_user").alias("n_users"), F.avg(F.when(~F.col("is_user"), F.col("stars"))).alias("mean_stars"))
+            .agg(
+                F.count_if("is_user").alias("n_users"),
+                F.avg(F.when(~F.col("is_user"), F.col("stars"))).alias("mean_stars"),
+            )
             .where(F.col("n_users") >= min_users)
         )
         self._process(crowds, lambda rows, version: self.table.upsert(rows.join(usual, "business_id", "left"), version))
@@ -82,10 +90,16 @@ class DailyPredictionError(StreamJob):
         def add_batch(rates: DataFrame, version: int) -> None:
             square = error() * error()
             terms = score(rates, model.predict(rates)).select(
-                utc_date("event_time"), F.lit(1), F.col("is_fallback").cast("long"), square, F.when(~F.col("is_fallback"), square)
+                utc_date("event_time"),
+                F.lit(1),
+                F.col("is_fallback").cast("long"),
+                square,
+                F.when(~F.col("is_fallback"), square),
             )
             so_far = self.table.read(as_of=version - 1).union(terms)
-            self.table.replace(so_far.groupBy("event_date").agg(*[F.sum(name).alias(name) for name in self.SUMS]), version)
+            self.table.replace(
+                so_far.groupBy("event_date").agg(*[F.sum(name).alias(name) for name in self.SUMS]), version
+            )
 
         self._process(rate_events(events), add_batch)
         return self

@@ -60,7 +60,9 @@ class RequestFeedback(StreamJob):
             self.rates.upsert(batch.where(F.isnotnull("event_id")), version)
             earlier = self.table.read(as_of=version - 1).join(batch, PAIR, "left_semi").select(*requests.columns)
             touched = earlier.union(batch.where(F.isnotnull("request_id")).select(*requests.columns))
-            self.table.upsert(first_feedback(touched, self.rates.read(version).join(batch, PAIR, "left_semi"), within), version)
+            self.table.upsert(
+                first_feedback(touched, self.rates.read(version).join(batch, PAIR, "left_semi"), within), version
+            )
 
         self._process(distinct_requests(requests).unionByName(rate_events(events), allowMissingColumns=True), link)
         return self

@@ -64,7 +64,9 @@ def predictions(neighbors: list[tuple], pairs: set[tuple], base: dict[str, float
         totals[user, business] += similarity * value
         weights[user, business] += abs(similarity)
     return [
-        (*pair, (base[pair[0]] if base else 0) + totals[pair] / weights[pair], False) if weights[pair] else (*pair, 0.0, True)
+        (*pair, (base[pair[0]] if base else 0) + totals[pair] / weights[pair], False)
+        if weights[pair]
+        else (*pair, 0.0, True)
         for pair in pairs
     ]
 

@@ -53,7 +53,9 @@ def random_events(seed: int, users: list[str], businesses: list[str], count: int
         happened = START + timedelta(hours=6 * rng.randint(0, 60))
         kind = rng.choice(["rate"] * 12 + ["delete"] * 4 + ["RATE", "rate ", None])
         stars = rng.choice([1.0, 2.0, 3.5, 4.0, 5.0] * 4 + ODD_STARS)
-        arrived = happened + rng.choice([timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(9)])
+        arrived = (
+            happened + rng.choice([timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(9)])
+        )
         ids = rng.choice([*users, None]), rng.choice([*businesses, None])
         events.append((event_id, *ids, kind, stars, happened if rng.random() < 0.97 else None, arrived))
     for number, user in enumerate(users[:12]):
@@ -79,13 +81,49 @@ def random_requests(seed: int, events: list[tuple], count: int) -> list[tuple]:
 def as_lines(seed: int, rows: list[tuple], header: str) -> list[tuple]:
     """(file_name, line_no, line) for three files that hold ``rows`` among headers and odd and malformed lines."""
     rng = random.Random(seed)
-    lines = [f"{first},{second},{number}" + rng.choice(["", "", ",", ',"more, text"']) for first, second, number in rows]
-    numbers = ["+4", "4.", ".5", "4e0", " 3 ", "-0", "1e-999", "", "five", "NaN", "inf", "1e999", "4.0f", "0x4", "٤", "\t4", "."]
+    lines = [
+        f"{first},{second},{number}" + rng.choice(["", "", ",", ',"more, text"']) for first, second, number in rows
+    ]
+    numbers = [
+        "+4",
+        "4.",
+        ".5",
+        "4e0",
+        " 3 ",
+        "-0",
+        "1e-999",
+        "",
+        "five",
+        "NaN",
+        "inf",
+        "1e999",
+        "4.0f",
+        "0x4",
+        "٤",
+        "\t4",
+        ".",
+    ]
     lines += [f"same,Same,{number}" for number in numbers]
-    lines += [header, header.replace(",", ", "), header.upper(), header.split(",")[0], "", "  ", "\t", ",,", ",b1,4", "u1,,4", "u1;b1;4"]
+    lines += [
+        header,
+        header.replace(",", ", "),
+        header.upper(),
+        header.split(",")[0],
+        "",
+        "  ",
+        "\t",
+        ",,",
+        ",b1,4",
+        "u1,,4",
+        "u1;b1;4",
+    ]
     rng.shuffle(lines)
     files = ["a.csv", "ü ber/=%.csv", "_c.csv"]
-    return [(files[number % 3], number // 3 + 1, line) for number, line in enumerate(lines)] + [("clean.csv", 1, "u1,b1,2")]
+    return (
+        [(files[number % 3], number // 3 + 1, line) for number, line in enumerate(lines)] + [
+            ("clean.csv", 1, "u1,b1,2")
+        ]
+    )
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -110,7 +148,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "train_lines": as_lines(4, skewed_ratings(5, *text_ids) + island, "user_id,business_id,stars"),
         "test_lines": as_lines(6, skewed_ratings(7, *text_ids, per_user=2), "user_id,business_id,stars"),
         "pair_lines": as_lines(
-            8, [*skewed_ratings(9, text_ids[1], text_ids[1], 3), ("hut1", "hut0", 0.1)], "business_id_1,business_id_2,similarity"
+            8,
+            [*skewed_ratings(9, text_ids[1], text_ids[1], 3), ("hut1", "hut0", 0.1)],
+            "business_id_1,business_id_2,similarity",
         ),
         "rating_events": events,
         "prediction_requests": random_requests(10, events, 120),

@@ -42,7 +42,8 @@ def test_minhash_finds_nearly_all_pairs_and_no_others(result, folder):
 
 @pytest.mark.parametrize("query", [evaluation.rmse_confidence_intervals])
 def test_intervals_agree_with_an_ordinary_bootstrap(result, folder):
-    select = "SELECT model_name, count(*) AS n, sum(miss * miss) AS squares FROM matched GROUP BY model_name, user_id ORDER BY ALL"
+    select = """SELECT model_name, count(*) AS n, sum(miss * miss) AS squares
+        FROM matched GROUP BY model_name, user_id ORDER BY ALL"""
     users = sql_result(folder, statement(TEST, LOGGED, MATCHED, select=select)).to_pandas()
     assert result.num_rows == users.model_name.nunique()
     for model, n, n_users, rmse, low, high in rows_of(result):

@@ -15,7 +15,16 @@ from starweave.models.factors import AlsSettings, FactorModel
 from starweave.operators import vector_search
 from starweave.operators.ranking import top_k
 from starweave.operators.ratings import PAIR
-from starweave.plans import evaluation, factors, files, maintenance, maintenance_sql, neighborhood_sql, streams, streams_sql
+from starweave.plans import (
+    evaluation,
+    factors,
+    files,
+    maintenance,
+    maintenance_sql,
+    neighborhood_sql,
+    streams,
+    streams_sql,
+)
 from starweave.plans.inputs_sql import TEST, TEST_FILES, TRAIN, TRAIN_FILES, statement
 from tests.datasets import TINY_TEST, TINY_TRAIN, names, skewed_ratings
 from tests.support import assert_same_rows, frame, rows_of, sql_result
@@ -42,7 +51,9 @@ def rms(values) -> float:
 
 def ridge(vectors, stars, penalty: float = 0.1) -> np.ndarray:
     vectors = np.asarray(vectors)
-    return np.linalg.solve(vectors.T @ vectors + penalty * len(vectors) * np.eye(vectors.shape[1]), vectors.T @ np.asarray(stars))
+    return np.linalg.solve(
+        vectors.T @ vectors + penalty * len(vectors) * np.eye(vectors.shape[1]), vectors.T @ np.asarray(stars)
+    )
 
 
 def with_vectors(ratings: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
@@ -89,10 +100,20 @@ def test_job_scores_exactly_the_warm_pairs_and_beats_the_mean(result, folder):
     assert predicted.rmse[0] < rms(test.stars - train.stars.mean())
 
 
+@on(factors.als_predictions, "sample")
+def test_predictions_cover_the_warm_pairs_and_beat_the_mean(result, folder):
+    test = warm(table(folder, "test"), table(folder, "train"))
+    assert_same_rows(result.select(PAIR), test[PAIR].drop_duplicates().values)
+    scored = test.merge(result.to_pandas())
+    assert rms(scored.stars - scored.prediction) < test.stars.std()
+
+
 @on(factors.als_request_scoring, "awkward")
 def test_each_warm_request_is_scored_once(result, folder):
     scored = result.to_pandas()
-    assert sorted(scored.request_id) == sorted(set(warm(table(folder, "prediction_requests"), table(folder, "train")).request_id))
+    assert sorted(scored.request_id) == sorted(
+        set(warm(table(folder, "prediction_requests"), table(folder, "train")).request_id)
+    )
     assert np.allclose(scored.prediction, dot_products(scored))
 
 
@@ -137,7 +158,9 @@ def test_similar_businesses_are_the_nearest(result):
     cosines = units.to_numpy() @ units.to_numpy().T
     np.fill_diagonal(cosines, -2)
     assert np.allclose(lists.similarity, -np.sort(-cosines)[:, :10].ravel(), atol=1e-6)
-    assert np.allclose(lists.similarity, (units.loc[lists.business_id].values * units.loc[lists.neighbor_id].values).sum(axis=1))
+    assert np.allclose(
+        lists.similarity, (units.loc[lists.business_id].values * units.loc[lists.neighbor_id].values).sum(axis=1)
+    )
     assert (lists.business_id != lists.neighbor_id).all() and not lists.duplicated(["business_id", "neighbor_id"]).any()
 
 
@@ -162,7 +185,9 @@ def test_implicit_lists_beat_random_ones(result, folder):
 @on(factors.hybrid_predictions, "sample")
 def test_blend_beats_its_parts(result, folder):
     blended, ratings = result.to_pandas(), table(folder, "ratings")
-    for name, sql in (("user_based", neighborhood_sql.USER_BASED_PREDICTIONS), ("item_based", neighborhood_sql.ITEM_BASED_PREDICTIONS)):
+    for name, sql in (
+        ("user_based", neighborhood_sql.USER_BASED_PREDICTIONS), ("item_based", neighborhood_sql.ITEM_BASED_PREDICTIONS)
+    ):
         assert_same_rows(result.select([*PAIR, name]), sql_result(folder, sql).drop(["is_fallback"]))
     assert list(blended.dropna().index) == list(warm(blended, ratings).index)
     assert blended.prediction.between(1, 5).all()
@@ -175,7 +200,9 @@ def test_blend_beats_its_parts(result, folder):
 def test_models_are_compared_on_the_same_rows(result, folder):
     report, ratings = result.to_pandas().set_index(["model_name", "scope"]), table(folder, "ratings")
     test = table(folder, "test").assign(mean=ratings.stars.mean())
-    for name, sql in (("user_based", neighborhood_sql.USER_BASED_PREDICTIONS), ("item_based", neighborhood_sql.ITEM_BASED_PREDICTIONS)):
+    for name, sql in (
+        ("user_based", neighborhood_sql.USER_BASED_PREDICTIONS), ("item_based", neighborhood_sql.ITEM_BASED_PREDICTIONS)
+    ):
         test = test.merge(sql_result(folder, sql).drop(["is_fallback"]).rename_columns([*PAIR, name]).to_pandas())
     for scope, rows in (("all", test), ("warm", warm(test, ratings))):
         for name in ("user_based", "item_based", "mean"):
@@ -190,16 +217,22 @@ def test_refresh_compares_versions_on_rows_that_neither_saw(result, folder):
     test = table(folder, "test")
     for version, ratings in versions.items():
         test = warm(test[~test.set_index(PAIR).index.isin(ratings.set_index(PAIR).index)], ratings)
-        assert list(report.loc[version, ["n_ratings", "n_users", "n_businesses"]]) == [len(ratings), *ratings[PAIR].nunique()]
+        assert list(report.loc[version, ["n_ratings", "n_users", "n_businesses"]]) == [
+            len(ratings), *ratings[PAIR].nunique()
+        ]
         assert report.train_rmse[version] < ratings.stars.std()
     assert set(report.n_test) == {len(test)}
-    assert list(report[report.is_published].index) == ["new" if report.test_rmse.new <= 1.05 * report.test_rmse.old else "old"]
+    assert list(report[report.is_published].index) == [
+        "new" if report.test_rmse.new <= 1.05 * report.test_rmse.old else "old"
+    ]
 
 
 @on(streams.stream_factor_updates, "sample", "awkward")
 def test_streamed_factors_follow_the_current_ratings(result, folder):
     fitted, ratings = result.to_pandas(), sql_result(folder, maintenance_sql.MERGED_RATINGS).to_pandas()
-    assert_same_rows(result.select(["kind", "id", "n_ratings"]), sql_result(folder, streams_sql.RATING_MEANS).drop(["mean_stars"]))
+    assert_same_rows(
+        result.select(["kind", "id", "n_ratings"]), sql_result(folder, streams_sql.RATING_MEANS).drop(["mean_stars"])
+    )
     rows = with_vectors(ratings, fitted)
     assert_users_solve_their_ratings(rows[rows.user_id.isin(fitted.id[fitted.is_updated & (fitted.kind == "user")])])
     fresh = rows[rows.origin != "kept"]
@@ -233,6 +266,8 @@ def test_empty_tables_give_empty_models(query, result):
 @pytest.mark.parametrize(("solver", "rank"), [(SPARK_ML, 2), (JOINS, 1), (JOINS, 5)])
 def test_solvers_count_repeated_observations(spark, monkeypatch, solver, rank, implicit):
     monkeypatch.setattr(alternating, "LANE_ROWS", 5)
+    # Vectors of rank 1 are broadcast and those of rank 5 are not.
+    monkeypatch.setattr(alternating, "BROADCAST_BYTES", 1100)
     rows = [row for row in skewed_ratings(3, names("u", 12), names("b", 9)) if row[2] > 0]
     fitted = vectors_of(fit_als(frame(spark, rows), AlsSettings(rank, iterations=2, implicit=implicit), solver))
     everything = np.array(list(fitted["business"].values()))
@@ -248,11 +283,13 @@ def test_fit_ignores_row_order_and_partitioning(spark, solver):
     rows, settings = skewed_ratings(4, names("u", 12), names("b", 9)), AlsSettings(iterations=2)
     first = vectors_of(fit_als(frame(spark, rows), settings, solver))
     second = vectors_of(fit_als(frame(spark, rows[::-1]).repartition(5), settings, solver))
-    assert all(np.allclose(vector, second[kind][name], atol=1e-5) for kind in first for name, vector in first[kind].items())
+    assert all(
+        np.allclose(vector, second[kind][name], atol=1e-5) for kind in first for name, vector in first[kind].items()
+    )
 
 
-def test_a_hot_id_takes_the_fit_away_from_spark_ml(spark, monkeypatch):
-    monkeypatch.setattr(als, "RATINGS_PER_BLOCK", 3)
+def test_a_large_matrix_is_not_left_to_spark_ml(spark, monkeypatch):
+    monkeypatch.setattr(als, "SMALL_MATRIX_RATINGS", 3)
     monkeypatch.setattr(als, "ALS", None)
     assert fit_als(frame(spark, TINY_TRAIN), AlsSettings(iterations=1)).factors.count() == 11
 
@@ -276,7 +313,10 @@ def test_recommendations_match_brute_force(spark):
     model = fit_als(frame(spark, rows), AlsSettings(iterations=2))
     fitted, rated, expected = vectors_of(model), {row[:2] for row in rows}, []
     for user, vector in fitted["user"].items():
-        scores = sorted((float(vector @ other) for name, other in fitted["business"].items() if (user, name) not in rated), reverse=True)
+        scores = sorted(
+            (float(vector @ other) for name, other in fitted["business"].items() if (user, name) not in rated),
+            reverse=True,
+        )
         expected += [(user, rank, value) for rank, value in enumerate(scores[:5], start=1)]
     assert_same_rows(model.recommend(frame(spark, rows), n=5).select("user_id", "rank", "prediction"), expected)
 
@@ -298,7 +338,9 @@ def test_pruned_search_is_exact(spark, monkeypatch, rank):
     )
     ranked = top_k(found, ["query"], [found.score.desc(), "item"], 400).select("query", "rank", "item")
     best = np.argsort(-(queries @ items.T), kind="stable")
-    expected = [(query, place + 1, int(item)) for query in range(200) for place, item in enumerate(best[query, : depths[query]])]
+    expected = [
+        (query, place + 1, int(item)) for query in range(200) for place, item in enumerate(best[query, : depths[query]])
+    ]
     assert_same_rows([row for row in rows_of(ranked) if row[1] <= depths[row[0]]], expected)
 
 
@@ -308,17 +350,17 @@ def test_stopped_fit_resumes_with_the_same_result(spark, tmp_path, monkeypatch):
 
     def failing_once(*arguments):
         calls.append(arguments)
-        if len(calls) == 3:
+        if len(calls) == 4:
             raise InterruptedError
-        return als.iterate(*arguments)
+        return als.half_step(*arguments)
 
     def final_vectors(path: Path):
         vectors = training_curve.fit_resumably(training_set, settings, str(path))[-1]
         return vectors.selectExpr("kind", "idx", "features[0]", "features[1]", "features[2]")
 
     straight = final_vectors(tmp_path / "straight")
-    monkeypatch.setattr(training_curve, "iterate", failing_once)
+    monkeypatch.setattr(training_curve, "half_step", failing_once)
     with pytest.raises(InterruptedError):
         final_vectors(tmp_path / "stopped")
     assert_same_rows(final_vectors(tmp_path / "stopped"), straight)
-    assert len(calls) == 4
+    assert len(calls) == 2 * settings.iterations + 1

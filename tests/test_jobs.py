@@ -39,7 +39,9 @@ def command(spark, tmp_path, monkeypatch):
     """Runs a command line in which TRAIN, TEST and OUT stand for paths in a temporary folder."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     for name, rows in (("TRAIN", TINY_TRAIN), ("TEST", TINY_TEST)):
-        (tmp_path / name).write_text("user_id,business_id,stars\n" + "".join(f"{u},{b},{stars}\n" for u, b, stars in rows))
+        (tmp_path / name).write_text(
+            "user_id,business_id,stars\n" + "".join(f"{u},{b},{stars}\n" for u, b, stars in rows)
+        )
     return lambda line: cli.main([str(tmp_path / word) if word.isupper() else word for word in line.split()])
 
 
@@ -47,7 +49,9 @@ def test_a_rerun_replaces_the_whole_output(spark, tmp_path, command, capsys):
     output = tmp_path / "OUT"
     for job, column, error in (("user-based", 3, 2.823508), ("item-based", 4, 2.1414)):
         assert command(f"{job} TRAIN TEST OUT --strict") == 0
-        assert_same_rows(read_predictions(spark, f"{output}/predictions"), [(*row[:2], row[column]) for row in TINY_EXPECTED], 1e-6)
+        assert_same_rows(
+            read_predictions(spark, f"{output}/predictions"), [(*row[:2], row[column]) for row in TINY_EXPECTED], 1e-6
+        )
         assert metrics(output) == pytest.approx({"n": 7, "mse": error**2, "rmse": error})
         assert capsys.readouterr().out == f"RMSE {metrics(output)['rmse']} over 7 test ratings\n"
         (output / "predictions" / "part-left-by-a-stopped-run.csv").write_text("header\nu,b,1.0\n")
@@ -83,7 +87,9 @@ def test_matrix_and_quarantine_account_for_every_row(spark, tmp_path):
 
 
 def test_audit_reports_precision_and_recall(spark, tmp_path):
-    listed = frame(spark, [("b2", "b1", 0.1), ("b3", "b4", 0.9)], "business_id_1 string, business_id_2 string, similarity double")
+    listed = frame(
+        spark, [("b2", "b1", 0.1), ("b3", "b4", 0.9)], "business_id_1 string, business_id_2 string, similarity double"
+    )
     run_pairs_audit(listed, frame(spark, TINY_TRAIN), str(tmp_path))
     assert metrics(tmp_path) == {"n_confirmed": 1, "n_wrong": 1, "n_missed": 4, "precision": 0.5, "recall": 0.2}
 
@@ -91,11 +97,21 @@ def test_audit_reports_precision_and_recall(spark, tmp_path):
 def test_merging_is_idempotent_and_a_late_event_does_not_undo_a_delete(spark, tmp_path):
     store = RatingStore(spark, str(tmp_path))
     store.initialize(frame(spark, [("u", "kept", 1.0), ("u", "edited", 1.0), ("u", "deleted", 1.0)]))
-    first = [event(1, "u", "edited", "rate", 2.0, 5), event(2, "u", "deleted", "delete", 5.0, 5), event(3, "u", "x", "flag", 1.0, 5)]
-    late = [event(4, "u", "edited", "rate", 3.0, 4), event(5, "u", "deleted", "rate", 3.0, 4), event(6, "u", "new", "rate", 3.0, 4)]
+    first = [
+        event(1, "u", "edited", "rate", 2.0, 5),
+        event(2, "u", "deleted", "delete", 5.0, 5),
+        event(3, "u", "x", "flag", 1.0, 5),
+    ]
+    late = [
+        event(4, "u", "edited", "rate", 3.0, 4),
+        event(5, "u", "deleted", "rate", 3.0, 4),
+        event(6, "u", "new", "rate", 3.0, 4),
+    ]
     for events in (first, late, first):
         store.merge(frame(spark, events, RATING_EVENTS))
-    assert rows_of(store.ratings()) == [("u", "edited", 2.0, "updated", 1), ("u", "kept", 1.0, "kept", None), ("u", "new", 3.0, "inserted", 6)]
+    assert rows_of(store.ratings()) == [
+        ("u", "edited", 2.0, "updated", 1), ("u", "kept", 1.0, "kept", None), ("u", "new", 3.0, "inserted", 6)
+    ]
     assert rows_of(store.quarantine.read().select("event_id", "reason")) == [(3, "unknown_kind")]
 
 
@@ -103,7 +119,9 @@ def test_dictionary_never_renumbers(spark, tmp_path):
     dictionary = GrowingDictionary(spark, str(tmp_path))
     for rows in ([("m", "m", 1.0)], [("a", "m", 1.0), ("z", "m", 1.0)], [("a", "m", 1.0)]):
         dictionary.extend(frame(spark, rows))
-    assert rows_of(dictionary.read()) == [("business", "m", 0, 0), ("user", "a", 1, 1), ("user", "m", 0, 0), ("user", "z", 2, 1)]
+    assert rows_of(dictionary.read()) == [
+        ("business", "m", 0, 0), ("user", "a", 1, 1), ("user", "m", 0, 0), ("user", "z", 2, 1)
+    ]
 
 
 def refreshed(spark, table: CosineTable | JaccardTable):
@@ -115,13 +133,19 @@ def refreshed(spark, table: CosineTable | JaccardTable):
 
 @pytest.mark.parametrize("broadcast_entries", [0, 1000])
 def test_refreshed_cosines_equal_fresh_ones(spark, tmp_path, broadcast_entries):
-    stored, sets = refreshed(spark, CosineTable(spark, str(tmp_path), 2, IndexLimits(broadcast_entries, short_vector=4)))
-    assert_same_rows(stored, [(a, b, n, brute_force.cosine(sets[a], sets[b], 2)) for a, b, n, _ in brute_force.jaccard(sets)])
+    stored, sets = refreshed(
+        spark, CosineTable(spark, str(tmp_path), 2, IndexLimits(broadcast_entries, short_vector=4))
+    )
+    assert_same_rows(
+        stored, [(a, b, n, brute_force.cosine(sets[a], sets[b], 2)) for a, b, n, _ in brute_force.jaccard(sets)]
+    )
 
 
 def test_refreshed_jaccard_pairs_equal_fresh_ones(spark, tmp_path):
     stored, sets = refreshed(spark, JaccardTable(spark, str(tmp_path), threshold=0.25))
-    assert_same_rows(stored, [(a, b, n, n / either) for a, b, n, either in brute_force.jaccard(sets) if 4 * n >= either])
+    assert_same_rows(
+        stored, [(a, b, n, n / either) for a, b, n, either in brute_force.jaccard(sets) if 4 * n >= either]
+    )
 
 
 def test_stopped_refresh_keeps_a_model_published_and_resumes(spark, tmp_path, monkeypatch):

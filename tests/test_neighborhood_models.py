@@ -20,7 +20,9 @@ from tests.support import assert_same_rows, frame, rows_of
 PAIRS = "user_id string, business_id string"
 USERS, BUSINESSES = names("u", 30), names("b", 24)
 # The faint rating makes some products count as noise and others not.
-RATINGS = [*skewed_ratings(11, USERS, BUSINESSES), ("u0", "faint", 4e-10), *[("u0", name, 2.0) for name in names("own", 8)]]
+RATINGS = [
+    *skewed_ratings(11, USERS, BUSINESSES), ("u0", "faint", 4e-10), *[("u0", name, 2.0) for name in names("own", 8)]
+]
 REQUESTS = set(product([*USERS[:12], "stranger"], [*BUSINESSES, "faint", "own3", "unknown"]))
 
 # Small limits send these few ratings down every path that a large, skewed matrix takes.
@@ -87,7 +89,9 @@ def test_item_based_matches_brute_force(spark, skewed, narrow_slices, method, k,
 def test_overflow_threshold_applies_from_k_candidates_on(spark, tiny, limits):
     model = ItemBasedModel(tiny, k=3, overflow_threshold=1.0, limits=limits)
     predictions = model.predict(frame(spark, [("u1", "b4"), ("u1", "b1"), ("u2", "b1")], PAIRS))
-    assert_same_rows(predictions, [("u1", "b4", 0.0, True), ("u1", "b1", 3.602742, False), ("u2", "b1", 0.0, True)], 1e-6)
+    assert_same_rows(
+        predictions, [("u1", "b4", 0.0, True), ("u1", "b1", 3.602742, False), ("u2", "b1", 0.0, True)], 1e-6
+    )
 
 
 @pytest.mark.parametrize(("n_unrelated", "is_fallback"), [(13, False), (14, True)])

@@ -20,9 +20,13 @@ KEYED = "name string, value int"
 
 
 def test_headers_blank_lines_and_further_fields_are_tolerated(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'user_id,business_id,stars\r\nu1,b1,4\r\n\r\nuser_id, business_id, stars\n"u2", b1,+4.5e0 ,x')
+    (tmp_path / "a.csv").write_bytes(
+        b'user_id,business_id,stars\r\nu1,b1,4\r\n\r\nuser_id, business_id, stars\n"u2", b1,+4.5e0 ,x'
+    )
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress("é,b2,.5\n".encode()))
-    assert rows_of(read_ratings(spark, str(tmp_path), strict=True)) == [('"u2"', " b1", 4.5), ("u1", "b1", 4.0), ("é", "b2", 0.5)]
+    assert rows_of(read_ratings(spark, str(tmp_path), strict=True)) == [
+        ('"u2"', " b1", 4.5), ("u1", "b1", 4.0), ("é", "b2", 0.5)
+    ]
 
 
 def test_malformed_lines_are_quarantined_or_fail_a_strict_load(spark, tmp_path):
@@ -45,7 +49,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert len(lines) == 153 and all(row.line_no == int(row.line) for row in lines)
 
 
-@pytest.mark.parametrize(("spaced", "header"), [(False, "user_id,business_id,prediction"), (True, "user_id, business_id, prediction")])
+@pytest.mark.parametrize(
+    ("spaced", "header"), [(False, "user_id,business_id,prediction"), (True, "user_id, business_id, prediction")]
+)
 def test_predictions_round_trip_exactly_and_replace_earlier_ones(spark, tmp_path, spaced, header):
     rows = [(name, other, 1 / (number + 3) ** 9) for number, (name, other) in enumerate(zip(ODD_IDS, ODD_IDS[::-1]))]
     for content in ([("earlier", "run", 1.0)], rows):
@@ -57,7 +63,9 @@ def test_predictions_round_trip_exactly_and_replace_earlier_ones(spark, tmp_path
 def test_pairs_are_written_sorted_and_unquoted(spark, tmp_path):
     rows = sorted((name, other, 2 / 3) for name in PLAIN_TEXT_IDS for other in PLAIN_TEXT_IDS if name < other)
     write_pairs(frame(spark, rows[::-1], PAIRS), str(tmp_path))
-    assert written_lines(tmp_path) == ["business_id_1, business_id_2, similarity", *[f"{a},{b},{value}" for a, b, value in rows]]
+    assert written_lines(tmp_path) == [
+        "business_id_1, business_id_2, similarity", *[f"{a},{b},{value}" for a, b, value in rows]
+    ]
     assert rows_of(read_pairs(spark, str(tmp_path), strict=True)) == rows_of(rows)
 
 

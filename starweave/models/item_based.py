@@ -20,10 +20,10 @@ from starweave.operators.frames import union_all
 from starweave.operators.holders import (
     ASK,
     COMPARISON,
+    LANE,
     HolderIndex,
     IndexLimits,
     best_holders,
-    in_lanes,
     lane_finalists,
     nth_shared,
 )
@@ -94,24 +94,23 @@ class ItemBasedModel:
     def neighbors(self, pairs: DataFrame) -> DataFrame:
         """(user_id, business_id, neighbor_id, rank, similarity, stars): the user's ratings behind each prediction."""
         requests = resolve(self.matrix, pairs)
-        kept = [*PAIR, "entity_2", "rank", "similarity", "via_value"]
-        longest = self.matrix.largest_degree(USER)
         visited, reached = self._candidates(requests, with_zeros=True)
-        ranked = top_k(union_all([visited, *reached]), ASK, [best_first("similarity"), "entity_2"], self.k, longest)
+        order = [best_first("similarity"), "entity_2"]
+        ranked = top_k(union_all([visited, *reached]), ASK, order, self.k, self.matrix.largest_degree(USER))
         warm = ranked.join(requests.selectExpr(*PAIR, "business AS entity_1", "user AS via"), ASK)
-
-        # An untrained business resembles nothing, so ids alone order the user's history.
-        strangers = requests.where("business IS NULL AND user IS NOT NULL").select(*PAIR, "user", "user_degree")
-        history = self.matrix.entries.selectExpr("user", "user_degree", "business AS entity_2", "stars AS via_value")
-        n_kept = F.least("user_degree", F.lit(self.k))
-        first = top_k(history.join(strangers, "user", "left_semi"), ["user"], ["entity_2"], self.k, longest).withColumn(
-            "n", n_kept
-        )
-        cold = salted_join(strangers.withColumn("n", n_kept), first, ["user"], "n", "entity_2").withColumn(
-            "similarity", F.lit(0.0)
+        rows = union_all([warm, self._neighbors_of_untrained(requests)])
+        named = rows.selectExpr(*PAIR, "entity_2", "rank", "similarity", "via_value AS stars")
+        return self.matrix.decode(named, BUSINESS, entity_2="neighbor_id")
+
+    def _neighbors_of_untrained(self, requests: DataFrame) -> DataFrame:
+        """An untrained business resembles nothing, so ids alone order the user's history."""
+        n_kept = F.least("user_degree", F.lit(self.k)).alias("n_kept")
+        asked = requests.where("business IS NULL AND user IS NOT NULL").select(*PAIR, "user", n_kept)
+        history = self.matrix.entries.join(asked, "user", "left_semi").select(
+            "user", n_kept, F.col("business").alias("entity_2"), F.col("stars").alias("via_value")
         )
-        rows = warm.select(*kept).union(cold.select(*kept)).withColumnRenamed("via_value", "stars")
-        return self.matrix.decode(rows, BUSINESS, entity_2="neighbor_id")
+        first = top_k(history, ["user"], ["entity_2"], self.k, self.matrix.largest_degree(USER))
+        return salted_join(asked, first, ["user"], "n_kept", "entity_2").withColumn("similarity", F.lit(0.0))
 
     def _with_estimates(self, pairs: DataFrame) -> DataFrame:
         """The resolved requests with an ``estimate``, which is null without evidence."""
@@ -126,7 +125,7 @@ class ItemBasedModel:
             .agg(*[F.sum(name).alias(name) for name in (*terms, "similarity")])
             .withColumn("n_candidates", F.lit(None).cast("long"))
         )
-        parts = [in_lanes(summed), *[part.withColumns(terms) for part in reached]]
+        parts = [self.index.in_lanes(summed), *[part.withColumns(terms) for part in reached]]
         best = best_holders(union_all(lane_finalists(part, self.k) for part in parts), self.k)
         if self.overflow_threshold is not None:
             is_strong = ranking_score("similarity") > ranking_score(F.lit(self.overflow_threshold))
@@ -173,9 +172,9 @@ class ItemBasedModel:
             total("value_2 * value_2", "via_value * via_value"),
         )
         return (
-            in_lanes(rows.where("entity_1 != entity_2"))
+            self.index.in_lanes(rows.where("entity_1 != entity_2"))
             .withColumn("nth", nth_shared())
-            .groupBy(*COMPARISON, "lane", "own")
+            .groupBy(*COMPARISON, *LANE, "own")
             .agg(similarity.alias("similarity"))
             .withColumn("n_candidates", F.when(F.col("own").isNull(), F.col("via_size")))
         )
@@ -189,9 +188,8 @@ class ItemBasedModel:
         is_ordinary = F.col("via_value") >= CLEARLY_NONZERO
         is_faint = (F.col("own") != 0) & (F.abs("own") < CLEARLY_NONZERO)
         spare = F.when(is_faint, F.col("via_size")).otherwise(self.k + 1)
-        return self.index.first_holders(asks, spare, is_ordinary).unionByName(
-            asks.join(history.where(~is_ordinary), "via")
-        )
+        unusual = asks.join(history.where(~is_ordinary), "via")
+        return self.index.first_holders(asks, spare, is_ordinary).unionByName(unusual)
 
 
 def predict_from_similarities(
@@ -207,9 +205,8 @@ def predict_from_similarities(
         return F.concat(F.lit(kind[0]), f"{kind}_id")
 
     ratings = average_repeats(train).select(entity(USER), "business_id", "stars")
-    weights = similarities.where("similarity != 0 AND business_id != neighbor_id").select(
-        entity(BUSINESS), "neighbor_id", "similarity"
-    )
+    listed = similarities.where("similarity != 0 AND business_id != neighbor_id")
+    weights = listed.select(entity(BUSINESS), "neighbor_id", "similarity")
     vectors = materialize(ratings.union(weights).toDF("entity", "token", "value"))
     sizes = materialize(vectors.groupBy("entity").count())
     requests = distinct_pairs(pairs)
@@ -224,7 +221,3 @@ def predict_from_similarities(
         .agg(weighted_mean("value_1", "value_2").alias("prediction"), F.count("*").alias("n_neighbors"))
     )
     return requests.join(estimates, PAIR, "left").fillna({"prediction": float(fallback), "n_neighbors": 0})
-
-
-def _neighbor_order() -> list[Column | str]:
-    return [best_first("similarity"), "entity_2"]

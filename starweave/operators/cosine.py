@@ -80,6 +80,7 @@ def _rescore_within_limit(scored: DataFrame, suspects: DataFrame, vectors: DataF
         .groupBy(*ENTITY_PAIR)
         .agg(cosine_of(F.col("value_1"), F.col("value_2")).alias("limited"))
     )
-    return scored.join(limited, ENTITY_PAIR, "left").select(
+    # Hashing the few limited pairs spares sorting all the others.
+    return scored.join(limited.hint("shuffle_hash"), ENTITY_PAIR, "left").select(
         *ENTITY_PAIR, "n_shared", F.coalesce("limited", "similarity").alias("similarity")
     )

@@ -27,12 +27,14 @@ from starweave.functions.numeric import best_first, cosine_of
 from starweave.operators.cosine import cosines_of
 from starweave.operators.overlap import SIZED_PAIR, shared_entries
 from starweave.operators.ranking import with_position
-from starweave.operators.skew import LANE_ROWS, count_up, salted_join, slice_of, spread
+from starweave.operators.skew import LANE_ROWS, count_up, slice_of, spread, tiled_join
 from starweave.workspace import materialize
 
 ASK = ["entity_1", "via"]
 SIZED_ASK = [*ASK, "size_1", "via_size"]
 COMPARISON = [*ASK, "via_size", "entity_2", "via_value"]
+# Together with the ask, these columns name a share of its comparisons that lies in one task.
+LANE = ["band", "lane"]
 
 _WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -73,17 +75,28 @@ class HolderIndex(ABC):
         return PackedIndex(vectors, limits, has_long_vectors, materialize(packed))
 
     @abstractmethod
-    def inline_overlaps(self, asks: DataFrame, keep_empty: Column, skip_via: bool = False) -> DataFrame:
-        """The inline comparisons in their ``lane``, repeated for each shared token with value_1, value_2 and ``nth``.
+    def inline_overlaps(self, asks: DataFrame, keep_empty: Column, skip_via: bool, numbered: bool) -> DataFrame:
+        """The inline comparisons in their ``LANE``, repeated for each shared token with value_1 and value_2.
 
         Where ``keep_empty`` holds, a comparison without overlap stays, with null values. ``skip_via`` leaves the
-        asked token out of the overlap.
+        asked token out of the overlap. ``numbered`` asks for each token's ``nth`` place in the overlap, from 1.
         """
 
     @abstractmethod
     def shared_entries(self, pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         """``overlap.shared_entries`` for listed or indirect work, on these vectors or their transpose."""
 
+    @abstractmethod
+    def in_lanes(self, comparisons: DataFrame) -> DataFrame:
+        """Partition by ``LANE``, dealing the holders of a token to several lanes if they are too many for one task.
+
+        This one shuffle serves numbering the overlap, summing it and the first stage of the ranking.
+        """
+
+    @abstractmethod
+    def _fan_out(self, asks: DataFrame, members: DataFrame, key: str, size: str, member: str) -> DataFrame:
+        """Join each ask to all ``members`` with its ``key``, entity_1 or via, sharing the output evenly among tasks."""
+
     @abstractmethod
     def _is_inline(self) -> Column:
         """Whether a comparison with size_1 and size_2 is made inline."""
@@ -103,14 +116,14 @@ class HolderIndex(ABC):
         """Inline and listed comparisons with all other entities, each with its ``n_shared`` and ``similarity``."""
         binds_inline = max_overlap is not None and max_overlap < self.limits.short_vector
         scored = (
-            self.inline_overlaps(asks, keep_empty)
+            self.inline_overlaps(asks, keep_empty, skip_via=False, numbered=binds_inline)
             .where("entity_1 != entity_2")
-            .groupBy(*COMPARISON, "lane")
+            .groupBy(*COMPARISON, *LANE)
             .agg(
                 F.count(F.col("value_1") * F.col("value_2")).alias("n_shared"),
                 cosine_within(max_overlap if binds_inline else None).alias("similarity"),
             )
-            .drop("lane")
+            .drop(*LANE)
         )
         if not self.has_long_vectors:
             return scored
@@ -120,18 +133,23 @@ class HolderIndex(ABC):
 
     def listed_comparisons(self, asks: DataFrame) -> DataFrame:
         """All comparisons of ``asks`` that are not made inline, with size_1 and size_2."""
-        listed = salted_join(asks, self.as_holders(), ["via"], "via_size", "entity_2")
+        listed = self._fan_out(asks, self.as_holders(), "via", "via_size", "entity_2")
         return listed.where(~self._is_inline()).select(*COMPARISON, "size_1", "size_2")
 
     def indirect_overlaps(self, asks: DataFrame) -> DataFrame:
         """A comparison for each ``token`` other than ``via`` that it shares, with value_1 and value_2."""
         # Seen from the tokens' side, the holders sought are what ``via`` and the other token have in common.
         by_token = self.vectors.toDF("token", "entity", "value", "token_size", "size")
-        steps = self._other_tokens(asks).select(
-            "via", "token", "via_size", "token_size", F.struct(*asks.columns, "value_1")
+        kept = [*asks.columns, "value_1"]
+        steps = self._other_tokens(asks).select("via", "token", "via_size", "token_size", *kept)
+        common = self.shared_entries(steps.toDF(*SIZED_PAIR, *[f"kept_{name}" for name in kept]), by_token)
+        return common.selectExpr(
+            *[f"kept_{name} AS {name}" for name in kept],
+            "token AS entity_2",
+            "value_1 AS via_value",
+            "entity_2 AS token",
+            "value_2",
         )
-        common = self.shared_entries(steps.toDF(*SIZED_PAIR, "step"), by_token)
-        return common.selectExpr("step.*", "token AS entity_2", "value_1 AS via_value", "entity_2 AS token", "value_2")
 
     def first_holders(self, asks: DataFrame, spare: Column, among: Column | None = None) -> DataFrame:
         """Comparisons with the holders that have the smallest codes, optionally ``among`` some of them only.
@@ -151,26 +169,33 @@ class HolderIndex(ABC):
 
     def _other_tokens(self, asks: DataFrame) -> DataFrame:
         entries = self.vectors.toDF("entity_1", "token", "value_1", "size_1", "token_size")
-        return salted_join(asks, entries, ["entity_1"], "size_1", "token").where("token != via")
+        return self._fan_out(asks, entries, "entity_1", "size_1", "token").where("token != via")
 
 
 class BroadcastIndex(HolderIndex):
     """For few entries: every executor holds them all, and a short vector is looked up in the other on the spot."""
 
-    def inline_overlaps(self, asks: DataFrame, keep_empty: Column, skip_via: bool = False) -> DataFrame:
-        pairs = salted_join(asks, self.as_holders(), ["via"], "via_size", "entity_2", slice_as="lane")
+    def inline_overlaps(self, asks: DataFrame, keep_empty: Column, skip_via: bool, numbered: bool) -> DataFrame:
+        pairs = self._fan_out(asks, self.as_holders(), "via", "via_size", "entity_2")
         probes = shared_entries(pairs.where(self._is_inline()), F.broadcast(self.vectors), keep_misses=True)
         is_shared = F.isnotnull("value_1") & F.isnotnull("value_2") & (F.expr("token != via") | F.lit(not skip_via))
         overlaps = probes.where(is_shared | keep_empty).select(
             *COMPARISON,
-            "lane",
+            *LANE,
             *[F.when(is_shared, F.col(name)).alias(name) for name in ("token", "value_1", "value_2")],
         )
-        return overlaps.withColumn("nth", nth_shared())
+        # A comparison's misses are now equal rows, and one of them is enough to sort.
+        return overlaps.distinct().withColumn("nth", nth_shared()) if numbered else overlaps
 
     def shared_entries(self, pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         return shared_entries(pairs, F.broadcast(vectors))
 
+    def in_lanes(self, comparisons: DataFrame) -> DataFrame:
+        return spread(comparisons, *ASK).withColumns({name: F.lit(0) for name in LANE})
+
+    def _fan_out(self, asks: DataFrame, members: DataFrame, key: str, size: str, member: str) -> DataFrame:
+        return self.in_lanes(asks).join(F.broadcast(members.drop(size)), key)
+
     def _is_inline(self) -> Column:
         return (F.col("size_1") <= self.limits.short_vector) | (F.col("size_2") <= self.limits.short_vector)
 
@@ -181,7 +206,7 @@ class PackedIndex(HolderIndex):
 
     packed: DataFrame
 
-    def inline_overlaps(self, asks: DataFrame, keep_empty: Column, skip_via: bool = False) -> DataFrame:
+    def inline_overlaps(self, asks: DataFrame, keep_empty: Column, skip_via: bool, numbered: bool) -> DataFrame:
         asks = asks.where(F.col("size_1") <= self.limits.short_vector)
         askers = asks.join(self.packed.drop("token_sizes").toDF("entity_1", "tokens_1", "values_1"), "entity_1", "left")
         # The size filter keeps a hot token that nobody asks about out of the semi-join.
@@ -197,15 +222,22 @@ class PackedIndex(HolderIndex):
             shared = F.array_remove(shared, F.col("via"))
         values = [f"element_at(values_{i}, int(array_position(tokens_{i}, token))) AS value_{i}" for i in (1, 2)]
         return (
-            salted_join(askers, holders, ["via"], "via_size", "entity_2", slice_as="lane")
+            self._fan_out(askers, holders, "via", "via_size", "entity_2")
             .select("*", F.posexplode_outer(shared).alias("place", "token"))
             .where(F.isnotnull("token") | keep_empty)
-            .selectExpr(*COMPARISON, "lane", "token", *values, "place + 1 AS nth")
+            .selectExpr(*COMPARISON, *LANE, "token", *values, "place + 1 AS nth")
         )
 
     def shared_entries(self, pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         return shared_entries(pairs, vectors, one_longer_than=self.limits.short_vector)
 
+    def in_lanes(self, comparisons: DataFrame) -> DataFrame:
+        lanes = {"band": F.lit(0), "lane": slice_of("entity_2", "via_size", LANE_ROWS)}
+        return spread(comparisons.withColumns(lanes), *ASK, "lane")
+
+    def _fan_out(self, asks: DataFrame, members: DataFrame, key: str, size: str, member: str) -> DataFrame:
+        return tiled_join(asks, members, key, size, member, row="entity_1" if key == "via" else "via")
+
     def _is_inline(self) -> Column:
         return (F.col("size_1") <= self.limits.short_vector) & (F.col("size_2") <= self.limits.short_vector)
 
@@ -216,23 +248,15 @@ def cosine_within(max_overlap: int | None) -> Column:
     return cosine_of(F.when(counts, F.col("value_1")), F.when(counts, F.col("value_2")))
 
 
-def in_lanes(comparisons: DataFrame) -> DataFrame:
-    """Partition by ask, with the holders of a hot token dealt to several lanes.
-
-    This one shuffle serves numbering the overlap, summing it and the first stage of the ranking.
-    """
-    return spread(comparisons.withColumn("lane", slice_of("entity_2", "via_size", LANE_ROWS)), *ASK, "lane")
-
-
 def nth_shared() -> Column:
     """The place of a row's ``token`` among the tokens of its comparison, for rows that are ``in_lanes``."""
-    comparison = Window.partitionBy("entity_2", *ASK, "via_size", "lane")
+    comparison = Window.partitionBy("entity_2", *ASK, "via_size", *LANE)
     return F.row_number().over(comparison.orderBy(F.asc_nulls_last("token")))
 
 
 def lane_finalists(scored: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most similar holders in each lane of an ask, separately for each value of the columns ``per``."""
-    lane = Window.partitionBy(*ASK, "via_size", "lane", *per).orderBy(best_first("similarity"), "entity_2")
+    lane = Window.partitionBy(*ASK, "via_size", *LANE, *per).orderBy(best_first("similarity"), "entity_2")
     places = {"lane_rank": F.row_number().over(lane), "n_in_lane": F.count("*").over(lane.rowsBetween(*_WHOLE_GROUP))}
     return scored.withColumns(places).where(F.col("lane_rank") <= k)
 

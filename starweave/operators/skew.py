@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import as_column
+from starweave.workspace import materialize
 
 # Members of one group that meet the other side of a join in one task.
 SLICE_ROWS = 128
+# Rows of the other side that meet those members in one task, where that side is split as well.
+BAND_ROWS = 4096
 # Members of one group that a window may sort in one task.
 LANE_ROWS = 50_000
 
@@ -60,6 +63,20 @@ def salted_join(
     return joined if slice_as else joined.drop(name)
 
 
+def tiled_join(
+    frame: DataFrame, members: DataFrame, key: str, size: str, member: str, row: str
+) -> DataFrame:
+    """``salted_join`` for a ``frame`` that may be hot by itself, such as a flood of requests for a new business.
+
+    A group's rows in ``frame`` are dealt to bands by their ``row`` column, and its members are copied to each band.
+    The result keeps the ``band`` and, as ``lane``, the slice.
+    """
+    crowds = materialize(frame.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > BAND_ROWS))
+    banded = frame.join(crowds, key, "left").withColumn("band", slice_of(row, "_rows", BAND_ROWS))
+    copied = members.join(crowds, key, "left").withColumn("band", every_slice("_rows", BAND_ROWS))
+    return salted_join(banded.drop("_rows"), copied.drop("_rows"), [key, "band"], size, member, slice_as="lane")
+
+
 def count_up(frame: DataFrame, key: Sequence[str], stop: Column | str, name: str) -> DataFrame:
     """Repeat each row with ``name`` = 0 .. stop - 1, sharing long ranges among tasks. ``stop`` must be positive."""
     slices = spread(frame.withColumn("_slice", every_slice(stop, SLICE_ROWS)), *key, "_slice")

@@ -1,10 +1,8 @@
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from starweave.session import build_session
 from tests.datasets import awkward_tables
-from tests.support import sample_data, write_data_folder
+from tests.support import compute_ahead, sample_data, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -40,17 +38,7 @@ def data_folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def prefetched(request, spark, data_folders):
-    """Results for the module's selected tests that have ``query`` and ``data`` parameters, computed side by side."""
-    pool = ThreadPoolExecutor(6)
-    results: dict[tuple, Future] = {}
-    for item in request.session.items:
-        parameters = getattr(getattr(item, "callspec", None), "params", {})
-        if item.module is request.module and {"query", "data"} <= parameters.keys():
-            key = parameters["query"], parameters["data"]
-            if key not in results:
-                results[key] = pool.submit(lambda query, data: query(spark, data_folders[data]).toArrow(), *key)
-    yield results
-    pool.shutdown(cancel_futures=True)
+    yield from compute_ahead(request, lambda query, data: query(spark, data_folders[data]).toArrow())
 
 
 @pytest.fixture

@@ -1,13 +1,16 @@
 """Helpers for comparing results, and for building small tables."""
 
+import inspect
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,23 @@ def sample_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def compute_ahead(request: pytest.FixtureRequest, compute: Callable) -> Iterator[dict[tuple, Future]]:
+    """Run ``compute`` side by side for the module's selected tests that are parametrised with all its arguments.
+
+    Jobs on tiny tables mostly wait for scheduling, so this is much quicker than one test at a time.
+    """
+    names = inspect.signature(compute).parameters
+    pool, results = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if item.module is request.module and names.keys() <= parameters.keys():
+            arguments = tuple(parameters[name] for name in names)
+            if arguments not in results:
+                results[arguments] = pool.submit(compute, *arguments)
+    yield results
+    pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

@@ -15,7 +15,7 @@ from starweave.operators.pair_lists import symmetrize
 from starweave.operators.ratings import BUSINESS
 from tests import brute_force
 from tests.datasets import TINY_EXPECTED, TINY_TEST, TINY_TRAIN, names, skewed_ratings
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, compute_ahead, frame, rows_of
 
 PAIRS = "user_id string, business_id string"
 USERS, BUSINESSES = names("u", 30), names("b", 24)
@@ -45,10 +45,22 @@ def skewed(spark):
     return RatingMatrix.build(frame(spark, RATINGS).repartition(3))
 
 
-@pytest.fixture
-def narrow_slices(monkeypatch):
-    monkeypatch.setattr(skew, "SLICE_ROWS", 4)
-    monkeypatch.setattr(holders, "LANE_ROWS", 6)
+@pytest.fixture(scope="module", autouse=True)
+def narrow_slices():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SLICE_ROWS", 4)
+        patch.setattr(skew, "BAND_ROWS", 8)
+        patch.setattr(holders, "LANE_ROWS", 6)
+        yield
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, skewed):
+    def neighbors_and_predictions(model, method, k, max_overlap):
+        built, pairs = model(skewed, k, max_overlap, limits=METHODS[method]), frame(spark, REQUESTS, PAIRS)
+        return built.neighbors(pairs).toArrow(), built.predict(pairs).toArrow()
+
+    yield from compute_ahead(request, neighbors_and_predictions)
 
 
 @pytest.mark.parametrize(("model", "column", "error"), [(UserBasedModel, 3, 2.823508), (ItemBasedModel, 4, 2.141400)])
@@ -68,21 +80,23 @@ def test_fallback_is_given_without_evidence(spark, tiny, model):
 
 @pytest.mark.parametrize(("k", "max_overlap"), SETTINGS)
 @pytest.mark.parametrize("method", METHODS)
-def test_user_based_matches_brute_force(spark, skewed, narrow_slices, method, k, max_overlap):
-    model, pairs = UserBasedModel(skewed, k, max_overlap, METHODS[method]), frame(spark, REQUESTS, PAIRS)
-    neighbors = brute_force.user_neighbors(RATINGS, REQUESTS, k, max_overlap)
+@pytest.mark.parametrize("model", [UserBasedModel])
+def test_user_based_matches_brute_force(answers, model, method, k, max_overlap):
+    neighbors, predictions = answers[model, method, k, max_overlap].result()
+    expected = brute_force.user_neighbors(RATINGS, REQUESTS, k, max_overlap)
     means = {user: fmean(vector.values()) for user, vector in brute_force.vectors(RATINGS).items()}
-    assert_same_rows(model.neighbors(pairs), neighbors)
-    assert_same_rows(model.predict(pairs), brute_force.predictions(neighbors, REQUESTS, means))
+    assert_same_rows(neighbors, expected)
+    assert_same_rows(predictions, brute_force.predictions(expected, REQUESTS, means))
 
 
 @pytest.mark.parametrize(("k", "max_overlap"), [*SETTINGS, (28, 3)])
 @pytest.mark.parametrize("method", METHODS)
-def test_item_based_matches_brute_force(spark, skewed, narrow_slices, method, k, max_overlap):
-    model, pairs = ItemBasedModel(skewed, k, max_overlap, limits=METHODS[method]), frame(spark, REQUESTS, PAIRS)
-    neighbors = brute_force.item_neighbors(RATINGS, REQUESTS, k, max_overlap)
-    assert_same_rows(model.neighbors(pairs), neighbors)
-    assert_same_rows(model.predict(pairs), brute_force.predictions(neighbors, REQUESTS))
+@pytest.mark.parametrize("model", [ItemBasedModel])
+def test_item_based_matches_brute_force(answers, model, method, k, max_overlap):
+    neighbors, predictions = answers[model, method, k, max_overlap].result()
+    expected = brute_force.item_neighbors(RATINGS, REQUESTS, k, max_overlap)
+    assert_same_rows(neighbors, expected)
+    assert_same_rows(predictions, brute_force.predictions(expected, REQUESTS))
 
 
 @pytest.mark.parametrize("limits", [IndexLimits(), IndexLimits(short_vector=2, cheap_visits=0)])

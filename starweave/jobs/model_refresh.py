@@ -87,9 +87,8 @@ def refresh_model(
             )
         )
         errors = factor_errors(models[version], ratings[version], fair_test)
-        return errors.withColumn("sizes", sizes.scalar()).select(
-            F.lit(version).alias("version"), "sizes.*", *errors.columns
-        )
+        labelled = errors.withColumns({"version": F.lit(version), "sizes": sizes.scalar()})
+        return labelled.select("version", "sizes.*", *errors.columns)
 
     report = replace_table(measured("old").union(measured("new")), f"{output}/report")
     test_rmse = dict(report.select("version", "test_rmse").take(len(ratings)))

@@ -34,7 +34,7 @@ def run_jaccard_pairs(
 
 
 def load_similar_pairs(spark: SparkSession, pairs_path: str, output: str, strict: bool = False) -> DataFrame:
-    """Replace ``similarities`` with each supplied pair once, and ``quarantine``. Returns the pairs both ways round."""
+    """Replace ``similarities`` with each supplied pair once, and ``quarantine``. Returns both directions."""
     listed = merge_listed_pairs(read_pairs(spark, pairs_path, f"{output}/quarantine", strict))
     return symmetrize(replace_table(listed, f"{output}/similarities"))
 

@@ -14,8 +14,9 @@ Each iteration solves the businesses and then the users. Two solvers minimise th
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.ml.recommendation import ALS
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 from starweave.functions.numeric import uniform_hash
 from starweave.models.alternating import RatingLayout, rating_layout, solve_vectors
 from starweave.models.factors import AlsSettings, FactorModel
+from starweave.operators.frames import union_all
 from starweave.operators.matrix import other_kind
 from starweave.operators.ranking import with_position
-from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, of_kind
-from starweave.workspace import materialize
+from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, of_kind, usable_rows
+from starweave.workspace import concurrently, materialize
 
 AUTO, SPARK_ML, JOINS = "auto", "spark_ml", "joins"
 SOLVERS = (AUTO, SPARK_ML, JOINS)
@@ -54,9 +56,9 @@ class TrainingSet:
 
     @classmethod
     def encode(cls, observations: DataFrame, also_number: DataFrame | None = None) -> Self:
-        """Every row of ``observations`` counts, repeats included. The ids in ``also_number`` only get numbers."""
-        observations = observations.select(*PAIR, "stars")
-        rows = observations if also_number is None else observations.unionByName(also_number.select(*PAIR), True)
+        """Every usable row counts, repeats included. The ids in ``also_number`` only get numbers."""
+        observations = usable_rows(observations).select(*PAIR, "stars")
+        rows = observations if also_number is None else union_all([observations, also_number.select(*PAIR)])
         counted = by_kind(rows, "stars").groupBy("kind", "id").agg(F.count("stars").alias("n_ratings"))
         dictionary = materialize(with_position(counted, ["kind"], ["id"]).withColumnRenamed("position", "idx"))
         for kind in (BUSINESS, USER):
@@ -69,32 +71,39 @@ class TrainingSet:
         return self.ratings.count()
 
     def fit(self, settings: AlsSettings = AlsSettings(), solver: str = AUTO) -> FactorModel:
+        return self.fit_each([settings], solver)[0]
+
+    def fit_each(self, all_settings: Sequence[AlsSettings], solver: str = AUTO) -> list[FactorModel]:
+        """One model for each of the settings. The fits run side by side and share the cached ratings."""
         if solver not in SOLVERS:
             raise ValueError(f"solver must be one of {SOLVERS}, not {solver!r}")
-        if not self.n_ratings:
-            return self.model_of(self.ratings.sparkSession.createDataFrame([], VECTORS).limit(0), settings)
-        if solver == AUTO:
-            solver = SPARK_ML if self.n_ratings <= SMALL_MATRIX_RATINGS else JOINS
-        vectors = self._fit_with_spark_ml(settings) if solver == SPARK_ML else self._fit_with_joins(settings)
-        return self.model_of(vectors, settings)
+        spark = self.ratings.sparkSession
 
-    def model_of(self, vectors: DataFrame, settings: AlsSettings) -> FactorModel:
-        """Put the original ids back beside vectors (kind, idx, n_ratings, features)."""
-        factors = self.dictionary.drop("n_ratings").join(vectors, ["kind", "idx"])
-        return FactorModel(materialize(factors.select("kind", "id", "idx", "n_ratings", "features")), settings)
+        def models(find_vectors: Callable[[AlsSettings], DataFrame]) -> list[FactorModel]:
+            def fit_one(settings: AlsSettings) -> FactorModel:
+                factors = self.dictionary.drop("n_ratings").join(find_vectors(settings), ["kind", "idx"])
+                return FactorModel(materialize(factors.select("kind", "id", "idx", "n_ratings", "features")), settings)
+
+            return concurrently(spark, *[partial(fit_one, settings) for settings in all_settings])
+
+        if not self.n_ratings:
+            return models(lambda _: spark.createDataFrame([], VECTORS).limit(0))
+        if solver == SPARK_ML or (solver == AUTO and self.n_ratings <= SMALL_MATRIX_RATINGS):
+            return models(self._fit_with_spark_ml)
+        with rating_layout(self.ratings) as layout:
+            return models(partial(self._fit_with_joins, layout))
 
     def start_vectors(self, settings: AlsSettings) -> DataFrame:
         """The users' vectors before the first iteration of the ``joins`` solver."""
         users = self.dictionary.where((F.col("kind") == USER) & (F.col("n_ratings") > 0))
         return users.select("kind", "idx", "n_ratings", start_vector("id", settings).alias("features"))
 
-    def _fit_with_joins(self, settings: AlsSettings) -> DataFrame:
+    def _fit_with_joins(self, layout: RatingLayout, settings: AlsSettings) -> DataFrame:
         users = self.start_vectors(settings)
-        with rating_layout(self.ratings) as layout:
-            for _ in range(settings.iterations - 1):
-                users = materialize(half_step(layout, USER, half_step(layout, BUSINESS, users, settings), settings))
-            businesses = materialize(half_step(layout, BUSINESS, users, settings))
-            return businesses.union(materialize(half_step(layout, USER, businesses, settings)))
+        for _ in range(settings.iterations - 1):
+            users = materialize(half_step(layout, USER, half_step(layout, BUSINESS, users, settings), settings))
+        businesses = materialize(half_step(layout, BUSINESS, users, settings))
+        return businesses.union(half_step(layout, USER, businesses, settings))
 
     def _fit_with_spark_ml(self, settings: AlsSettings) -> DataFrame:
         blocks = max(MIN_BLOCKS, math.ceil(self.n_ratings / RATINGS_PER_BLOCK))
@@ -120,7 +129,7 @@ class TrainingSet:
 
 
 def fit_als(observations: DataFrame, settings: AlsSettings = AlsSettings(), solver: str = AUTO) -> FactorModel:
-    """Fit a factor model to usable rows (user_id, business_id, stars), each of them one observation."""
+    """Fit a factor model to rows (user_id, business_id, stars). Each usable row is one observation."""
     return TrainingSet.encode(observations).fit(settings, solver)
 
 

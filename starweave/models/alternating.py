@@ -66,30 +66,35 @@ def solve_vectors(
     For implicit feedback (Hu et al., ICDM 2008), ``implicit_against`` holds all vectors of the other side.
     The rows then ask for 1 with weight 1 + ``stars``, and every other vector asks for 0 with weight 1.
     """
+    # Nothing here is ever null. Saying so with ifnull takes the null checks out of the generated code.
+    factors = [f"ifnull(features[{i}], 0D) AS x{i}" for i in range(rank)]
+    rows = observations.selectExpr(key, *factors, "ifnull(stars, 0D) AS stars")
+
     # Column ``rank`` of the system is its right-hand side. By symmetry only the upper triangle is kept.
     cells = [(i, j) for i in range(rank) for j in range(i, rank + 1)]
-    products = {(i, j): f"features[{i}] * features[{j}]" for i, j in cells if j < rank}
+    products = {(i, j): f"x{i} * x{j}" for i, j in cells if j < rank}
     if implicit_against is None:
         sums = {cell: f"sum({product})" for cell, product in products.items()}
-        sums |= {(i, rank): f"sum(features[{i}] * stars)" for i in range(rank)}
+        sums |= {(i, rank): f"sum(x{i} * stars)" for i in range(rank)}
     else:
-        gram = implicit_against.selectExpr(*[f"sum({product})" for product in products.values()]).first()
-        sums = {
-            cell: f"sum({product} * stars) + {shared!r}D" for (cell, product), shared in zip(products.items(), gram)
-        }
-        sums |= {(i, rank): f"sum(features[{i}] * (1 + stars))" for i in range(rank)}
+        totals = [f"sum({product})" for product in products.values()]
+        gram = dict(zip(products, implicit_against.selectExpr(*factors).selectExpr(*totals).first()))
+        sums = {cell: f"sum({product} * stars) + {gram[cell]!r}D" for cell, product in products.items()}
+        sums |= {(i, rank): f"sum(x{i} * (1 + stars))" for i in range(rank)}
     for i in range(rank):
-        sums[i, i] += f" + {penalty!r}D * count(*)"
-    system = observations.groupBy(key).agg(
-        F.count("*").alias("n_ratings"), *[F.expr(f"{sums[i, j]} AS a{i}_{j}") for i, j in cells]
+        sums[i, i] += f" + {float(penalty)!r}D * count(*)"
+    system = rows.groupBy(key).agg(
+        F.count("*").alias("n_ratings"), *[F.expr(f"ifnull({sums[i, j]}, 0D) AS a{i}_{j}") for i, j in cells]
     )
+
     for pivot in range(rank - 1):
+        scale = f"ifnull(1 / a{pivot}_{pivot}, 0D)"
         reduced = [
-            f"a{i}_{j} - a{pivot}_{i} / a{pivot}_{pivot} * a{pivot}_{j} AS a{i}_{j}" if i > pivot else f"a{i}_{j}"
+            f"a{i}_{j} - a{pivot}_{i} * {scale} * a{pivot}_{j} AS a{i}_{j}" if i > pivot else f"a{i}_{j}"
             for i, j in cells
         ]
         system = system.selectExpr(key, "n_ratings", *reduced)
     for i in reversed(range(rank)):
         known = "".join(f" - a{i}_{j} * p{j}" for j in range(i + 1, rank))
-        system = system.selectExpr("*", f"(a{i}_{rank}{known}) / a{i}_{i} AS p{i}")
+        system = system.selectExpr("*", f"ifnull((a{i}_{rank}{known}) / a{i}_{i}, 0D) AS p{i}")
     return system.select(key, "n_ratings", F.array(*[f"p{i}" for i in range(rank)]).alias("features"))

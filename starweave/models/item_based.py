@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import best_first, clipped, cosine, ranking_score, weighted_mean
-from starweave.models.requests import REQUEST, as_asks, resolve, with_fallback
+from starweave.models.requests import REQUEST, as_asks, check_neighborhood, resolve, with_fallback
 from starweave.operators.frames import union_all
 from starweave.operators.holders import (
     ASK,
@@ -64,6 +64,7 @@ class ItemBasedModel:
         overflow_threshold: float | None = None,
         limits: IndexLimits = IndexLimits(),
     ):
+        check_neighborhood(k, max_overlap)
         self.matrix = matrix
         self.k = k
         self.max_overlap = max_overlap

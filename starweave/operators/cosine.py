@@ -19,6 +19,8 @@ MAX_RIDERS = 3
 
 def cosine_pairs(vectors: DataFrame, min_shared: int = 1, max_overlap: int | None = None) -> DataFrame:
     """(entity_1, entity_2, n_shared, similarity) for all pairs with at least ``min_shared`` common tokens."""
+    if min_shared < 1:
+        raise ValueError(f"min_shared must be at least 1, not {min_shared}")
     # With fewer riders than ``min_shared``, a qualifying pair must also share a token that doesn't ride.
     sums = overlap_sums(vectors.where(F.col("size") >= min_shared), riders=min(min_shared - 1, MAX_RIDERS))
     similarity = cosine(F.col("products"), F.col("squares_1"), F.col("squares_2"))
@@ -36,7 +38,7 @@ def cosine_pairs(vectors: DataFrame, min_shared: int = 1, max_overlap: int | Non
 def cosines_of(pairs: DataFrame, vectors: DataFrame, max_overlap: int | None, one_longer_than: int = 0) -> DataFrame:
     """Add ``n_shared`` and ``similarity`` to given pairs with sizes; both are 0 without overlap.
 
-    A pair is scored once, whichever way round and however often it is given. ``pairs`` is read several times.
+    A pair is scored once, in whichever order and however often it is given. ``pairs`` is read several times.
     """
     distinct = in_code_order(pairs).select(*SIZED_PAIR).distinct()
     scored = shared_entries(distinct, vectors, one_longer_than).groupBy(*ENTITY_PAIR).agg(

@@ -5,7 +5,6 @@
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import accumulate
 from math import exp, factorial, log2
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import best_first, ranking_score, root_mean_square, uniform_hash
-from starweave.operators.frames import fixed_rows
+from starweave.operators.frames import fixed_rows, union_all
 from starweave.operators.ranking import top_k
 from starweave.operators.ratings import PAIR, average_repeats, usable_rows
 from starweave.operators.skew import spread
@@ -104,10 +103,10 @@ def ranking_quality(logged: DataFrame, test: DataFrame, depth: int = 10) -> Data
     """Per model: NDCG at ``depth`` and mean reciprocal rank, over users with a liked test pair and another."""
     viewer = ["model_name", "user_id"]
     liked = F.col("stars") >= LIKED_FROM
-    judged = materialize(score(average_repeats(test).drop("n_rows"), average_predictions(logged)))
+    scored = materialize(score(average_repeats(test).drop("n_rows"), average_predictions(logged)))
     place = F.struct(-ranking_score("prediction"), "business_id")
     counted = materialize(
-        judged.groupBy(*viewer)
+        scored.groupBy(*viewer)
         .agg(
             F.count("*").alias("n"),
             F.count_if(liked).alias("n_liked"),
@@ -117,12 +116,12 @@ def ranking_quality(logged: DataFrame, test: DataFrame, depth: int = 10) -> Data
     )
     # The first liked pair may lie at any depth, so its position is counted and not read off a sorted list.
     positions = (
-        judged.join(counted, viewer)
+        scored.join(counted, viewer)
         .groupBy(*viewer, "n_liked")
         .agg(F.count_if(place <= F.col("first_liked")).alias("first_position"))
     )
     gains = (
-        top_k(judged, viewer, [best_first("prediction"), "business_id"], depth)
+        top_k(scored, viewer, [best_first("prediction"), "business_id"], depth)
         .groupBy(*viewer)
         .agg(F.sum(F.when(liked, 1 / F.log2(F.col("rank") + 1)).otherwise(0.0)).alias("gain"))
     )
@@ -187,7 +186,7 @@ def list_quality(lists: Mapping[str, DataFrame], test: DataFrame, train: DataFra
     liked = average_repeats(test).where(F.col("stars") >= LIKED_FROM)
     targets = liked.join(usable_rows(train), PAIR, "left_anti").withColumn("method", F.explode(F.lit(list(lists))))
     named = [rows.select(F.lit(method).alias("method"), *PAIR) for method, rows in lists.items()]
-    listed = materialize(reduce(DataFrame.unionByName, named))
+    listed = materialize(union_all(named))
     found = (
         targets.join(listed.withColumn("hit", F.lit(True)), ["method", *PAIR], "left")
         .groupBy("method", "user_id")

@@ -18,17 +18,17 @@ PASSES_BEFORE_SHORTCUT = 8
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes of a two-column edge list. A component is labelled by one of its nodes.
 
-    Each pass merges every node into the member of its neighbourhood that a fresh hash ranks first. A fixed
+    Each pass merges every node into the node within two steps of it that a fresh hash ranks first. A fixed
     share of the nodes is expected to vanish whatever the graph's shape, so even a long chain takes only a
-    logarithmic number of ever smaller passes (Bögeholz et al., ICDE 2020).
+    logarithmic number of ever smaller passes (after Bögeholz et al., ICDE 2020). A star takes one.
     """
     edges = edges.toDF("a", "b")
     merges = []
     for seed in count():
         around = edges.select(F.stack(F.lit(4), "a", "b", "b", "a", "a", "a", "b", "b").alias("node", "near"))
-        merge = materialize(
-            around.groupBy("node").agg(F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("component"))
-        )
+        first = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+        one_step = materialize(around.toDF("near", "component").groupBy("near").agg(first))
+        merge = materialize(around.join(one_step, "near").groupBy("node").agg(first))
         merges.append(merge)
         merged = edges.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x != y")
         edges = materialize(merged.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())

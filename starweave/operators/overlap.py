@@ -33,9 +33,8 @@ def meet_on_tokens(left: DataFrame, right: DataFrame, condition: Column) -> Data
     def suffixed(entries: DataFrame, suffix: str) -> DataFrame:
         return entries.toDF(*[name if name in ("token", "token_size") else name + suffix for name in entries.columns])
 
-    return salted_join(suffixed(left, "_1"), suffixed(right, "_2"), ["token"], "token_size", "entity_2").where(
-        condition
-    )
+    joined = salted_join(suffixed(left, "_1"), suffixed(right, "_2"), ["token"], "token_size", "entity_2")
+    return joined.where(condition)
 
 
 def shared_entries(

@@ -9,14 +9,13 @@ The bounds are tight for the few dimensions of a factor model. With many dimensi
 result is still exact and the work still spread.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.vectors import dot, length, unit
+from starweave.operators.frames import union_all
 from starweave.operators.skew import every_slice, salted_join, slice_of, spread
 from starweave.workspace import materialize
 
@@ -66,7 +65,7 @@ def top_by_dot_product(queries: DataFrame, items: DataFrame, rank: int, cell_wor
             break
         queries = materialize(queries.where("is_busy").drop("n_queries", "is_busy"))
         items = items.where("is_busy").drop("n_queries", "is_busy")
-    return _score_blocks(reduce(DataFrame.union, settled_queries), reduce(DataFrame.union, settled_items), rank)
+    return _score_blocks(union_all(settled_queries), union_all(settled_items), rank)
 
 
 def _cones(queries: DataFrame, rank: int) -> DataFrame:

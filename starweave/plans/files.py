@@ -52,7 +52,7 @@ def rating_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_pairs_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the supplied similar-pairs files as a table and return each pair both ways round."""
+    """Store the supplied similar-pairs files as a table and return each pair in both directions."""
     output = output or output_folder(spark, "supplied_pairs")
     return load_similar_pairs(spark, delivered_files(spark, data_dir, "pair_lines"), output)
 

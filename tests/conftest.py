@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Far from UTC and off the full hour, so that anything that leans on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # A join that loses its keys fails instead of running as a Cartesian product.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # The tables are tiny, so the optimising compiler would cost more than it saves.

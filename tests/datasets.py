@@ -119,11 +119,8 @@ def as_lines(seed: int, rows: list[tuple], header: str) -> list[tuple]:
     ]
     rng.shuffle(lines)
     files = ["a.csv", "ü ber/=%.csv", "_c.csv"]
-    return (
-        [(files[number % 3], number // 3 + 1, line) for number, line in enumerate(lines)] + [
-            ("clean.csv", 1, "u1,b1,2")
-        ]
-    )
+    numbered = [(files[number % 3], number // 3 + 1, line) for number, line in enumerate(lines)]
+    return [*numbered, ("clean.csv", 1, "u1,b1,2")]
 
 
 def awkward_tables() -> dict[str, list[tuple]]:

@@ -217,9 +217,8 @@ def test_refresh_compares_versions_on_rows_that_neither_saw(result, folder):
     test = table(folder, "test")
     for version, ratings in versions.items():
         test = warm(test[~test.set_index(PAIR).index.isin(ratings.set_index(PAIR).index)], ratings)
-        assert list(report.loc[version, ["n_ratings", "n_users", "n_businesses"]]) == [
-            len(ratings), *ratings[PAIR].nunique()
-        ]
+        counted = report.loc[version, ["n_ratings", "n_users", "n_businesses"]]
+        assert list(counted) == [len(ratings), *ratings[PAIR].nunique()]
         assert report.train_rmse[version] < ratings.stars.std()
     assert set(report.n_test) == {len(test)}
     assert list(report[report.is_published].index) == [

@@ -78,6 +78,13 @@ def test_fallback_is_given_without_evidence(spark, tiny, model):
     assert_same_rows(predictions, [(*pair, 3.0, True) for pair in pairs])
 
 
+@pytest.mark.parametrize("settings", [{"k": 0}, {"max_overlap": 0}])
+@pytest.mark.parametrize("model", [UserBasedModel, ItemBasedModel])
+def test_an_empty_neighbourhood_is_refused(tiny, model, settings):
+    with pytest.raises(ValueError, match="at least 1"):
+        model(tiny, **settings)
+
+
 @pytest.mark.parametrize(("k", "max_overlap"), SETTINGS)
 @pytest.mark.parametrize("method", METHODS)
 @pytest.mark.parametrize("model", [UserBasedModel])

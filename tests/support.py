@@ -88,7 +88,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
     actual, expected = rows_of(actual), rows_of(expected)
     for left, right in zip(actual, expected):
-        assert len(left) == len(right) and all(map(same, left, right)), f"got {left}, expected {right}"
+        if left != right:
+            assert len(left) == len(right) and all(map(same, left, right)), f"got {left}, expected {right}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 

@@ -15,6 +15,11 @@ class Folder:
         self._files = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._made_here = False
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._location).toString()
+
     def commit(self) -> None:
         """Declare the content complete. Readers ignore a folder until this has happened."""
         self._files.create(self._as_path(self._location, COMMIT_MARKER), True).close()

@@ -44,17 +44,12 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path inside a new folder that lasts until the enclosing scope or the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}")
-    folder.create_temporary()
-    made_in_scope = _scope.get()
-    if made_in_scope is not None:
-        made_in_scope.append(folder)
-    return f"{folder.path}/data"
+    return f"{_new_scratch(spark, _scope.get()).path}/data"
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that long-running streams don't pile them up."""
+    """Remove the scratch folders made inside the block, so that loops and streams don't pile them up."""
     made: list[Folder] = []
     token = _scope.set(made)
     try:
@@ -67,10 +62,28 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_folder(frame.sparkSession))
+
+
+class RollingTable:
+    """The state of a loop: a scratch table of which only the latest version is kept.
+
+    It belongs to the scope in which it was created, so it outlives the scopes of the single passes.
+    """
+
+    def __init__(self):
+        self._owner = _scope.get()
+        self._folder: Folder | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame``, which may read the current version, and then remove that version."""
+        previous, self._folder = self._folder, _new_scratch(frame.sparkSession, self._owner)
+        stored = _store(frame, f"{self._folder.path}/data")
+        if previous:
+            previous.remove_temporary()
+            if self._owner is not None:
+                self._owner.remove(previous)
+        return stored
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -78,3 +91,16 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def _new_scratch(spark: SparkSession, owner: list[Folder] | None) -> Folder:
+    folder = Folder(spark, f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}")
+    folder.create_temporary()
+    if owner is not None:
+        owner.append(folder)
+    return folder
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

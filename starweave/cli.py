@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from starweave.jobs.holdout import run_holdout_split
 from starweave.jobs.prediction import PredictionRun, run_als, run_item_based, run_user_based
 from starweave.jobs.similar_pairs import run_jaccard_pairs
 from starweave.models import als, item_based, user_based
@@ -46,6 +47,13 @@ def _similar_pairs(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _split(spark: SparkSession, options: argparse.Namespace) -> int:
+    paths = options.ratings, f"{options.output}/train", f"{options.output}/test"
+    sizes = dict(run_holdout_split(spark, *paths, options.one_in, options.strict).groupBy("split").count().collect())
+    print(f"{sizes.get('train', 0)} training and {sizes.get('test', 0)} test ratings")
+    return 0
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     failing = validate_rating_lines(archive_files(spark, options.ratings)).where("NOT passes").orderBy("file_name")
     status = 0
@@ -93,9 +101,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--iterations", type=int, default=defaults.iterations, help="passes over both sides")
     job.add_argument("--penalty", type=float, default=defaults.penalty, help="regularisation per rating")
     job.add_argument("--seed", type=int, default=defaults.seed, help="seed of the start values")
-    job.add_argument("--solver", choices=als.SOLVERS, default=als.AUTO, help="how to run the fit")
+    job.add_argument("--solver", choices=als.SOLVERS, default=als.JOINS, help="how to run the fit")
 
     job = add_job("similar-pairs", _similar_pairs, "find businesses with mostly the same raters", "ratings")
     job.add_argument("--threshold", type=float, default=0.5, help="lowest Jaccard similarity to list")
+    job = add_job("split", _split, "cut ratings into training and test files", "ratings")
+    job.add_argument("--one-in", type=int, default=5, help="hold out one in so many of each user's ratings")
     add_job("validate", _validate, "name the files that would fail a strict load", "ratings")
     return parser

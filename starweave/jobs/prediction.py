@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starweave.jobs.ingest import load_rating_files
 from starweave.models import item_based, user_based
-from starweave.models.als import AUTO, TrainingSet
+from starweave.models.als import JOINS, TrainingSet
 from starweave.models.factors import AlsSettings
 from starweave.operators.evaluation import rmse, score
 from starweave.operators.matrix import RatingMatrix
@@ -76,7 +76,7 @@ def run_als(
     test_path: str,
     output: str,
     settings: AlsSettings = AlsSettings(),
-    solver: str = AUTO,
+    solver: str = JOINS,
     strict: bool = False,
 ) -> PredictionRun:
     """Predict from a factor model. Pairs with an untrained id are left out of both the output and the RMSE."""

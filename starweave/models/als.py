@@ -2,18 +2,14 @@
 
 Each iteration solves the businesses and then the users. Two solvers minimise the same objective:
 
-``spark_ml``
-    Spark ML's ALS, which is quick on small matrices. It keeps all ratings of an id in one task's memory and
-    numbers ids with 32 bits. It starts from random signs, and the weakly linked regions of a large matrix
-    take many iterations to agree on them.
 ``joins``
-    The half-steps of ``models.alternating``, which split hot ids and can be resumed. All users start in
-    about the same direction, so regions agree from the outset.
-
-``auto`` takes Spark ML for small matrices and the joins for all others.
+    The default at every size. The half-steps of ``models.alternating`` split hot ids and can be resumed. All
+    users start in about the same direction, so the weakly linked regions of a matrix agree from the outset.
+``spark_ml``
+    Spark ML's ALS, for comparison. It keeps all ratings of an id in one task's memory and numbers ids with 32
+    bits. It starts from random signs, which also depend on its number of ``blocks``.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -30,15 +26,10 @@ from starweave.operators.frames import union_all
 from starweave.operators.matrix import other_kind
 from starweave.operators.ranking import with_position
 from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, of_kind, usable_rows
-from starweave.workspace import concurrently, materialize
-
-AUTO, SPARK_ML, JOINS = "auto", "spark_ml", "joins"
-SOLVERS = (AUTO, SPARK_ML, JOINS)
+from starweave.workspace import RollingTable, concurrently, materialize
 
-SMALL_MATRIX_RATINGS = 1_000_000
-# Spark ML's start values depend on its block count, so that follows from the data and not from the cluster.
-RATINGS_PER_BLOCK = 2_000_000
-MIN_BLOCKS = 4
+JOINS, SPARK_ML = SOLVERS = ("joins", "spark_ml")
+SPARK_ML_BLOCKS = 4
 
 VECTORS = "kind string, idx bigint, n_ratings bigint, features array<double>"
 
@@ -70,10 +61,14 @@ class TrainingSet:
     def n_ratings(self) -> int:
         return self.ratings.count()
 
-    def fit(self, settings: AlsSettings = AlsSettings(), solver: str = AUTO) -> FactorModel:
-        return self.fit_each([settings], solver)[0]
+    def fit(
+        self, settings: AlsSettings = AlsSettings(), solver: str = JOINS, blocks: int = SPARK_ML_BLOCKS
+    ) -> FactorModel:
+        return self.fit_each([settings], solver, blocks)[0]
 
-    def fit_each(self, all_settings: Sequence[AlsSettings], solver: str = AUTO) -> list[FactorModel]:
+    def fit_each(
+        self, all_settings: Sequence[AlsSettings], solver: str = JOINS, blocks: int = SPARK_ML_BLOCKS
+    ) -> list[FactorModel]:
         """One model for each of the settings. The fits run side by side and share the cached ratings."""
         if solver not in SOLVERS:
             raise ValueError(f"solver must be one of {SOLVERS}, not {solver!r}")
@@ -88,8 +83,8 @@ class TrainingSet:
 
         if not self.n_ratings:
             return models(lambda _: spark.createDataFrame([], VECTORS).limit(0))
-        if solver == SPARK_ML or (solver == AUTO and self.n_ratings <= SMALL_MATRIX_RATINGS):
-            return models(self._fit_with_spark_ml)
+        if solver == SPARK_ML:
+            return models(partial(self._fit_with_spark_ml, blocks))
         with rating_layout(self.ratings) as layout:
             return models(partial(self._fit_with_joins, layout))
 
@@ -99,14 +94,13 @@ class TrainingSet:
         return users.select("kind", "idx", "n_ratings", start_vector("id", settings).alias("features"))
 
     def _fit_with_joins(self, layout: RatingLayout, settings: AlsSettings) -> DataFrame:
-        users = self.start_vectors(settings)
+        users, latest = self.start_vectors(settings), RollingTable()
         for _ in range(settings.iterations - 1):
-            users = materialize(half_step(layout, USER, half_step(layout, BUSINESS, users, settings), settings))
-        businesses = materialize(half_step(layout, BUSINESS, users, settings))
+            users = latest.replace(half_step(layout, USER, half_step(layout, BUSINESS, users, settings), settings))
+        businesses = latest.replace(half_step(layout, BUSINESS, users, settings))
         return businesses.union(half_step(layout, USER, businesses, settings))
 
-    def _fit_with_spark_ml(self, settings: AlsSettings) -> DataFrame:
-        blocks = max(MIN_BLOCKS, math.ceil(self.n_ratings / RATINGS_PER_BLOCK))
+    def _fit_with_spark_ml(self, blocks: int, settings: AlsSettings) -> DataFrame:
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -128,7 +122,7 @@ class TrainingSet:
         return users.unionByName(counts.join(businesses.withColumnRenamed(BUSINESS, "idx"), "idx"))
 
 
-def fit_als(observations: DataFrame, settings: AlsSettings = AlsSettings(), solver: str = AUTO) -> FactorModel:
+def fit_als(observations: DataFrame, settings: AlsSettings = AlsSettings(), solver: str = JOINS) -> FactorModel:
     """Fit a factor model to rows (user_id, business_id, stars). Each usable row is one observation."""
     return TrainingSet.encode(observations).fit(settings, solver)
 

@@ -7,7 +7,7 @@ from starweave.functions.numeric import denoised
 from starweave.models.alternating import rating_layout
 from starweave.operators.matrix import RatingMatrix, other_kind
 from starweave.operators.ratings import BUSINESS, PAIR, USER
-from starweave.workspace import materialize
+from starweave.workspace import RollingTable, materialize
 
 
 def fit_biases(matrix: RatingMatrix, iterations: int = 10, damping: float = 5.0) -> tuple[DataFrame, DataFrame]:
@@ -26,9 +26,10 @@ def fit_biases(matrix: RatingMatrix, iterations: int = 10, damping: float = 5.0)
             return ratings.groupBy(kind).agg(n.alias(f"{kind}_degree"), (F.sum(residual) / (n + damping)).alias("bias"))
 
         users = matrix.users.select("user", "user_degree", F.lit(0.0).alias("bias"))
+        latest = RollingTable()
         for _ in range(iterations - 1):
-            users = materialize(refit(USER, refit(BUSINESS, users)))
-        businesses = materialize(refit(BUSINESS, users))
+            users = latest.replace(refit(USER, refit(BUSINESS, users)))
+        businesses = latest.replace(refit(BUSINESS, users))
         users = materialize(refit(USER, businesses))
     return users.selectExpr("user", "bias AS user_bias"), businesses.selectExpr("business", "bias AS business_bias")
 

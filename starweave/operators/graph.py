@@ -9,7 +9,7 @@ from starweave.operators.matrix import RatingMatrix
 from starweave.operators.overlap import both_ways
 from starweave.operators.ratings import BUSINESS, USER
 from starweave.operators.skew import salted_join
-from starweave.workspace import materialize
+from starweave.workspace import RollingTable, materialize, scratch_scope
 
 # Peeling usually settles within this many passes. If it doesn't, it is working its way along chains.
 PASSES_BEFORE_SHORTCUT = 8
@@ -75,15 +75,17 @@ def dense_core(matrix: RatingMatrix, min_degree: int = 5) -> DataFrame:
     Returns (user_id, business_id, stars, user_degree, business_degree), with degrees inside the core.
     """
     core = matrix.entries.where(F.least("user_degree", "business_degree") >= min_degree).select(USER, BUSINESS, "stars")
+    latest_core, latest_degrees = RollingTable(), RollingTable()
     for passes in count(1):
         ends = both_ways(core, [USER, BUSINESS], "node", "other")
-        degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("degree")))
+        degrees = latest_degrees.replace(ends.groupBy("node").agg(F.count("*").alias("degree")))
         doomed = degrees.where(F.col("degree") < min_degree).select("node")
         if doomed.isEmpty():
             break
-        if passes % PASSES_BEFORE_SHORTCUT == 0:
-            doomed = _with_dependents(doomed, core, degrees.where(F.col("degree") <= min_degree).select("node"))
-        core = materialize(_keep(core, doomed, "left_anti"))
+        with scratch_scope():
+            if passes % PASSES_BEFORE_SHORTCUT == 0:
+                doomed = _with_dependents(doomed, core, degrees.where(F.col("degree") <= min_degree).select("node"))
+            core = latest_core.replace(_keep(core, doomed, "left_anti"))
     sized = core.join(degrees.toDF(BUSINESS, "business_degree"), BUSINESS).join(degrees.toDF(USER, "user_degree"), USER)
     rows = sized.select(USER, BUSINESS, "stars", "user_degree", "business_degree")
     return matrix.decode(matrix.decode(rows, USER, user="user_id"), BUSINESS, business="business_id")

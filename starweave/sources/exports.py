@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.sources.delimited import PAIR_LINES, load_files
+from starweave.sources.delimited import PAIR_LINES, RATING_LINES, LineFormat, load_files
 
 PREDICTION_COLUMNS = ("user_id", "business_id", "prediction")
 PREDICTIONS = "user_id string, business_id string, prediction double"
@@ -60,20 +60,27 @@ def write_record(spark: SparkSession, record: Mapping[str, object], path: str) -
     spark.range(1, numPartitions=1).select(*values).write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
+def write_ratings(ratings: DataFrame, path: str) -> None:
+    """Replace ``path`` with rating files that ``read_ratings`` reads without loss."""
+    _line_fields(ratings, RATING_LINES).write.mode("overwrite").options(**_UNQUOTED).csv(path)
+
+
 def write_pairs(pairs: DataFrame, path: str) -> None:
-    """Replace ``path`` with a similar-pairs list, sorted by both ids across its part files.
+    """Replace ``path`` with a similar-pairs list, sorted by both ids across its part files."""
+    rows = _with_spaced_header(_line_fields(pairs.orderBy(*PAIR_LINES.schema.names[:2]), PAIR_LINES))
+    rows.write.mode("overwrite").options(**_UNQUOTED).csv(path)
 
-    Pair lists are exchanged without quoting, so an id that such a file cannot hold fails the write.
-    """
-    *ids, score = PAIR_LINES.schema.names
+
+def _line_fields(rows: DataFrame, line_format: LineFormat) -> DataFrame:
+    """These files are exchanged without quoting, so an id that they cannot hold fails the write."""
+    *ids, number = line_format.schema.names
     checked = [
         F.when(F.col(name).rlike(r"\A[^,\r\n]+\z"), F.col(name))
-        .otherwise(F.raise_error(F.concat(F.lit("A pairs file cannot hold the id: "), F.col(name))))
+        .otherwise(F.raise_error(F.concat(F.lit("An unquoted file cannot hold the id: "), F.col(name))))
         .alias(name)
         for name in ids
     ]
-    rows = _with_spaced_header(pairs.orderBy(*ids).select(*checked, score))
-    rows.write.mode("overwrite").options(**_UNQUOTED).csv(path)
+    return rows.select(*checked, number)
 
 
 def read_pairs(spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False) -> DataFrame:

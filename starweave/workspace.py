@@ -33,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="starweave-"))
+            fallback = Folder(spark, f"file://{tempfile.gettempdir()}/starweave-{uuid.uuid4().hex}")
+            fallback.create_temporary()
+            context.setCheckpointDir(fallback.path)
         return context.getCheckpointDir()
 
 

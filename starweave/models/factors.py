@@ -119,10 +119,9 @@ class FactorModel:
         """(business_id, rank, neighbor_id, similarity, features): the ``n`` nearest others by cosine."""
         businesses = of_kind(self.factors, BUSINESS, idx="idx", features="features")
         directions = businesses.select("idx", unit("features", self.settings.rank).alias("vector"))
-        # Businesses with one and the same rater point the same way and would all tie. Where directions agree to
-        # six decimals, the n + 1 smallest ids stand for the lot.
-        rounded = directions.withColumn("heading", F.transform("vector", lambda value: F.rint(value * 1e6)))
-        items = top_k(rounded, ["heading"], ["idx"], n + 1).selectExpr("idx AS item", "vector")
+        # Businesses with one and the same rater point the same way. Equal directions tie for every query, so only
+        # their n + 1 smallest ids can ever be listed.
+        items = top_k(directions, ["vector"], ["idx"], n + 1).selectExpr("idx AS item", "vector")
         queries = directions.select(F.col("idx").alias("query"), "vector", F.lit(n + 1).alias("depth"))
         found = top_by_dot_product(queries, materialize(items), self.settings.rank).where("query != item")
         return (

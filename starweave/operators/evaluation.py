@@ -22,7 +22,6 @@ from starweave.workspace import materialize
 LIKED_FROM = 4.0
 ACTIVITY_BANDS = (0, 1, 5, 20, 100)
 WORST_ERROR_BAND = 4
-BOOTSTRAP_BUCKETS = 8192
 
 
 def error() -> Column:
@@ -143,25 +142,24 @@ def rmse_intervals(
 ) -> DataFrame:
     """Per model: the RMSE with a bootstrap interval that resamples whole users.
 
-    Users are hashed into a fixed number of buckets, and each bucket joins each resample a Poisson(1) number of
-    times (Chamandy et al., 2012). That stands in for drawing users with replacement, costs one pass over the
-    data however many resamples there are, and gives the same interval on every run.
+    Each user joins each resample a Poisson(1) number of times (Chamandy et al., 2012). That stands in for drawing
+    users with replacement and gives the same interval on every run. Resamples are summed within the tasks, so
+    only one row per task and resample is shuffled.
     """
-    buckets = (
+    users = (
         score(test, average_predictions(logged))
-        .groupBy("model_name", F.pmod(F.xxhash64("user_id"), F.lit(BOOTSTRAP_BUCKETS)).alias("bucket"))
-        .agg(
-            F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n"), F.sum(error() ** 2).alias("squares")
-        )
+        .groupBy("model_name", "user_id")
+        .agg(F.count("*").alias("n"), F.sum(error() ** 2).alias("squares"))
+        .withColumns({"n_users": F.lit(1), "user": F.xxhash64(F.lit(seed), "user_id")})
     )
     poisson_steps = accumulate(exp(-1) / factorial(times) for times in range(12))
-    # Resample 0 takes every bucket once and yields the exact figures.
+    # Resample 0 takes every user once and yields the exact figures.
     exact = F.col("resample") == 0
     times = F.when(exact, 1).otherwise(sum((F.col("draw") >= step).cast("int") for step in poisson_steps))
     resampled = (
-        spread(buckets, "bucket")
+        spread(users, "user")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform_hash(F.lit(seed), "bucket", "resample"))
+        .withColumn("draw", uniform_hash("user", "resample"))
         .withColumn("times", times)
         .groupBy("model_name", "resample")
         .agg(*[F.sum(F.col("times") * F.col(name)).alias(name) for name in ("n_users", "n", "squares")])

@@ -9,13 +9,12 @@ In the terms of ``operators.holders``, entity_1 is the requested business, ``via
 candidate, which the user gave ``via_value`` stars.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.numeric import best_first, clipped, cosine, ranking_score, weighted_mean
+from starweave.functions.numeric import best_first, clipped, ranking_score, weighted_mean
 from starweave.models.requests import REQUEST, as_asks, check_neighborhood, resolve, with_fallback
+from starweave.operators.crowds import CrowdSearch
 from starweave.operators.frames import union_all
 from starweave.operators.holders import (
     ASK,
@@ -24,6 +23,7 @@ from starweave.operators.holders import (
     HolderIndex,
     IndexLimits,
     best_holders,
+    cosine_within,
     lane_finalists,
     nth_shared,
 )
@@ -45,9 +45,6 @@ from starweave.workspace import materialize
 NEIGHBORS = 4000
 MAX_OVERLAP = 4000
 
-# The product of two ratings this far from 0 is never mistaken for noise.
-CLEARLY_NONZERO = 1e-4
-
 
 class ItemBasedModel:
     """Built once from a matrix, it answers any number of requests.
@@ -95,9 +92,9 @@ class ItemBasedModel:
     def neighbors(self, pairs: DataFrame) -> DataFrame:
         """(user_id, business_id, neighbor_id, rank, similarity, stars): the user's ratings behind each prediction."""
         requests = resolve(self.matrix, pairs)
-        visited, reached = self._candidates(requests, with_zeros=True)
+        visited, reached, charted = self._candidates(as_asks(requests, BUSINESS), with_zeros=True)
         order = [best_first("similarity"), "entity_2"]
-        ranked = top_k(union_all([visited, *reached]), ASK, order, self.k, self.matrix.largest_degree(USER))
+        ranked = top_k(union_all([visited, *reached, *charted]), ASK, order, self.k, self.matrix.largest_degree(USER))
         warm = ranked.join(requests.selectExpr(*PAIR, "business AS entity_1", "user AS via"), ASK)
         rows = union_all([warm, self._neighbors_of_untrained(requests)])
         named = rows.selectExpr(*PAIR, "entity_2", "rank", "similarity", "via_value AS stars")
@@ -115,8 +112,14 @@ class ItemBasedModel:
 
     def _with_estimates(self, pairs: DataFrame) -> DataFrame:
         """The resolved requests with an ``estimate``, which is null without evidence."""
-        requests = resolve(self.matrix, pairs)
-        visited, reached = self._candidates(requests, with_zeros=False)
+        requests, threshold = resolve(self.matrix, pairs), self.overflow_threshold
+        asks = as_asks(requests, BUSINESS)
+        overflowing = self._with_own(asks.where(F.col("via_size") >= self.k), self.k).where(
+            F.col("via_size") - F.isnotnull("own").cast("int") >= self.k
+        )
+        if threshold is not None and threshold >= 1:
+            asks, threshold = materialize(asks.join(overflowing, ASK, "left_anti")), None
+        visited, reached, charted = self._candidates(asks, with_zeros=False, summed=threshold is None)
         terms = {"total": F.expr("similarity * via_value"), "weight": F.abs("similarity")}
         # A history shorter than k needs no ranking, so it is summed at once and goes on as a single row.
         ranked_by = {name: F.when(F.col("via_size") >= self.k, F.col(name)) for name in ("entity_2", "similarity")}
@@ -127,71 +130,58 @@ class ItemBasedModel:
             .withColumn("n_candidates", F.lit(None).cast("long"))
         )
         parts = [self.index.in_lanes(summed), *[part.withColumns(terms) for part in reached]]
-        best = best_holders(union_all(lane_finalists(part, self.k) for part in parts), self.k)
-        if self.overflow_threshold is not None:
-            is_strong = ranking_score("similarity") > ranking_score(F.lit(self.overflow_threshold))
-            best = best.where((F.col("n_candidates") < self.k) | is_strong)
+        best = union_all([best_holders(union_all(lane_finalists(part, self.k) for part in parts), self.k), *charted])
+        if threshold is not None:
+            is_strong = ranking_score("similarity") > ranking_score(F.lit(threshold))
+            marked = best.join(overflowing.select(*ASK, F.lit(True).alias("overflows")), ASK, "left")
+            best = marked.where(F.isnull("overflows") | is_strong)
         estimates = best.groupBy(*ASK).agg(F.try_divide(F.sum("total"), F.sum("weight")))
         return requests.join(estimates.toDF("business", "user", "estimate"), REQUEST, "left")
 
-    def _candidates(self, requests: DataFrame, with_zeros: bool) -> tuple[DataFrame, list[DataFrame]]:
-        """Scored comparisons that include every neighbour: those visited and, if any, those reached indirectly.
+    def _candidates(
+        self, asks: DataFrame, with_zeros: bool, summed: bool = False
+    ) -> tuple[DataFrame, list[DataFrame], list[DataFrame]]:
+        """Scored comparisons that include every neighbour: those visited, reached indirectly and read off charts.
 
         Without ``with_zeros``, candidates that overlap with nothing are left out where they cannot matter.
         """
-        direct, indirect = self.index.set_apart(as_asks(requests, BUSINESS), walked="via_size")
+        direct, indirect = self.index.set_apart(asks, walked="via_size")
+        reached, charted = [], []
+        if indirect is not None:
+            crowds = CrowdSearch(self.index, skip_via=False)
+            indirect, crowded = crowds.set_apart(indirect)
+            if crowded is not None:
+                charted.append(crowds.best(crowded, self.k, self.max_overlap, summed))
+            else:
+                # A user's own rating links the business to their whole history. These few are simply visited.
+                marked = materialize(self._with_own(indirect, self.index.limits.short_vector))
+                direct = direct.unionByName(marked.where("own IS NOT NULL").drop("own"))
+                indirect = marked.where("own IS NULL").drop("own")
+            reached.append(self._long_history_candidates(indirect, with_zeros))
         keep_empty = F.lit(with_zeros) | (F.col("via_size") >= self.k)
-        reached = [] if indirect is None else [self._long_history_candidates(indirect, with_zeros)]
-        return self.index.cosines(direct, self.max_overlap, keep_empty), reached
+        return self.index.cosines(direct, self.max_overlap, keep_empty), reached, charted
+
+    def _with_own(self, asks: DataFrame, shortest_history: int) -> DataFrame:
+        """Add the user's ``own`` rating of the requested business, if any."""
+        history = self.index.as_holders().where(F.col("via_size") >= shortest_history)
+        return asks.join(history.select("entity_2", "via", "via_value").toDF(*ASK, "own"), ASK, "left")
 
     def _long_history_candidates(self, asks: DataFrame, with_zeros: bool) -> DataFrame:
-        """Score those of a busy user's businesses that can be neighbours, without visiting all the others.
+        """Score those of a busy user's businesses that a further rater links to one that the user hasn't rated.
 
-        Some are linked to the requested business by a further rater. The rest share at most the user with it.
-        They have similarity 0 unless the user has an ``own`` rating of the requested business.
+        All others have similarity 0, and only the first ``k`` of them can be neighbours.
         """
-        history = self.index.as_holders().where(F.col("via_size") > self.index.limits.short_vector)
-        history = history.select("entity_2", "via", "via_value")
-        asks = materialize(asks.join(history.toDF(*ASK, "own"), ASK, "left"))
         rows = self.index.indirect_overlaps(asks)
-        padded = asks if with_zeros else asks.where("own IS NOT NULL")
-        if not padded.isEmpty():
-            rows = union_all([rows, self._unlinked(padded, history)])
-
-        # The user is a common rater of every candidate, and takes up one place of the overlap like any other.
-        limit = math.inf if self.max_overlap is None else self.max_overlap
-        counts = F.col("nth") + F.expr("int(own IS NOT NULL AND token > via)") <= limit
-        user_counts = F.col("own").isNotNull() & (F.count_if(F.col("token") < F.col("via")) < limit)
-
-        def total(of_others: str, of_user: str) -> Column:
-            others = F.sum(F.when(counts, F.expr(of_others)).otherwise(0.0))
-            return others + F.when(user_counts, F.expr(of_user)).otherwise(0.0)
-
-        similarity = cosine(
-            total("value_1 * value_2", "own * via_value"),
-            total("value_1 * value_1", "own * own"),
-            total("value_2 * value_2", "via_value * via_value"),
-        )
+        if with_zeros:
+            rows = union_all([rows, self.index.first_holders(asks, self.k)])
         return (
-            self.index.in_lanes(rows.where("entity_1 != entity_2"))
+            self.index.in_lanes(rows)
             .withColumn("nth", nth_shared())
-            .groupBy(*COMPARISON, *LANE, "own")
-            .agg(similarity.alias("similarity"))
-            .withColumn("n_candidates", F.when(F.col("own").isNull(), F.col("via_size")))
+            .groupBy(*COMPARISON, *LANE)
+            .agg(cosine_within(self.max_overlap).alias("similarity"))
+            .withColumn("n_candidates", F.col("via_size"))
         )
 
-    def _unlinked(self, asks: DataFrame, history: DataFrame) -> DataFrame:
-        """Enough comparisons with unlinked businesses to settle the ranking.
-
-        All those that the user rated above 0 have one and the same similarity, so ids decide between them and the
-        first ``k`` suffice. That fails if the own rating is so close to 0 that only some products vanish as noise.
-        """
-        is_ordinary = F.col("via_value") >= CLEARLY_NONZERO
-        is_faint = (F.col("own") != 0) & (F.abs("own") < CLEARLY_NONZERO)
-        spare = F.when(is_faint, F.col("via_size")).otherwise(self.k + 1)
-        unusual = asks.join(history.where(~is_ordinary), "via")
-        return self.index.first_holders(asks, spare, is_ordinary).unionByName(unusual)
-
 
 def predict_from_similarities(
     train: DataFrame, pairs: DataFrame, similarities: DataFrame, fallback: float = 0.0

@@ -13,7 +13,7 @@ listed
     The vectors are too long for that. The pairs are listed, and each distinct pair is looked up once.
 indirect
     The token has many holders. They are not visited; those that overlap with the asking entity are reached
-    from its other tokens.
+    from its other tokens. Where those are hot as well, ``operators.crowds`` takes over.
 """
 
 from abc import ABC, abstractmethod
@@ -49,6 +49,8 @@ class IndexLimits:
     short_vector: int = 512
     # Asks that would cause no more visits than this in all are not worth a plan of their own.
     cheap_visits: int = 500_000
+    # The same for the charts of ``operators.crowds``, whose plan has many more steps.
+    cheap_crowds: int = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -138,11 +140,15 @@ class HolderIndex(ABC):
 
     def indirect_overlaps(self, asks: DataFrame) -> DataFrame:
         """A comparison for each ``token`` other than ``via`` that it shares, with value_1 and value_2."""
+        return self.common_holders(self.own_tokens(asks).where("token != via"))
+
+    def common_holders(self, steps: DataFrame) -> DataFrame:
+        """Repeat each row for every holder of both its ``via`` and its ``token``: entity_2, via_value, value_2."""
         # Seen from the tokens' side, the holders sought are what ``via`` and the other token have in common.
         by_token = self.vectors.toDF("token", "entity", "value", "token_size", "size")
-        kept = [*asks.columns, "value_1"]
-        steps = self._other_tokens(asks).select("via", "token", "via_size", "token_size", *kept)
-        common = self.shared_entries(steps.toDF(*SIZED_PAIR, *[f"kept_{name}" for name in kept]), by_token)
+        kept = [name for name in steps.columns if name not in ("token", "token_size", *LANE)]
+        pairs = steps.select("via", "token", "via_size", "token_size", *kept)
+        common = self.shared_entries(pairs.toDF(*SIZED_PAIR, *[f"kept_{name}" for name in kept]), by_token)
         return common.selectExpr(
             *[f"kept_{name} AS {name}" for name in kept],
             "token AS entity_2",
@@ -151,25 +157,26 @@ class HolderIndex(ABC):
             "value_2",
         )
 
-    def first_holders(self, asks: DataFrame, spare: Column, among: Column | None = None) -> DataFrame:
-        """Comparisons with the holders that have the smallest codes, optionally ``among`` some of them only.
+    def first_holders(self, asks: DataFrame, spare: int) -> DataFrame:
+        """Comparisons with the holders that have the smallest codes.
 
         They are enough to include ``spare`` holders that ``indirect_overlaps`` doesn't reach, if so many exist.
         """
-        most_reached = self._other_tokens(asks).groupBy(*ASK).agg(F.sum("token_size").alias("most_reached"))
+        steps = self.own_tokens(asks).where("token != via")
+        most_reached = steps.groupBy(*ASK).agg(F.sum("token_size").alias("most_reached"))
         reach = F.least("via_size", F.coalesce("most_reached", F.lit(0)) + spare)
-        holders = self.as_holders() if among is None else self.as_holders().where(among)
-        holders = holders.where(F.col("via_size") >= asks.agg(F.min("via_size")).scalar()).drop("size_2", "via_size")
+        holders = self.as_holders().where(F.col("via_size") >= asks.agg(F.min("via_size")).scalar())
         places = count_up(asks.join(most_reached, ASK, "left"), ASK, reach, "position")
-        first = places.join(with_position(holders, ["via"], ["entity_2"]), ["via", "position"])
-        return first.select(*asks.columns, "entity_2", "via_value")
+        ordered = with_position(holders.drop("size_2", "via_size"), ["via"], ["entity_2"])
+        return places.join(ordered, ["via", "position"]).select(*asks.columns, "entity_2", "via_value")
 
     def as_holders(self) -> DataFrame:
         return self.vectors.toDF("entity_2", "via", "via_value", "size_2", "via_size")
 
-    def _other_tokens(self, asks: DataFrame) -> DataFrame:
+    def own_tokens(self, asks: DataFrame) -> DataFrame:
+        """Repeat each ask for every ``token`` of its entity, with value_1 and token_size."""
         entries = self.vectors.toDF("entity_1", "token", "value_1", "size_1", "token_size")
-        return self._fan_out(asks, entries, "entity_1", "size_1", "token").where("token != via")
+        return self._fan_out(asks, entries, "entity_1", "size_1", "token")
 
 
 class BroadcastIndex(HolderIndex):

@@ -31,6 +31,7 @@ METHODS = {
     "broadcast with long vectors": IndexLimits(short_vector=5, cheap_visits=0),
     "packed": IndexLimits(broadcast_entries=0),
     "packed with long vectors": IndexLimits(broadcast_entries=0, short_vector=5, cheap_visits=0),
+    "charts": IndexLimits(short_vector=9, cheap_visits=0, cheap_crowds=0),
 }
 SETTINGS = [(3, 2), (12, None)]
 

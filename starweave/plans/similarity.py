@@ -8,6 +8,7 @@ from starweave.jobs.similarity_tables import CosineTable
 from starweave.models import recommend, user_based
 from starweave.operators import cosine, jaccard
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.minhash import minhash_pairs
 from starweave.operators.ratings import BUSINESS, USER
 from starweave.plans.inputs import supplied_pairs, training_matrix, training_rows
 from starweave.workspace import output_folder
@@ -83,9 +84,7 @@ def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of businesses that share half of their raters, found through MinHash signatures."""
-    matrix = training_matrix(spark, data_dir)
-    pairs = jaccard.minhash_jaccard_pairs(matrix.vectors(BUSINESS), threshold=0.5)
-    return matrix.decode_pairs(pairs.drop("n_shared", "n_either"), BUSINESS)
+    return minhash_pairs(training_rows(spark, data_dir), threshold=0.5)
 
 
 def cosine_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:

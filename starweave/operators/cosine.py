@@ -75,14 +75,17 @@ def whole_vector_cosine_pairs(vectors: DataFrame, threshold: float) -> DataFrame
 
 
 def _rescore_within_limit(scored: DataFrame, suspects: DataFrame, vectors: DataFrame, max_overlap: int) -> DataFrame:
-    """Picking a pair's smallest tokens takes a sort, so only the pairs that may exceed the limit pay for one."""
+    """Picking a pair's smallest tokens takes a sort, so only the pairs that may exceed the limit pay for one.
+
+    They take the place of the scored pairs above the limit, and all others pass without a further shuffle.
+    """
     shared = shared_entries(suspects.select(*SIZED_PAIR), vectors.where(F.col("size") > max_overlap))
+    counts = shared.groupBy(*ENTITY_PAIR).agg(F.count("*").alias("n_shared"))
     limited = (
         top_k(shared, ENTITY_PAIR, ["token"], max_overlap)
         .groupBy(*ENTITY_PAIR)
-        .agg(cosine_of(F.col("value_1"), F.col("value_2")).alias("limited"))
-    )
-    # Hashing the few limited pairs spares sorting all the others.
-    return scored.join(limited.hint("shuffle_hash"), ENTITY_PAIR, "left").select(
-        *ENTITY_PAIR, "n_shared", F.coalesce("limited", "similarity").alias("similarity")
+        .agg(cosine_of(F.col("value_1"), F.col("value_2")).alias("similarity"))
     )
+    exceeds = F.col("n_shared") > max_overlap
+    rescored = counts.where(exceeds).join(limited, ENTITY_PAIR)
+    return scored.where(~exceeds).select(*rescored.columns).union(rescored)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starweave.operators.frames import fixed_rows
 from starweave.operators.matrix import other_kind
 from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, distinct_pairs, union_splits, usable_rows
+from starweave.operators.skew import salted_join
 from starweave.operators.statistics import SPLITS
 from starweave.workspace import materialize
 
@@ -68,10 +69,12 @@ def estimate_neighborhood_sizes(rows: DataFrame, precision: int = 11) -> DataFra
 
     def estimate(kind: str) -> DataFrame:
         owner, partner = f"{kind}_id", f"{other_kind(kind)}_id"
-        sketches = pairs.groupBy(partner).agg(F.hll_sketch_agg(F.xxhash64(owner), precision).alias("sketch"))
+        sketch = F.hll_sketch_agg(F.xxhash64(owner), precision).alias("sketch")
+        sketches = materialize(pairs.groupBy(partner).agg(F.count("*").alias("size"), sketch))
+        sized = pairs.join(sketches.drop("sketch"), partner)
         others = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1, F.lit(0))
         return (
-            pairs.join(materialize(sketches), partner)
+            salted_join(sketches, sized, [partner], "size", owner)
             .groupBy(F.lit(kind).alias("kind"), F.col(owner).alias("id"))
             .agg(F.count("*").alias("n_ratings"), others.alias("n_neighbors"))
         )

@@ -19,7 +19,9 @@ from starweave.operators.frames import union_all
 from starweave.operators.skew import every_slice, salted_join, slice_of, spread
 from starweave.workspace import materialize
 
-# Each level cuts every axis into this many parts.
+# Each level cuts this many axes, taken in turn, into this many parts. At any rank, the first level thus has at
+# most (2 * SPLIT + 1) ** AXES_PER_LEVEL cells, and no cell has more children than that.
+AXES_PER_LEVEL = 3
 SPLIT = 4
 MAX_LEVELS = 10
 # One task scores about this many queries against about this many items at a time.
@@ -41,9 +43,10 @@ def top_by_dot_product(queries: DataFrame, items: DataFrame, rank: int, cell_wor
     """
     root = {"cell": F.lit(0).cast("long"), "n_items": F.lit(items.count()).cast("long")}
     queries, items = queries.withColumns(root), items.withColumns(root)
-    settled_queries, settled_items = [], []
+    settled_queries, settled_items, n_axes = [], [], min(rank, AXES_PER_LEVEL)
     for level in range(1, MAX_LEVELS + 1):
-        corner = [F.floor(F.col("direction")[i] * SPLIT**level) for i in range(rank)]
+        cuts = [divmod(cut, rank) for cut in range((level - 1) * n_axes, level * n_axes)]
+        corner = [F.floor(F.col("direction")[axis] * SPLIT ** (earlier + 1)) for earlier, axis in cuts]
         queries = queries.withColumn("direction", unit("vector", rank)).withColumns(
             {"parent": F.col("cell"), "cell": F.xxhash64("cell", *corner)}
         )
@@ -123,23 +126,16 @@ def _score_blocks(queries: DataFrame, items: DataFrame, rank: int) -> DataFrame:
         if not query_rows.num_rows or not item_rows.num_rows:
             return pa.schema({"query": pa.int64(), "item": pa.int64(), "score": pa.float64()}).empty_table()
         item_rows = item_rows.sort_by("item")
-        item_columns = np.ascontiguousarray(vectors(item_rows).T)
+        # Summed component by component, so equal items get bit-equal scores wherever they stand.
+        scores = sum(map(np.outer, vectors(query_rows).T, vectors(item_rows).T))
         depths = np.minimum(query_rows["depth"].to_numpy(), item_rows.num_rows)
-        chosen, chosen_scores = [], []
-        for vector, depth in zip(vectors(query_rows), depths):
-            # Summed component by component, so equal items get bit-equal scores wherever they stand.
-            scores = (item_columns * vector[:, None]).sum(axis=0)
-            contenders = np.flatnonzero(scores >= np.partition(scores, -depth)[-depth])
-            best = contenders[np.argsort(-scores[contenders], kind="stable")[:depth]]
-            chosen.append(best)
-            chosen_scores.append(scores[best])
-        return pa.table(
-            {
-                "query": np.repeat(query_rows["query"].to_numpy(), depths),
-                "item": item_rows["item"].to_numpy()[np.concatenate(chosen)],
-                "score": np.concatenate(chosen_scores),
-            }
-        )
+        deepest = np.sort(np.partition(scores, -depths.max())[:, -depths.max() :])
+        cut_offs = np.take_along_axis(deepest, -depths[:, None], axis=1)
+        above, tied = scores > cut_offs, scores == cut_offs
+        places_left = depths - np.count_nonzero(above, axis=1)
+        rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left[:, None])))
+        found = {"query": query_rows["query"].take(rows), "item": item_rows["item"].take(columns)}
+        return pa.table({**found, "score": scores[rows, columns]})
 
     block = ["cell", "query_slice", "item_slice"]
     query_blocks = queries.select(

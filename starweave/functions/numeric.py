@@ -11,6 +11,8 @@ NOISE = 1e-9
 # An ASCII decimal number with optional sign, point, exponent and surrounding spaces.
 DECIMAL_PATTERN = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 
+EXACT_PARTS = "magnitude int, n bigint, amount decimal(38, 18)"
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -61,6 +63,22 @@ def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))
 
 
+def exact_parts(value: Column | str, sign: Column) -> list[Column]:
+    """The ``EXACT_PARTS`` that add a value to a mean, or take it out again if ``sign`` is -1.
+
+    Summed by ``magnitude``, the decimal amounts cancel exactly, so a value that was taken out leaves no rounding
+    error behind, however large it was.
+    """
+    magnitude = (F.floor(F.log10(F.greatest(F.abs(value), F.lit(1.0))) / 6) * 6).cast("int")
+    amount = (sign * as_column(value) / F.pow(10.0, magnitude)).cast("decimal(38, 18)")
+    return [magnitude.alias("magnitude"), sign.cast("long").alias("n"), amount.alias("amount")]
+
+
+def exact_mean() -> Column:
+    """Aggregate: the mean from ``exact_parts`` that have been summed to one row per magnitude; null without values."""
+    return F.try_divide(F.sum(F.col("amount").cast("double") * F.pow(10.0, "magnitude")), F.sum("n"))
+
+
 def clipped(value: Column | str, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

@@ -40,29 +40,28 @@ class RequestFeedback(StreamJob):
     """Every request with the first rating of its pair that followed in time; nulls while there is none.
 
     A stream-to-stream outer join needs watermarks, which would drop late rows and hold back waiting requests.
-    Both sides are therefore kept as tables, and each batch links again the pairs that it touches.
+    Both sides are therefore kept as tables, and each batch looks up and links again the pairs that it touches.
     """
 
     FEEDBACK = "event_id bigint, event_time timestamp, stars double"
 
     @property
     def table(self) -> VersionedTable:
-        return self._table("links", f"{PREDICTION_REQUESTS}, {self.FEEDBACK}", ["request_id"])
+        return self._table("links", f"{PREDICTION_REQUESTS}, {self.FEEDBACK}", ["request_id"], looked_up_by=PAIR)
 
     @property
     def rates(self) -> VersionedTable:
-        return self._table("rates", f"user_id string, business_id string, {self.FEEDBACK}", ["event_id"])
+        schema = f"user_id string, business_id string, {self.FEEDBACK}"
+        return self._table("rates", schema, ["event_id"], looked_up_by=PAIR)
 
     def start(self, requests: DataFrame, events: DataFrame, within: int = 7 * DAY) -> Self:
         """A rating counts up to ``within`` microseconds after the request, both ends included."""
 
         def link(batch: DataFrame, version: int) -> None:
             self.rates.upsert(batch.where(F.isnotnull("event_id")), version)
-            earlier = self.table.read(as_of=version - 1).join(batch, PAIR, "left_semi").select(*requests.columns)
+            earlier = self.table.look_up(batch, as_of=version - 1).select(*requests.columns)
             touched = earlier.union(batch.where(F.isnotnull("request_id")).select(*requests.columns))
-            self.table.upsert(
-                first_feedback(touched, self.rates.read(version).join(batch, PAIR, "left_semi"), within), version
-            )
+            self.table.upsert(first_feedback(touched, self.rates.look_up(batch, version), within), version)
 
         self._process(distinct_requests(requests).unionByName(rate_events(events), allowMissingColumns=True), link)
         return self

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.operators.ranking import with_position
+from starweave.sources.delimited import DELIVERY
 from starweave.sources.tables import read_table
 from starweave.workspace import materialize, scratch_folder
 
@@ -23,8 +24,8 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines as text into a new folder: a subfolder per file, in as many parts as tasks held it."""
-    named = lines.select(F.url_encode("file_name").alias("delivery"), "line_no", "line")
-    named.sortWithinPartitions("delivery", "line_no").drop("line_no").write.partitionBy("delivery").text(folder)
+    named = lines.select(F.url_encode("file_name").alias(DELIVERY), "line_no", "line")
+    named.sortWithinPartitions(DELIVERY, "line_no").drop("line_no").write.partitionBy(DELIVERY).text(folder)
 
 
 def delivered_files(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
@@ -13,6 +13,9 @@ GOOD, BLANK, HEADER = "good", "blank", "header"
 SHORT, EMPTY_ID, BAD_NUMBER, SAME_ID = "short", "empty_id", "bad_number", "same_id"
 MALFORMED = (SHORT, EMPTY_ID, BAD_NUMBER, SAME_ID)
 
+# The folder of a file that was restored from the archive is named ``delivery=<its name>``.
+DELIVERY = "delivery"
+
 
 class MalformedLineError(ValueError):
     """A strict load met a line that it could not use."""
@@ -84,8 +87,15 @@ def accepted_rows(lines: DataFrame, line_format: LineFormat) -> DataFrame:
 
 def malformed_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """The lines that are neither data, header nor blank, each with a ``reason``."""
-    parsed = parse_lines(lines, line_format)
-    return parsed.where(F.col("status").isin(*MALFORMED)).select(*lines.columns, F.col("status").alias("reason"))
+    parsed = parse_lines(lines, line_format).where(F.col("status").isin(*MALFORMED))
+    return parsed.withColumn("file_name", _delivered_name()).select(*lines.columns, F.col("status").alias("reason"))
+
+
+def _delivered_name() -> Column:
+    """A file restored from the archive goes by the name it was delivered under, and any other by its path."""
+    name = F.regexp_extract("file_name", f"/{DELIVERY}=([^/]+)/part-[^/]+$", 1)
+    # The name was escaped three times: by the archive, as a partition folder, and as part of a URI.
+    return F.when(name != "", F.url_decode(F.url_decode(F.url_decode(name)))).otherwise(F.col("file_name"))
 
 
 def load_files(

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starweave.sources.archive import archive_files
+from starweave.sources.archive import archive_files, restore_files
 from starweave.sources.delimited import MalformedLineError, read_ratings
 from starweave.sources.exports import PREDICTIONS, read_pairs, read_predictions, write_pairs, write_predictions
 from starweave.sources.folders import Folder
+from starweave.sources.tables import ARCHIVED_LINES
 from starweave.sources.versioned import VersionedTable
 from starweave.workspace import materialize, scratch_scope, shared_folder
 from tests.datasets import ODD_IDS, PLAIN_TEXT_IDS
@@ -88,6 +89,25 @@ def test_versioned_table_applies_changes_in_order_and_once(spark, tmp_path):
     assert rows_of(table.read(as_of=1)) == [("a", 2), ("c", 1), ("d", 2)]
 
 
+def test_small_changes_to_a_large_table_are_merged_by_count(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), KEYED, ["name"], compact_every=2, looked_up_by=["name"])
+    table.replace(spark.range(20_000).selectExpr("string(id) AS name", "0 AS value"))
+    for change in [("1", None), ("2", 5), ("2", 6), ("new", 7), ("3", 8)]:
+        table.upsert(frame(spark, [change], KEYED), delete_when=F.isnull("value"))
+    folders = {Path(path).relative_to(f"file:{tmp_path}").parts[0] for path in table.read().inputFiles()}
+    assert [name.split("-")[1] for name in sorted(folders)] == ["snapshot", "merged", "changes"]
+    wanted = frame(spark, zip(["1", "2", "3", "4", "new", "absent"]), "name string")
+    assert rows_of(table.look_up(wanted)) == [("2", 6), ("3", 8), ("4", 0), ("new", 7)]
+    assert table.read().count() == 20_000
+
+
+def test_the_quarantine_names_a_restored_file_as_it_was_delivered(spark, tmp_path):
+    delivered = ["train_00000.csv", "a b+c%20/é*=.csv"]
+    restore_files(frame(spark, [(name, 1, "short") for name in delivered], ARCHIVED_LINES), f"{tmp_path}/files")
+    read_ratings(spark, f"{tmp_path}/files", f"{tmp_path}/quarantine")
+    assert {row.file_name for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == set(delivered)
+
+
 def test_versioned_table_ignores_a_write_that_stopped_before_its_commit(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, str(tmp_path), KEYED, ["name"])
     table.replace(frame(spark, [("a", 1)], KEYED))

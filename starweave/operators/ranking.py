@@ -1,7 +1,7 @@
 """Ranks within groups, without ever sorting a whole hot group in one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,13 +40,43 @@ def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[Column |
     A range sort cuts large groups into consecutive runs. Only the runs' lengths, one row per group and
     task, go through a window to become offsets.
     """
-    ordered = materialize(
-        frame.orderBy(*by, *order).withColumns(
-            {"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = _in_runs(frame, by, order)
     runs = ordered.groupBy(*by, "_run").agg(F.count("*").alias("length"), F.min("_serial").alias("first"))
     rows_before = F.sum("length").over(Window.partitionBy(*by).orderBy("_run")) - F.col("length")
     offsets = runs.select(*by, "_run", (rows_before - F.col("first")).alias("_offset"))
     position = F.col("_serial") + F.col("_offset")
     return ordered.join(offsets, [*by, "_run"]).select(*frame.columns, position.alias("position"))
+
+
+def with_preceding(
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, str] | None = None,
+    maxima: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add sums and maxima over the earlier rows of each row's group, given as {new name: column}; null without any.
+
+    Like ``with_position``, it works within runs and carries one row per run over to the later ones.
+    """
+    wanted = [(name, source, F.sum, _plus) for name, source in (sums or {}).items()]
+    wanted += [(name, source, F.max, F.greatest) for name, source in (maxima or {}).items()]
+    ordered = _in_runs(frame, by, order)
+    earlier_runs = Window.partitionBy(*by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*by, "_run").orderBy("_serial").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ordered.groupBy(*by, "_run").agg(
+        *[total(total(source)).over(earlier_runs).alias(name) for name, source, total, _ in wanted]
+    )
+    return ordered.join(carried, [*by, "_run"]).select(
+        *frame.columns,
+        *[merge(F.col(name), total(source).over(earlier_rows)).alias(name) for name, source, total, merge in wanted],
+    )
+
+
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+def _in_runs(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    numbers = {"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(frame.orderBy(*by, *order).withColumns(numbers))

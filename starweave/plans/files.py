@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starweave.jobs.holdout import run_holdout_split
 from starweave.jobs.ingest import load_rating_files
 from starweave.jobs.prediction import run_als, run_item_based, run_user_based
 from starweave.jobs.similar_pairs import load_similar_pairs, run_jaccard_pairs
@@ -38,6 +39,13 @@ def jaccard_pairs_job(spark: SparkSession, data_dir: str, output: str | None = N
     return run_jaccard_pairs(spark, delivered_files(spark, data_dir, "train_lines"), output)
 
 
+def holdout_split_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cut the training files into new training and test files, without leaked pairs or untrained test ids."""
+    output = output or output_folder(spark, "holdout")
+    ratings = delivered_files(spark, data_dir, "train_lines")
+    return run_holdout_split(spark, ratings, f"{output}/train", f"{output}/test")
+
+
 def rating_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the training and test files into typed tables, setting malformed lines aside. Repeats are kept."""
     output = output or output_folder(spark, "rating_tables")

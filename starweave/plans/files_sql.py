@@ -47,3 +47,17 @@ RATING_FILES_VALIDATION = statement(
 LOADED_SIMILAR_PAIRS = statement(LISTED_PAIRS, select="SELECT * FROM listed_both_ways")
 
 EXPORTED_PREDICTIONS = statement(LOGGED, select="SELECT * FROM logged")
+
+HOLDOUT_SPLIT = statement(
+    TRAIN_FILES,
+    """drawn AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY lot, business_id)
+              <= count(*) OVER (PARTITION BY user_id) // 5 AS is_drawn
+    FROM (SELECT *, md5(user_id || ':' || business_id) AS lot FROM ratings))""",
+    select="""
+SELECT user_id, business_id, stars,
+       CASE WHEN bool_and(is_drawn) OVER (PARTITION BY business_id)
+                 AND row_number() OVER (PARTITION BY business_id ORDER BY lot DESC, user_id DESC) = 1 THEN 'train'
+            WHEN is_drawn THEN 'test' ELSE 'train' END AS split
+FROM drawn""",
+)

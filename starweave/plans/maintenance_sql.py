@@ -1,6 +1,6 @@
 """The maintenance queries in DuckDB SQL, by building the state before and after the feed from scratch."""
 
-from starweave.plans.inputs_sql import EVENTS, TRAIN, by_kind, merged, statement
+from starweave.plans.inputs_sql import EVENTS, TRAIN, by_kind, denoised, merged, statement
 from starweave.plans.similarity_sql import business_cosines, jaccard_pairs
 
 MERGED = f"{TRAIN}, {EVENTS}, {merged('merged', 'valid_events')}"
@@ -47,3 +47,26 @@ EXTENDED_DICTIONARIES = statement(
     SELECT kind, id, row_number() OVER (PARTITION BY kind ORDER BY is_new, id) - 1 AS idx, is_new
     FROM (SELECT kind, id, bool_and(in_feed) AS is_new FROM {by_kind("sightings")} GROUP BY 1, 2)""",
 )
+
+PROFILES_AT_REQUEST_TIME = statement(
+    TRAIN,
+    EVENTS,
+    f"""asked AS (SELECT DISTINCT * FROM prediction_requests WHERE user_id IS NOT NULL AND business_id IS NOT NULL),
+changes AS (SELECT * FROM valid_events UNION ALL BY NAME SELECT user_id, business_id, stars FROM ratings),
+known AS (
+    SELECT request_id, kind, c.stars, c.user_id = a.user_id AND c.business_id = a.business_id AS is_own
+    FROM {by_kind("asked")} a JOIN {by_kind("changes")} c USING (kind, id)
+    WHERE event_id IS NULL OR (event_time < requested_at AND arrived_at < requested_at)
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id, kind, c.user_id, c.business_id ORDER BY event_time DESC NULLS LAST, event_id DESC
+    ) = 1)""",
+    select=f"""
+SELECT request_id, user_id, business_id,
+       count(stars) FILTER (kind = 'user') AS user_count,
+       {denoised("avg(stars) FILTER (kind = 'user')")} AS user_mean,
+       count(stars) FILTER (kind = 'business') AS business_count,
+       {denoised("avg(stars) FILTER (kind = 'business')")} AS business_mean,
+       max(stars) FILTER (is_own) AS known_stars
+FROM asked LEFT JOIN known USING (request_id)
+GROUP BY request_id, user_id, business_id""",
+)

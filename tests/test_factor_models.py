@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from starweave.jobs import training_curve
-from starweave.models import als, alternating
+from starweave.models import als, alternating, hybrid
 from starweave.models.als import JOINS, SPARK_ML, TrainingSet, fit_als
-from starweave.models.factors import AlsSettings, FactorModel
+from starweave.models.factors import FACTORS, AlsSettings, FactorModel
+from starweave.models.segments import Segments, fit_segments
 from starweave.operators import vector_search
 from starweave.operators.ranking import top_k
 from starweave.operators.ratings import PAIR
@@ -26,6 +27,7 @@ from starweave.plans import (
     streams_sql,
 )
 from starweave.plans.inputs_sql import TEST, TEST_FILES, TRAIN, TRAIN_FILES, statement
+from starweave.workspace import concurrently
 from tests.datasets import TINY_TEST, TINY_TRAIN, names, skewed_ratings
 from tests.support import assert_same_rows, frame, rows_of, sql_result
 
@@ -249,6 +251,7 @@ EMPTY_SIZES = {
     factors.als_fold_in_users: 0,
     factors.implicit_als_recommendations: 0,
     factors.hybrid_predictions: 0,
+    factors.taste_segments: 0,
     evaluation.model_comparison: 7,
     maintenance.als_model_refresh: 2,
     streams.stream_factor_updates: 0,
@@ -287,10 +290,60 @@ def test_fit_ignores_row_order_and_partitioning(spark, solver):
     )
 
 
-def test_a_large_matrix_is_not_left_to_spark_ml(spark, monkeypatch):
-    monkeypatch.setattr(als, "SMALL_MATRIX_RATINGS", 3)
-    monkeypatch.setattr(als, "ALS", None)
-    assert fit_als(frame(spark, TINY_TRAIN), AlsSettings(iterations=1)).factors.count() == 11
+def test_the_stored_factors_are_the_last_iteration_of_the_training_curve(spark, data_folders):
+    folder = data_folders["awkward"]
+    fitted, curve = concurrently(
+        spark,
+        lambda: factors.als_factors(spark, folder).toArrow().to_pandas(),
+        lambda: factors.als_training_curve(spark, folder).where("round_no = 10").first(),
+    )
+    rows = with_vectors(table(folder, "ratings"), fitted)
+    assert rms(rows.stars - dot_products(rows)) == pytest.approx(curve.train_rmse, rel=1e-9)
+
+
+def test_nearly_equal_directions_can_all_be_neighbours(spark):
+    # The first twenty agree to six decimals, and those with the largest ids lie nearest to the last business.
+    vectors = [[1.0, number * 1e-8] for number in range(20)] + [[0.0, 1.0]]
+    rows = [("business", f"b{number:02d}", number, 1, vector) for number, vector in enumerate(vectors)]
+    nearest = FactorModel(frame(spark, rows, FACTORS), AlsSettings(rank=2)).similar_businesses(2)
+    assert rows_of(nearest.where("business_id = 'b20'").select("rank", "neighbor_id")) == [(1, "b19"), (2, "b18")]
+
+
+@pytest.mark.parametrize("size", [10_000, 1_000_000])
+def test_the_combiner_withholds_the_same_share_at_every_size(spark, monkeypatch, size):
+    def report_share(_, withheld):
+        raise InterruptedError(withheld.count() / size)
+
+    monkeypatch.setattr(hybrid, "base_predictions", report_share)
+    with pytest.raises(InterruptedError) as stopped:
+        hybrid.fit_combiner(spark.range(size).selectExpr("string(id) AS user_id", "'b' AS business_id", "3D AS stars"))
+    assert stopped.value.args[0] == pytest.approx(0.05, abs=0.007)
+
+
+@on(factors.taste_segments, "sample", "awkward")
+def test_segments_are_tight_and_centred_on_their_members(result, folder):
+    users = result.to_pandas()
+    assert sorted(users.user_id) == sorted(set(table(folder, "ratings").user_id))
+    centers, points = users.groupby("segment")[F].mean(), users[F].to_numpy()
+    assert list(centers.index) == list(range(8))
+    assert np.allclose(users[[f"center_{name}" for name in F]], centers.loc[users.segment])
+    squares = ((points[:, None] - centers.to_numpy()) ** 2).sum(axis=2)
+    assert (squares.argmin(axis=1) == users.segment).mean() >= 0.95
+    for seed in range(10):
+        rivals = np.random.default_rng(seed).choice(points, 8, replace=False)
+        for _ in range(30):
+            to_rivals = ((points[:, None] - rivals) ** 2).sum(axis=2)
+            rivals = users[F].groupby(to_rivals.argmin(axis=1)).mean().to_numpy()
+        assert squares[users.index, users.segment].sum() <= 1.05 * to_rivals.min(axis=1).sum()
+
+
+@pytest.mark.parametrize(("values", "n_segments"), [([0.1] * 7, 1), ([0.1, 0.1, 0.1, 0.2, 0.3, 1e9], 4)])
+def test_few_distinct_vectors_get_a_segment_each(spark, tmp_path, values, n_segments):
+    vectors = frame(spark, [([value, 1.0],) for value in values], "features array<double>")
+    fit_segments(vectors, rank=2).save(spark, str(tmp_path))
+    placed = Segments.load(spark, str(tmp_path)).place(vectors).collect()
+    assert {row.segment for row in placed} == set(range(n_segments))
+    assert all(row.center == pytest.approx(row.features) for row in placed)
 
 
 def test_model_survives_storage_and_folding_in(spark, tmp_path):
@@ -320,7 +373,7 @@ def test_recommendations_match_brute_force(spark):
     assert_same_rows(model.recommend(frame(spark, rows), n=5).select("user_id", "rank", "prediction"), expected)
 
 
-@pytest.mark.parametrize("rank", [2, 4])
+@pytest.mark.parametrize("rank", [2, 4, 8])
 def test_pruned_search_is_exact(spark, monkeypatch, rank):
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 16)
     monkeypatch.setattr(vector_search, "BLOCK_ITEMS", 64)

@@ -15,10 +15,11 @@ from starweave.models.als import fit_als
 from starweave.models.factors import AlsSettings
 from starweave.operators.holders import IndexLimits
 from starweave.operators.matrix import RatingMatrix
+from starweave.sources.delimited import read_ratings
 from starweave.sources.exports import read_predictions
 from starweave.sources.tables import RATING_EVENTS
 from tests import brute_force
-from tests.datasets import START, TINY_EXPECTED, TINY_TEST, TINY_TRAIN, names, skewed_ratings
+from tests.datasets import PLAIN_TEXT_IDS, START, TINY_EXPECTED, TINY_TEST, TINY_TRAIN, names, skewed_ratings
 from tests.support import assert_same_rows, frame, rows_of, written_lines
 
 OLD = {row[:2]: row[2] for row in [*skewed_ratings(31, names("u", 12), names("b", 14), 4), ("u0", "closing", 2.0)]}
@@ -45,6 +46,17 @@ def command(spark, tmp_path, monkeypatch):
     return lambda line: cli.main([str(tmp_path / word) if word.isupper() else word for word in line.split()])
 
 
+def test_split_files_hold_every_pair_once_and_no_untrained_test_id(spark, tmp_path, command):
+    rows = [(user, business, 1 / 3) for user in PLAIN_TEXT_IDS for business in PLAIN_TEXT_IDS[:10]]
+    rows += [("loner", name, 1e-7) for name in names("rare", 5)]
+    (tmp_path / "ALL").write_text("".join(f"{user},{business},{stars}\n" for user, business, stars in rows), "utf-8")
+    assert command("split TRAIN OUT") == command("split ALL OUT --strict") == 0
+    train, test = (rows_of(read_ratings(spark, f"{tmp_path}/OUT/{side}", strict=True)) for side in ("train", "test"))
+    assert rows_of(train + test) == rows_of(rows)
+    assert sorted(user for user, _, _ in test) == sorted(PLAIN_TEXT_IDS * 2)
+    assert written_lines(tmp_path / "OUT" / "test")[0] == "user_id,business_id,stars"
+
+
 def test_a_rerun_replaces_the_whole_output(spark, tmp_path, command, capsys):
     output = tmp_path / "OUT"
     for job, column, error in (("user-based", 3, 2.823508), ("item-based", 4, 2.1414)):

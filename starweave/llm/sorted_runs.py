@@ -89,7 +89,10 @@ class SortedRuns:
         return Folder(self.spark, f"{self.path}/{run.name}")
 
     def _merge(self, runs: list[Run]) -> DataFrame:
-        return union_all(map(self._read, runs)).groupBy("hash").agg(F.sum("count").alias("count"))
+        # Spark 4.1 plans a union of bare bucketed scans bucket by bucket, but runs it as a concatenation, which
+        # leaves equal hashes apart. With any row-wise step in between, such as this filter, it runs as planned.
+        scans = [self._read(run).where(F.col("count") > 0) for run in runs]
+        return union_all(scans).groupBy("hash").agg(F.sum("count").alias("count"))
 
     def _write(self, counts: DataFrame, level: int, first: int, last: int) -> Run:
         run = Run(level, first, last, self.buckets, uuid.uuid4().hex)

@@ -44,6 +44,11 @@ def _version(number: str) -> str:
     return f"{publisher} ?(?:version |v ?)?{major}" + ("(?: 0)?" if minor == "0" else f" {minor}")
 
 
+def _short_name(name: str) -> str:
+    """A name that could mean something else counts only at the end of a sentence or next to a telling word."""
+    return f"{name}(?:(?: style)? license|$|(?<=identifier {name})|(?<=license {name}))"
+
+
 def _creative_commons(*terms: str) -> str:
     names = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
     return "(?:cc by|creative commons (?:attribution|by))" + "".join(f" (?:{term}|{names[term]})" for term in terms)
@@ -68,13 +73,13 @@ _NAMES = (
     ("EPL-2.0", "weak-copyleft", "eclipse public license" + _version("2.0")),
     ("EPL-1.0", "weak-copyleft", "eclipse public license" + _version("1.0")),
     ("Apache-2.0", "permissive", f"apache(?: software)?(?: license)?{_version('2.0')}"),
-    ("MIT", "permissive", "mit(?: style)?(?: license|$|(?<=identifier mit)|(?<=license mit))"),
+    ("MIT", "permissive", _short_name("mit")),
     ("BSD-3-Clause", "permissive", "bsd 3 clause|(?:3 clause|new|modified) bsd"),
     ("BSD-2-Clause", "permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
-    ("BSD", "permissive", "bsd(?: style)? license"),
-    ("ISC", "permissive", "isc(?: license|$)"),
+    ("BSD", "permissive", _short_name("bsd")),
+    ("ISC", "permissive", _short_name("isc")),
     ("BSL-1.0", "permissive", "boost software license"),
-    ("Zlib", "permissive", "zlib(?: license|$)"),
+    ("Zlib", "permissive", _short_name("zlib")),
     ("CC-BY-NC-ND", "non-commercial", _creative_commons("nc", "nd")),
     ("CC-BY-NC-SA", "non-commercial", _creative_commons("nc", "sa")),
     ("CC-BY-NC", "non-commercial", _creative_commons("nc")),

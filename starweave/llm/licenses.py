@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starweave.llm.license_rules import CATEGORIES, CUES, RESERVED, RULES, SENTENCES
 
-# A single line break doesn't end a sentence, as licence texts are wrapped. Nor does the stop in "v. 2.0".
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r]*+\n"
+# Licence sentences end at a full stop, other than that in "v. 2.0", or at a blank line. They are often wrapped.
+_SENTENCE_END = r"\.(?<!\bv\.)\s|\n[ \t\r]*+\n"
 _UNKNOWN = "?"
 
 

@@ -12,7 +12,7 @@ from starweave.workspace import materialize
 # Rows share this key only if both their ids and their texts are equal. Its parts are never null.
 ROW_KEY = ["id_hash", "text_hash"]
 
-# This many of the busiest keys are broadcast, so no key that is shuffled holds over 1/HOT_KEYS of the rows.
+# A key is hot if it holds over 1/HOT_KEYS of the rows. So there are fewer than that, and they can be broadcast.
 HOT_KEYS = 20_000
 
 
@@ -33,12 +33,12 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return boxed(docs).join(materialize(keys.select(ROW_KEY).distinct()), ROW_KEY, "left_anti").select("row.*")
 
 
-def hottest(table: DataFrame, key: str, weight: str) -> DataFrame:
-    """The ``HOT_KEYS`` heaviest rows of a table with one row per ``key``, marked for broadcast."""
-    return F.broadcast(table.orderBy(F.desc(weight), key).limit(HOT_KEYS))
+def hottest(table: DataFrame, weight: str) -> DataFrame:
+    """The hot rows of a table with one row per key, whose ``weight`` counts that key's rows. Marked for broadcast."""
+    return F.broadcast(table.where(F.col(weight) > table.agg(F.sum(weight) / HOT_KEYS).scalar()))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, how: str = "inner") -> DataFrame:
     """Inner or left join to a stored table with one row per ``key``, whose ``weight`` counts that key's ``rows``."""
-    hot = hottest(table, key, weight)
+    hot = hottest(table, weight)
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key, how))

@@ -77,7 +77,7 @@ class LineIndex:
     def _strip(self, docs: DataFrame, lines: DataFrame) -> StrippedLines:
         # The commonest lines leave before the shuffle, or each would flood the task that merges its bucket.
         entries = lines.select(*ROW_KEY, F.inline("lines"))
-        calm = entries.join(hottest(self._common(), "hash", "count"), "hash", "left_anti")
+        calm = entries.join(hottest(self._common(), "count"), "hash", "left_anti")
         rare = self._without_common(self.runs.bucketed(calm))
         kept = materialize(rare.groupBy(ROW_KEY).agg(F.flatten(F.collect_set("places")).alias("rare")))
 

@@ -26,7 +26,7 @@ def brute_force(rows: list[tuple], min_documents: int) -> list[tuple]:
     return report
 
 
-@pytest.mark.parametrize(("parts", "hot_keys"), [(1, 20_000), (3, 2)])
+@pytest.mark.parametrize(("parts", "hot_keys"), [(1, 20_000), (3, 40)])
 def test_random_and_odd_rows_equal_brute_force(spark, monkeypatch, parts, hot_keys):
     monkeypatch.setattr(joins, "HOT_KEYS", hot_keys)
     draw = random.Random(2)

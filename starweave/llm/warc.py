@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from starweave.llm.joins import ROW_KEY, lookup, row_key
 from starweave.llm.warc_format import WarcError, declared_length, decode_record, encode_record, gzip_members
 from starweave.operators.skew import task_count
+from starweave.sources.folders import Folder
 from starweave.workspace import materialize
 
 RECORDS = (
@@ -46,7 +47,7 @@ def write_warc(
     captured_at: datetime | None = None,
     compression_level: int = 6,
 ) -> DataFrame:
-    """Archive ``pages`` (page_id, url, html) in a new ``folder``; return (path, n_records) for each file.
+    """Archive ``pages`` (page_id, url, html) in an empty ``folder``; return (path, n_records) for each file.
 
     Every row becomes one record, with the html in UTF-8 as its payload. Of equal payloads of at least
     ``min_revisit_bytes``, the one with the smallest page id is a response and the others are revisits of it,
@@ -57,6 +58,10 @@ def write_warc(
     Each task writes under a hidden name and renames at the end, so a lost task leaves no partial archive and
     its retry replaces the file.
     """
+    target = Folder(pages.sparkSession, folder)
+    if target.children():
+        raise FileExistsError(f"{folder} is not empty")
+    folder = target.uri
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select(
         *row_key("page_id", "html"), "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
@@ -145,12 +150,10 @@ def _page_record(page_id, url: str | None, payload: bytes, original_id, date: st
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(location)
-    if not parts.scheme:
-        return fs.LocalFileSystem(), location
-    if parts.scheme == "file":
-        return fs.LocalFileSystem(), unquote(parts.path)
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    """Arrow's view of a location as Hadoop spells it: without escapes, and with ``s3a`` for S3."""
+    if location.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))
 
 
 def _publish(folder: str, name: str, members: Iterator[bytes]) -> int:

@@ -17,7 +17,7 @@ def document_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def balanced_sample(rows: DataFrame, max_examples: int, **reduced: Column) -> DataFrame:
-    """At most ``max_examples`` of the ``rows``, about equally many of each ``label``, drawn by a hash of ``doc_id``.
+    """At most ``max_examples`` of the ``rows``, about equally many of each ``label``, drawn by a hash of the row.
 
     A class within its share is taken whole. The added ``weight`` is the number of rows that an example stands for.
     Columns of unbounded size are replaced by their ``reduced`` form before the examples are brought together.
@@ -28,5 +28,5 @@ def balanced_sample(rows: DataFrame, max_examples: int, **reduced: Column) -> Da
     share = max_examples // len(sizes)
     weights = [max(1.0, size / share) for size in sizes.values()]
     weighted = rows.withColumn("weight", F.map_from_arrays(F.lit(list(sizes)), F.lit(weights))[F.col("label")])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS * F.col("weight")
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS * F.col("weight")
     return weighted.where(draw < 1).withColumns(reduced).orderBy(draw, *rows.columns).limit(max_examples)

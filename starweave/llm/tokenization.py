@@ -4,15 +4,15 @@ Ids travel as bytes, four for each, unsigned and little-endian. That is how trai
 and join them without looking inside.
 """
 
+import codecs
 import json
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,20 +20,23 @@ from starweave.llm.text import map_texts
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 1 << 20
+_CACHE_BYTES = 12 << 20
 _SLICE_BYTES = 4 << 20
-_WORDS_PER_CALL = 8192
+# Latin, Greek and Cyrillic letters, after at most one blank.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁ]+$"
+# Byte-level vocabularies spell a byte as itself if that is a visible character, and the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
-def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+def token_ids(text: Column, tokenizer_file: str) -> Column:
     """The ids of a whole text, as the tokenizer gives them without adding special tokens. A null text has none."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    return map_texts(text, _Encoder(definition), "binary", _SLICE_BYTES)
+    return map_texts(text, _Encoder(Path(tokenizer_file).read_text("utf-8")), "binary", _SLICE_BYTES)
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(doc_id, ids) for every document. The ids close with ``end_id``, which is all that a null or empty text has."""
-    ids = token_ids(docs.sparkSession, F.col("text"), tokenizer_file)
+    ids = token_ids(F.col("text"), tokenizer_file)
     return docs.select("doc_id", F.concat(ids, F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
 
 
@@ -42,7 +45,7 @@ def tokenize_instructions(pairs: DataFrame, tokenizer_file: str, end_id: int) ->
 
     The ids are those of the prompt, those of the response and ``end_id``. All but the prompt's bear loss.
     """
-    prompt, response = (token_ids(pairs.sparkSession, F.col(name), tokenizer_file) for name in ("prompt", "response"))
+    prompt, response = (token_ids(F.col(name), tokenizer_file) for name in ("prompt", "response"))
     return pairs.select("doc_id", prompt.alias("prompt"), response.alias("response")).select(
         "doc_id",
         F.concat("prompt", "response", F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
@@ -53,63 +56,71 @@ def tokenize_instructions(pairs: DataFrame, tokenizer_file: str, end_id: int) ->
 class _Encoder:
     """Tokenizes each distinct word of a task once.
 
-    A byte-level tokenizer never merges across a blank that a visible character follows, so a text has the ids of
-    the words that start there. For any other tokenizer, a word is a whole text.
+    A byte-level tokenizer first splits a text by a fixed pattern, and never merges across those splits. A text
+    thus has the ids of its words, if these are cut only where that pattern is sure to split. For any other
+    tokenizer, and in a text that holds a special token, the one word is the whole text.
     """
 
-    def __init__(self, definition: Broadcast):
+    def __init__(self, definition: str):
+        settings = json.loads(definition)
+        splitter = settings.get("pre_tokenizer") or {}
         self._definition = definition
+        self._is_byte_level = (
+            splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter.get("add_prefix_space", True)
+            and not any(settings.get(step) for step in ("normalizer", "truncation", "padding"))
+        )
+        self._specials = "|".join(rf"\Q{token['content']}\E" for token in settings.get("added_tokens", []))
         self._tokenizer = None
+        self._words = self._ids = pa.array([], pa.binary())
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition.value)
-            self._opens_word = _word_openers(json.loads(self._definition.value))
-            self._words = self._ids = pa.array([], pa.binary())
-        if len(self._words) > _CACHED_WORDS or self._words.nbytes > 4 * _SLICE_BYTES:
+        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
+        if self._words.nbytes > _CACHE_BYTES:
             self._words = self._ids = pa.array([], pa.binary())
         words, first_word = self._split(texts)
-        words = words.dictionary_encode()
-        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.dictionary.take(new))
-        ids = self._ids.take(places).take(words.indices)
+        # The known words come first and are distinct, so they keep their numbers.
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[len(self._words) :])])
+        ids = self._ids.take(numbered.indices[len(self._words) :])
+        self._words = numbered.dictionary
         return pc.binary_join(pa.ListArray.from_arrays(first_word, ids), b"")
 
+    def _is_ordinary(self, texts: pa.Array) -> np.ndarray:
+        if not self._is_byte_level or not self._specials:
+            return np.full(len(texts), self._is_byte_level)
+        return ~pc.match_substring_regex(texts, self._specials).to_numpy(False)
+
     def _split(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         joined = b"".join(texts)
         data, bounds = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, texts)])
-        blanks = np.flatnonzero(data[:-1] == ord(" "))
+        letter = (data | 0x20) - ord("a") < 26
+        # White space beyond ASCII starts with the byte C2, E1, E2 or E3.
+        visible = (data > ord(" ")) & (data != 0xC2) & (data - 0xE1 > 2)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = self._opens_word[data[blanks + 1]]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+        is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+        is_cut[2:-1] |= visible[:-2] & (data[:-2] < 0x80) & (data[1:-1] == ord("\n")) & visible[2:]
+        is_cut[:-1] &= np.repeat(self._is_ordinary(_binaries(bounds, joined)), np.diff(bounds))
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
-        return words, np.searchsorted(cuts, bounds).astype(np.int32)
-
-    def _learn(self, words: pa.Array) -> None:
-        parts = [self._ids]
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            strings = [word.decode(errors="replace") for word in words[at : at + _WORDS_PER_CALL].to_numpy(False)]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            offsets = ID_BYTES * np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.fromiter(chain.from_iterable(ids), "<u4"))]
-            parts.append(pa.Array.from_buffers(pa.binary(), len(ids), buffers))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(parts)
-
-
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a blank that this byte follows."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    is_byte_level = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
-    )
-    opens = (np.arange(256) > ord(" ")) & is_byte_level
-    # White space beyond ASCII starts with one of these bytes in UTF-8.
-    opens[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-    opens[[token["content"].encode()[0] for token in added]] = False
-    return opens
+        cuts = np.flatnonzero(is_cut)
+        return _binaries(cuts, joined), np.searchsorted(cuts, bounds).astype(np.int32)
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        """A word of letters needs no further splitting, so it goes straight to the tokenizer's merges."""
+        is_plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD).to_numpy(False)
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids, ends = array("I"), [0]
+        for word, plain in zip(words.to_numpy(False), (is_plain & self._is_ordinary(words)).tolist()):
+            if plain:
+                ids.fromlist([token.id for token in merge(codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)[0])])
+            else:
+                ids.fromlist(encode(word.decode(errors="replace"), add_special_tokens=False).ids)
+            ends.append(len(ids))
+        return _binaries(ID_BYTES * np.array(ends), np.array(ids, "<u4").tobytes())
+
+
+def _binaries(offsets: np.ndarray, content: bytes) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

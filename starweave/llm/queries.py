@@ -46,7 +46,6 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         "record_type",
         F.col("headers")[ORIGINAL_ID_FIELD.lower()].cast("long").alias("refers_to"),
-        F.col("target_uri").alias("url"),
     )
 
 

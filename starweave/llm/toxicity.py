@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: labels mark documents, and the model learns to score sentences.
 
-A sentence offends with the probability ``sigmoid(bias + weights of its words and their stems)``. A document is
-toxic unless all its sentences are harmless: ``1 - prod(1 - p)``, a noisy-or. One bad sentence thus condemns a
-text however long it is. Weights are never negative, so padding an insult with friendly words doesn't hide it.
+A sentence offends with a probability ``p`` that is logistic in the summed weights of its words and their stems,
+and 0 if none has a weight. A document is toxic unless all its sentences are harmless: ``1 - prod(1 - p)``, a
+noisy-or. A small leak per document explains the labels that no sentence does. One bad sentence thus condemns a
+text however long it is, and length alone never does. Weights are never negative, so padding an insult with
+friendly words doesn't hide it.
 """
 
 from dataclasses import dataclass
@@ -12,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.text import Characters, is_letter_or_mark, lists, map_texts, records, runs, scramble, totals
+from starweave.llm.text import Characters, is_letter_or_mark, lists, map_texts, records, runs, scramble
 from starweave.llm.training import balanced_sample, document_labels
 from starweave.operators.skew import spread
 from starweave.workspace import materialize, scratch_scope
@@ -24,6 +26,10 @@ _MIN_TOXIC_EXAMPLES = 3
 _MIN_LIFT = 4.0
 # The log-likelihood ratio that the luckiest of some ten thousand unrelated features reaches.
 _EVIDENCE_BY_CHANCE = 9.0
+# The summed weight at which a sentence is as likely to offend as not.
+_EVEN_ODDS = 8.0
+# However many labels stay unexplained, a text without evidence must not look toxic.
+_MAX_LEAK = 0.1
 _STEPS = 300
 _LEARNING_RATE = 0.15
 _VERDICT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
@@ -82,14 +88,15 @@ class ToxicityModel:
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     def score(self, docs: DataFrame, sentence_threshold: float = 0.3) -> DataFrame:
         """(doc_id, score, sentences) for every document, from its whole text alone.
 
         ``sentences`` are those that offend with a probability of ``sentence_threshold`` or more, as (start, end,
         score), counted in code points from 0 with the end left out. A null or empty text, or one without a
-        word, has no sentence and scores 0. Repeated rows get a result each.
+        word, has no sentence and gets the lowest score, that of the leak.
+        Repeated rows get a result each.
         """
         verdicts = docs.select("doc_id", self._verdict(sentence_threshold).alias("verdict"))
         return verdicts.select("doc_id", "verdict.*")
@@ -102,12 +109,12 @@ class ToxicityModel:
         def judge(texts: list[bytes]) -> pa.StructArray:
             sentences = _Sentences(texts)
             holders, places = sentences.occurrences(self.features)
-            hazards = _hazard(self.bias + np.bincount(holders, self.weights[places], sentences.count))
+            hazards = _hazard(np.bincount(holders, self.weights[places], sentences.count))
             scores = -np.expm1(-hazards)
             bad = scores >= sentence_threshold
             spans = records(start=sentences.start[bad], end=sentences.end[bad], score=scores[bad])
             return records(
-                score=1 - np.exp(-np.bincount(sentences.text, hazards, len(texts))),
+                score=1 - np.exp(-self.leak - np.bincount(sentences.text, hazards, len(texts))),
                 sentences=lists(spans, sentences.text[bad], len(texts)),
             )
 
@@ -131,17 +138,18 @@ def fit_toxicity_model(
     ``penalty`` draws each weight towards what the feature's own counts suggest; without it, an insult that always
     comes with others would be explained away.
 
-    Null labels are ignored, and equal texts with equal labels count once. Without a toxic example, nothing offends.
+    Null labels and null or empty texts are ignored, and equal texts with equal labels count once. Without a toxic
+    example, every text scores 0.
     """
     with scratch_scope():
         chosen = balanced_sample(materialize(document_labels(labels, label)), max_examples)
-        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
         copies = texts.withColumn("content", F.xxhash64("text")).groupBy("content", "label", "weight")
         examples = materialize(spread(copies.agg(F.first("text").alias("text")), "content"))
         features, suggested = _candidate_features(examples, max_features, max_occurrences)
         bags = _bags(examples, features).orderBy("content", "label").limit(max_examples).toArrow()
-    weights, bias = _fit_noisy_or(bags, suggested, penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    weights, leak = _fit_noisy_or(bags, suggested, penalty)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
 def _candidate_features(examples: DataFrame, max_features: int, max_occurrences: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,17 +171,21 @@ def _candidate_features(examples: DataFrame, max_features: int, max_occurrences:
             F.count_distinct(F.when(F.col("label") == 1, F.col("context"))).alias("contexts"),
         )
     )
-    # An insult turns up among ever different words. The other words of a much-copied toxic text don't.
-    toxic, clean = F.try_divide(F.pow("contexts", 2), "toxic"), F.col("clean")
     sizes = dict(examples.groupBy("label").count().collect())
-    base_rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
-    rate = (toxic + 0.01) / (toxic + clean + 0.02)
-    log_lift = F.log(toxic / (clean + 0.5) * (1 - base_rate) / base_rate)
-    evidence = toxic * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
-    suggested = log_lift / 2 / (1 + F.exp(_EVIDENCE_BY_CHANCE - evidence))
-
-    candidates = counts.where((toxic >= _MIN_TOXIC_EXAMPLES) & (log_lift >= np.log(_MIN_LIFT)))
-    ranked = candidates.orderBy(F.desc(evidence), "feature").limit(max_features)
+    base_rate, clean = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1), F.col("clean")
+
+    def log_lift(toxic: Column) -> Column:
+        return F.log(toxic / (clean + 0.5) * (1 - base_rate) / base_rate)
+
+    # An insult turns up among ever different words. The other words of a much-copied toxic text don't.
+    varied = F.pow("contexts", 2) / F.col("toxic")
+    rate = (varied + 0.01) / (varied + clean + 0.02)
+    evidence = varied * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
+    suggested = F.greatest(log_lift(varied), F.lit(0.0)) / 2 / (1 + F.exp(_EVIDENCE_BY_CHANCE - evidence))
+
+    strength = log_lift(F.col("toxic"))
+    candidates = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (strength >= np.log(_MIN_LIFT)))
+    ranked = candidates.orderBy(F.desc(F.col("contexts") * strength), "feature").limit(max_features)
     best = ranked.select("feature", "times", suggested.alias("weight")).toArrow()
     best = best.filter(best["times"].to_numpy() <= max_occurrences)
     best = best.filter(np.cumsum(best["times"].to_numpy()) <= max_occurrences).sort_by("feature")
@@ -181,51 +193,45 @@ def _candidate_features(examples: DataFrame, max_features: int, max_occurrences:
 
 
 def _bags(examples: DataFrame, features: np.ndarray) -> DataFrame:
-    """Each example that has a sentence, as its number of sentences and the occurrences of the ``features``."""
+    """Each example as the occurrences of the ``features`` in its sentences."""
 
-    def encode(texts: list[bytes]) -> pa.StructArray:
+    def encode(texts: list[bytes]) -> pa.ListArray:
         sentences = _Sentences(texts)
         holders, places = sentences.occurrences(features)
-        hits = records(sentence=sentences.start[holders], feature=places)
-        return records(
-            n_sentences=totals(sentences.text, len(texts)), hits=lists(hits, sentences.text[holders], len(texts))
-        )
+        return lists(records(sentence=sentences.start[holders], feature=places), sentences.text[holders], len(texts))
 
-    layout = "struct<n_sentences: long, hits: array<struct<sentence: long, feature: long>>>"
-    encoded = examples.withColumn("bag", map_texts(F.col("text"), encode, layout))
-    return encoded.select("content", "label", "weight", "bag.*").where("n_sentences > 0")
+    hits = map_texts(F.col("text"), encode, "array<struct<sentence: long, feature: long>>")
+    return examples.select("content", "label", "weight", hits.alias("hits"))
 
 
 def _fit_noisy_or(bags: pa.Table, start: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights near ``start`` and the bias that make the labels likeliest, by Adam steps held at 0 or above."""
-    labels, importance, n_sentences = (bags[name].to_numpy() for name in ("label", "weight", "n_sentences"))
+    """The weights near ``start`` and the leak that make the labels likeliest, by Adam steps."""
+    labels, importance = bags["label"].to_numpy(), bags["weight"].to_numpy()
     if not labels.any():
-        return np.zeros_like(start), -np.inf
+        return np.zeros_like(start), 0.0
     importance = importance / importance.min()
     hits = bags["hits"].combine_chunks()
     owners = hits.value_parent_indices().to_numpy()
     offsets, features = (part.to_numpy() for part in hits.flatten().flatten())
     opens = (np.diff(owners, prepend=-1) != 0) | (np.diff(offsets, prepend=-1) != 0)
-    sentence = np.cumsum(opens) - 1
-    # The sentences without a feature all score alike, so each bag has them as one instance with a multiplicity.
-    bag = np.append(owners[opens], np.arange(len(labels)))
-    times = np.append(np.ones(opens.sum()), n_sentences - totals(owners[opens], len(labels)))
+    sentence, bag = np.cumsum(opens) - 1, owners[opens]
 
-    parameters = np.append(start, np.log(labels @ importance / (n_sentences @ importance)) - 2)
-    momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    parameters = np.append(start, np.log(np.average(labels, weights=importance) / 10))
+    weights, momentum, scale = parameters[:-1], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        hazards = _hazard(parameters[-1] + np.bincount(sentence, parameters[features], len(bag)))
-        toxic = np.maximum(-np.expm1(-np.bincount(bag, times * hazards)), 1e-300)
-        pull = (importance * (1 - labels / toxic))[bag] * times * -np.expm1(-hazards)
-        slope = np.bincount(features, pull[sentence], len(start)) + penalty * (parameters[:-1] - start)
-        slope = np.append(slope, pull.sum())
-        momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
+        sums, leak = np.bincount(sentence, weights[features]), np.exp(parameters[-1])
+        toxic = -np.expm1(-leak - np.bincount(bag, _hazard(sums), len(labels)))
+        pull = importance * (1 - labels / toxic)
+        sentence_pull = pull[bag] / (1 + np.exp(_EVEN_ODDS - sums))
+        slope = np.bincount(features, sentence_pull[sentence], len(start)) + penalty * (weights - start)
+        slope = np.append(slope, pull.sum() * leak)
+        momentum, scale = 0.9 * momentum + 0.1 * slope, 0.9 * scale + 0.1 * slope**2
+        direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.9**step)) + 1e-8)
         parameters -= _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * direction
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+        np.maximum(weights, 0, out=weights)
+    return weights, min(float(np.exp(parameters[-1])), _MAX_LEAK)
 
 
-def _hazard(logits: np.ndarray) -> np.ndarray:
-    """``-log(1 - p)`` of sentences. Under a noisy-or, these add up to the same measure of their document."""
-    return np.logaddexp(0, logits)
+def _hazard(sums: np.ndarray) -> np.ndarray:
+    """``-log(1 - p)`` of sentences. Under a noisy-or, these and the leak add up to that of their document."""
+    return np.logaddexp(0, sums - _EVEN_ODDS) - np.logaddexp(0, -_EVEN_ODDS)

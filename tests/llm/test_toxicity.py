@@ -47,7 +47,7 @@ def test_one_sentence_condemns_a_very_long_text_and_is_located(spark, model):
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     found = model.score(documents(spark, [(1, "Ba gro de. Ki sna\nlo? Mu 3.5 na")]), sentence_threshold=0).first()
     assert len(found.sentences) == 4
-    assert found.score == pytest.approx(1 - math.prod(1 - sentence.score for sentence in found.sentences))
+    assert found.score == pytest.approx(1 - math.exp(-model.leak) * math.prod(1 - p for _, _, p in found.sentences))
 
 
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
@@ -60,7 +60,7 @@ def test_odd_rows_are_harmless_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (None, "Grobnik."), (-4, "Ba snarfwit.")]))
     scores = model.score(docs).collect()
     assert ids_of(scores) == ids_of(docs.collect())
-    assert ids_of(row for row in scores if row.score == 0) == [-1, -2, -3, None]
+    assert [row.score for row in scores if row.doc_id in (-1, -2, -3)] == pytest.approx([1 - math.exp(-model.leak)] * 3)
     assert rows_of(model.remove_toxic(docs)) == rows_of(with_clashing_columns(documents(spark, odd_rows())))
     assert model.score(documents(spark, [])).collect() == []
 

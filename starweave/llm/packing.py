@@ -2,7 +2,7 @@
 
 That is vector bin packing, solved by the dot-product heuristic (Panigrahy et al., 2011): of the pieces that
 still fit, an open sequence takes the one whose demand points most along its remaining room. A sequence that is
-short of room for loss thus prefers long prompts with short answers, and the other way round.
+short of room for loss thus prefers long prompts with short answers, and vice versa.
 """
 
 from dataclasses import dataclass

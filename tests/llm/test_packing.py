@@ -122,9 +122,9 @@ def test_only_the_response_and_the_end_bear_loss(spark, tokenizer):
     # The exchange is made up for the test.
     rows = [(1, "What is two and two?", " Four."), (2, None, None)]
     pairs = frame(spark, rows, "doc_id long, prompt string, response string")
-    pieces = cut_examples(tokenize_instructions(pairs, tokenizer_file(), end_id=1)).select("doc_id", "ids", "loss_tokens")
+    pieces = cut_examples(tokenize_instructions(pairs, tokenizer_file(), end_id=1))
     ids = as_bytes([*plain_ids(tokenizer, "What is two and two? Four."), 1])
-    assert_same_rows(pieces, [(1, ids, 3), (2, as_bytes([1]), 1)])
+    assert_same_rows(pieces.select("doc_id", "ids", "loss_tokens"), [(1, ids, 3), (2, as_bytes([1]), 1)])
 
 
 def test_copies_of_one_row_are_spread_over_the_pools_and_keep_their_columns(spark):

@@ -45,8 +45,8 @@ def test_unlabelled_documents_get_their_class(statistics, labels):
 
 def test_log_densities_equal_the_textbook_formula(statistics, labels):
     model = fit_quality_model(statistics, labels, pooling=0.3, shrinkage=0.2)
-    rows = statistics.orderBy("doc_id").select("*", *(side.log_density("statistics") for side in (model.bad, model.good)))
-    _, points, *densities = map(np.array, zip(*rows.collect()))
+    rows = statistics.select("*", *(side.log_density("statistics") for side in (model.bad, model.good)))
+    _, points, *densities = map(np.array, zip(*sorted(rows.collect())))
     classes = [points[[at for at in range(200) if example(at)[2] == label]] for label in (0, 1)]
     pooled = sum(len(members) * np.cov(members.T, bias=True) for members in classes) / 200
     for members, actual in zip(classes, densities):

@@ -34,7 +34,10 @@ def texts(database):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.archived_pages, queries_sql.ARCHIVED_PAGES), (queries.deduplicated_lines, queries_sql.DEDUPLICATED_LINES)],
+    [
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+        (queries.deduplicated_lines, queries_sql.DEDUPLICATED_LINES),
+    ],
     ids=["archived_pages", "deduplicated_lines"],
 )
 def test_query_matches_its_statement(spark, data_dir, database, query, sql):

@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables ``documents``, ``labels``
-and ``benchmark``. It works on all that the stage before has kept. All but the last return the columns of ``docs``.
+and ``benchmark``. It works on all that the stage before has kept. All but the last return the columns of ``docs``,
+whatever further columns it has.
+
+Every row is a document and is read whole, even if its id is null or repeated. Null and empty texts pass the
+filters, but are near duplicates of each other, so one of them stays and is packed as a lone end token. Of repeated
+rows one stays too, and of other near duplicates the smallest id. No documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession

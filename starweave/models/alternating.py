@@ -25,31 +25,35 @@ class RatingLayout:
     """The ratings cached twice, partitioned and sorted by user and by business, so half-steps never move them."""
 
     by_kind: dict[str, DataFrame]
+    keys: dict[str, list[str]]
     n_ids: dict[str, int]
 
     def attach(self, kind: str, values: DataFrame, width: int) -> DataFrame:
         """Join each rating to the ``values`` of its user or business: <kind>, <kind>_degree and ``width`` numbers."""
         if self.n_ids[kind] * 8 * (width + 5) <= BROADCAST_BYTES:
-            # Ratings that lie together by the other kind are then summed almost completely before the shuffle.
+            # Ratings that lie together by the other kind are then summed where they are.
             return self.by_kind[other_kind(kind)].join(F.broadcast(values), kind)
         copies = values.withColumn("slice", every_slice(f"{kind}_degree", LANE_ROWS))
-        return self.by_kind[kind].join(copies.hint("merge"), [kind, "slice"])
+        return self.by_kind[kind].join(copies.hint("merge"), self.keys[kind])
 
 
 @contextmanager
 def rating_layout(ratings: DataFrame) -> Iterator[RatingLayout]:
     """Lay out (user, business, stars, user_degree, business_degree) for as long as the block lasts."""
+    largest = ratings.agg(*[F.max(f"{kind}_degree").alias(kind) for kind in (USER, BUSINESS)]).first().asDict()
+    # If no id of a kind is cut into slices, Spark can tell that its sums need no shuffle.
+    keys = {kind: [kind, "slice"] if (degree or 0) > LANE_ROWS else [kind] for kind, degree in largest.items()}
 
     def laid_out(kind: str) -> DataFrame:
         lane = slice_of(other_kind(kind), f"{kind}_degree", LANE_ROWS)
         sliced = ratings.select(USER, BUSINESS, "stars", lane.alias("slice"))
-        return spread(sliced, kind, "slice").sortWithinPartitions(kind, "slice").persist()
+        return spread(sliced, *keys[kind]).sortWithinPartitions(keys[kind]).persist()
 
-    cached = {kind: laid_out(kind) for kind in (USER, BUSINESS)}
+    cached = {kind: laid_out(kind) for kind in keys}
     try:
         # Counting also fills the caches, and Spark makes use of a cache's partitioning only once it is filled.
-        counts = [rows.select(kind, "slice").distinct().count for kind, rows in cached.items()]
-        yield RatingLayout(cached, dict(zip(cached, concurrently(ratings.sparkSession, *counts))))
+        counts = [rows.select(keys[kind]).distinct().count for kind, rows in cached.items()]
+        yield RatingLayout(cached, keys, dict(zip(cached, concurrently(ratings.sparkSession, *counts))))
     finally:
         for rows in cached.values():
             rows.unpersist()
@@ -68,7 +72,6 @@ def solve_vectors(
     """
     # Nothing here is ever null. Saying so with ifnull takes the null checks out of the generated code.
     factors = [f"ifnull(features[{i}], 0D) AS x{i}" for i in range(rank)]
-    rows = observations.selectExpr(key, *factors, "ifnull(stars, 0D) AS stars")
 
     # Column ``rank`` of the system is its right-hand side. By symmetry only the upper triangle is kept.
     cells = [(i, j) for i in range(rank) for j in range(i, rank + 1)]
@@ -83,18 +86,21 @@ def solve_vectors(
         sums |= {(i, rank): f"sum(x{i} * (1 + stars))" for i in range(rank)}
     for i in range(rank):
         sums[i, i] += f" + {float(penalty)!r}D * count(*)"
-    system = rows.groupBy(key).agg(
-        F.count("*").alias("n_ratings"), *[F.expr(f"ifnull({sums[i, j]}, 0D) AS a{i}_{j}") for i, j in cells]
-    )
-
+    system = ", ".join(f"ifnull({sums[i, j]}, 0D) AS a{i}_{j}" for i, j in cells)
+    steps = [
+        f"SELECT {key}, {', '.join(factors)}, ifnull(stars, 0D) AS stars",
+        f"AGGREGATE count(*) AS n_ratings, {system} GROUP BY {key}",
+    ]
     for pivot in range(rank - 1):
         scale = f"ifnull(1 / a{pivot}_{pivot}, 0D)"
         reduced = [
             f"a{i}_{j} - a{pivot}_{i} * {scale} * a{pivot}_{j} AS a{i}_{j}" if i > pivot else f"a{i}_{j}"
             for i, j in cells
         ]
-        system = system.selectExpr(key, "n_ratings", *reduced)
+        steps.append(f"SELECT {key}, n_ratings, {', '.join(reduced)}")
     for i in reversed(range(rank)):
         known = "".join(f" - a{i}_{j} * p{j}" for j in range(i + 1, rank))
-        system = system.selectExpr("*", f"ifnull((a{i}_{rank}{known}) / a{i}_{i}, 0D) AS p{i}")
-    return system.select(key, "n_ratings", F.array(*[f"p{i}" for i in range(rank)]).alias("features"))
+        steps.append(f"EXTEND ifnull((a{i}_{rank}{known}) / a{i}_{i}, 0D) AS p{i}")
+    steps.append(f"SELECT {key}, n_ratings, array({', '.join(f'p{i}' for i in range(rank))}) AS features")
+    # As one statement, the steps are analysed together, which is much quicker than a frame for each.
+    return observations.sparkSession.sql(" |> ".join(["FROM {rows}", *steps]), rows=observations)

@@ -20,7 +20,9 @@ def profiles_as_of(requests: DataFrame, ratings: DataFrame, events: DataFrame) -
     """
     asked = requests.where(has_both_ids()).select("request_id", *PAIR, F.col("requested_at").alias("at")).distinct()
     changes = union_all([valid_events(events), ratings]).select(
-        *PAIR, F.greatest("event_time", "arrived_at").alias("at"), F.struct("event_time", "event_id", "stars").alias("new")
+        *PAIR,
+        F.greatest("event_time", "arrived_at").alias("at"),
+        F.struct("event_time", "event_id", "stars").alias("new"),
     )
     # Base ratings have no time and so come first. A request comes before the changes of the same instant.
     order = ["at", F.isnull("request_id")]

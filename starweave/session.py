@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every adaptive re-plan describes the whole plan to the listeners, and the long form takes a while.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -52,7 +52,9 @@ PROFILES_AT_REQUEST_TIME = statement(
     TRAIN,
     EVENTS,
     f"""asked AS (SELECT DISTINCT * FROM prediction_requests WHERE user_id IS NOT NULL AND business_id IS NOT NULL),
-changes AS (SELECT * FROM valid_events UNION ALL BY NAME SELECT user_id, business_id, stars FROM ratings),
+changes AS (
+    SELECT * REPLACE (CASE WHEN event_kind = 'rate' THEN stars END AS stars) FROM valid_events
+    UNION ALL BY NAME SELECT user_id, business_id, stars FROM ratings),
 known AS (
     SELECT request_id, kind, c.stars, c.user_id = a.user_id AND c.business_id = a.business_id AS is_own
     FROM {by_kind("asked")} a JOIN {by_kind("changes")} c USING (kind, id)

@@ -5,6 +5,9 @@ and 0 if none has a weight. A document is toxic unless all its sentences are har
 noisy-or. A small leak per document explains the labels that no sentence does. One bad sentence thus condemns a
 text however long it is, and length alone never does. Weights are never negative, so padding an insult with
 friendly words doesn't hide it.
+
+Repetition is no new evidence: a word counts once in its sentence, and a sentence once in its document. Otherwise
+junk that repeats a faintly suspicious word would outscore any insult.
 """
 
 from dataclasses import dataclass
@@ -36,7 +39,10 @@ _VERDICT = "struct<score: double, sentences: array<struct<start: long, end: long
 
 
 class _Sentences:
-    """The sentences of some texts, and the features of their words. Stretches without a word are no sentences."""
+    """The sentences of some texts, and the features of their words. Stretches without a word are no sentences.
+
+    ``is_new`` is false for a sentence that has the very words of an earlier one in its text.
+    """
 
     def __init__(self, texts: list[bytes]):
         characters = Characters(texts)
@@ -52,6 +58,10 @@ class _Sentences:
 
         hashes = characters.caseless_hashes()
         words, self._word_type = np.unique(hashes(starts, ends), return_inverse=True)
+        wording = np.add.reduceat(words[self._word_type], bounds[:-1]) + scramble(self.text.astype(np.uint64))
+        self.is_new = np.zeros(self.count, bool)
+        self.is_new[np.unique(wording, return_index=True)[1]] = True
+
         example = np.empty(len(words), np.intp)
         example[self._word_type] = np.arange(len(starts))
         starts, ends = starts[example], ends[example]
@@ -74,10 +84,12 @@ class _Sentences:
         return texts[first], distinct[places[first]], times, contexts[words[first]]
 
     def occurrences(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(sentence, place in ``vocabulary``) for each occurrence of one of these sorted features."""
+        """(sentence, place in ``vocabulary``) for these sorted features, in each distinct word of each sentence."""
         places = np.searchsorted(vocabulary, self._features)
         known = (np.append(vocabulary, 0)[places] == self._features) & (self._features != 0)
         words = np.flatnonzero(known.any(axis=1)[self._word_type])
+        _, first = np.unique(self._of_word[words] * len(known) + self._word_type[words], return_index=True)
+        words = words[first]
         rows, columns = np.nonzero(known[self._word_type[words]])
         return self._of_word[words[rows]], places[self._word_type[words[rows]], columns]
 
@@ -114,7 +126,7 @@ class ToxicityModel:
             bad = scores >= sentence_threshold
             spans = records(start=sentences.start[bad], end=sentences.end[bad], score=scores[bad])
             return records(
-                score=1 - np.exp(-self.leak - np.bincount(sentences.text, hazards, len(texts))),
+                score=1 - np.exp(-self.leak - np.bincount(sentences.text, hazards * sentences.is_new, len(texts))),
                 sentences=lists(spans, sentences.text[bad], len(texts)),
             )
 
@@ -193,11 +205,13 @@ def _candidate_features(examples: DataFrame, max_features: int, max_occurrences:
 
 
 def _bags(examples: DataFrame, features: np.ndarray) -> DataFrame:
-    """Each example as the occurrences of the ``features`` in its sentences."""
+    """Each example as the occurrences of the ``features`` in its distinct sentences."""
 
     def encode(texts: list[bytes]) -> pa.ListArray:
         sentences = _Sentences(texts)
         holders, places = sentences.occurrences(features)
+        counted = sentences.is_new[holders]
+        holders, places = holders[counted], places[counted]
         return lists(records(sentence=sentences.start[holders], feature=places), sentences.text[holders], len(texts))
 
     hits = map_texts(F.col("text"), encode, "array<struct<sentence: long, feature: long>>")

@@ -1,5 +1,6 @@
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -50,6 +51,15 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert found.score == pytest.approx(1 - math.exp(-model.leak) * math.prod(1 - p for _, _, p in found.sentences))
 
 
+def test_repeating_a_mild_word_or_sentence_adds_no_evidence(spark, model):
+    mild = replace(model, weights=model.weights / 3)
+    texts = ["Ba grobnik.", "Ba" + " grobnik" * 200 + ".", "Ba grobnik.\n" * 200, "Ba grobnik. Lo grobnik."]
+    found = by_id(mild.score(documents(spark, enumerate(texts)).coalesce(1), sentence_threshold=0))
+    assert [found[1].score, found[2].score] == pytest.approx([found[0].score] * 2)
+    assert found[0].score < found[3].score < 0.7
+    assert [sentence.score for sentence in found[2].sentences] == [found[0].sentences[0].score] * 200
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     copies = [(at, f"Ba wyvern de grobnik ki. {prose(at, 5)}", 1) for at in range(1000, 1200)]
     model = fit(spark, [*map(example, range(400)), *copies])

@@ -5,7 +5,8 @@ item at the same offset in a document form an alignment, which counts if its slo
 the same value always became the same value, and different values stayed different.
 
 A Bloom filter of the benchmark's windows, of bounded size, keeps nearly all other windows out of the join. It
-never hides a match.
+never hides a match. The windows that pass are a document's *excerpt*. Documents with equal excerpts are aligned
+once, so a passage that a third of the corpus quotes meets the items only once, whatever text surrounds it.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.joins import ROW_KEY, row_key, without_rows
+from starweave.llm.joins import ROW_KEY, lookup, row_key, without_rows
 from starweave.llm.templates import Templates
 from starweave.llm.text import lists, map_texts, records
+from starweave.operators.skew import spread
 from starweave.workspace import materialize
 
 # Up to this many benchmark windows are broadcast; more are joined through a shuffle.
@@ -26,6 +28,7 @@ BROADCAST_WINDOWS = 500_000
 
 _FILTER_BITS_PER_WINDOW = 256
 _MAX_FILTER_BITS = 1 << 29
+_FILTER_SHIFTS = (0, 11, 23, 35)
 _WINDOWS = (
     "struct<n_tokens: long, windows: array<struct<"
     "hash: long, place: long, size: long, start: long, end: long, slots: array<long>>>>"
@@ -59,24 +62,22 @@ class Decontaminator:
         enclose the match, in code points from 0. All are null for a clean document. Null and empty texts are
         clean, as is everything if the benchmark is empty. Repeated rows get a result each.
         """
-        probed, matches = self._search(docs)
-        details = ["item_id", "matched_tokens", "coverage", "reparameterized", "start", "end"]
-        best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
-        found = materialize(matches.groupBy(ROW_KEY).agg(F.count("*").alias("n_items"), best.alias("best")))
-        return probed.join(found, ROW_KEY, "left").select(
+        best = F.col("best")
+        return self._search(docs).select(
             "doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
             F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            *(F.col("best")[name].alias(name) for name in details),
+            *(best[name].alias(name) for name in ("item_id", "matched_tokens", "coverage", "reparameterized")),
+            F.get("start", best["first"]).alias("start"),
+            F.get("end", best["last"]).alias("end"),
         )
 
     def remove_contaminated(self, docs: DataFrame) -> DataFrame:
         """The documents that hold no item, with all their columns."""
-        _, matches = self._search(docs)
-        return without_rows(docs, matches)
+        return without_rows(docs, self._search(docs).where("n_items > 0"))
 
-    def _search(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The keys and ids of all documents, and one row for each distinct document and item in it."""
+    def _search(self, docs: DataFrame) -> DataFrame:
+        """Each document's key and id, the ``start`` and ``end`` of its windows, ``n_items`` and the ``best`` match."""
         index = self._index()
         counts = dict(index.groupBy("size").count().collect())
         sizes, n_windows, min_literals = sorted(counts) or [self.window], sum(counts.values()), self.min_literals
@@ -86,10 +87,19 @@ class Decontaminator:
             return _windows(texts, sizes, min_literals, lambda hashes, *_: bloom.may_hold(hashes))
 
         windows = map_texts(F.col("text"), probe, _WINDOWS)["windows"]
-        probed = materialize(docs.select(*row_key(), "doc_id", windows.alias("windows")))
-        candidates = probed.select(*ROW_KEY, F.inline("windows"))
+        scanned = docs.select(*row_key(), "doc_id", windows.alias("windows"))
+        excerpt = _excerpt(F.col("windows"))
+        probed = materialize(scanned.withColumn("excerpt", F.when(F.size("windows") > 0, F.xxhash64(excerpt))))
+        quoting = probed.where("excerpt IS NOT NULL").groupBy("excerpt")
+        excerpts = materialize(quoting.agg(F.first("windows").alias("windows"), F.count("*").alias("n_documents")))
+
+        candidates = spread(excerpts, "excerpt").select("excerpt", F.inline(excerpt))
         hits = candidates.join(F.broadcast(index) if n_windows <= BROADCAST_WINDOWS else index, ["hash", "size"])
-        return probed.drop("windows"), self._matches(hits)
+        verdicts = materialize(excerpts.drop("windows").join(_best(self._matches(hits)), "excerpt", "left"))
+
+        rows = probed.select(*ROW_KEY, "doc_id", "excerpt", "windows.start", "windows.end")
+        judged = lookup(rows.where("excerpt IS NOT NULL"), verdicts, "excerpt", "n_documents")
+        return judged.unionByName(rows.where("excerpt IS NULL"), allowMissingColumns=True)
 
     def _index(self) -> DataFrame:
         window, min_literals = self.window, self.min_literals
@@ -106,48 +116,71 @@ class Decontaminator:
         return materialize(windows.withColumnsRenamed({"place": "item_place", "slots": "item_slots"}))
 
     def _matches(self, hits: DataFrame) -> DataFrame:
-        """No group here is larger than one item's windows, however often a document repeats them."""
-        pair = [*ROW_KEY, "item", "item_id", "n_tokens", "size"]
+        """One row for each excerpt and item in it, with the numbers of the ``first`` and ``last`` matching window.
+
+        No group here is larger than one item's windows, however often a document repeats them.
+        """
+        pair = ["excerpt", "item", "item_id", "n_tokens", "size"]
         offset, is_template = F.col("place") - F.col("item_place"), F.size("slots") > 0
         alignments = hits.groupBy(*pair, offset, is_template).agg(
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("renamings"),
             F.collect_set("item_place").alias("places"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
+            F.min("number").alias("first"),
+            F.max("number").alias("last"),
         )
         before, after = F.col("renamings.item_slots"), F.col("renamings.slots")
         one_to_one = F.least(F.size(F.array_distinct(before)), F.size(F.array_distinct(after)))
         consistent = alignments.where(one_to_one >= self.min_consistency * F.size("renamings"))
         tokens = F.flatten(F.transform("places", lambda place: F.sequence(place, place + F.col("size") - 1)))
         return (
-            consistent.select(*pair, "start", "end", (before != after).alias("renamed"), "places")
+            consistent.select(*pair, "first", "last", (before != after).alias("renamed"), "places")
             .withColumn("token", F.explode(F.array_distinct(tokens)))
             .groupBy(pair)
             .agg(
                 F.size(F.collect_set("token")).cast("long").alias("matched_tokens"),
                 F.max("renamed").alias("reparameterized"),
-                F.min("start").alias("start"),
-                F.max("end").alias("end"),
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
             )
             .withColumn("coverage", F.col("matched_tokens") / F.col("n_tokens"))
             .where((F.col("matched_tokens") >= self.min_tokens) | (F.col("coverage") >= self.min_coverage))
         )
 
 
+def _excerpt(windows: Column) -> Column:
+    """A document's windows, numbered, without anything that tells where in the document they lie."""
+    origin = F.get(windows, 0)["place"]
+    return F.transform(
+        windows,
+        lambda window, number: F.struct(
+            *(window[name].alias(name) for name in ("hash", "size", "slots")),
+            (window["place"] - origin).alias("place"),
+            number.alias("number"),
+        ),
+    )
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    details = ["item_id", "matched_tokens", "coverage", "reparameterized", "first", "last"]
+    best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
+    return matches.groupBy("excerpt").agg(F.count("*").alias("n_items"), best.alias("best"))
+
+
 class _BloomFilter:
-    """Two bits for each ``hash`` of a table, taken from its two halves. Spark combines them into words."""
+    """Four bits for each ``hash`` of a table, each named by another stretch of it. Spark combines them into words."""
 
     def __init__(self, table: DataFrame, n_rows: int):
         n_bits = min(1 << (_FILTER_BITS_PER_WINDOW * max(n_rows, 1)).bit_length(), _MAX_FILTER_BITS)
-        halves = F.array(*(F.shiftright("hash", shift).bitwiseAND(n_bits - 1) for shift in (0, 32)))
-        bits = table.select(F.explode(halves).alias("bit"))
+        stretches = F.array(*(F.shiftright("hash", shift).bitwiseAND(n_bits - 1) for shift in _FILTER_SHIFTS))
+        bits = table.select(F.explode(stretches).alias("bit"))
         words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow()
         self._words = np.zeros(n_bits // 64, np.int64)
         self._words[words[0].to_numpy()] = words[1].to_numpy()
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         found = self._is_set(hashes)
-        found[found] = self._is_set(hashes[found] >> 32)
+        for shift in _FILTER_SHIFTS[1:]:
+            found[found] = self._is_set(hashes[found] >> shift)
         return found
 
     def _is_set(self, bits: np.ndarray) -> np.ndarray:
@@ -155,15 +188,15 @@ class _BloomFilter:
 
 
 def _windows(texts: list[bytes], sizes: Iterable[int], min_literals: int, wanted: Callable) -> pa.StructArray:
-    """The windows of each text that ``wanted(hashes, size, token counts of their texts)`` marks."""
+    """The windows of each text that ``wanted(hashes, size, token counts of their texts)`` marks, in text order."""
     tokens = Templates(texts)
-    parts, owners = [], []
+    parts, openings = [], []
     for size in sizes:
         firsts, hashes, is_template = tokens.windows(size, min_literals)
         chosen = np.flatnonzero(wanted(hashes, size, tokens.sizes[tokens.text[firsts]]))
         firsts = firsts[chosen]
         slots = tokens.slot[firsts[:, None] + np.arange(size)].view(np.int64) * is_template[chosen, None]
-        owners.append(tokens.text[firsts])
+        openings.append(firsts)
         parts.append(
             records(
                 hash=hashes[chosen],
@@ -174,7 +207,7 @@ def _windows(texts: list[bytes], sizes: Iterable[int], min_literals: int, wanted
                 slots=lists(slots[slots != 0], np.nonzero(slots)[0], len(firsts)),
             )
         )
-    owners = np.concatenate(owners)
-    by_owner = np.argsort(owners, kind="stable")
-    windows = lists(pa.concat_arrays(parts).take(by_owner), owners[by_owner], len(texts))
+    openings = np.concatenate(openings)
+    in_order = np.argsort(openings, kind="stable")
+    windows = lists(pa.concat_arrays(parts).take(in_order), tokens.text[openings[in_order]], len(texts))
     return records(n_tokens=tokens.sizes, windows=windows)

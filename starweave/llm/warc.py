@@ -21,8 +21,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starweave.llm.joins import ROW_KEY, lookup, row_key
-from starweave.llm.warc_format import WarcError, declared_length, decode_record, encode_record, gzip_members
-from starweave.operators.skew import task_count
+from starweave.llm.warc_format import (
+    PARTIAL_PAYLOAD_FIELDS,
+    WarcError,
+    declared_length,
+    decode_record,
+    encode_record,
+    gzip_members,
+)
+from starweave.operators.skew import LANE_ROWS, every_slice, slice_of, spread, task_count
 from starweave.sources.folders import Folder
 from starweave.workspace import materialize
 
@@ -89,7 +96,7 @@ def read_warc(archives: DataFrame, strict: bool = True) -> DataFrame:
 
     Each file is read from start to end by one task. ``offset`` and ``length`` locate a record's gzip member.
     ``payload_bytes`` and ``payload_digest`` describe the full payload: for a revisit, whose ``payload`` is
-    empty, they are what its headers state. Field names in both maps are in lower case.
+    empty until ``resolve_revisits``, they are what its headers state. Field names in both maps are in lower case.
 
     A record whose framing or digests are wrong fails the job. If not ``strict``, it gives a row with only its
     place and an ``error``; reading then goes on, unless the compressed stream itself is broken.
@@ -112,6 +119,29 @@ def read_warc(archives: DataFrame, strict: bool = True) -> DataFrame:
     return archives.select("path").dropna().repartitionByRange(task_count(archives), "path").mapInArrow(read, RECORDS)
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of ``read_warc``, in which every revisit has the ``payload`` of a complete record with its digest.
+
+    That payload is null if no such record is among the rows. All other rows and columns stay as they are. The
+    revisits of one payload are cut into slices, so that an error page with millions of them fills no single task.
+    """
+    stored = materialize(records)
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    is_partial = F.arrays_overlap(F.map_keys("headers"), F.lit(list(PARTIAL_PAYLOAD_FIELDS)))
+    complete = stored.where(~is_revisit & ~is_partial & F.col("payload_digest").isNotNull())
+    payloads = complete.groupBy(F.col("payload_digest").alias("digest")).agg(F.first("payload").alias("payload"))
+
+    digest = F.coalesce("payload_digest", F.lit("")).alias("digest")
+    revisits = stored.where(is_revisit).select(digest, F.struct("*").alias("row"))
+    groups = materialize(revisits.groupBy("digest").agg(F.count("*").alias("copies")))
+    lane = slice_of(F.struct("row.path", "row.offset"), "copies", LANE_ROWS)
+    dealt = lookup(revisits, groups, "digest", "copies").withColumn("slice", lane)
+    originals = groups.join(payloads, "digest", "left").withColumn("slice", every_slice("copies", LANE_ROWS))
+    joined = spread(dealt, "digest", "slice").join(originals.drop("copies").hint("merge"), ["digest", "slice"])
+    resolved = joined.select(F.col("row").withField("payload", F.col("payload")).alias("row")).select("row.*")
+    return stored.where(~is_revisit).union(resolved)
+
+
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     """The row keys of the revisits with their ``original_id``. Only digests are shuffled to find them."""
     large = payloads.where(F.length("payload") >= min_bytes)

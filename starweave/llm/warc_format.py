@@ -8,6 +8,10 @@ from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
 READ_BYTES = 1 << 14
+# Beyond this size, a member is held in memory only as far as its Content-Length vouches for it.
+UNFRAMED_BYTES = 1 << 24
+# A record with one of these fields holds only a part of its payload.
+PARTIAL_PAYLOAD_FIELDS = ("warc-truncated", "warc-segment-number")
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
@@ -36,20 +40,28 @@ def encode_record(headers: dict[str, object], block: bytes, level: int) -> bytes
 
 
 def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    """(compressed length, content) of each member, inflated piece by piece. One member is in memory at a time."""
+    """(compressed length, content) of each member, inflated piece by piece. One record is in memory at a time.
+
+    A large member that outgrows its framing, such as a whole archive gzipped in one piece, is read to its end but
+    kept only far enough for ``decode_record`` to reject it.
+    """
     pending = b""
     while pending := pending or stream.read(READ_BYTES):
-        inflater, parts, fed = zlib.decompressobj(_GZIP), [], 0
+        inflater, content, fed, limit = zlib.decompressobj(_GZIP), bytearray(), 0, None
         while not inflater.eof:
             if not pending:
                 raise WarcError("the archive ends inside a record")
             fed += len(pending)
             try:
-                parts.append(inflater.decompress(pending))
+                piece = inflater.decompress(pending)
             except zlib.error as error:
                 raise WarcError(f"broken gzip member: {error}") from error
+            if limit is None or len(content) <= limit:
+                content += piece
+            if limit is None and len(content) > UNFRAMED_BYTES:
+                limit = _framed_size(content)
             pending = inflater.unused_data if inflater.eof else stream.read(READ_BYTES)
-        yield fed - len(pending), b"".join(parts)
+        yield fed - len(pending), bytes(content)
 
 
 def decode_record(member: bytes) -> Record:
@@ -67,7 +79,7 @@ def decode_record(member: bytes) -> Record:
     if headers.get("content-type", "").startswith("application/http") and (end := _HTTP_HEAD_END.search(block)):
         http_headers, payload = _fields(block[: end.start()]), block[end.end() :]
     # These records state the digest of a payload that they don't hold in full.
-    if headers.get("warc-type") != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}:
+    if headers.get("warc-type") != "revisit" and headers.keys().isdisjoint(PARTIAL_PAYLOAD_FIELDS):
         _verify(headers, "warc-payload-digest", payload)
     return Record(headers, http_headers, payload)
 
@@ -77,6 +89,13 @@ def declared_length(fields: dict[str, str]) -> int | None:
     return int(length) if re.fullmatch("[0-9]{1,18}", length) else None
 
 
+def _framed_size(opening: bytes) -> int:
+    """The size that the record with this opening claims to have, or 0 if it claims none."""
+    head, blank_line, _ = opening.partition(_BLANK_LINE)
+    length = declared_length(_fields(head)) if blank_line else None
+    return 0 if length is None else len(head) + length + 2 * len(_BLANK_LINE)
+
+
 def _fields(head: bytes) -> dict[str, str]:
     lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")[1:]
     return {name.lower(): value.strip(" \t\r") for name, _, value in (line.partition(":") for line in lines)}

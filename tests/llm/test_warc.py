@@ -7,8 +7,8 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PythonException
 
-from starweave.llm import warc_format
-from starweave.llm.warc import list_archives, read_warc, write_warc
+from starweave.llm import warc, warc_format
+from starweave.llm.warc import list_archives, read_warc, resolve_revisits, write_warc
 from starweave.llm.warc_format import WarcError, decode_record, encode_record, gzip_members
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -61,8 +61,35 @@ def test_each_record_is_a_gzip_member_at_its_offset(spark, tmp_path):
         write_warc(pages, str(tmp_path))
 
 
+def test_resolved_revisits_give_every_page_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "LANE_ROWS", 7)
+    html = {page_id: prose(min(page_id % 5, 2)) for page_id in range(60)} | {60: "", 61: "small", 62: "small"}
+    pages = frame(spark, [(page_id, None, text) for page_id, text in html.items()], PAGES)
+    records = read_warc(write_warc(pages, str(tmp_path))).selectExpr("*", "1 AS row", "2 AS digest", "3 AS slice")
+    resolved = resolve_revisits(records)
+    assert resolved.columns == records.columns
+    found = [(int(record.headers["warc-page-id"]), record.payload.decode()) for record in resolved.collect()]
+    assert_same_rows(found, html.items())
+
+
+def test_a_revisit_without_a_complete_original_has_no_payload(spark, tmp_path):
+    digest = {"WARC-Payload-Digest": f"sha256:{hashlib.sha256(b'some content').hexdigest()}"}
+    members = [
+        encode_record({"WARC-Type": "resource", "WARC-Truncated": "length", **digest}, b"some", 6),
+        encode_record({"WARC-Type": "revisit", **digest}, b"", 6),
+        encode_record({"WARC-Type": "resource"}, b"no digest", 6),
+        encode_record({"WARC-Type": "revisit"}, b"", 6),
+        # Damaged on purpose for the test.
+        gzip.compress(b"no record"),
+    ]
+    (tmp_path / "partial.warc.gz").write_bytes(b"".join(members))
+    resolved = resolve_revisits(read_warc(list_archives(spark, str(tmp_path)), strict=False)).orderBy("offset")
+    assert [record.payload for record in resolved.collect()] == [b"some", None, b"no digest", None, None]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
-    assert read_warc(write_warc(frame(spark, [], PAGES), str(tmp_path))).collect() == []
+    records = read_warc(write_warc(frame(spark, [], PAGES), str(tmp_path)))
+    assert records.collect() == resolve_revisits(records).collect() == []
 
 
 @pytest.mark.parametrize("read_bytes", [1, 7, 23, 1 << 14])
@@ -73,6 +100,21 @@ def test_members_are_found_wherever_the_reads_end(monkeypatch, read_bytes):
     assert list(gzip_members(io.BytesIO(b"".join(members)))) == list(zip(map(len, members), contents))
 
 
+def test_a_member_is_held_only_as_far_as_its_framing_goes(monkeypatch):
+    monkeypatch.setattr(warc_format, "READ_BYTES", 64)
+    monkeypatch.setattr(warc_format, "UNFRAMED_BYTES", 1000)
+    block = prose(1, 20_000).encode()
+    # Damaged on purpose for the test: many records in one member, and a member that is no record.
+    fused = gzip.compress(b"".join(gzip.decompress(encode_record({}, prose(at).encode(), 1)) for at in range(300)))
+    members = [fused, gzip.compress(block), encode_record({}, block, 6)]
+    lengths, (*damaged, large) = zip(*gzip_members(io.BytesIO(b"".join(members))))
+    assert lengths == tuple(map(len, members)) and decode_record(large).payload == block
+    for content in damaged:
+        assert len(content) < 3000
+        with pytest.raises(WarcError):
+            decode_record(content)
+
+
 def test_records_of_other_writers_are_verified():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     head = b"WARC/1.0\r\nWARC-Type: resource\r\nX-Note: folded\r\n  line\r\nWARC-Payload-Digest: sha1:" + digest

@@ -9,7 +9,8 @@ from tests.support import compute_ahead, sample_data, write_data_folder
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task gets another attempt.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(folder / "shared"),

@@ -6,7 +6,8 @@ the same value always became the same value, and different values stayed differe
 
 A Bloom filter of the benchmark's windows, of bounded size, keeps nearly all other windows out of the join. It
 never hides a match. The windows that pass are a document's *excerpt*. Documents with equal excerpts are aligned
-once, so a passage that a third of the corpus quotes meets the items only once, whatever text surrounds it.
+once, so a passage that a third of the corpus quotes meets the items only once, whatever text surrounds it and
+whichever new values fill its slots. Wording that many items share is folded likewise (see ``frames``).
 """
 
 from collections.abc import Callable, Iterable
@@ -17,15 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.llm.frames import FramedIndex, rebased
 from starweave.llm.joins import ROW_KEY, lookup, row_key, without_rows
 from starweave.llm.templates import Templates
 from starweave.llm.text import lists, map_texts, records
 from starweave.operators.skew import spread
 from starweave.workspace import materialize
 
-# Up to this many benchmark windows are broadcast; more are joined through a shuffle.
-BROADCAST_WINDOWS = 500_000
-
 _FILTER_BITS_PER_WINDOW = 256
 _MAX_FILTER_BITS = 1 << 29
 _FILTER_SHIFTS = (0, 11, 23, 35)
@@ -78,10 +77,13 @@ class Decontaminator:
 
     def _search(self, docs: DataFrame) -> DataFrame:
         """Each document's key and id, the ``start`` and ``end`` of its windows, ``n_items`` and the ``best`` match."""
-        index = self._index()
-        counts = dict(index.groupBy("size").count().collect())
+        item_windows = self._item_windows()
+        counts = dict(item_windows.groupBy("size").count().collect())
         sizes, n_windows, min_literals = sorted(counts) or [self.window], sum(counts.values()), self.min_literals
-        bloom = _BloomFilter(index, n_windows)
+        bloom = _BloomFilter(item_windows, n_windows)
+        # An item's length bears on its verdict only if fewer than ``min_tokens`` can cover enough of it.
+        telling_length = F.when(F.col("n_tokens") * self.min_coverage <= self.min_tokens, F.col("n_tokens"))
+        index = FramedIndex.fold(item_windows, n_windows, telling_length.otherwise(0))
 
         def probe(texts: list[bytes]) -> pa.StructArray:
             return _windows(texts, sizes, min_literals, lambda hashes, *_: bloom.may_hold(hashes))
@@ -94,14 +96,14 @@ class Decontaminator:
         excerpts = materialize(quoting.agg(F.first("windows").alias("windows"), F.count("*").alias("n_documents")))
 
         candidates = spread(excerpts, "excerpt").select("excerpt", F.inline(excerpt))
-        hits = candidates.join(F.broadcast(index) if n_windows <= BROADCAST_WINDOWS else index, ["hash", "size"])
-        verdicts = materialize(excerpts.drop("windows").join(_best(self._matches(hits)), "excerpt", "left"))
+        found = self._best(index.items(self._matches(index.hits(candidates))))
+        verdicts = materialize(excerpts.drop("windows").join(found, "excerpt", "left"))
 
         rows = probed.select(*ROW_KEY, "doc_id", "excerpt", "windows.start", "windows.end")
         judged = lookup(rows.where("excerpt IS NOT NULL"), verdicts, "excerpt", "n_documents")
         return judged.unionByName(rows.where("excerpt IS NULL"), allowMissingColumns=True)
 
-    def _index(self) -> DataFrame:
+    def _item_windows(self) -> DataFrame:
         window, min_literals = self.window, self.min_literals
 
         def index(texts: list[bytes]) -> pa.StructArray:
@@ -112,58 +114,62 @@ class Decontaminator:
         scanned = items.select(
             F.xxhash64("text").alias("item"), "item_id", map_texts(F.col("text"), index, _WINDOWS).alias("scan")
         )
-        windows = scanned.select("item", "item_id", "scan.n_tokens", F.inline("scan.windows")).drop("start", "end")
-        return materialize(windows.withColumnsRenamed({"place": "item_place", "slots": "item_slots"}))
+        windows = scanned.select("item", "item_id", "scan.n_tokens", F.inline("scan.windows"))
+        return materialize(windows.drop("start", "end"))
 
     def _matches(self, hits: DataFrame) -> DataFrame:
-        """One row for each excerpt and item in it, with the numbers of the ``first`` and ``last`` matching window.
+        """(excerpt, frame, member, match), with the numbers of the ``first`` and ``last`` window in the match.
 
         No group here is larger than one item's windows, however often a document repeats them.
         """
-        pair = ["excerpt", "item", "item_id", "n_tokens", "size"]
-        offset, is_template = F.col("place") - F.col("item_place"), F.size("slots") > 0
-        alignments = hits.groupBy(*pair, offset, is_template).agg(
+
+        def extent(counts: Column) -> Column:
+            place, number = (F.when(counts, F.col(name)) for name in ("item_place", "number"))
+            return F.struct(
+                F.collect_set(place).alias("places"), F.min(number).alias("first"), F.max(number).alias("last")
+            )
+
+        pair = ["excerpt", "frame", "member"]
+        alignments = hits.groupBy(*pair, "size", F.col("place") - F.col("item_place")).agg(
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("renamings"),
-            F.collect_set("item_place").alias("places"),
-            F.min("number").alias("first"),
-            F.max("number").alias("last"),
+            extent(F.size("slots") == 0).alias("verbatim"),
+            extent(F.lit(True)).alias("whole"),
         )
         before, after = F.col("renamings.item_slots"), F.col("renamings.slots")
         one_to_one = F.least(F.size(F.array_distinct(before)), F.size(F.array_distinct(after)))
-        consistent = alignments.where(one_to_one >= self.min_consistency * F.size("renamings"))
-        tokens = F.flatten(F.transform("places", lambda place: F.sequence(place, place + F.col("size") - 1)))
+        is_consistent = one_to_one >= self.min_consistency * F.size("renamings")
+        places = F.col("counted.places")
+        tokens = F.flatten(F.transform(places, lambda place: F.sequence(place, place + F.col("size") - 1)))
+        match = F.struct(
+            F.size(F.collect_set("token")).cast("long").alias("matched_tokens"),
+            F.max("renamed").alias("reparameterized"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
         return (
-            consistent.select(*pair, "first", "last", (before != after).alias("renamed"), "places")
-            .withColumn("token", F.explode(F.array_distinct(tokens)))
+            alignments.withColumn("counted", F.when(is_consistent, F.col("whole")).otherwise(F.col("verbatim")))
+            .withColumns({"renamed": F.size(places) > F.size("verbatim.places"), "tokens": F.array_distinct(tokens)})
+            .select(*pair, "renamed", "tokens", "counted.first", "counted.last")
+            .withColumn("token", F.explode_outer("tokens"))
             .groupBy(pair)
-            .agg(
-                F.size(F.collect_set("token")).cast("long").alias("matched_tokens"),
-                F.max("renamed").alias("reparameterized"),
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-            )
-            .withColumn("coverage", F.col("matched_tokens") / F.col("n_tokens"))
-            .where((F.col("matched_tokens") >= self.min_tokens) | (F.col("coverage") >= self.min_coverage))
+            .agg(match.alias("match"))
         )
 
+    def _best(self, matches: DataFrame) -> DataFrame:
+        """(excerpt, n_items, best) over the matches that are long enough."""
+        matched, coverage = F.col("matched_tokens"), F.col("coverage")
+        held = matches.withColumn("coverage", matched / F.col("n_tokens")).where(
+            (matched > 0) & ((matched >= self.min_tokens) | (coverage >= self.min_coverage))
+        )
+        details = ["item_id", "matched_tokens", "coverage", "reparameterized", "first", "last"]
+        best = F.min(F.struct((-matched).alias("rank"), *details))
+        return held.groupBy("excerpt").agg(F.sum("n_items").alias("n_items"), best.alias("best"))
+
 
 def _excerpt(windows: Column) -> Column:
     """A document's windows, numbered, without anything that tells where in the document they lie."""
     origin = F.get(windows, 0)["place"]
-    return F.transform(
-        windows,
-        lambda window, number: F.struct(
-            *(window[name].alias(name) for name in ("hash", "size", "slots")),
-            (window["place"] - origin).alias("place"),
-            number.alias("number"),
-        ),
-    )
-
-
-def _best(matches: DataFrame) -> DataFrame:
-    details = ["item_id", "matched_tokens", "coverage", "reparameterized", "first", "last"]
-    best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
-    return matches.groupBy("excerpt").agg(F.count("*").alias("n_items"), best.alias("best"))
+    return F.transform(windows, lambda window, number: rebased(window, origin).withField("number", number))
 
 
 class _BloomFilter:
@@ -188,14 +194,21 @@ class _BloomFilter:
 
 
 def _windows(texts: list[bytes], sizes: Iterable[int], min_literals: int, wanted: Callable) -> pa.StructArray:
-    """The windows of each text that ``wanted(hashes, size, token counts of their texts)`` marks, in text order."""
+    """The windows of each text that ``wanted(hashes, size, token counts of their texts)`` marks, in text order.
+
+    Consistency depends only on which slots are equal. So ``slots`` holds no values, but for each slot the place
+    of the first one with its value in these windows.
+    """
     tokens = Templates(texts)
     parts, openings = [], []
     for size in sizes:
         firsts, hashes, is_template = tokens.windows(size, min_literals)
         chosen = np.flatnonzero(wanted(hashes, size, tokens.sizes[tokens.text[firsts]]))
         firsts = firsts[chosen]
-        slots = tokens.slot[firsts[:, None] + np.arange(size)].view(np.int64) * is_template[chosen, None]
+        holders, steps = np.nonzero((tokens.slot[firsts[:, None] + np.arange(size)] != 0) & is_template[chosen, None])
+        slots = firsts[holders] + steps
+        values = tokens.slot[slots] + tokens.text[slots].astype(np.uint64)
+        _, earliest, same = np.unique(values, return_index=True, return_inverse=True)
         openings.append(firsts)
         parts.append(
             records(
@@ -204,7 +217,7 @@ def _windows(texts: list[bytes], sizes: Iterable[int], min_literals: int, wanted
                 size=np.full(len(firsts), size),
                 start=tokens.start[firsts],
                 end=tokens.end[firsts + size - 1],
-                slots=lists(slots[slots != 0], np.nonzero(slots)[0], len(firsts)),
+                slots=lists(tokens.place[slots[earliest]][same], holders, len(firsts)),
             )
         )
     openings = np.concatenate(openings)

@@ -58,7 +58,7 @@ class _Sentences:
 
         hashes = characters.caseless_hashes()
         words, self._word_type = np.unique(hashes(starts, ends), return_inverse=True)
-        wording = np.add.reduceat(words[self._word_type], bounds[:-1]) + scramble(self.text.astype(np.uint64))
+        wording = np.add.reduceat(words[self._word_type], bounds[:-1]) + self.text.astype(np.uint64)
         self.is_new = np.zeros(self.count, bool)
         self.is_new[np.unique(wording, return_index=True)[1]] = True
 

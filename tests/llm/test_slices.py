@@ -40,6 +40,11 @@ def test_a_text_is_not_affected_by_its_neighbours(step, texts):
     assert STEPS[step](texts) == [STEPS[step]([text])[0] for text in texts]
 
 
+def test_a_character_is_never_confused_with_the_number_of_its_text():
+    texts = [b"ba %d" % (at % 2 + 1) for at in range(100)]
+    assert toxicity._Sentences(texts).is_new.all()
+
+
 def test_slices_are_bounded_but_never_cut_a_text(spark):
     def sizes(texts: list[bytes]):
         return records(own=np.array(list(map(len, texts))), total=np.full(len(texts), sum(map(len, texts))))

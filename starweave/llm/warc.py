@@ -5,6 +5,7 @@ may be larger than memory.
 """
 
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from starweave.llm.warc_format import (
     decode_record,
     encode_record,
     gzip_members,
+    seek_record,
 )
 from starweave.operators.skew import LANE_ROWS, every_slice, slice_of, spread, task_count
 from starweave.sources.folders import Folder
@@ -98,8 +100,8 @@ def read_warc(archives: DataFrame, strict: bool = True) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` describe the full payload: for a revisit, whose ``payload`` is
     empty until ``resolve_revisits``, they are what its headers state. Field names in both maps are in lower case.
 
-    A record whose framing or digests are wrong fails the job. If not ``strict``, it gives a row with only its
-    place and an ``error``; reading then goes on, unless the compressed stream itself is broken.
+    A record whose compression, framing or digests are wrong fails the job. If not ``strict``, it gives a row with
+    only its place and an ``error``, and reading goes on at the next record. The rows of a file cover all its bytes.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
@@ -190,9 +192,14 @@ def _publish(folder: str, name: str, members: Iterator[bytes]) -> int:
     files, directory = _locate(folder)
     files.create_dir(directory)
     draft, count = f"{directory}/.{name}.{uuid.uuid4().hex}", 0
-    with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        for count, member in enumerate(members, 1):
-            stream.write(member)
+    stream = files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            for count, member in enumerate(members, 1):
+                stream.write(member)
+    except Exception:
+        files.delete_file(draft)
+        raise
     files.move(draft, f"{directory}/{name}")
     return count
 
@@ -200,13 +207,17 @@ def _publish(folder: str, name: str, members: Iterator[bytes]) -> int:
 def _read_archive(path: str) -> Iterator[dict]:
     files, name = _locate(path)
     offset = 0
-    with files.open_input_stream(name, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        try:
-            for length, member in gzip_members(stream):
-                yield {"path": path, "offset": offset, "length": length, **_describe(member)}
-                offset += length
-        except WarcError as error:
-            yield {"path": path, "offset": offset, "error": str(error)}
+    with io.BufferedReader(files.open_input_file(name), _BUFFER_BYTES) as stream:
+        while stream.peek(1):
+            try:
+                for length, member in gzip_members(stream):
+                    yield {"path": path, "offset": offset, "length": length, **_describe(member)}
+                    offset += length
+            except WarcError as error:
+                # The broken member may have swallowed sound ones, so the search starts right after its first byte.
+                resumed = seek_record(stream, offset + 1)
+                yield {"path": path, "offset": offset, "length": resumed - offset, "error": str(error)}
+                offset = resumed
 
 
 def _describe(member: bytes) -> dict:

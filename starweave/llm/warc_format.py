@@ -14,6 +14,10 @@ UNFRAMED_BYTES = 1 << 24
 PARTIAL_PAYLOAD_FIELDS = ("warc-truncated", "warc-segment-number")
 
 _GZIP = 16 + zlib.MAX_WBITS
+# The bytes that open a gzip member, and how many more are inflated to see whether it holds a record.
+_GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
+_PROBE_BYTES = 1 << 12
+_VERSION = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -64,10 +68,24 @@ def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
         yield fed - len(pending), bytes(content)
 
 
+def seek_record(stream: BinaryIO, start: int) -> int:
+    """Go to the first gzip member from ``start`` on that opens like a record, or else to the end. Returns the place."""
+    stream.seek(start)
+    current = stream.read(_PROBE_BYTES)
+    while current:
+        following = stream.read(_PROBE_BYTES)
+        both = current + following
+        for magic in _GZIP_MAGIC.finditer(both):
+            if magic.start() < len(current) and _opens_record(both[magic.start() :]):
+                return stream.seek(start + magic.start())
+        start, current = start + len(current), following
+    return start
+
+
 def decode_record(member: bytes) -> Record:
     """The record in an inflated member, framed by its Content-Length and checked against its digests."""
     head, _, rest = member.partition(_BLANK_LINE)
-    if not head.startswith(b"WARC/"):
+    if not head.startswith(_VERSION):
         raise WarcError("no WARC version line")
     headers = _fields(head)
     length = declared_length(headers)
@@ -89,6 +107,13 @@ def declared_length(fields: dict[str, str]) -> int | None:
     return int(length) if re.fullmatch("[0-9]{1,18}", length) else None
 
 
+def _opens_record(compressed: bytes) -> bool:
+    try:
+        return zlib.decompressobj(_GZIP).decompress(compressed, len(_VERSION)) == _VERSION
+    except zlib.error:
+        return False
+
+
 def _framed_size(opening: bytes) -> int:
     """The size that the record with this opening claims to have, or 0 if it claims none."""
     head, blank_line, _ = opening.partition(_BLANK_LINE)

@@ -2,9 +2,13 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 from datetime import UTC, datetime
+from itertools import accumulate
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from starweave.llm import warc, warc_format
@@ -136,3 +140,37 @@ def test_damage_fails_a_strict_read_and_is_reported_otherwise(spark, tmp_path):
     assert errors == [None, "warc-block-digest does not match", None, "the archive ends inside a record"]
     with pytest.raises(PythonException, match=f"offset {len(good)}: warc-block-digest"):
         read_warc(archives).collect()
+
+
+# Ways to damage a member on purpose for the test.
+DAMAGES = {
+    "none": lambda member, draw: member,
+    "cut short": lambda member, draw: member[: draw.randrange(1, len(member) - 8)],
+    "headless": lambda member, draw: member[draw.randrange(1, len(member)) :],
+    "overwritten": lambda member, draw: member[:40] + draw.randbytes(20) + member[60:],
+    "noise": lambda member, draw: b"\x1f\x8b\x08".join(draw.randbytes(draw.randrange(6000)) for _ in range(3)),
+}
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.sampled_from(list(DAMAGES)), max_size=8), st.integers(0, 1000))
+def test_a_broken_member_costs_no_sound_record(tmp_path_factory, damages, seed):
+    draw, archive = random.Random(seed), tmp_path_factory.getbasetemp() / "broken.warc.gz"
+    payloads = [prose(at, draw.choice([5, 3000])).encode() for at in range(len(damages))]
+    members = [DAMAGES[damage](encode_record({}, payload, 6), draw) for damage, payload in zip(damages, payloads)]
+    archive.write_bytes(b"".join(members))
+    rows = list(warc._read_archive(str(archive)))
+    sound = [payload for damage, payload in zip(damages, payloads) if damage == "none"]
+    assert [row["payload"] for row in rows if "error" not in row] == sound
+    bounds = list(accumulate((row["length"] for row in rows), initial=0))
+    assert bounds == [*(row["offset"] for row in rows), archive.stat().st_size]
+
+
+def test_a_failed_write_leaves_no_file(tmp_path):
+    def members():
+        yield encode_record({}, b"some content", 6)
+        raise OSError("a failure made up for the test")
+
+    with pytest.raises(OSError, match="made up"):
+        warc._publish(str(tmp_path), "part.warc.gz", members())
+    assert not list(tmp_path.iterdir())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,9 +31,13 @@ class SequenceLimits:
         if min(self.tokens, self.segments, self.loss_tokens) < 1:
             raise ValueError("every limit must be at least 1")
 
+    def piece_length(self, loss_tokens: Column) -> Column:
+        """The length at which an example with that many ``loss_tokens`` is cut, so that each piece fits."""
+        return F.when(loss_tokens <= self.loss_tokens, self.tokens).otherwise(min(self.tokens, self.loss_tokens))
+
 
 def cut_examples(examples: DataFrame, limits: SequenceLimits = SequenceLimits()) -> DataFrame:
-    """(doc_id, start, length, loss_tokens, doc_tokens, ids) for the pieces of rows of (doc_id, ids).
+    """(doc_id, start, length, loss_tokens, doc_tokens, ids, loss_mask) for the pieces of rows of (doc_id, ids).
 
     The first ``prompt_tokens`` ids of an example bear no loss; without that column, or where it is null, all do.
     An example that fits in a sequence stays whole. A longer one is cut into consecutive pieces that fit, so each
@@ -42,8 +46,7 @@ def cut_examples(examples: DataFrame, limits: SequenceLimits = SequenceLimits())
     prompt = F.coalesce("prompt_tokens", F.lit(0)) if "prompt_tokens" in examples.columns else F.lit(0)
     total = (F.length("ids") / ID_BYTES).cast("long")
     sized = examples.select("doc_id", "ids", total.alias("doc_tokens"), prompt.alias("prompt")).where("doc_tokens > 0")
-    loss_fits = F.col("doc_tokens") - F.col("prompt") <= limits.loss_tokens
-    step = F.when(loss_fits, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens))
+    step = limits.piece_length(F.col("doc_tokens") - F.col("prompt"))
     pieces = F.transform(
         F.sequence(F.lit(0), F.col("doc_tokens") - 1, step),
         lambda start: F.struct(
@@ -52,15 +55,27 @@ def cut_examples(examples: DataFrame, limits: SequenceLimits = SequenceLimits())
     )
     cut = sized.select("doc_id", "doc_tokens", "prompt", F.inline(pieces)).withColumn("length", total)
     loss = F.least("length", F.greatest(F.col("start") + F.col("length") - F.col("prompt"), F.lit(0)))
-    return cut.select("doc_id", "start", "length", loss.alias("loss_tokens"), "doc_tokens", "ids")
+    cut = cut.select("doc_id", "start", "length", loss.alias("loss_tokens"), "doc_tokens", "ids")
+    return cut.withColumn("loss_mask", loss_mask("length", "loss_tokens"))
+
+
+def loss_mask(length: str, loss_tokens: str) -> Column:
+    """One byte for each of ``length`` ids: 1 for the last ``loss_tokens``, and 0 for those before."""
+    silent, counted = (size.cast("int") for size in (F.col(length) - F.col(loss_tokens), F.col(loss_tokens)))
+    return F.concat(F.repeat(F.lit("\0"), silent), F.repeat(F.lit("\1"), counted)).cast("binary")
+
+
+def concatenated(parts: str) -> Column:
+    """An array of binary values as one."""
+    return F.aggregate(parts, F.lit(b""), lambda joined, part: F.concat(joined, part))
 
 
 def pack(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), pool_size: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the pieces that ``cut_examples`` made under the same limits.
 
     Only ``doc_id``, ``start``, ``length`` and ``loss_tokens`` are read. Other columns go through one shuffle, so
-    drop the ids first if a plan is all that is needed. The pieces of a sequence follow each other from offset 0
-    without a gap. Sequence ids are unique but not consecutive. Columns of the two new names are replaced.
+    drop the ids and masks first if a plan is all that is needed. The pieces of a sequence follow each other from
+    offset 0 without a gap. Sequence ids are unique but not consecutive. Columns of the two new names are replaced.
 
     Pieces are dealt evenly to pools of about ``pool_size``, whatever their ids, and each pool is packed by itself.
     Repeated rows and null ids are pieces like any other. Of equally good pieces, the smallest id goes first.
@@ -87,18 +102,23 @@ def pack(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), pool_size
     return pools.applyInArrow(pack_pool, schema).select("piece.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, ids, segments) for a trainer, from packed pieces that still have their ids.
+def assemble_sequences(packed: DataFrame, pad_to: int = 0, pad_id: int = 0) -> DataFrame:
+    """(sequence_id, ids, loss_mask, segments) for a trainer, from packed pieces that still have their ids and masks.
 
-    ``segments`` lists (offset, length, loss_tokens, doc_id, start) in order; a segment's last ``loss_tokens`` ids
-    bear loss. The ids are not padded.
+    ``segments`` lists (offset, length, loss_tokens, doc_id, start) in order. A sequence of fewer than ``pad_to``
+    ids is filled up with ``pad_id``, which bears no loss. A longer one is never cut.
     """
-    piece = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "ids")
-    sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    piece = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "ids", "loss_mask")
+    sequences = packed.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+        F.greatest(F.sum("length"), F.lit(pad_to)).cast("int").alias("size"),
+    )
+    filler = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return sequences.select(
         "sequence_id",
-        F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
-        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("segments"),
+        F.rpad(concatenated("pieces.ids"), F.col("size") * ID_BYTES, filler).alias("ids"),
+        F.rpad(concatenated("pieces.loss_mask"), F.col("size"), F.lit(b"\0")).alias("loss_mask"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids", "loss_mask")).alias("segments"),
     )
 
 

@@ -109,7 +109,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """The packed pieces, with a checksum in place of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_examples(tokenize_documents(docs, tokenizer, END_OF_DOCUMENT))
-    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask"))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -125,6 +125,7 @@ def test_only_the_response_and_the_end_bear_loss(spark, tokenizer):
     pieces = cut_examples(tokenize_instructions(pairs, tokenizer_file(), end_id=1))
     ids = as_bytes([*plain_ids(tokenizer, "What is two and two? Four."), 1])
     assert_same_rows(pieces.select("doc_id", "ids", "loss_tokens"), [(1, ids, 3), (2, as_bytes([1]), 1)])
+    assert_same_rows(pieces.select("doc_id", "loss_mask"), [(1, bytes([0] * 6 + [1] * 3)), (2, bytes([1]))])
 
 
 def test_copies_of_one_row_are_spread_over_the_pools_and_keep_their_columns(spark):

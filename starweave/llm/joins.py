@@ -34,11 +34,11 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def hottest(table: DataFrame, weight: str) -> DataFrame:
-    """The hot rows of a table with one row per key, whose ``weight`` counts that key's rows. Marked for broadcast."""
-    return F.broadcast(table.where(F.col(weight) > table.agg(F.sum(weight) / HOT_KEYS).scalar()))
+    """The hot rows of a table with one row per key, whose ``weight`` counts that key's rows."""
+    return table.where(F.col(weight) > table.agg(F.sum(weight) / HOT_KEYS).scalar())
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, how: str = "inner") -> DataFrame:
     """Inner or left join to a stored table with one row per ``key``, whose ``weight`` counts that key's ``rows``."""
-    hot = hottest(table, weight)
+    hot = F.broadcast(hottest(table, weight))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key, how))

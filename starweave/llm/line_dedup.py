@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from starweave.llm.joins import ROW_KEY, boxed, hottest, row_key
 from starweave.llm.sorted_runs import SortedRuns
 from starweave.llm.text import lists, map_texts, records
+from starweave.sources.folders import Folder
 from starweave.sources.tables import replace_table
 from starweave.workspace import materialize, scratch_folder
 
+# The share of the documents in which hot lines are looked for. It chooses their route, never their verdict.
+HOT_LINE_SAMPLE = 1 / 64
+
+_THRESHOLD_MARK = "min-documents-"
+
 
 @dataclass(frozen=True)
 class StrippedLines:
@@ -39,12 +45,17 @@ class LineIndex:
     """Which lines are common, that is, found in at least ``min_documents`` documents. Stored in the folder ``path``.
 
     Every row is a document, so repeated rows count as often as they occur, but a line that one document repeats
-    counts once. Counting stops for a line once it is common, so ``min_documents`` must not be raised later.
+    counts once. Counting stops for a line once it is common, so an index refuses a higher ``min_documents``
+    than it was ever filled with.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, min_documents: int = 10, fan_in: int = 4, buckets: int | None = None
     ):
+        marks = (name for name in Folder(spark, path).children() if name.startswith(_THRESHOLD_MARK))
+        lowest = min((int(mark.removeprefix(_THRESHOLD_MARK)) for mark in marks), default=min_documents)
+        if lowest < min_documents:
+            raise ValueError(f"{path} has counted lines only up to {lowest} documents, not {min_documents}")
         self.min_documents = min_documents
         self.runs = SortedRuns(spark, path, fan_in, buckets)
 
@@ -57,16 +68,16 @@ class LineIndex:
         """
         numbered = _line_hashes(docs).withColumn("part", F.pmod(F.xxhash64(*ROW_KEY), F.lit(parts)))
         lines = replace_table(numbered, scratch_folder(docs.sparkSession), ["part"])
+        Folder(docs.sparkSession, f"{self.runs.path}/{_THRESHOLD_MARK}{self.min_documents}").commit()
         for part in range(parts):
             if not self.runs.holds(batch + part):
-                hashes = lines.where(F.col("part") == part).select(F.explode("lines.hash").alias("hash"))
-                counts = self.runs.bucketed(hashes.groupBy("hash").count())
+                counts = self.runs.bucketed(_document_counts(lines.where(F.col("part") == part)))
                 self.runs.append(self._without_common(counts), batch + part)
         return self._strip(docs, lines)
 
     def strip(self, docs: DataFrame) -> StrippedLines:
         """Strip the common lines from ``docs`` without counting them."""
-        return self._strip(docs, _line_hashes(docs))
+        return self._strip(docs, materialize(_line_hashes(docs)))
 
     def _common(self) -> DataFrame:
         return self.runs.totals().where(F.col("count") >= self.min_documents)
@@ -74,12 +85,25 @@ class LineIndex:
     def _without_common(self, frame: DataFrame) -> DataFrame:
         return frame.join(self._common().hint("merge"), "hash", "left_anti")
 
-    def _strip(self, docs: DataFrame, lines: DataFrame) -> StrippedLines:
-        # The commonest lines leave before the shuffle, or each would flood the task that merges its bucket.
+    def _rare_entries(self, lines: DataFrame) -> DataFrame:
+        """The row key, hash and places of each of the stored ``lines`` that isn't common.
+
+        A line that is hot in these documents would flood the task that merges its bucket, whatever the runs know
+        of it. It meets the runs only once instead, and its verdict is broadcast.
+        """
+
+        def rare(frame: DataFrame) -> DataFrame:
+            return self._without_common(self.runs.bucketed(frame))
+
+        sampled = _document_counts(lines.sample(HOT_LINE_SAMPLE, seed=0))
+        hot = materialize(hottest(sampled, "count").where("count > 1"))
         entries = lines.select(*ROW_KEY, F.inline("lines"))
-        calm = entries.join(hottest(self._common(), "count"), "hash", "left_anti")
-        rare = self._without_common(self.runs.bucketed(calm))
-        kept = materialize(rare.groupBy(ROW_KEY).agg(F.flatten(F.collect_set("places")).alias("rare")))
+        calm = entries.join(F.broadcast(hot), "hash", "left_anti")
+        return rare(calm).unionByName(entries.join(F.broadcast(materialize(rare(hot))), "hash", "left_semi"))
+
+    def _strip(self, docs: DataFrame, lines: DataFrame) -> StrippedLines:
+        rare = F.flatten(F.collect_set("places")).alias("rare")
+        kept = materialize(self._rare_entries(lines).groupBy(ROW_KEY).agg(rare))
 
         rows = boxed(docs).join(kept, ROW_KEY, "left")
         rows = rows.select("row", "rare", F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines"))
@@ -105,6 +129,10 @@ def remove_common_lines(docs: DataFrame, min_documents: int = 10, parts: int = 3
     return LineIndex(spark, scratch_folder(spark), min_documents, fan_in=2).ingest(docs, 0, parts)
 
 
+def _document_counts(lines: DataFrame) -> DataFrame:
+    return lines.select(F.explode("lines.hash").alias("hash")).groupBy("hash").count()
+
+
 def _line_hashes(docs: DataFrame) -> DataFrame:
     """The row key and, in ``lines``, each distinct key's hash with the places of its lines."""
 

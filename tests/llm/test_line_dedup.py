@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from starweave.llm import joins
+from starweave.llm import joins, line_dedup
 from starweave.llm.line_dedup import LineIndex, remove_common_lines
 from starweave.llm.sorted_runs import COUNTS, SortedRuns
 from starweave.sources.folders import Folder
@@ -29,6 +29,7 @@ def brute_force(rows: list[tuple], min_documents: int) -> list[tuple]:
 @pytest.mark.parametrize(("parts", "hot_keys"), [(1, 20_000), (3, 40)])
 def test_random_and_odd_rows_equal_brute_force(spark, monkeypatch, parts, hot_keys):
     monkeypatch.setattr(joins, "HOT_KEYS", hot_keys)
+    monkeypatch.setattr(line_dedup, "HOT_LINE_SAMPLE", 0.8)
     draw = random.Random(2)
     forms = ["line {}", " LINE {}\r", "\tLine {}\x0b", "é{}", "É{}", " line {}", "", "  "]
     texts = ("\n".join(draw.choice(forms).format(draw.randrange(60)) for _ in range(6)) for _ in range(80))
@@ -60,6 +61,22 @@ def test_later_batches_meet_the_lines_of_earlier_ones_and_a_replay_counts_once(s
     index = LineIndex(spark, str(tmp_path / "it's here"), min_documents=2)
     assert index.strip(documents(spark, [(9, "first\nsecond\nmenu")])).documents().first().text == "first"
     assert sorted(row["count"] for row in index.runs.totals().collect()) == [1, 1, 2, 2]
+    with pytest.raises(ValueError, match="only up to 2 documents"):
+        LineIndex(spark, str(tmp_path / "it's here"), min_documents=3)
+
+
+def test_a_line_that_turns_hot_after_it_was_counted_floods_no_bucket(spark, tmp_path, monkeypatch):
+    index, largest, bucketed = LineIndex(spark, str(tmp_path), min_documents=2), [], SortedRuns.bucketed
+    index.ingest(documents(spark, [(1, "menu\nonce"), (2, "menu")]), 0)
+
+    def watched(runs, frame):
+        largest.append(max(Counter(frame.toArrow()["hash"].to_pylist()).values()))
+        return bucketed(runs, frame)
+
+    monkeypatch.setattr(SortedRuns, "bucketed", watched)
+    stripped = index.strip(documents(spark, [(at, f"menu\nonce\n{at}\nnew") for at in range(2000)]))
+    assert_same_rows(stripped.documents(), [(at, f"once\n{at}\nnew") for at in range(2000)])
+    assert max(largest) == 1
 
 
 def test_runs_are_sorted_compacted_by_level_and_merged_without_a_shuffle(spark, tmp_path, capsys):

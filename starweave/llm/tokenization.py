@@ -82,6 +82,8 @@ class _Encoder:
         words, first_word = self._split(texts)
         # The known words come first and are distinct, so they keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Arrow would keep the pages of that step's large hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         self._ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[len(self._words) :])])
         ids = self._ids.take(numbered.indices[len(self._words) :])
         self._words = numbered.dictionary

@@ -10,7 +10,9 @@ Repetition is no new evidence: a word counts once in its sentence, and a sentenc
 junk that repeats a faintly suspicious word would outscore any insult.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from starweave.operators.skew import spread
 from starweave.workspace import materialize, scratch_scope
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# Up to this many examples and hits in all are collected for the fit; with more, Spark sums each step's gradient.
+COLLECTED_HITS = 2_000_000
 
 # A feature may get a weight if this many toxic examples have it, and at this many times the rate of the others.
 _MIN_TOXIC_EXAMPLES = 3
@@ -69,19 +73,19 @@ class _Sentences:
         # One row per distinct word, with 0 in place of the stems that are longer than it.
         self._features = np.column_stack([scramble(words), *stems]).view(np.int64)
 
-    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(text, feature, occurrences, context) for each feature of each text.
+    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, feature, context) for each feature of each text.
 
         The context is a hash of the words on either side of its first occurrence.
         """
         distinct, places = np.unique(self._features, return_inverse=True)
         words, columns = np.nonzero((self._features != 0)[self._word_type])
         texts, places = self.text[self._of_word[words]], places[self._word_type[words], columns]
-        _, first, times = np.unique(texts * len(distinct) + places, return_index=True, return_counts=True)
+        _, first = np.unique(texts * len(distinct) + places, return_index=True)
         padded = np.pad(self._features[self._word_type, 0], 1)
         same_text = np.pad(np.diff(self.text[self._of_word]) == 0, 1)
         contexts = padded[:-2] * same_text[:-1] - padded[2:] * same_text[1:]
-        return texts[first], distinct[places[first]], times, contexts[words[first]]
+        return texts[first], distinct[places[first]], contexts[words[first]]
 
     def occurrences(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(sentence, place in ``vocabulary``) for these sorted features, in each distinct word of each sentence."""
@@ -138,17 +142,15 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 30_000,
-    max_features: int = 100_000,
-    max_occurrences: int = 2_000_000,
+    max_features: int | None = None,
     penalty: float = 0.2,
 ) -> ToxicityModel:
     """Learn sentence scores from the 0/1 column ``label`` that ``labels`` has for some ``doc_id``.
 
     At most ``max_examples`` labelled documents are read, each whole, and weighted back to the true class shares.
-    Spark ranks their features by how strongly they go with toxic labels. The best ``max_features`` get a weight, as
-    far as they occur ``max_occurrences`` times in all, which bounds what is collected for the fit. A ridge
-    ``penalty`` draws each weight towards what the feature's own counts suggest; without it, an insult that always
-    comes with others would be explained away.
+    Every feature that goes with toxic labels is fitted, however often it occurs, unless ``max_features`` asks for a
+    smaller model of the strongest ones. A ridge ``penalty`` draws each weight towards what the feature's own counts
+    suggest; without it, an insult that always comes with others would be explained away.
 
     Null labels and null or empty texts are ignored, and equal texts with equal labels count once. Without a toxic
     example, every text scores 0.
@@ -158,20 +160,19 @@ def fit_toxicity_model(
         texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
         copies = texts.withColumn("content", F.xxhash64("text")).groupBy("content", "label", "weight")
         examples = materialize(spread(copies.agg(F.first("text").alias("text")), "content"))
-        features, suggested = _candidate_features(examples, max_features, max_occurrences)
-        bags = _bags(examples, features).orderBy("content", "label").limit(max_examples).toArrow()
-    weights, leak = _fit_noisy_or(bags, suggested, penalty)
+        features, suggested = _candidate_features(examples, max_features)
+        weights, leak = _fit_noisy_or(materialize(_bags(examples, features)), suggested, penalty)
     return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
-def _candidate_features(examples: DataFrame, max_features: int, max_occurrences: int) -> tuple[np.ndarray, np.ndarray]:
+def _candidate_features(examples: DataFrame, max_features: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features that may get a weight, and the weight that its counts alone suggest for each."""
 
     def tally(texts: list[bytes]) -> pa.ListArray:
-        owners, features, times, contexts = _Sentences(texts).tally()
-        return lists(records(feature=features, times=times, context=contexts), owners, len(texts))
+        owners, features, contexts = _Sentences(texts).tally()
+        return lists(records(feature=features, context=contexts), owners, len(texts))
 
-    tallies = map_texts(F.col("text"), tally, "array<struct<feature: long, times: long, context: long>>")
+    tallies = map_texts(F.col("text"), tally, "array<struct<feature: long, context: long>>")
     counts = (
         examples.select("label", tallies.alias("tallies"))
         .select("label", F.inline("tallies"))
@@ -179,7 +180,6 @@ def _candidate_features(examples: DataFrame, max_features: int, max_occurrences:
         .agg(
             F.sum("label").alias("toxic"),
             F.sum(1 - F.col("label")).alias("clean"),
-            F.sum("times").alias("times"),
             F.count_distinct(F.when(F.col("label") == 1, F.col("context"))).alias("contexts"),
         )
     )
@@ -197,10 +197,9 @@ def _candidate_features(examples: DataFrame, max_features: int, max_occurrences:
 
     strength = log_lift(F.col("toxic"))
     candidates = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (strength >= np.log(_MIN_LIFT)))
-    ranked = candidates.orderBy(F.desc(F.col("contexts") * strength), "feature").limit(max_features)
-    best = ranked.select("feature", "times", suggested.alias("weight")).toArrow()
-    best = best.filter(best["times"].to_numpy() <= max_occurrences)
-    best = best.filter(np.cumsum(best["times"].to_numpy()) <= max_occurrences).sort_by("feature")
+    if max_features is not None:
+        candidates = candidates.orderBy(F.desc(F.col("contexts") * strength), "feature").limit(max_features)
+    best = candidates.select("feature", suggested.alias("weight")).toArrow().sort_by("feature")
     return best["feature"].to_numpy(), best["weight"].to_numpy()
 
 
@@ -218,27 +217,62 @@ def _bags(examples: DataFrame, features: np.ndarray) -> DataFrame:
     return examples.select("content", "label", "weight", hits.alias("hits"))
 
 
-def _fit_noisy_or(bags: pa.Table, start: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights near ``start`` and the leak that make the labels likeliest, by Adam steps."""
-    labels, importance = bags["label"].to_numpy(), bags["weight"].to_numpy()
-    if not labels.any():
+class _Bags:
+    """Some rows of ``_bags`` as arrays."""
+
+    def __init__(self, bags: pa.Table):
+        self._labels, self._importance = bags["label"].to_numpy(), bags["weight"].to_numpy()
+        hits = bags["hits"].combine_chunks()
+        owners = hits.value_parent_indices().to_numpy()
+        offsets, self._features = (part.to_numpy() for part in hits.flatten().flatten())
+        opens = (np.diff(owners, prepend=-1) != 0) | (np.diff(offsets, prepend=-1) != 0)
+        self._sentence, self._bag = np.cumsum(opens) - 1, owners[opens]
+
+    def gradient(self, parameters: np.ndarray) -> np.ndarray:
+        """That of their labels' negative log-likelihood. ``parameters`` are the weights, then the log of the leak."""
+        weights, leak = parameters[:-1], np.exp(parameters[-1])
+        sums = np.bincount(self._sentence, weights[self._features])
+        toxic = -np.expm1(-leak - np.bincount(self._bag, _hazard(sums), len(self._labels)))
+        pull = self._importance * (1 - self._labels / toxic)
+        sentence_pull = pull[self._bag] / (1 + np.exp(_EVEN_ODDS - sums))
+        return np.append(np.bincount(self._features, sentence_pull[self._sentence], len(weights)), pull.sum() * leak)
+
+
+def _summed_gradient(bags: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    """``_Bags.gradient`` of any number of bags, of which a task holds one batch at a time."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope = np.zeros_like(parameters)
+        for batch in batches:
+            slope += _Bags(pa.table(batch)).gradient(parameters)
+        places = np.flatnonzero(slope)
+        yield pa.record_batch({"place": places, "slope": slope[places]})
+
+    sums = bags.mapInArrow(add_up, "place long, slope double").groupBy("place").sum("slope").toArrow()
+    gradient = np.zeros_like(parameters)
+    gradient[sums[0].to_numpy()] = sums[1].to_numpy()
+    return gradient
+
+
+def _fit_noisy_or(bags: DataFrame, start: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The weights near ``start`` and the leak that make the labels of the stored ``bags`` likeliest, by Adam steps."""
+    size, lightest, toxic_share = bags.agg(
+        F.sum(F.size("hits") + 1), F.min("weight"), F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+    ).first()
+    if not toxic_share:
         return np.zeros_like(start), 0.0
-    importance = importance / importance.min()
-    hits = bags["hits"].combine_chunks()
-    owners = hits.value_parent_indices().to_numpy()
-    offsets, features = (part.to_numpy() for part in hits.flatten().flatten())
-    opens = (np.diff(owners, prepend=-1) != 0) | (np.diff(offsets, prepend=-1) != 0)
-    sentence, bag = np.cumsum(opens) - 1, owners[opens]
-
-    parameters = np.append(start, np.log(np.average(labels, weights=importance) / 10))
+    bags = bags.withColumn("weight", F.col("weight") / lightest)
+    if size <= COLLECTED_HITS:
+        gradient = _Bags(bags.toArrow().sort_by([("content", "ascending"), ("label", "ascending")])).gradient
+    else:
+        # Every step is a job of its own, so it should take a single wave of tasks.
+        gradient = partial(_summed_gradient, bags.coalesce(bags.sparkSession.sparkContext.defaultParallelism))
+
+    parameters = np.append(start, np.log(toxic_share / 10))
     weights, momentum, scale = parameters[:-1], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        sums, leak = np.bincount(sentence, weights[features]), np.exp(parameters[-1])
-        toxic = -np.expm1(-leak - np.bincount(bag, _hazard(sums), len(labels)))
-        pull = importance * (1 - labels / toxic)
-        sentence_pull = pull[bag] / (1 + np.exp(_EVEN_ODDS - sums))
-        slope = np.bincount(features, sentence_pull[sentence], len(start)) + penalty * (weights - start)
-        slope = np.append(slope, pull.sum() * leak)
+        slope = gradient(parameters)
+        slope[:-1] += penalty * (weights - start)
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.9 * scale + 0.1 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.9**step)) + 1e-8)
         parameters -= _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * direction

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from starweave.llm import toxicity
 from starweave.llm.toxicity import fit_toxicity_model
 from starweave.llm.training import document_labels
 from tests.llm.corpus import by_id, documents, ids_of, odd_rows, prose, with_clashing_columns
@@ -66,6 +67,33 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert model.score(documents(spark, [(1, "Lo wyvern mu.")])).first().score < 0.1
 
 
+def test_an_insult_is_learned_however_often_the_examples_repeat_it(spark):
+    # These rants are made up for the test.
+    rants = [(at, f"{prose(at, 5)} Ba{' grobnik' * 100_000}.", 1) for at in range(1000, 1021)]
+    model = fit(spark, [*map(example, range(400)), *rants])
+    assert model.remove_toxic(documents(spark, enumerate(f"Lo {insult} mu." for insult in INSULTS))).collect() == []
+
+
+def test_every_word_of_a_large_toxic_vocabulary_gets_a_weight(spark):
+    # These words are made up for the test.
+    words = [f"x{number:05d}" for number in range(60_000)]
+    rants = [(at, " ".join(random.Random(at).sample(words, len(words))), 1) for at in range(1000, 1004)]
+    model = fit(spark, [*map(example, range(400)), *rants])
+    found = model.score(documents(spark, [(1, ". ".join(words))]), sentence_threshold=0).first()
+    assert sum(sentence.score > 0 for sentence in found.sentences) == len(words)
+
+
+def test_gradients_summed_by_spark_give_the_same_model(spark, monkeypatch):
+    # Each step is a Spark job, and a few are enough to compare the two ways.
+    monkeypatch.setattr(toxicity, "_STEPS", 8)
+    rows = list(map(example, range(400)))
+    collected = fit(spark, rows, max_examples=300)
+    monkeypatch.setattr(toxicity, "COLLECTED_HITS", 0)
+    summed = fit(spark, rows, max_examples=300)
+    assert summed.features.tolist() == collected.features.tolist()
+    assert [*summed.weights, summed.leak] == pytest.approx([*collected.weights, collected.leak])
+
+
 def test_odd_rows_are_harmless_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (None, "Grobnik."), (-4, "Ba snarfwit.")]))
     scores = model.score(docs).collect()

@@ -42,6 +42,9 @@ class Decontaminator:
     ``min_coverage`` of them. ``min_consistency`` is the share of an alignment's renamings that must be one-to-one;
     it leaves room for two values that are equal by chance. Windows that match word for word always count.
 
+    A window with fewer than ``min_literals`` tokens besides its slots is extended until it has that many. An item
+    that has fewer in all is found only word for word.
+
     An item shorter than a window must occur whole. One of fewer than ``min_literals`` tokens would match by
     chance and is ignored, like null and empty ones. Equal items count once, under their smallest id.
     """
@@ -78,15 +81,16 @@ class Decontaminator:
     def _search(self, docs: DataFrame) -> DataFrame:
         """Each document's key and id, the ``start`` and ``end`` of its windows, ``n_items`` and the ``best`` match."""
         item_windows = self._item_windows()
-        counts = dict(item_windows.groupBy("size").count().collect())
-        sizes, n_windows, min_literals = sorted(counts) or [self.window], sum(counts.values()), self.min_literals
+        window, min_literals = self.window, self.min_literals
+        counts = dict(item_windows.groupBy(F.least("size", F.lit(window))).count().collect())
+        sizes, n_windows = sorted(counts) or [window], sum(counts.values())
         bloom = _BloomFilter(item_windows, n_windows)
         # An item's length bears on its verdict only if fewer than ``min_tokens`` can cover enough of it.
         telling_length = F.when(F.col("n_tokens") * self.min_coverage <= self.min_tokens, F.col("n_tokens"))
         index = FramedIndex.fold(item_windows, n_windows, telling_length.otherwise(0))
 
         def probe(texts: list[bytes]) -> pa.StructArray:
-            return _windows(texts, sizes, min_literals, lambda hashes, *_: bloom.may_hold(hashes))
+            return _windows(texts, sizes, window, min_literals, lambda hashes, *_: bloom.may_hold(hashes))
 
         windows = map_texts(F.col("text"), probe, _WINDOWS)["windows"]
         scanned = docs.select(*row_key(), "doc_id", windows.alias("windows"))
@@ -108,7 +112,9 @@ class Decontaminator:
 
         def index(texts: list[bytes]) -> pa.StructArray:
             sizes = range(min(min_literals, window), window + 1)
-            return _windows(texts, sizes, min_literals, lambda _, size, lengths: np.minimum(lengths, window) == size)
+            return _windows(
+                texts, sizes, window, min_literals, lambda _, size, lengths: np.minimum(lengths, window) == size
+            )
 
         items = self.benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
         scanned = items.select(
@@ -124,13 +130,19 @@ class Decontaminator:
         """
 
         def extent(counts: Column) -> Column:
-            place, number = (F.when(counts, F.col(name)) for name in ("item_place", "number"))
+            place, size, number = F.col("item_place"), F.col("size"), F.col("number")
+            spans = F.collect_set(F.when(counts, F.struct(place.alias("first"), (place + size - 1).alias("last"))))
+            tokens = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))
+            # Windows differ in size, so the one that starts last need not end last.
+            reach = F.struct((F.col("place") + size).alias("end"), number)
             return F.struct(
-                F.collect_set(place).alias("places"), F.min(number).alias("first"), F.max(number).alias("last")
+                F.array_distinct(tokens).alias("tokens"),
+                F.min(F.when(counts, number)).alias("first"),
+                F.max(F.when(counts, reach)).alias("last"),
             )
 
         pair = ["excerpt", "frame", "member"]
-        alignments = hits.groupBy(*pair, "size", F.col("place") - F.col("item_place")).agg(
+        alignments = hits.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("renamings"),
             extent(F.size("slots") == 0).alias("verbatim"),
             extent(F.lit(True)).alias("whole"),
@@ -138,18 +150,16 @@ class Decontaminator:
         before, after = F.col("renamings.item_slots"), F.col("renamings.slots")
         one_to_one = F.least(F.size(F.array_distinct(before)), F.size(F.array_distinct(after)))
         is_consistent = one_to_one >= self.min_consistency * F.size("renamings")
-        places = F.col("counted.places")
-        tokens = F.flatten(F.transform(places, lambda place: F.sequence(place, place + F.col("size") - 1)))
         match = F.struct(
             F.size(F.collect_set("token")).cast("long").alias("matched_tokens"),
             F.max("renamed").alias("reparameterized"),
             F.min("first").alias("first"),
-            F.max("last").alias("last"),
+            F.max("last")["number"].alias("last"),
         )
         return (
             alignments.withColumn("counted", F.when(is_consistent, F.col("whole")).otherwise(F.col("verbatim")))
-            .withColumns({"renamed": F.size(places) > F.size("verbatim.places"), "tokens": F.array_distinct(tokens)})
-            .select(*pair, "renamed", "tokens", "counted.first", "counted.last")
+            .withColumn("renamed", F.size("counted.tokens") > F.size("verbatim.tokens"))
+            .select(*pair, "renamed", "counted.*")
             .withColumn("token", F.explode_outer("tokens"))
             .groupBy(pair)
             .agg(match.alias("match"))
@@ -193,20 +203,24 @@ class _BloomFilter:
         return (self._words[(bits >> 6) & (len(self._words) - 1)] >> (bits & 63) & 1).astype(bool)
 
 
-def _windows(texts: list[bytes], sizes: Iterable[int], min_literals: int, wanted: Callable) -> pa.StructArray:
+def _windows(
+    texts: list[bytes], sizes: Iterable[int], window: int, min_literals: int, wanted: Callable
+) -> pa.StructArray:
     """The windows of each text that ``wanted(hashes, size, token counts of their texts)`` marks, in text order.
 
     Consistency depends only on which slots are equal. So ``slots`` holds no values, but for each slot the place
-    of the first one with its value in these windows.
+    of the first one with its value in these windows. Sizes below ``window`` are whole items, and never extended.
     """
     tokens = Templates(texts)
     parts, openings = [], []
     for size in sizes:
-        firsts, hashes, is_template = tokens.windows(size, min_literals)
+        firsts, lengths, hashes, is_template = tokens.windows(size, min_literals, extend=size == window)
         chosen = np.flatnonzero(wanted(hashes, size, tokens.sizes[tokens.text[firsts]]))
-        firsts = firsts[chosen]
-        holders, steps = np.nonzero((tokens.slot[firsts[:, None] + np.arange(size)] != 0) & is_template[chosen, None])
-        slots = firsts[holders] + steps
+        firsts, lengths = firsts[chosen], lengths[chosen]
+        holders = np.repeat(np.arange(len(firsts)), lengths)
+        covered = np.arange(len(holders)) + (firsts + lengths - np.cumsum(lengths))[holders]
+        is_slot = (tokens.slot[covered] != 0) & is_template[chosen][holders]
+        holders, slots = holders[is_slot], covered[is_slot]
         values = tokens.slot[slots] + tokens.text[slots].astype(np.uint64)
         _, earliest, same = np.unique(values, return_index=True, return_inverse=True)
         openings.append(firsts)
@@ -214,9 +228,9 @@ def _windows(texts: list[bytes], sizes: Iterable[int], min_literals: int, wanted
             records(
                 hash=hashes[chosen],
                 place=tokens.place[firsts],
-                size=np.full(len(firsts), size),
+                size=lengths,
                 start=tokens.start[firsts],
-                end=tokens.end[firsts + size - 1],
+                end=tokens.end[firsts + lengths - 1],
                 slots=lists(tokens.place[slots[earliest]][same], holders, len(firsts)),
             )
         )

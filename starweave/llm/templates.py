@@ -92,18 +92,50 @@ class Templates:
         origins = np.repeat(characters.bounds[:-1], self.sizes)
         self.start, self.end = starts - origins, ends - origins
         self.slot = values * (canonical != values)
-        self._slots_before = np.append(0, np.cumsum(canonical != values))
+        self._is_literal = canonical == values
+        self._literals_before = np.append(0, np.cumsum(self._is_literal))
         self._verbatim, self._canonical = SpanHashes(values), SpanHashes(canonical)
 
-    def windows(self, size: int, min_literals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(first token, hash, is_template) of all runs of ``size`` tokens within a text.
+    def windows(self, size: int, min_literals: int, extend: bool) -> tuple[np.ndarray, ...]:
+        """(first token, number of tokens, hash, is_template) of all runs of ``size`` tokens within a text.
 
-        Each run is hashed as it stands. One with a slot is hashed as a template too, unless fewer than
-        ``min_literals`` other tokens are left: any list of names or numbers would match such a template.
+        Each run is hashed as it stands. One with a slot is hashed as a template too. A template needs
+        ``min_literals`` other tokens, or any list of names or numbers would match it; with ``extend``, a run that
+        has fewer takes in its neighbours.
         """
         firsts = np.flatnonzero(self.place[size - 1 :] >= size - 1)
-        slots = self._slots_before[firsts + size] - self._slots_before[firsts]
-        slotted = firsts[(slots > 0) & (size - slots >= min_literals)]
-        hashes = np.append(self._verbatim(firsts, firsts + size), self._canonical(slotted, slotted + size))
-        is_template = np.repeat([False, True], [len(firsts), len(slotted)])
-        return np.append(firsts, slotted), hashes.view(np.int64), is_template
+        literals = self._literals_before[firsts + size] - self._literals_before[firsts]
+        slotted = firsts[(literals < size) & (literals >= min_literals)]
+        parts = [
+            (firsts, np.full(len(firsts), size), self._verbatim(firsts, firsts + size)),
+            (slotted, np.full(len(slotted), size), self._canonical(slotted, slotted + size)),
+        ]
+        if extend:
+            dense = firsts[literals < min(size, min_literals)]
+            parts += [self._forwards(dense, size, min_literals), self._backwards(dense, size, min_literals)]
+        openings, lengths, hashes = map(np.concatenate, zip(*parts))
+        return openings, lengths, hashes.view(np.int64), np.arange(len(openings)) >= len(firsts)
+
+    def _forwards(self, firsts: np.ndarray, size: int, min_literals: int) -> tuple[np.ndarray, ...]:
+        """(first token, number of tokens, hash) of runs, hashed up to the literal that completes their template.
+
+        One that opens with a slot stands only for its own tokens: wherever it matches, the next run matches the
+        rest. So a long list of numbers costs its length and not the square of it.
+        """
+        literals = np.flatnonzero(self._is_literal)
+        firsts = firsts[self._literals_before[firsts] + min_literals <= len(literals)]
+        lasts = literals[self._literals_before[firsts] + min_literals - 1]
+        inside = self.text[lasts] == self.text[firsts]
+        firsts, ends = firsts[inside], lasts[inside] + 1
+        return firsts, np.where(self._is_literal[firsts], ends - firsts, size), self._canonical(firsts, ends)
+
+    def _backwards(self, firsts: np.ndarray, size: int, min_literals: int) -> tuple[np.ndarray, ...]:
+        """The same towards the start of the text, which reaches the slots after its last literals too.
+
+        Runs that close with a literal are left out, as ``_forwards`` has their templates already.
+        """
+        firsts = firsts[~self._is_literal[firsts + size - 1] & (self._literals_before[firsts + size] >= min_literals)]
+        starts = np.flatnonzero(self._is_literal)[self._literals_before[firsts + size] - min_literals]
+        inside = self.text[starts] == self.text[firsts]
+        firsts, starts = firsts[inside], starts[inside]
+        return firsts, np.full(len(firsts), size), self._canonical(starts, firsts + size)

@@ -16,6 +16,7 @@ from starweave.llm.line_dedup import remove_common_lines
 from starweave.llm.packing import cut_examples, pack
 from starweave.llm.quality import document_statistics, fit_quality_model
 from starweave.llm.repetition import RepetitionRules
+from starweave.llm.sharding import SlotMaps, manifest
 from starweave.llm.simhash import near_duplicate_groups
 from starweave.llm.tokenization import tokenize_documents
 from starweave.llm.toxicity import ToxicityModel, fit_toxicity_model
@@ -26,6 +27,7 @@ TOXICITY_THRESHOLD = 0.7
 QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+SHARDS = 24
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,6 +102,27 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def sharded_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each document's place in 24 shards of near equal bytes. Given ``output`` again, the map there is rebalanced.
+
+    ``slot`` numbers the documents of a shard. ``grown_shard`` is null: where a document would lie with one more
+    shard depends on the bytes of all others, and is settled only by rebalancing.
+    """
+    records = materialize(manifest(read_corpus_table(spark, data_dir, "documents")))
+    slot_map = SlotMaps(spark, output or scratch_folder(spark)).balance(records, SHARDS)
+    return slot_map.locate(records).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(slot_map.version).alias("map_version"),
+    )
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The toxicity model of the two thirds of the labels that are not held out."""
     return fit_toxicity_model(docs, labels.where(~_in_fold(1, of=3)))

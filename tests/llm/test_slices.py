@@ -17,7 +17,7 @@ def sentence_tallies(texts: list[bytes]) -> list[list]:
 
 
 def all_windows(texts: list[bytes]) -> list:
-    return decontamination._windows(texts, [2, 3], 1, lambda hashes, *_: np.ones(len(hashes), bool)).to_pylist()
+    return decontamination._windows(texts, [2, 3], 3, 1, lambda hashes, *_: np.ones(len(hashes), bool)).to_pylist()
 
 
 STEPS = {

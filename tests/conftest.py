@@ -21,11 +21,14 @@ def spark(tmp_path_factory):
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tables are tiny, so large pages, plan reports and the optimising compiler cost more than they save.
+        # The tables are tiny, so large pages, a large young heap, plan reports and the optimising compiler cost more
+        # than they save.
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m"
+        ),
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -45,8 +45,9 @@ class Decontaminator:
     A window with fewer than ``min_literals`` tokens besides its slots is extended until it has that many. An item
     that has fewer in all is found only word for word.
 
-    An item shorter than a window must occur whole. One of fewer than ``min_literals`` tokens would match by
-    chance and is ignored, like null and empty ones. Equal items count once, under their smallest id.
+    An item shorter than a window must occur whole. One of fewer than ``min_literals`` tokens would turn up by
+    chance, so it counts only word for word and as a line or sentence of its own. Items without any token, such as
+    null and empty ones, match nothing. Equal items count once, under their smallest id.
     """
 
     benchmark: DataFrame
@@ -111,7 +112,7 @@ class Decontaminator:
         window, min_literals = self.window, self.min_literals
 
         def index(texts: list[bytes]) -> pa.StructArray:
-            sizes = range(min(min_literals, window), window + 1)
+            sizes = range(1, window + 1)
             return _windows(
                 texts, sizes, window, min_literals, lambda _, size, lengths: np.minimum(lengths, window) == size
             )

@@ -5,6 +5,7 @@ white space are ignored otherwise. Tokens are represented by 64-bit hashes.
 """
 
 import unicodedata
+from functools import cached_property
 
 import numpy as np
 
@@ -29,6 +30,9 @@ OPENERS = """
     which who why will with you
 """
 
+# What ends a line, a sentence or a label such as "Question:".
+SENTENCE_ENDS = "\n.!?:。！？："
+
 _LETTER, _DIGIT, _SINGLE = 1, 2, 3
 _NUMBER, _UNIT, _NAME = scramble(np.arange(1, 4, dtype=np.uint64))
 
@@ -95,15 +99,25 @@ class Templates:
         self._is_literal = canonical == values
         self._literals_before = np.append(0, np.cumsum(self._is_literal))
         self._verbatim, self._canonical = SpanHashes(values), SpanHashes(canonical)
+        self._characters, self._spans = characters, (starts, ends)
+
+    @cached_property
+    def _opens_sentence(self) -> np.ndarray:
+        """For each token, and for the place behind the last one."""
+        ends_before = np.append(0, np.cumsum(self._characters.map(SENTENCE_ENDS.__contains__)))
+        starts, ends = self._spans
+        return np.append(ends_before[starts], ends_before[-1]) > np.append(-1, ends_before[ends])
 
     def windows(self, size: int, min_literals: int, extend: bool) -> tuple[np.ndarray, ...]:
         """(first token, number of tokens, hash, is_template) of all runs of ``size`` tokens within a text.
 
         Each run is hashed as it stands. One with a slot is hashed as a template too. A template needs
         ``min_literals`` other tokens, or any list of names or numbers would match it; with ``extend``, a run that
-        has fewer takes in its neighbours.
+        has fewer takes in its neighbours. Without, a run too short for a template must be a whole line or sentence.
         """
         firsts = np.flatnonzero(self.place[size - 1 :] >= size - 1)
+        if size < min_literals and not extend:
+            firsts = firsts[self._opens_sentence[firsts] & self._opens_sentence[firsts + size]]
         literals = self._literals_before[firsts + size] - self._literals_before[firsts]
         slotted = firsts[(literals < size) & (literals >= min_literals)]
         parts = [

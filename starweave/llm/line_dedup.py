@@ -62,9 +62,9 @@ class LineIndex:
     def ingest(self, docs: DataFrame, batch: int, parts: int = 1) -> StrippedLines:
         """Count the lines of ``docs`` as batch number ``batch``, then strip those that are common by now.
 
-        Batch numbers rise from 0. One that was counted before is not counted again, so a failed job can simply be
-        repeated. With several ``parts``, the documents enter as that many batches, numbered from ``batch`` on.
-        Lines that are common after one part then stay out of all later runs.
+        Batch numbers start at 0 and may come in any order. One that was counted before is not counted again, so a
+        failed job can simply be repeated. With several ``parts``, the documents enter as that many batches, numbered
+        from ``batch`` on. Lines that are common after one part then stay out of all later runs.
         """
         numbered = _line_hashes(docs).withColumn("part", F.pmod(F.xxhash64(*ROW_KEY), F.lit(parts)))
         lines = replace_table(numbered, scratch_folder(docs.sparkSession), ["part"])

@@ -18,10 +18,13 @@ from starweave.sources.folders import Folder
 
 COUNTS = "hash binary, count long"
 
+# Inside a run, a folder of this name and "<first>-<last>" marks each stretch of batches that it holds.
+_BATCHES_MARK = "_batches-"
+
 
 @dataclass(frozen=True)
 class Run:
-    """The counts of the batches ``first`` to ``last``. ``attempt`` keeps a retry out of a half-written folder."""
+    """The counts of some batches from ``first`` to ``last``. ``attempt`` keeps a retry out of a half-written folder."""
 
     level: int
     first: int
@@ -52,23 +55,27 @@ class SortedRuns:
             raise ValueError("fan_in must be at least 2")
         self.spark, self.path, self.fan_in = spark, path, fan_in
         self.live: list[Run] = []
-        for run in sorted(self._listed(), key=lambda run: (run.first, -run.level)):
+        self._batches: dict[Run, set[int]] = {}
+        for run in sorted(self._listed(), key=lambda run: (-run.level, run.first)):
             if not self.holds(run.last) and self._folder(run).is_committed():
                 self.live.append(run)
+                self._batches[run] = self._marked_batches(run)
         default = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.buckets = self.live[0].buckets if self.live else default
 
     def holds(self, batch: int) -> bool:
-        """Whether this batch or a later one has been added."""
-        return bool(self.live) and batch <= self.live[-1].last
+        """Whether this very batch has been added."""
+        return any(batch in self._batches[run] for run in self.live)
 
     def append(self, counts: DataFrame, batch: int) -> None:
-        """Add ``counts``, which should be ``bucketed``, as the run of a batch with a higher number than any before."""
-        self.live.append(self._write(counts, 0, batch, batch))
+        """Add ``counts``, which should be ``bucketed``, as the run of a new batch. Batches may come in any order."""
+        if batch < 0 or self.holds(batch):
+            raise ValueError(f"batch {batch} is negative or has been added before")
+        self.live.append(self._write(counts, 0, {batch}))
         while full := [level for level, runs in Counter(run.level for run in self.live).items() if runs >= self.fan_in]:
             merged = [run for run in self.live if run.level <= min(full)]
-            compacted = self._write(self._merge(merged), min(full) + 1, merged[0].first, merged[-1].last)
-            self.live[-len(merged) :] = [compacted]
+            batches = set().union(*(self._batches[run] for run in merged))
+            self.live[-len(merged) :] = [self._write(self._merge(merged), min(full) + 1, batches)]
 
     def totals(self) -> DataFrame:
         """(hash, count) over all batches."""
@@ -88,17 +95,26 @@ class SortedRuns:
     def _folder(self, run: Run) -> Folder:
         return Folder(self.spark, f"{self.path}/{run.name}")
 
+    def _marked_batches(self, run: Run) -> set[int]:
+        """A run without marks has no gaps."""
+        marks = [name.split("-")[1:] for name in self._folder(run).children() if name.startswith(_BATCHES_MARK)]
+        return {batch for first, last in marks or [(run.first, run.last)] for batch in range(int(first), int(last) + 1)}
+
     def _merge(self, runs: list[Run]) -> DataFrame:
         # Spark 4.1 plans a union of bare bucketed scans bucket by bucket, but runs it as a concatenation, which
         # leaves equal hashes apart. With any row-wise step in between, such as this filter, it runs as planned.
         scans = [self._read(run).where(F.col("count") > 0) for run in runs]
         return union_all(scans).groupBy("hash").agg(F.sum("count").alias("count"))
 
-    def _write(self, counts: DataFrame, level: int, first: int, last: int) -> Run:
-        run = Run(level, first, last, self.buckets, uuid.uuid4().hex)
+    def _write(self, counts: DataFrame, level: int, batches: set[int]) -> Run:
+        run = Run(level, min(batches), max(batches), self.buckets, uuid.uuid4().hex)
         with self._as_table(run) as table:
             counts.select("hash", "count").write.insertInto(table)
+        firsts, lasts = (sorted(batch for batch in batches if batch + step not in batches) for step in (-1, 1))
+        for first, last in zip(firsts, lasts) if len(firsts) > 1 else ():
+            Folder(self.spark, f"{self._folder(run).path}/{_BATCHES_MARK}{first}-{last}").commit()
         self._folder(run).commit()
+        self._batches[run] = batches
         return run
 
     def _read(self, run: Run) -> DataFrame:

@@ -65,6 +65,18 @@ def test_later_batches_meet_the_lines_of_earlier_ones_and_a_replay_counts_once(s
         LineIndex(spark, str(tmp_path / "it's here"), min_documents=3)
 
 
+def test_a_late_batch_is_counted_once_even_inside_a_compacted_run(spark, tmp_path):
+    def ingest(batch: int, copies: int) -> int:
+        stripped = LineIndex(spark, str(tmp_path), fan_in=2).ingest(documents(spark, [(batch, "menu")] * copies), batch)
+        return sum(row.n_dropped for row in stripped.report().collect())
+
+    assert [ingest(0, 1), ingest(3, 1), ingest(1, 6), ingest(1, 6), ingest(2, 2)] == [0, 0, 0, 0, 2]
+    runs = SortedRuns(spark, str(tmp_path))
+    assert [runs.holds(batch) for batch in range(5)] == [True] * 4 + [False]
+    with pytest.raises(ValueError, match="added before"):
+        runs.append(runs.totals(), 1)
+
+
 def test_a_line_that_turns_hot_after_it_was_counted_floods_no_bucket(spark, tmp_path, monkeypatch):
     index, largest, bucketed = LineIndex(spark, str(tmp_path), min_documents=2), [], SortedRuns.bucketed
     index.ingest(documents(spark, [(1, "menu\nonce"), (2, "menu")]), 0)

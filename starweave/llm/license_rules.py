@@ -33,20 +33,28 @@ class Rule(NamedTuple):
 _GRANT = (
     "(?:(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )"
     "(?:licensed|released|distributed|published|available|provided|offered|covered|governed|modify it"
-    "|licenses this file to you) (?:under|by) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
-    "|subject to the terms of the |spdx license identifier |license )"
+    "|licenses this file to you) (?:under|by) (?:either |both )?(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    "|subject to (?:the terms of )?the |licenses? )"
+)
+# What leads from one name to the next in a notice of several licences.
+_FURTHER = (
+    "(?: of the license| licenses?| only| or (?:at your option )?(?:any )?later(?: version)?){0,3} "
+    "(?:(?:and|or|as well as|at your option|alternatively|under|the terms of|the|an?) ){0,6}"
 )
 
 
-def _version(number: str) -> str:
+def _versioned(name: str, number: str) -> str:
+    """The version may stand before the name or after it."""
     major, minor = number.split(".")
+    digits = major + ("(?: 0)?" if minor == "0" else f" {minor}")
     publisher = "(?: as published by the free software foundation)?(?: either)?"
-    return f"{publisher} ?(?:version |v ?)?{major}" + ("(?: 0)?" if minor == "0" else f" {minor}")
+    return f"{name}{publisher} ?(?:version |v ?)?{digits}|version {digits} (?:or later )?of the {name}"
 
 
 def _short_name(name: str) -> str:
     """A name that could mean something else counts only at the end of a sentence or next to a telling word."""
-    return f"{name}(?:(?: style)? license|$|(?<=identifier {name})|(?<=license {name}))"
+    another = " (?:and |or |the ){0,3}(?:gnu|[al]?gpl|[em]pl|apache|mozilla|eclipse|mit\\b|bsd|isc\\b|zlib|cc ?(?:by|0))"
+    return f"{name}(?:(?: style)? licenses?|$|(?<=license {name})|(?={another}))"
 
 
 def _creative_commons(*terms: str) -> str:
@@ -57,22 +65,29 @@ def _creative_commons(*terms: str) -> str:
 _AGPL = "(?:gnu )?(?:affero general public license|agpl)"
 _LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _GPL = "(?:gnu )?(?:general public license|gpl)"
+_GFDL = "(?:gnu free documentation license|gfdl)"
+_MPL = "(?:mozilla public license|mpl)"
+_EPL = "(?:eclipse public license|epl)"
 
 # Licence, category and the ways to name it. A name comes before any that it starts with.
 _NAMES = (
-    ("AGPL-3.0", "copyleft", f"{_AGPL}(?:{_version('3.0')})?"),
-    ("LGPL-3.0", "weak-copyleft", _LGPL + _version("3.0")),
-    ("LGPL-2.1", "weak-copyleft", _LGPL + _version("2.1")),
-    ("LGPL-2.0", "weak-copyleft", _LGPL + _version("2.0")),
+    ("AGPL-3.0", "copyleft", f"{_versioned(_AGPL, '3.0')}|{_AGPL}"),
+    ("LGPL-3.0", "weak-copyleft", _versioned(_LGPL, "3.0")),
+    ("LGPL-2.1", "weak-copyleft", _versioned(_LGPL, "2.1")),
+    ("LGPL-2.0", "weak-copyleft", _versioned(_LGPL, "2.0")),
     ("LGPL", "weak-copyleft", _LGPL),
-    ("GPL-3.0", "copyleft", _GPL + _version("3.0")),
-    ("GPL-2.0", "copyleft", _GPL + _version("2.0")),
+    ("GPL-3.0", "copyleft", _versioned(_GPL, "3.0")),
+    ("GPL-2.0", "copyleft", _versioned(_GPL, "2.0")),
     ("GPL", "copyleft", _GPL),
-    ("GFDL", "copyleft", "gnu free documentation license"),
-    ("MPL-2.0", "weak-copyleft", "mozilla public license" + _version("2.0")),
-    ("EPL-2.0", "weak-copyleft", "eclipse public license" + _version("2.0")),
-    ("EPL-1.0", "weak-copyleft", "eclipse public license" + _version("1.0")),
-    ("Apache-2.0", "permissive", f"apache(?: software)?(?: license)?{_version('2.0')}"),
+    ("GFDL-1.3", "copyleft", _versioned(_GFDL, "1.3")),
+    ("GFDL-1.2", "copyleft", _versioned(_GFDL, "1.2")),
+    ("GFDL", "copyleft", _GFDL),
+    ("MPL-2.0", "weak-copyleft", _versioned(_MPL, "2.0")),
+    ("MPL-1.1", "weak-copyleft", _versioned(_MPL, "1.1")),
+    ("MPL", "weak-copyleft", _MPL),
+    ("EPL-2.0", "weak-copyleft", _versioned(_EPL, "2.0")),
+    ("EPL-1.0", "weak-copyleft", _versioned(_EPL, "1.0")),
+    ("Apache-2.0", "permissive", _versioned("apache(?: software)?(?: license)?", "2.0")),
     ("MIT", "permissive", _short_name("mit")),
     ("BSD-3-Clause", "permissive", "bsd 3 clause|(?:3 clause|new|modified) bsd"),
     ("BSD-2-Clause", "permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
@@ -93,7 +108,7 @@ _NAMES = (
 # Creative Commons licences are recognised with these versions, and without any.
 _NOTICES = (
     *(
-        (f"{name}-{number}", category, wording + _version(number))
+        (f"{name}-{number}", category, _versioned(wording, number))
         for name, category, wording in _NAMES
         if name.startswith("CC-BY")
         for number in ("4.0", "3.0")
@@ -121,12 +136,20 @@ SENTENCES = {
     "lgpl21.title": "gnu lesser general public license version 2 1 february 1999",
     "gpl3.title": "gnu general public license version 3 29 june 2007",
     "gpl2.title": "gnu general public license version 2 june 1991",
+    "gpl1.title": "gnu general public license version 1 february 1989",
+    "lgpl2.title": "gnu library general public license version 2 june 1991",
+    "gfdl13.title": "gnu free documentation license version 1 3 3 november 2008",
+    "gfdl12.title": "gnu free documentation license version 1 2 november 2002",
     "gnu.verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
     "public-domain.dedication": "(?<!not )(?:dedicated to|released into|placed in|placed into) the public domain",
     "rights.reserved": "all rights reserved",
-    **{f"notice.{name}": f"{_GRANT}(?:{wording})" for name, _, wording in _NOTICES},
 }
 
+# A notice grants one licence or several, and has an identifier for each that it names.
+NOTICE_NAMES = {f"notice.{name}": wording for name, _, wording in _NOTICES}
+ANY_NAME = rf"\b(?:{'|'.join(NOTICE_NAMES.values())})\b"
+NOTICE = f"{_GRANT}{ANY_NAME}(?:{_FURTHER}{ANY_NAME})*+"
+
 # Rules apply from the top and use up their sentences, so a licence comes before any that is a part of it.
 RULES = (
     Rule("BSD-4-Clause", "permissive", ("bsd.grant", "bsd.source", "bsd.binary", "bsd.advertising", "bsd.endorsement")),
@@ -144,6 +167,10 @@ RULES = (
     Rule("LGPL-2.1", "weak-copyleft", ("lgpl21.title", "gnu.verbatim")),
     Rule("GPL-3.0", "copyleft", ("gpl3.title", "gnu.verbatim")),
     Rule("GPL-2.0", "copyleft", ("gpl2.title", "gnu.verbatim")),
+    Rule("GPL-1.0", "copyleft", ("gpl1.title", "gnu.verbatim")),
+    Rule("LGPL-2.0", "weak-copyleft", ("lgpl2.title", "gnu.verbatim")),
+    Rule("GFDL-1.3", "copyleft", ("gfdl13.title", "gnu.verbatim")),
+    Rule("GFDL-1.2", "copyleft", ("gfdl12.title", "gnu.verbatim")),
     Rule("Unlicense", "public-domain", ("unlicense.grant",)),
     *(Rule(name, category, (f"notice.{name}",)) for name, category, _ in _NOTICES),
     Rule("Public-Domain", "public-domain", ("public-domain.dedication",)),

@@ -10,10 +10,14 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.license_rules import CATEGORIES, CUES, RESERVED, RULES, SENTENCES
+from starweave.llm.license_rules import ANY_NAME, CATEGORIES, CUES, NOTICE, NOTICE_NAMES, RESERVED, RULES, SENTENCES
 
 # Licence sentences end at a full stop, other than that in "v. 2.0", or at a blank line. They are often wrapped.
 _SENTENCE_END = r"\.(?<!\bv\.)\s|\n[ \t\r]*+\n"
+# An SPDX tag opens a sentence. Its expression joins ids by operators; what follows "with" is an exception to a licence.
+_TAG = "spdx-license-identifier"
+_ID = r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?"
+_EXPRESSION = rf"^{_TAG}[: \t(]++({_ID}(?:[+) \t]++(?:and|or|with)[( \t]++{_ID})*+)"
 _UNKNOWN = "?"
 
 
@@ -23,6 +27,8 @@ def scan_licenses(docs: DataFrame, max_gap: int = 3) -> DataFrame:
     ``licenses`` lists the licences in the order of the text, each once. ``license`` is the most restrictive of
     them, the earlier one on a tie, and ``category`` is its kind. "All rights reserved" counts only where no
     licence is granted, since many licence headers start with it. ``sentence_ids`` are the known sentences.
+    Of a notice or an SPDX expression, every licence counts, even where it offers a choice. An SPDX id without a rule
+    is given in upper case. Its category is ``unknown``, which outranks only the permissive ones.
     Up to ``max_gap`` unknown sentences, such as clause numbers and names, may lie between those of one rule.
 
     Null and empty texts, like others without a licence, have empty lists, a null ``license`` and the category
@@ -37,19 +43,23 @@ def scan_licenses(docs: DataFrame, max_gap: int = 3) -> DataFrame:
         F.array_distinct(F.regexp_extract_all("sequence", F.lit("<([^>]+)>"))).alias("sentence_ids"),
     )
     granted = F.when(F.size("found") > 1, F.array_remove("found", RESERVED)).otherwise(F.col("found"))
-    ranks = {rule.license: CATEGORIES.index(rule.category) for rule in RULES}
+    categories = list(CATEGORIES)
+    categories.insert(categories.index("permissive"), "unknown")
+    ranks = {rule.license: categories.index(rule.category) for rule in RULES}
     rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))
-    ranked = F.transform(
-        "licenses", lambda name, place: F.struct(rank_of[name].alias("rank"), place.alias("place"), name.alias("name"))
-    )
+
+    def standing(name: Column, place: Column) -> Column:
+        rank = F.coalesce(rank_of[name], F.lit(categories.index("unknown")))
+        return F.struct(rank.alias("rank"), place.alias("place"), name.alias("name"))
+
     return (
         matched.withColumn("licenses", granted)
-        .withColumn("strictest", F.array_min(ranked))
+        .withColumn("strictest", F.array_min(F.transform("licenses", standing)))
         .select(
             "doc_id",
             F.col("strictest.name").alias("license"),
             "licenses",
-            F.coalesce(F.get(F.lit(list(CATEGORIES)), F.col("strictest.rank")), F.lit("unknown")).alias("category"),
+            F.coalesce(F.get(F.lit(categories), F.col("strictest.rank")), F.lit("unknown")).alias("category"),
             "sentence_ids",
         )
     )
@@ -58,8 +68,8 @@ def scan_licenses(docs: DataFrame, max_gap: int = 3) -> DataFrame:
 def _sentence_sequence(lowered: Column) -> Column:
     cue = "|".join(CUES)
     identifiers = F.transform(
-        F.split(lowered, _SENTENCE_END),
-        lambda sentence: F.when(sentence.rlike(cue), _identify(_normalize(sentence))).otherwise(""),
+        F.split(F.replace(lowered, F.lit(_TAG), F.lit(f"\n\n{_TAG}")), _SENTENCE_END),
+        lambda raw: F.when(raw.rlike(cue), F.concat(_tagged(raw), _identify(_normalize(raw)))).otherwise(""),
     )
     marked = F.transform(identifiers, lambda known: F.when(known == "", _UNKNOWN).otherwise(known))
     return F.when(lowered.rlike(cue), F.array_join(marked, "")).otherwise("")
@@ -71,12 +81,26 @@ def _normalize(sentence: Column) -> Column:
 
 def _identify(sentence: Column) -> Column:
     """The identifiers of a normalised sentence. It has several where lines ran together for want of a full stop."""
-    known = r"\b(?:" + "|".join(SENTENCES.values()) + r")\b"
+    known = r"\b(?:" + "|".join([*SENTENCES.values(), NOTICE]) + r")\b"
+
+    def among(forms: dict[str, str], wording: Column) -> Column:
+        return F.coalesce(*(F.when(wording.rlike(f"^(?:{form})$"), f"<{name}>") for name, form in forms.items()))
+
+    def identifiers(wording: Column) -> Column:
+        names = F.transform(F.regexp_extract_all(wording, F.lit(ANY_NAME), 0), lambda name: among(NOTICE_NAMES, name))
+        return F.coalesce(among(SENTENCES, wording), F.array_join(names, ""))
+
+    return F.array_join(F.transform(F.regexp_extract_all(sentence, F.lit(known), 0), identifiers), "")
 
-    def identifier(wording: Column) -> Column:
-        return F.coalesce(*(F.when(wording.rlike(f"^(?:{form})$"), f"<{name}>") for name, form in SENTENCES.items()))
 
-    return F.array_join(F.transform(F.regexp_extract_all(sentence, F.lit(known), 0), identifier), "")
+def _tagged(sentence: Column) -> Column:
+    """An identifier for each licence in the SPDX expression that a raw sentence opens with."""
+    spellings = {rule.license.lower(): rule.license for rule in RULES}
+    spelling_of = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))
+    expression = F.regexp_replace(F.regexp_extract(sentence, _EXPRESSION, 1), rf"\swith\s+{_ID}|-only\b|-or-later\b", "")
+    ids = F.array_except(F.regexp_extract_all(expression, F.lit(_ID), 0), F.lit(["and", "or"]))
+    named = F.transform(ids, lambda found: F.format_string("<spdx.%s>", F.coalesce(spelling_of[found], F.upper(found))))
+    return F.array_join(named, "")
 
 
 def _apply_rules(sequence: Column, max_gap: int) -> Column:
@@ -86,6 +110,7 @@ def _apply_rules(sequence: Column, max_gap: int) -> Column:
         F.lit([f"[{rule.license}]" for rule in RULES]).alias("license"),
     )
     rewritten = F.aggregate(rules, sequence, lambda rest, rule: F.regexp_replace(rest, rule.pattern, rule.license))
+    rewritten = F.regexp_replace(rewritten, r"<spdx\.([^>]+)>", "[$1]")
     return F.array_distinct(
         F.regexp_extract_all(F.when(sequence.contains("<"), rewritten).otherwise(""), F.lit(r"\[([^\]]+)\]"))
     )

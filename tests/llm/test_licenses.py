@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from starweave.llm.license_rules import CATEGORIES, RULES, SENTENCES
+from starweave.llm.license_rules import CATEGORIES, NOTICE_NAMES, RESERVED, RULES, SENTENCES
 from starweave.llm.licenses import scan_licenses
 from tests.llm.corpus import by_id, documents, ids_of, odd_rows, prose, with_clashing_columns
 
@@ -41,6 +43,21 @@ CASES = [
     ("This is not licensed under the MIT License.", []),
     ("A talk about the GNU General Public License, provided by MIT students.", []),
     ("Released under the MIT License\nLicensed under CC BY 4.0. Released under the MIT License.", ["MIT", "CC-BY-4.0"]),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"]),
+    ("# SPDX-License-Identifier: (MPL-2.0 OR EPL-2.0) AND BSL-1.0\nimport this", ["MPL-2.0", "EPL-2.0", "BSL-1.0"]),
+    ("/* SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note OR 0BSD */", ["GPL-2.0", "0BSD"]),
+    ("SPDX-License-Identifier: SSPL-1.0.\nSPDX-License-Identifier: LGPL-2.1-or-later", ["SSPL-1.0", "LGPL-2.1"]),
+    ("Dual licensed under the MIT and GPL licenses", ["MIT", "GPL"]),
+    ("Released under the MIT, BSD, and GPL Licenses.", ["MIT", "BSD", "GPL"]),
+    ("Licensed under the Apache License, Version 2.0 or the MIT license, at your option.", ["Apache-2.0", "MIT"]),
+    ("It is licensed under version 3 of the GNU General Public License", ["GPL-3.0"]),
+    ("Released under the MIT License and the author thanks you.", ["MIT"]),
+    (
+        "GNU Free Documentation License\n Version 1.3, 3 November 2008\n\n Copyright (C) 2008 Example, Inc.\n"
+        " Everyone is permitted to copy and distribute verbatim copies\n of this license document.",
+        ["GFDL-1.3"],
+    ),
+    ("The contents of this file are subject to the Mozilla Public License\nVersion 1.1. All Rights Reserved.", ["MPL-1.1"]),
 ]
 
 
@@ -65,8 +82,57 @@ def test_the_most_restrictive_licence_leads_and_the_earlier_one_wins_a_tie(spark
     assert (found[2].license, found[2].category) == ("Apache-2.0", "permissive")
 
 
+def test_a_permissive_licence_does_not_hide_the_others_of_its_notice(spark):
+    tags = ["MIT AND GPL-3.0-only", "MIT AND SSPL-1.0", "SSPL-1.0 AND MPL-2.0", "MIT OR CC0-1.0"]
+    found = by_id(scan_licenses(documents(spark, enumerate(f"SPDX-License-Identifier: {tag}" for tag in tags))))
+    assert [found[at].category for at in range(4)] == ["copyleft", "unknown", "weak-copyleft", "permissive"]
+
+
+def plain_licenses(sequence: list[str | None], max_gap: int = 3) -> list[str]:
+    """Try each rule at each place of a list of sentence identifiers, in which None is an unknown sentence."""
+
+    def end_of(sentences: tuple[str, ...], at: int) -> int | None:
+        for number, wanted in enumerate(sentences):
+            for _ in range(max_gap if number else 0):
+                at += sequence[at : at + 1] == [None]
+            if sequence[at : at + 1] != [wanted]:
+                return None
+            at += 1
+        return at
+
+    for rule in RULES:
+        for start in range(len(sequence)):
+            if end := end_of(rule.sentences, start):
+                sequence[start:end] = [rule]
+    found = list(dict.fromkeys(entry.license for entry in sequence if entry in RULES))
+    return [name for name in found if name != RESERVED or len(found) == 1]
+
+
+def test_random_sequences_of_sentences_equal_a_plain_matcher(spark):
+    draw = random.Random(9)
+    wordings = {name: form for name, form in SENTENCES.items() if "(" not in form} | {
+        None: prose(0, 5).removesuffix("."),
+        "bsd.endorsement": "No name may be used to endorse or promote products derived from this software",
+        "mit.condition": "The above copyright notice and this permission notice shall be included in all copies",
+        "notice.GPL-2.0": "Published under GPLv2",
+    }
+    stretches = [rule.sentences for rule in RULES if set(rule.sentences) <= wordings.keys()]
+    sequences = [
+        [
+            entry
+            for stretch in draw.choices(stretches[:5] * 3 + stretches, k=draw.randint(0, 3))
+            for name in stretch
+            for entry in [name] * draw.choice([0, 1, 1, 1, 1, 2]) + [None] * draw.choice([0, 0, 0, 1, 3, 4])
+        ]
+        for _ in range(400)
+    ]
+    texts = (" ".join(f"{wordings[name].capitalize()}." for name in sequence) for sequence in sequences)
+    found = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    assert [found[at].licenses for at in range(len(sequences))] == list(map(plain_licenses, sequences))
+
+
 def test_rules_name_only_known_sentences_and_categories():
-    assert {name for rule in RULES for name in rule.sentences} == set(SENTENCES)
+    assert {name for rule in RULES for name in rule.sentences} == {*SENTENCES, *NOTICE_NAMES}
     assert {rule.category for rule in RULES} == set(CATEGORIES)
 
 

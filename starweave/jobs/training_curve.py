@@ -26,7 +26,7 @@ def fit_resumably(training_set: TrainingSet, settings: AlsSettings, folder: str)
     fit_name = f"rank{settings.rank}-penalty{settings.penalty}-seed{settings.seed}-{int(checksum or 0) % 2**64:016x}"
     latest = {USER: training_set.start_vectors(settings)}
     history = []
-    with rating_layout(training_set.ratings) as layout:
+    with rating_layout(training_set.ratings, training_set.largest_degree) as layout:
         for number in range(1, settings.iterations + 1):
             for kind in (BUSINESS, USER):
                 step = Folder(spark, f"{folder}/{fit_name}/iteration-{number:04d}-{kind}")

@@ -11,6 +11,7 @@ Each iteration solves the businesses and then the users. Two solvers minimise th
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
@@ -20,13 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import uniform_hash
-from starweave.models.alternating import RatingLayout, rating_layout, solve_vectors
+from starweave.models.alternating import RatingLayout, least_squares, packed, rating_layout, solve_vectors, unpacked
 from starweave.models.factors import AlsSettings, FactorModel
 from starweave.operators.frames import union_all
-from starweave.operators.matrix import other_kind
 from starweave.operators.ranking import with_position
 from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, of_kind, usable_rows
-from starweave.workspace import RollingTable, concurrently, materialize
+from starweave.workspace import concurrently, materialize, scratch_scope
 
 JOINS, SPARK_ML = SOLVERS = ("joins", "spark_ml")
 SPARK_ML_BLOCKS = 4
@@ -58,18 +58,28 @@ class TrainingSet:
         return cls(dictionary, materialize(observations.drop(*PAIR)))
 
     @cached_property
-    def n_ratings(self) -> int:
-        return self.ratings.count()
+    def largest_degree(self) -> dict[str, int]:
+        """The most observations of any one user, and of any one business."""
+        found = dict(self.dictionary.groupBy("kind").agg(F.max("n_ratings")).collect())
+        return {kind: found.get(kind, 0) for kind in (USER, BUSINESS)}
 
     def fit(
-        self, settings: AlsSettings = AlsSettings(), solver: str = JOINS, blocks: int = SPARK_ML_BLOCKS
+        self,
+        settings: AlsSettings = AlsSettings(),
+        solver: str = JOINS,
+        blocks: int = SPARK_ML_BLOCKS,
+        path: str | None = None,
     ) -> FactorModel:
-        return self.fit_each([settings], solver, blocks)[0]
+        """Given a ``path``, the last half-step is written straight to a model there, which is then loaded."""
+        return self._fit([settings], solver, blocks, path)[0]
 
     def fit_each(
         self, all_settings: Sequence[AlsSettings], solver: str = JOINS, blocks: int = SPARK_ML_BLOCKS
     ) -> list[FactorModel]:
         """One model for each of the settings. The fits run side by side and share the cached ratings."""
+        return self._fit(all_settings, solver, blocks, path=None)
+
+    def _fit(self, all_settings: Sequence[AlsSettings], solver: str, blocks: int, path: str | None) -> list[FactorModel]:
         if solver not in SOLVERS:
             raise ValueError(f"solver must be one of {SOLVERS}, not {solver!r}")
         spark = self.ratings.sparkSession
@@ -77,15 +87,18 @@ class TrainingSet:
         def models(find_vectors: Callable[[AlsSettings], DataFrame]) -> list[FactorModel]:
             def fit_one(settings: AlsSettings) -> FactorModel:
                 factors = self.dictionary.drop("n_ratings").join(find_vectors(settings), ["kind", "idx"])
-                return FactorModel(materialize(factors.select("kind", "id", "idx", "n_ratings", "features")), settings)
+                factors = factors.select("kind", "id", "idx", "n_ratings", "features")
+                if path is None:
+                    return FactorModel(materialize(factors), settings)
+                return FactorModel(factors, settings).stored_at(path)
 
             return concurrently(spark, *[partial(fit_one, settings) for settings in all_settings])
 
-        if not self.n_ratings:
+        if not self.largest_degree[USER]:
             return models(lambda _: spark.createDataFrame([], VECTORS).limit(0))
         if solver == SPARK_ML:
             return models(partial(self._fit_with_spark_ml, blocks))
-        with rating_layout(self.ratings) as layout:
+        with rating_layout(self.ratings, self.largest_degree) as layout:
             return models(partial(self._fit_with_joins, layout))
 
     def start_vectors(self, settings: AlsSettings) -> DataFrame:
@@ -94,11 +107,11 @@ class TrainingSet:
         return users.select("kind", "idx", "n_ratings", start_vector("id", settings).alias("features"))
 
     def _fit_with_joins(self, layout: RatingLayout, settings: AlsSettings) -> DataFrame:
-        users, latest = self.start_vectors(settings), RollingTable()
-        for _ in range(settings.iterations - 1):
-            users = latest.replace(half_step(layout, USER, half_step(layout, BUSINESS, users, settings), settings))
-        businesses = latest.replace(half_step(layout, BUSINESS, users, settings))
-        return businesses.union(half_step(layout, USER, businesses, settings))
+        start = _as_values(self.start_vectors(settings), settings)
+        # An implicit half-step first sums over the other side's vectors, so each is a job of its own.
+        per_job = 1 if settings.implicit else None
+        businesses, users = layout.alternate(start, partial(_solving, settings), settings.iterations, per_job)
+        return _as_vectors(businesses, BUSINESS, settings).union(_as_vectors(users, USER, settings))
 
     def _fit_with_spark_ml(self, blocks: int, settings: AlsSettings) -> DataFrame:
         fitted = ALS(
@@ -117,14 +130,22 @@ class TrainingSet:
             fitted.itemFactors.selectExpr("bigint(id) AS business", "CAST(features AS array<double>)")
         )
         # Spark ML works in single precision, so its last half-step is repeated in double precision.
-        users = _solve(self.ratings.join(businesses, BUSINESS), USER, businesses, settings)
+        others = businesses if settings.implicit else None
+        users = solve_vectors(self.ratings.join(businesses, BUSINESS), USER, settings.rank, settings.penalty, others)
+        users = users.withColumnRenamed(USER, "idx").withColumn("kind", F.lit(USER))
         counts = self.dictionary.where(F.col("kind") == BUSINESS).drop("id")
         return users.unionByName(counts.join(businesses.withColumnRenamed(BUSINESS, "idx"), "idx"))
 
 
-def fit_als(observations: DataFrame, settings: AlsSettings = AlsSettings(), solver: str = JOINS) -> FactorModel:
-    """Fit a factor model to rows (user_id, business_id, stars). Each usable row is one observation."""
-    return TrainingSet.encode(observations).fit(settings, solver)
+def fit_als(
+    observations: DataFrame, settings: AlsSettings = AlsSettings(), solver: str = JOINS, path: str | None = None
+) -> FactorModel:
+    """Fit a factor model to rows (user_id, business_id, stars). Each usable row is one observation.
+
+    With a ``path``, the model replaces the one stored there, and the fit leaves no scratch table behind.
+    """
+    with nullcontext() if path is None else scratch_scope():
+        return TrainingSet.encode(observations).fit(settings, solver, path=path)
 
 
 def start_vector(identifier: str, settings: AlsSettings) -> Column:
@@ -135,11 +156,17 @@ def start_vector(identifier: str, settings: AlsSettings) -> Column:
 
 def half_step(layout: RatingLayout, kind: str, others: DataFrame, settings: AlsSettings) -> DataFrame:
     """The best vectors of one kind given the ``others``; both are (kind, idx, n_ratings, features)."""
-    other = other_kind(kind)
-    fixed = others.selectExpr(f"idx AS {other}", f"n_ratings AS {other}_degree", "features")
-    return _solve(layout.attach(other, fixed, settings.rank), kind, fixed, settings)
+    solved = layout.half_steps(_as_values(others, settings), [kind], partial(_solving, settings))
+    return _as_vectors(solved, kind, settings)
+
+
+def _solving(settings: AlsSettings, kind: str, others: DataFrame) -> list[str]:
+    return least_squares(kind, settings.rank, settings.penalty, others if settings.implicit else None)
+
+
+def _as_values(vectors: DataFrame, settings: AlsSettings) -> DataFrame:
+    return vectors.selectExpr("idx", "n_ratings", *unpacked(settings.rank))
 
 
-def _solve(observations: DataFrame, kind: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    solved = solve_vectors(observations, kind, settings.rank, settings.penalty, fixed if settings.implicit else None)
-    return solved.select(F.lit(kind).alias("kind"), F.col(kind).alias("idx"), "n_ratings", "features")
+def _as_vectors(values: DataFrame, kind: str, settings: AlsSettings) -> DataFrame:
+    return values.selectExpr(f"'{kind}' AS kind", "idx", "n_ratings", packed(settings.rank))

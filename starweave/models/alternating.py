@@ -1,78 +1,135 @@
 """The half-step that alternating fits share: hold one side's values fixed and solve for the other side's.
 
 A half-step is a join and an aggregation. Sums are formed before the shuffle and a hot id's ratings lie in
-many slices, so no task ever holds all ratings of one user or business.
+many slices, so no task ever holds all ratings of one user or business. Nothing is broadcast or collected, so
+many half-steps run as the stages of a single job.
+
+*Values* are a table (idx, n_ratings, ...) for the ids of one kind. A half-step is written as SQL pipe operators, and a
+job as one statement of them, which Spark analyses far more quickly than a frame for each operator.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators.matrix import other_kind
 from starweave.operators.ratings import BUSINESS, USER
-from starweave.operators.skew import LANE_ROWS, every_slice, slice_of, spread
-from starweave.workspace import concurrently
-
-# One side's values are broadcast while they take up no more than this many bytes.
-BROADCAST_BYTES = 32_000_000
+from starweave.operators.skew import LANE_ROWS, slice_of, spread, task_count
+from starweave.session import hand_over, side_session
+from starweave.workspace import RollingTable
+
+# The values are stored after this many half-steps, so a lost executor never costs more of them.
+STEPS_PER_JOB = 7
+
+_JOB_SETTINGS = {
+    # The layout has settled all sizes and hot keys. Planning the rest of a job anew after each stage only costs time.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.exchange.reuse": "false",
+    # The analyser takes a pass for each operator of a statement.
+    "spark.sql.analyzer.maxIterations": "10000",
+    # With these two, all half-steps of all fits share their generated classes.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# From a kind and the values that a job starts with to the operators that solve for that kind. They see each rating
+# (user, business, stars) beside the values of its other id.
+Solver = Callable[[str, DataFrame], list[str]]
 
 
 @dataclass(frozen=True)
 class RatingLayout:
-    """The ratings cached twice, partitioned and sorted by user and by business, so half-steps never move them."""
+    """The ratings cached twice, partitioned and sorted by user and by business, so half-steps never move them.
 
-    by_kind: dict[str, DataFrame]
-    keys: dict[str, list[str]]
-    n_ids: dict[str, int]
+    They are the views ``by_user`` and ``by_business`` of a ``session`` that serves only this layout.
+    """
 
-    def attach(self, kind: str, values: DataFrame, width: int) -> DataFrame:
-        """Join each rating to the ``values`` of its user or business: <kind>, <kind>_degree and ``width`` numbers."""
-        if self.n_ids[kind] * 8 * (width + 5) <= BROADCAST_BYTES:
-            # Ratings that lie together by the other kind are then summed where they are.
-            return self.by_kind[other_kind(kind)].join(F.broadcast(values), kind)
-        copies = values.withColumn("slice", every_slice(f"{kind}_degree", LANE_ROWS))
-        return self.by_kind[kind].join(copies.hint("merge"), self.keys[kind])
+    session: SparkSession
+    is_sliced: dict[str, bool]
+
+    def half_steps(self, values: DataFrame, kinds: Sequence[str], solver: Solver) -> DataFrame:
+        """The values after solving for each of ``kinds`` in turn, as a single job."""
+        operators = ["FROM {values}"]
+        for kind in kinds:
+            fixed = other_kind(kind)
+            join = f"JOIN by_{fixed} ON idx = `{fixed}`"
+            if self.is_sliced[fixed]:
+                slices = f"explode(sequence(0, (n_ratings - 1) div {LANE_ROWS}))"
+                join = f"SELECT *, {slices} AS copy |> {join} AND copy = slice"
+            operators += [join, *solver(kind, values)]
+        return self.session.sql(" |> ".join(operators), values=hand_over(values, self.session))
+
+    def alternate(
+        self, users: DataFrame, solver: Solver, iterations: int, per_job: int | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored values of the businesses and the lazy ones of the users, in the session of the starting ``users``."""
+        spark, values, latest = users.sparkSession, users, RollingTable()
+        for kinds in batched([BUSINESS, *[USER, BUSINESS] * (iterations - 1)], per_job or STEPS_PER_JOB):
+            values = latest.replace(self.half_steps(values, kinds, solver))
+        return hand_over(values, spark), hand_over(self.half_steps(values, [USER], solver), spark)
 
 
 @contextmanager
-def rating_layout(ratings: DataFrame) -> Iterator[RatingLayout]:
+def rating_layout(ratings: DataFrame, largest_degree: Mapping[str, int]) -> Iterator[RatingLayout]:
     """Lay out (user, business, stars, user_degree, business_degree) for as long as the block lasts."""
-    largest = ratings.agg(*[F.max(f"{kind}_degree").alias(kind) for kind in (USER, BUSINESS)]).first().asDict()
-    # If no id of a kind is cut into slices, Spark can tell that its sums need no shuffle.
-    keys = {kind: [kind, "slice"] if (degree or 0) > LANE_ROWS else [kind] for kind, degree in largest.items()}
+    width = {"spark.sql.shuffle.partitions": str(task_count(ratings))}
+    session = side_session(ratings.sparkSession, _JOB_SETTINGS | width)
+    ratings = hand_over(ratings, session)
+    # If no id of a kind is cut into slices, its values meet the ratings where they were solved.
+    is_sliced = {kind: degree > LANE_ROWS for kind, degree in largest_degree.items()}
 
     def laid_out(kind: str) -> DataFrame:
         lane = slice_of(other_kind(kind), f"{kind}_degree", LANE_ROWS)
-        sliced = ratings.select(USER, BUSINESS, "stars", lane.alias("slice"))
-        return spread(sliced, *keys[kind]).sortWithinPartitions(keys[kind]).persist()
+        lanes = {"slice": lane} if is_sliced[kind] else {}
+        rows = ratings.withColumns(lanes).select(USER, BUSINESS, "stars", *lanes)
+        return spread(rows, kind, *lanes).sortWithinPartitions(kind, *lanes)
 
-    cached = {kind: laid_out(kind) for kind in keys}
     try:
-        # Counting also fills the caches, and Spark makes use of a cache's partitioning only once it is filled.
-        counts = [rows.select(keys[kind]).distinct().count for kind, rows in cached.items()]
-        yield RatingLayout(cached, keys, dict(zip(cached, concurrently(ratings.sparkSession, *counts))))
+        for kind in is_sliced:
+            laid_out(kind).persist().createTempView(f"by_{kind}")
+        yield RatingLayout(session, is_sliced)
     finally:
-        for rows in cached.values():
-            rows.unpersist()
+        # This also frees the caches.
+        for kind in is_sliced:
+            session.catalog.dropTempView(f"by_{kind}")
 
 
 def solve_vectors(
     observations: DataFrame, key: str, rank: int, penalty: float, implicit_against: DataFrame | None = None
 ) -> DataFrame:
-    """(key, n_ratings, features): for each key the p that solves (VᵀV + penalty · n · I) p = Vᵀr.
+    """(key, n_ratings, features) by ``least_squares``, from rows and from ``implicit_against`` with ``features``."""
+    others = implicit_against.selectExpr(*unpacked(rank)) if implicit_against is not None else None
+    operators = [
+        f"FROM {{rows}} |> SELECT `{key}`, stars, {', '.join(unpacked(rank))}",
+        *least_squares(key, rank, penalty, others),
+        f"SELECT idx AS `{key}`, n_ratings, {packed(rank)}",
+    ]
+    return observations.sparkSession.sql(" |> ".join(operators), rows=observations)
+
+
+def unpacked(rank: int) -> list[str]:
+    """``features`` as the columns x0, x1, ..."""
+    return [f"coalesce(features[{i}], 0D) AS x{i}" for i in range(rank)]
 
-    The key's n rows give V through their ``features`` and r through their ``stars``. The system is positive
-    definite, so Gaussian elimination needs no pivoting and is written out as plain column arithmetic.
+
+def packed(rank: int) -> str:
+    return f"array({', '.join(f'x{i}' for i in range(rank))}) AS features"
+
+
+def least_squares(key: str, rank: int, penalty: float, implicit_against: DataFrame | None = None) -> list[str]:
+    """Operators that give (idx, n_ratings, x0, x1, ...): for each key the p that solves (VᵀV + penalty · n · I) p = Vᵀr.
+
+    The key's n rows give V through their x0, x1, ... and r through their ``stars``. The system is positive
+    definite, so Gauss-Jordan elimination needs no pivoting and is written out as plain column arithmetic.
 
     For implicit feedback (Hu et al., ICDM 2008), ``implicit_against`` holds all vectors of the other side.
     The rows then ask for 1 with weight 1 + ``stars``, and every other vector asks for 0 with weight 1.
     """
-    # Nothing here is ever null. Saying so with ifnull takes the null checks out of the generated code.
-    factors = [f"ifnull(features[{i}], 0D) AS x{i}" for i in range(rank)]
-
     # Column ``rank`` of the system is its right-hand side. By symmetry only the upper triangle is kept.
     cells = [(i, j) for i in range(rank) for j in range(i, rank + 1)]
     products = {(i, j): f"x{i} * x{j}" for i, j in cells if j < rank}
@@ -80,27 +137,21 @@ def solve_vectors(
         sums = {cell: f"sum({product})" for cell, product in products.items()}
         sums |= {(i, rank): f"sum(x{i} * stars)" for i in range(rank)}
     else:
-        totals = [f"sum({product})" for product in products.values()]
-        gram = dict(zip(products, implicit_against.selectExpr(*factors).selectExpr(*totals).first()))
+        totals = [f"coalesce(sum({product}), 0D)" for product in products.values()]
+        gram = dict(zip(products, implicit_against.selectExpr(*totals).first()))
         sums = {cell: f"sum({product} * stars) + {gram[cell]!r}D" for cell, product in products.items()}
-        sums |= {(i, rank): f"sum(x{i} * (1 + stars))" for i in range(rank)}
+        sums |= {(i, rank): f"sum(x{i} * (1D + stars))" for i in range(rank)}
     for i in range(rank):
-        sums[i, i] += f" + {float(penalty)!r}D * count(*)"
-    system = ", ".join(f"ifnull({sums[i, j]}, 0D) AS a{i}_{j}" for i, j in cells)
-    steps = [
-        f"SELECT {key}, {', '.join(factors)}, ifnull(stars, 0D) AS stars",
-        f"AGGREGATE count(*) AS n_ratings, {system} GROUP BY {key}",
-    ]
-    for pivot in range(rank - 1):
-        scale = f"ifnull(1 / a{pivot}_{pivot}, 0D)"
-        reduced = [
-            f"a{i}_{j} - a{pivot}_{i} * {scale} * a{pivot}_{j} AS a{i}_{j}" if i > pivot else f"a{i}_{j}"
-            for i, j in cells
-        ]
-        steps.append(f"SELECT {key}, n_ratings, {', '.join(reduced)}")
-    for i in reversed(range(rank)):
-        known = "".join(f" - a{i}_{j} * p{j}" for j in range(i + 1, rank))
-        steps.append(f"EXTEND ifnull((a{i}_{rank}{known}) / a{i}_{i}, 0D) AS p{i}")
-    steps.append(f"SELECT {key}, n_ratings, array({', '.join(f'p{i}' for i in range(rank))}) AS features")
-    # As one statement, the steps are analysed together, which is much quicker than a frame for each.
-    return observations.sparkSession.sql(" |> ".join(["FROM {rows}", *steps]), rows=observations)
+        sums[i, i] += f" + {float(penalty)!r}D * double(count(*))"
+    # Nothing here is ever null. Saying so takes the null checks out of the generated code.
+    system = ", ".join(f"coalesce({sums[i, j]}, 0D) AS a{i}_{j}" for i, j in cells)
+    operators = [f"AGGREGATE count(*) AS n_ratings, {system} GROUP BY `{key}` AS idx"]
+
+    def reduced(i: int, j: int, pivot: int) -> str:
+        ratio = f"coalesce(a{pivot}_{j} / a{pivot}_{pivot}, 0D)"
+        value = ratio if i == pivot else f"a{i}_{j} - a{min(i, pivot)}_{max(i, pivot)} * {ratio}"
+        return f"{value} AS x{i}" if pivot == rank - 1 else f"{value} AS a{i}_{j}"
+
+    for pivot in range(rank):
+        operators.append(f"SELECT idx, n_ratings, {', '.join(reduced(i, j, pivot) for i, j in cells if j > pivot)}")
+    return operators

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starweave.functions.numeric import denoised
 from starweave.models.alternating import rating_layout
-from starweave.operators.matrix import RatingMatrix, other_kind
+from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import BUSINESS, PAIR, USER
-from starweave.workspace import RollingTable, materialize
+from starweave.workspace import materialize
 
 
 def fit_biases(matrix: RatingMatrix, iterations: int = 10, damping: float = 5.0) -> tuple[DataFrame, DataFrame]:
@@ -17,21 +17,16 @@ def fit_biases(matrix: RatingMatrix, iterations: int = 10, damping: float = 5.0)
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    residual = F.col("stars") - matrix.mean_stars - F.col("bias")
-    with rating_layout(matrix.entries) as layout:
-
-        def refit(kind: str, others: DataFrame) -> DataFrame:
-            n = F.count("*")
-            ratings = layout.attach(other_kind(kind), others, width=1)
-            return ratings.groupBy(kind).agg(n.alias(f"{kind}_degree"), (F.sum(residual) / (n + damping)).alias("bias"))
-
-        users = matrix.users.select("user", "user_degree", F.lit(0.0).alias("bias"))
-        latest = RollingTable()
-        for _ in range(iterations - 1):
-            users = latest.replace(refit(USER, refit(BUSINESS, users)))
-        businesses = latest.replace(refit(BUSINESS, users))
-        users = materialize(refit(USER, businesses))
-    return users.selectExpr("user", "bias AS user_bias"), businesses.selectExpr("business", "bias AS business_bias")
+
+    def refit(kind: str, _: DataFrame) -> list[str]:
+        bias = f"sum(stars - {matrix.mean_stars!r}D - bias) / (count(*) + {float(damping)!r}D)"
+        return [f"AGGREGATE count(*) AS n_ratings, {bias} AS bias GROUP BY `{kind}` AS idx"]
+
+    unbiased = matrix.users.selectExpr("user AS idx", "user_degree AS n_ratings", "0D AS bias")
+    with rating_layout(matrix.entries, {kind: matrix.largest_degree(kind) for kind in (USER, BUSINESS)}) as layout:
+        businesses, users = layout.alternate(unbiased, refit, iterations)
+        users = materialize(users.selectExpr("idx AS user", "bias AS user_bias"))
+    return users, businesses.selectExpr("idx AS business", "bias AS business_bias")
 
 
 def predict_bias_baseline(

@@ -1,8 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -30,3 +31,25 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "starweave", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; ``settings`` take precedence over the recommended ones."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster whose ``settings`` differ from those of ``spark``, which is left as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def hand_over(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a frame of another session on the cluster. Nothing is computed."""
+    if frame.sparkSession is session:
+        return frame
+    view = f"handed_over_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)

@@ -268,8 +268,6 @@ def test_empty_tables_give_empty_models(query, result):
 @pytest.mark.parametrize(("solver", "rank"), [(SPARK_ML, 2), (JOINS, 1), (JOINS, 5)])
 def test_solvers_count_repeated_observations(spark, monkeypatch, solver, rank, implicit):
     monkeypatch.setattr(alternating, "LANE_ROWS", 5)
-    # Vectors of rank 1 are broadcast and those of rank 5 are not.
-    monkeypatch.setattr(alternating, "BROADCAST_BYTES", 1100)
     rows = [row for row in skewed_ratings(3, names("u", 12), names("b", 9)) if row[2] > 0]
     fitted = vectors_of(fit_als(frame(spark, rows), AlsSettings(rank, iterations=2, implicit=implicit), solver))
     everything = np.array(list(fitted["business"].values()))
@@ -280,6 +278,35 @@ def test_solvers_count_repeated_observations(spark, monkeypatch, solver, rank, i
         assert np.allclose(vector, np.linalg.solve(weighted, seen.T @ (1 + stars)) if implicit else ridge(seen, stars))
 
 
+@pytest.mark.parametrize(("lane_rows", "steps_per_job"), [(50_000, 7), (4, 3)])
+def test_every_half_step_equals_plain_alternating_least_squares(spark, monkeypatch, lane_rows, steps_per_job):
+    monkeypatch.setattr(alternating, "LANE_ROWS", lane_rows)
+    monkeypatch.setattr(alternating, "STEPS_PER_JOB", steps_per_job)
+    rows, settings = skewed_ratings(5, names("u", 12), names("b", 9)), AlsSettings(iterations=5)
+    users = frame(spark, rows).select("user_id", als.start_vector("user_id", settings))
+    expected = [dict(users.distinct().collect()), {}]
+    for side in [1, 0] * settings.iterations:
+        for name in {row[side] for row in rows}:
+            own = [row for row in rows if row[side] == name]
+            seen = np.array([expected[1 - side][row[1 - side]] for row in own])
+            expected[side][name] = ridge(seen, np.array([row[2] for row in own]))
+    fitted = vectors_of(fit_als(frame(spark, rows), settings))
+    for kind, vectors in zip(("user", "business"), expected):
+        assert all(np.allclose(fitted[kind][name], vector) for name, vector in vectors.items())
+
+
+def test_half_steps_shuffle_only_sums_and_leave_the_session_as_it_was(spark, capsys):
+    training_set, before = TrainingSet.encode(frame(spark, TINY_TRAIN)), spark.conf.getAll
+    start = training_set.start_vectors(AlsSettings()).selectExpr("idx", "n_ratings", *alternating.unpacked(3))
+    with alternating.rating_layout(training_set.ratings, training_set.largest_degree) as layout:
+        layout.half_steps(start, ["business", "user"] * 3, lambda kind, _: alternating.least_squares(kind, 3, 0.1)).explain()
+        cached = layout.session.table("by_user")
+        assert cached.storageLevel.useMemory
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and plan.count("ENSURE_REQUIREMENTS") == 1 + 6
+    assert spark.conf.getAll == before and not cached.storageLevel.useMemory
+
+
 @pytest.mark.parametrize("solver", [SPARK_ML, JOINS])
 def test_fit_ignores_row_order_and_partitioning(spark, solver):
     rows, settings = skewed_ratings(4, names("u", 12), names("b", 9)), AlsSettings(iterations=2)

@@ -51,6 +51,13 @@ class IndexLimits:
     cheap_visits: int = 500_000
     # The same for the charts of ``operators.crowds``, whose plan has many more steps.
     cheap_crowds: int = 5_000_000
+    # The holders in a block of a ``ProfileIndex``; by default at least 1024, and 4 for each one that is wanted.
+    block_size: int | None = None
+    # An ask that rarer tokens link to more holders than this is compared with all of them, without a chart.
+    most_links: int = LANE_ROWS
+
+    def block_for(self, k: int) -> int:
+        return self.block_size or max(1024, min(4 * k, LANE_ROWS))
 
 
 @dataclass(frozen=True)
@@ -249,16 +256,21 @@ class PackedIndex(HolderIndex):
         return (F.col("size_1") <= self.limits.short_vector) & (F.col("size_2") <= self.limits.short_vector)
 
 
-def cosine_within(max_overlap: int | None) -> Column:
+def cosine_within(max_overlap: float | None, nth: str = "nth") -> Column:
     """Aggregate: the cosine of value_1 and value_2 over the rows whose ``nth`` is within the limit."""
-    counts = F.lit(True) if max_overlap is None else F.col("nth") <= max_overlap
+    counts = F.lit(True) if max_overlap is None else F.col(nth) <= max_overlap
     return cosine_of(F.when(counts, F.col("value_1")), F.when(counts, F.col("value_2")))
 
 
-def nth_shared() -> Column:
-    """The place of a row's ``token`` among the tokens of its comparison, for rows that are ``in_lanes``."""
-    comparison = Window.partitionBy("entity_2", *ASK, "via_size", *LANE)
-    return F.row_number().over(comparison.orderBy(F.asc_nulls_last("token")))
+def nth_shared(among: Column | None = None) -> Column:
+    """The place of a row's ``token`` among the tokens of its comparison, for rows that are ``in_lanes``.
+
+    With a condition ``among``, only the rows that meet it are counted, and the others get null.
+    """
+    comparison = Window.partitionBy("entity_2", *ASK, "via_size", *LANE).orderBy(F.asc_nulls_last("token"))
+    if among is None:
+        return F.row_number().over(comparison)
+    return F.when(among, F.count_if(among).over(comparison.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
 def lane_finalists(scored: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:

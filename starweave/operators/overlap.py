@@ -6,6 +6,7 @@ so each function has its own exact way to keep the most common tokens out of tha
 """
 
 import math
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,7 +39,7 @@ def meet_on_tokens(left: DataFrame, right: DataFrame, condition: Column) -> Data
 
 
 def shared_entries(
-    pairs: DataFrame, vectors: DataFrame, one_longer_than: int = 0, keep_misses: bool = False
+    pairs: DataFrame, vectors: DataFrame, one_longer_than: int = 0, keep_misses: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Repeat each given pair for every token that both entities have, adding token, value_1 and value_2.
 
@@ -46,6 +47,7 @@ def shared_entries(
     the smaller of its sizes, and a hot entity is only ever reached through (entity, token), which is unique.
     Knowing that every pair has ``one_longer_than`` some size makes the table to look in smaller. With
     ``keep_misses``, the tokens that only the shorter vector has stay as well, with a null for the other value.
+    ``keep`` names further columns of the token to carry along.
     """
     first_is_short = F.col("size_1") <= F.col("size_2")
 
@@ -59,13 +61,14 @@ def shared_entries(
     )
     return (
         pairs.withColumns({"_short": pick("entity_1", "entity_2"), "_long": pick("entity_2", "entity_1")})
-        .join(entries.toDF("_short", "token", "_short_value"), "_short", how)
+        .join(vectors.select(*entries.columns, *keep).toDF("_short", "token", "_short_value", *keep), "_short", how)
         .join(long_entries.toDF("_long", "token", "_long_value"), ["_long", "token"], how)
         .select(
             *pairs.columns,
             "token",
             pick("_short_value", "_long_value").alias("value_1"),
             pick("_long_value", "_short_value").alias("value_2"),
+            *keep,
         )
     )
 

@@ -31,7 +31,8 @@ METHODS = {
     "broadcast with long vectors": IndexLimits(short_vector=5, cheap_visits=0),
     "packed": IndexLimits(broadcast_entries=0),
     "packed with long vectors": IndexLimits(broadcast_entries=0, short_vector=5, cheap_visits=0),
-    "charts": IndexLimits(short_vector=9, cheap_visits=0, cheap_crowds=0),
+    "charts": IndexLimits(short_vector=9, cheap_visits=0, cheap_crowds=0, most_links=9),
+    "charts of many blocks": IndexLimits(short_vector=9, cheap_visits=0, cheap_crowds=0, block_size=8),
 }
 SETTINGS = [(3, 2), (12, None)]
 
@@ -137,7 +138,8 @@ def test_busy_neighbours_are_shortlisted_without_changing_any_list(spark):
     matrix = RatingMatrix.build(frame(spark, rows))
     complete = rows_of(recommend_user_based(matrix, n=4, k=3, min_shared=2))
     assert any(business.startswith("rare") for _, business, *_ in complete)
-    assert_same_rows(recommend_user_based(matrix, n=4, k=3, min_shared=2, long_history=5), complete)
+    limits = IndexLimits(cheap_crowds=0, block_size=100, most_links=100)
+    assert_same_rows(recommend_user_based(matrix, n=4, k=3, min_shared=2, long_history=5, limits=limits), complete)
 
 
 def test_popular_lists_reach_past_a_long_history(spark, narrow_slices):

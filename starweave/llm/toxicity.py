@@ -3,13 +3,16 @@
 A sentence offends with a probability ``p`` that is logistic in the summed weights of its words and their stems,
 and 0 if none has a weight. A document is toxic unless all its sentences are harmless: ``1 - prod(1 - p)``, a
 noisy-or. A small leak per document explains the labels that no sentence does. One bad sentence thus condemns a
-text however long it is, and length alone never does. Weights are never negative, so padding an insult with
-friendly words doesn't hide it.
+text however long it is. Weights are never negative, so padding an insult with friendly words doesn't hide it.
+
+Enough faint suspicions would add up to a verdict against any long text. So a sentence counts towards its document only
+if it outweighs a floor: the heaviest sentence of the clean examples, but at most one that offends one time in ten.
 
 Repetition is no new evidence: a word counts once in its sentence, and a sentence once in its document. Otherwise
 junk that repeats a faintly suspicious word would outscore any insult.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -35,6 +38,7 @@ _MIN_LIFT = 4.0
 _EVIDENCE_BY_CHANCE = 9.0
 # The summed weight at which a sentence is as likely to offend as not.
 _EVEN_ODDS = 8.0
+_MAX_FLOOR = _EVEN_ODDS - math.log(9)
 # However many labels stay unexplained, a text without evidence must not look toxic.
 _MAX_LEAK = 0.1
 _STEPS = 300
@@ -100,11 +104,12 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``features`` are the sorted hashes of the words and stems that have a weight."""
+    """``features`` are the sorted hashes of the words and stems that have a weight. ``floor`` is a summed weight."""
 
     features: np.ndarray
     weights: np.ndarray
     leak: float
+    floor: float
 
     def score(self, docs: DataFrame, sentence_threshold: float = 0.3) -> DataFrame:
         """(doc_id, score, sentences) for every document, from its whole text alone.
@@ -125,12 +130,13 @@ class ToxicityModel:
         def judge(texts: list[bytes]) -> pa.StructArray:
             sentences = _Sentences(texts)
             holders, places = sentences.occurrences(self.features)
-            hazards = _hazard(np.bincount(holders, self.weights[places], sentences.count))
+            sums = np.bincount(holders, self.weights[places], sentences.count)
+            hazards, counts = _hazard(sums), sentences.is_new & (sums > self.floor)
             scores = -np.expm1(-hazards)
             bad = scores >= sentence_threshold
             spans = records(start=sentences.start[bad], end=sentences.end[bad], score=scores[bad])
             return records(
-                score=1 - np.exp(-self.leak - np.bincount(sentences.text, hazards * sentences.is_new, len(texts))),
+                score=1 - np.exp(-self.leak - np.bincount(sentences.text, hazards * counts, len(texts))),
                 sentences=lists(spans, sentences.text[bad], len(texts)),
             )
 
@@ -152,17 +158,20 @@ def fit_toxicity_model(
     smaller model of the strongest ones. A ridge ``penalty`` draws each weight towards what the feature's own counts
     suggest; without it, an insult that always comes with others would be explained away.
 
-    Null labels and null or empty texts are ignored, and equal texts with equal labels count once. Without a toxic
-    example, every text scores 0.
+    Null labels, labels without a document, and null or empty texts are ignored and use up none of the examples. Equal
+    texts with equal labels count once. Without a toxic example, every text scores 0.
     """
     with scratch_scope():
-        chosen = balanced_sample(materialize(document_labels(labels, label)), max_examples)
-        texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
+        usable = docs.select("doc_id", "text").where("text != ''")
+        labelled = document_labels(labels, label).join(usable.select("doc_id").distinct(), "doc_id")
+        texts = usable.join(F.broadcast(balanced_sample(materialize(labelled), max_examples)), "doc_id")
         copies = texts.withColumn("content", F.xxhash64("text")).groupBy("content", "label", "weight")
         examples = materialize(spread(copies.agg(F.first("text").alias("text")), "content"))
         features, suggested = _candidate_features(examples, max_features)
-        weights, leak = _fit_noisy_or(materialize(_bags(examples, features)), suggested, penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
+        bags = materialize(_bags(examples, features))
+        weights, leak = _fit_noisy_or(bags, suggested, penalty)
+        floor = min(_heaviest_sentence(bags.where("label = 0"), weights), _MAX_FLOOR)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak, floor)
 
 
 def _candidate_features(examples: DataFrame, max_features: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -228,10 +237,13 @@ class _Bags:
         opens = (np.diff(owners, prepend=-1) != 0) | (np.diff(offsets, prepend=-1) != 0)
         self._sentence, self._bag = np.cumsum(opens) - 1, owners[opens]
 
+    def sentence_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._sentence, weights[self._features])
+
     def gradient(self, parameters: np.ndarray) -> np.ndarray:
         """That of their labels' negative log-likelihood. ``parameters`` are the weights, then the log of the leak."""
         weights, leak = parameters[:-1], np.exp(parameters[-1])
-        sums = np.bincount(self._sentence, weights[self._features])
+        sums = self.sentence_sums(weights)
         toxic = -np.expm1(-leak - np.bincount(self._bag, _hazard(sums), len(self._labels)))
         pull = self._importance * (1 - self._labels / toxic)
         sentence_pull = pull[self._bag] / (1 + np.exp(_EVEN_ODDS - sums))
@@ -254,6 +266,16 @@ def _summed_gradient(bags: DataFrame, parameters: np.ndarray) -> np.ndarray:
     return gradient
 
 
+def _heaviest_sentence(bags: DataFrame, weights: np.ndarray) -> float:
+    """The largest summed weight among the bags' sentences, and a trifle more, as sums depend on their order."""
+
+    def heaviest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"weight": [float(_Bags(pa.table(batch)).sentence_sums(weights).max(initial=0))]})
+
+    return (bags.mapInArrow(heaviest, "weight double").agg(F.max("weight")).first()[0] or 0.0) * (1 + 1e-9)
+
+
 def _fit_noisy_or(bags: DataFrame, start: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """The weights near ``start`` and the leak that make the labels of the stored ``bags`` likeliest, by Adam steps."""
     size, lightest, toxic_share = bags.agg(

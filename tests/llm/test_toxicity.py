@@ -1,7 +1,9 @@
 import math
 import random
+import re
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from starweave.llm import toxicity
@@ -52,6 +54,44 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert found.score == pytest.approx(1 - math.exp(-model.leak) * math.prod(1 - p for _, _, p in found.sentences))
 
 
+def test_scores_equal_a_plain_scorer_that_works_on_strings(spark):
+    draw = random.Random(8)
+    texts = [prose(seed, 40).replace(". ", draw.choice([". ", "!\n", "? ", ", "])) * draw.randint(1, 2) for seed in range(60)]
+    texts = [text.replace(".", ". ") for text in texts]
+
+    def features_of(word: str) -> list[str]:
+        return [f"{word}$", *(word[:size] for size in range(3, min(len(word), 8) + 1))]
+
+    hashes = {}
+    for word in sorted(set(re.findall(r"\w+", " ".join(texts).lower())))[::9]:
+        hashes.update(zip(features_of(word), toxicity._Sentences([word.encode()])._features[0]))
+    weights = {name: draw.uniform(0, 0.9) for name in sorted(hashes, key=hashes.get)}
+    model = toxicity.ToxicityModel(np.array(sorted(hashes.values())), np.array(list(weights.values())), 0.02, floor=3.0)
+
+    def plain_score(text: str) -> float:
+        harmless = math.exp(-0.02)
+        for words in {tuple(sorted(re.findall(r"\w+", part))) for part in re.split(r"[.!?]\s|\n", text.lower())}:
+            total = sum(weights.get(name, 0) for word in set(words) for name in features_of(word))
+            harmless *= (1 + math.exp(-8)) / (1 + math.exp(total - 8)) if total > 3 else 1
+        return 1 - harmless
+
+    found = by_id(model.score(documents(spark, enumerate(texts))))
+    assert [found[at].score for at in range(len(texts))] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_faint_suspicions_do_not_add_up_in_a_million_clean_words(spark, model):
+    long = documents(spark, [(1, prose(2, 1_000_000))])
+    assert model.score(long).first().score < min(0.1, replace(model, floor=0).score(long).first().score / 2)
+
+
+def test_labels_without_a_document_use_up_no_examples(spark):
+    rows = list(map(example, range(400)))
+    strays = spark.range(1000, 41_000).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    docs = documents(spark, [row[:2] for row in rows]).union(strays.selectExpr("doc_id", "''").where("doc_id < 20000"))
+    diluted = fit_toxicity_model(docs, frame(spark, [row[::2] for row in rows], LABELS).union(strays), max_examples=600)
+    assert diluted.weights == pytest.approx(fit(spark, rows).weights)
+
+
 def test_repeating_a_mild_word_or_sentence_adds_no_evidence(spark, model):
     mild = replace(model, weights=model.weights / 3)
     texts = ["Ba grobnik.", "Ba" + " grobnik" * 200 + ".", "Ba grobnik.\n" * 200, "Ba grobnik. Lo grobnik."]

@@ -5,19 +5,25 @@ still fit, an open sequence takes the one whose demand points most along its rem
 short of room for loss thus prefers long prompts with short answers, and vice versa.
 """
 
+from collections import deque
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starweave.llm.tokenization import ID_BYTES
 from starweave.operators.skew import spread
 from starweave.workspace import materialize
 
+_PLACEMENT = ["sequence_id", "offset", "skipped", "kept"]
+# A sequence that is this full is not worth cutting a piece for.
+_FULL = 0.98
+
 
 @dataclass(frozen=True)
 class SequenceLimits:
@@ -70,7 +76,9 @@ def concatenated(parts: str) -> Column:
     return F.aggregate(parts, F.lit(b""), lambda joined, part: F.concat(joined, part))
 
 
-def pack(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), pool_size: int = 4096) -> DataFrame:
+def pack(
+    pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), pool_size: int = 4096, recut_up_to: int = 0
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the pieces that ``cut_examples`` made under the same limits.
 
     Only ``doc_id``, ``start``, ``length`` and ``loss_tokens`` are read. Other columns go through one shuffle, so
@@ -80,6 +88,10 @@ def pack(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), pool_size
     Pieces are dealt evenly to pools of about ``pool_size``, whatever their ids, and each pool is packed by itself.
     Repeated rows and null ids are pieces like any other. Of equally good pieces, the smallest id goes first.
     The dealing is stored, so a task that is run again gives the same sequences.
+
+    Short pieces use up the segments of a sequence long before its tokens. For a trainer that takes any power of two
+    as a length, such sequences can be cut to one and need no padding. This applies where no piece is longer than
+    ``recut_up_to`` and all ids bear loss, so instructions stay whole. ``ids`` and ``loss_mask`` are cut along.
     """
     stored = materialize(
         pieces.drop("sequence_id", "offset").select(
@@ -94,12 +106,46 @@ def pack(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), pool_size
         order = pc.sort_indices(fields, [(key, "ascending") for key in ("piece.doc_id", "piece.start", "serial")])
         length, loss = (fields[f"piece.{name}"].take(order).to_numpy() for name in ("length", "loss_tokens"))
         sequences, offsets = dot_product_packing(np.array([length, np.ones_like(length), loss]), capacity)
+        parts = np.array([np.arange(len(length)), sequences, offsets, np.zeros_like(length), length])
+        items, sequences, *places = _recut(parts, (length <= recut_up_to) & (loss == length), limits)
         ids = sequences * n_pools + pool["pool"][0].as_py()
-        return pa.table({"piece": pool["piece"].take(order), "sequence_id": ids, "offset": offsets})
+        return pa.table([pool["piece"].take(order.take(items)), ids, *places], ["piece", *_PLACEMENT])
 
-    schema = StructType([stored.schema["piece"]]).toNullable().add("sequence_id", "long").add("offset", "long")
+    schema = StructType([stored.schema["piece"], *(StructField(name, LongType()) for name in _PLACEMENT)]).toNullable()
     pools = spread(stored.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(n_pools))), "pool").groupBy("pool")
-    return pools.applyInArrow(pack_pool, schema).select("piece.*", "sequence_id", "offset")
+    skipped, kept = F.col("skipped").cast("int"), F.col("kept").cast("int")
+    of_part = {
+        "start": F.col("piece.start") + skipped,
+        "length": F.col("kept"),
+        "loss_tokens": F.least("piece.loss_tokens", kept),
+        "ids": F.substring("piece.ids", skipped * ID_BYTES + 1, kept * ID_BYTES),
+        "loss_mask": F.substring("piece.loss_mask", skipped + 1, kept),
+    }
+    fields = [of_part.get(name, F.col("piece")[name]).alias(name) for name in stored.schema["piece"].dataType.names]
+    return pools.applyInArrow(pack_pool, schema).select(*fields, "sequence_id", "offset")
+
+
+def _recut(parts: np.ndarray, may_cut: np.ndarray, limits: SequenceLimits) -> np.ndarray:
+    """End at a power of two each underfilled sequence of short pieces, and let what is cut off open the next of them.
+
+    ``parts`` has a column for each piece: its number, its sequence, its offset, and its ids ``skipped`` and ``kept``.
+    """
+    _, sequences, offsets, _, lengths = parts
+    is_short = (np.bincount(sequences, ~may_cut) == 0) & (np.bincount(sequences, lengths) < _FULL * limits.tokens)
+    in_order = parts[:, np.lexsort((offsets, sequences))]
+    waiting = deque(in_order[:, is_short[in_order[1]]][[0, 3, 4]].T.tolist())
+    placed, sequence = parts[:, ~is_short[sequences]].T.tolist(), sequences.max()
+    while waiting:
+        room = min(sum(kept for _, _, kept in islice(waiting, limits.segments)), limits.tokens, limits.loss_tokens)
+        sequence, offset, end = sequence + 1, 0, 1 << room.bit_length() - 1
+        while offset < end:
+            item, skipped, length = waiting.popleft()
+            kept = min(length, end - offset)
+            placed.append([item, sequence, offset, skipped, kept])
+            offset += kept
+            if kept < length:
+                waiting.appendleft([item, skipped + kept, length - kept])
+    return np.array(placed, np.int64).T
 
 
 def assemble_sequences(packed: DataFrame, pad_to: int = 0, pad_id: int = 0) -> DataFrame:

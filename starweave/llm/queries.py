@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder with the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Ready-made queries over the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
 
 The classifiers learn from a part of the documents, chosen by a checksum of the id, and score all of them.
 ``held_out`` marks the others, on which accuracy can be measured. A null id is neither learned from nor held out.
@@ -9,11 +9,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.llm.conversations import cut_conversations, tokenize_turns
 from starweave.llm.decontamination import Decontaminator
 from starweave.llm.language import fit_language_model
 from starweave.llm.licenses import scan_licenses
 from starweave.llm.line_dedup import remove_common_lines
-from starweave.llm.packing import cut_examples, pack
+from starweave.llm.packing import SequenceLimits, cut_examples, pack
 from starweave.llm.quality import document_statistics, fit_quality_model
 from starweave.llm.repetition import RepetitionRules
 from starweave.llm.sharding import SlotMaps, manifest
@@ -27,6 +28,8 @@ TOXICITY_THRESHOLD = 0.7
 QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+SHORT_PIECE = 64
+CONVERSATION_LIMITS = SequenceLimits(tokens=8192, segments=8, loss_tokens=6656)
 SHARDS = 24
 
 
@@ -102,6 +105,14 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each conversation lies in sequences that also limit their examples and the assistant's tokens."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    pieces = cut_conversations(tokenize_turns(turns, _tokenizer(tokenizer_dir), END_OF_DOCUMENT), CONVERSATION_LIMITS)
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask"), CONVERSATION_LIMITS)
+    return packed.withColumnsRenamed({"doc_id": "conv_id", "doc_tokens": "conv_tokens"})
+
+
 def sharded_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each document's place in 24 shards of near equal bytes. Given ``output`` again, the map there is rebalanced.
 
@@ -130,10 +141,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces, with a checksum in place of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_examples(tokenize_documents(docs, tokenizer, END_OF_DOCUMENT))
-    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask"))
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = cut_examples(tokenize_documents(docs, _tokenizer(tokenizer_dir), END_OF_DOCUMENT)).drop("loss_mask")
+    # Only a short piece can be cut again, so no other needs to take its ids through the shuffle.
+    slim = {"ids_crc32": F.crc32("ids"), "ids": F.when(F.col("length") <= SHORT_PIECE, F.col("ids"))}
+    packed = pack(pieces.withColumns(slim), recut_up_to=SHORT_PIECE)
+    checksum = F.coalesce(F.crc32("ids"), "ids_crc32").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def _tokenizer(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -1,7 +1,10 @@
+import math
 import os
 import random
+import zlib
 from collections import defaultdict
 from dataclasses import astuple
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -11,6 +14,7 @@ from tokenizers import Tokenizer
 
 from starweave.llm import tokenization
 from starweave.llm.packing import SequenceLimits, assemble_sequences, cut_examples, dot_product_packing, pack
+from starweave.llm.queries import packing_plan
 from starweave.llm.tokenization import tokenize_documents, tokenize_instructions
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -118,6 +122,42 @@ def test_an_open_sequence_takes_the_piece_that_matches_its_room():
         dot_product_packing(demands, np.array([5, 8, 8]))
 
 
+def plain_packing(demands: list[tuple], capacity: tuple) -> list[tuple[int, int]]:
+    """(bin, offset) for each demand, by trying every waiting one against the open bin in exact arithmetic."""
+    weights = [Fraction(sum(needs), limit**3) for needs, limit in zip(zip(*demands), capacity)]
+    places, current, room = {}, 0, capacity
+    while len(places) < len(demands):
+        fitting = [at for at, needs in enumerate(demands) if at not in places and all(map(int.__le__, needs, room))]
+        if fitting:
+            best = max(fitting, key=lambda at: sum(map(math.prod, zip(weights, demands[at], room))))
+            places[best], room = (current, capacity[0] - room[0]), tuple(map(int.__sub__, room, demands[best]))
+        else:
+            current, room = current + 1, capacity
+    return [places[at] for at in range(len(demands))]
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.tuples(st.integers(1, 64), st.just(1), st.integers(0, 32)), min_size=1, max_size=40))
+def test_placement_equals_a_plain_dot_product_packer(demands):
+    bins, offsets = dot_product_packing(np.array(demands).T, np.array([64, 4, 32]))
+    assert list(zip(bins, offsets)) == plain_packing(demands, (64, 4, 32))
+
+
+@pytest.mark.parametrize("words", [range(2, 9), [2]])
+def test_short_texts_end_their_sequences_at_powers_of_two(spark, tokenizer, words):
+    draw = random.Random(4)
+    rows = [(at, " ".join(draw.choices(["the", "of", "and"], k=draw.choice(words)))) for at in range(3000)]
+    pieces = packing_plan(documents(spark, rows)).collect()
+    sizes = [sum(piece.length for piece in members) for members in checked_sequences(pieces, SequenceLimits())]
+    assert sum(2048 - size for size in sizes if size.bit_count() > 1) < 0.05 * sum(sizes)
+    left = {doc_id: [*plain_ids(tokenizer, text), 1] for doc_id, text in rows}
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids = left[piece.doc_id]
+        assert (piece.start, piece.ids_crc32) == (piece.doc_tokens - len(ids), zlib.crc32(as_bytes(ids[: piece.length])))
+        del ids[: piece.length]
+    assert not any(left.values())
+
+
 def test_only_the_response_and_the_end_bear_loss(spark, tokenizer):
     # The exchange is made up for the test.
     rows = [(1, "What is two and two?", " Four."), (2, None, None)]

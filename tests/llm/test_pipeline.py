@@ -3,9 +3,9 @@ import pytest
 
 import corpus_pipeline
 from starweave.workspace import materialize
-from tests.llm.corpus import ids_of, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, ids_of, odd_rows, prose, with_clashing_columns
 from tests.llm.test_toxicity import example
-from tests.support import arrow_table
+from tests.support import arrow_table, rows_of
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -64,5 +64,11 @@ def test_every_kept_document_is_packed(stages):
     assert ids_of(piece for piece in stages["packing"] if piece.start == 0) == ids_of(stages["decontamination"])
 
 
+def test_a_text_with_nine_copies_stays_once_and_one_with_ten_is_boilerplate(spark):
+    docs = documents(spark, enumerate([prose(1)] * 9 + [prose(2)] * 10))
+    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, docs, ""))
+    assert rows_of(corpus_pipeline.drop_near_duplicates(spark, stripped, "")) == [(0, prose(1)), (9, "")]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []

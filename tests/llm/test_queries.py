@@ -93,6 +93,14 @@ def test_near_duplicates_equal_brute_force(spark, data_dir, texts):
     assert_same_rows(queries.near_duplicates(spark, data_dir).drop("component_size"), expected)
 
 
+def test_packed_conversations_meet_all_three_limits(spark, data_dir):
+    limits, pieces = queries.CONVERSATION_LIMITS, queries.packed_conversations(spark, data_dir).collect()
+    sequences = checked_sequences(pieces, limits)
+    losses = [sum(piece.loss_tokens for piece in members) for members in sequences]
+    assert 0.98 * limits.loss_tokens < max(losses) <= limits.loss_tokens and max(map(len, sequences)) == limits.segments
+    assert sum(piece.length for piece in pieces) == sum(piece.conv_tokens for piece in pieces if not piece.start)
+
+
 def test_packed_pieces_hold_the_tokenizers_ids_with_little_padding(spark, data_dir, texts):
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file()), queries.packed_documents(spark, data_dir).collect()
     expected = [

@@ -7,6 +7,9 @@ whatever further columns it has.
 Every row is a document and is read whole, even if its id is null or repeated. Null and empty texts pass the
 filters, but are near duplicates of each other, so one of them stays and is packed as a lone end token. Of repeated
 rows one stays too, and of other near duplicates the smallest id. No documents give no sequences.
+
+Lines are deduplicated before documents are. So a text with ten copies or more counts as boilerplate: all copies lose
+their lines and become empty texts, and nothing of it is packed.
 """
 
 from pyspark.sql import DataFrame, SparkSession

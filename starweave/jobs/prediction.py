@@ -2,6 +2,7 @@
 
 A job replaces three things under its output path: ``predictions`` (CSV), ``metrics`` (JSON) and
 ``quarantine`` (Parquet, the malformed lines). With ``strict``, a malformed line fails the job instead.
+Its scratch tables are removed when it ends, whether or not it succeeds.
 """
 
 import logging
@@ -16,8 +17,8 @@ from starweave.models.als import JOINS, TrainingSet
 from starweave.models.factors import AlsSettings
 from starweave.operators.evaluation import rmse, score
 from starweave.operators.matrix import RatingMatrix
-from starweave.sources.exports import PREDICTION_COLUMNS, write_predictions, write_record
-from starweave.workspace import concurrently, materialize, scratch_folder
+from starweave.sources.exports import PREDICTION_COLUMNS, read_predictions, write_predictions, write_record
+from starweave.workspace import concurrently, materialize, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ class PredictionRun:
         return self.predictions.withColumns({"n": F.lit(self.n).cast("long"), "rmse": F.lit(self.rmse).cast("double")})
 
 
+@scratch_scope()
 def run_user_based(
     spark: SparkSession,
     train_path: str,
@@ -50,6 +52,7 @@ def run_user_based(
     return _publish(model.predict(test), test, output)
 
 
+@scratch_scope()
 def run_item_based(
     spark: SparkSession,
     train_path: str,
@@ -70,6 +73,7 @@ def run_item_based(
     return _publish(model.predict(test), test, output)
 
 
+@scratch_scope()
 def run_als(
     spark: SparkSession,
     train_path: str,
@@ -101,4 +105,4 @@ def _publish(predictions: DataFrame, test: DataFrame, output: str, spaced_header
     )
     write_record(spark, metrics.asDict(), f"{output}/metrics")
     logger.info("RMSE %s over %d test ratings", metrics.rmse, metrics.n)
-    return PredictionRun(predictions, metrics.n, metrics.rmse)
+    return PredictionRun(read_predictions(spark, f"{output}/predictions", spaced_header), metrics.n, metrics.rmse)

@@ -22,16 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes is expected to vanish whatever the graph's shape, so even a long chain takes only a
     logarithmic number of ever smaller passes (after Bögeholz et al., ICDE 2020). A star takes one.
     """
-    edges = edges.toDF("a", "b")
-    merges = []
+    result = RollingTable()
+    with scratch_scope():
+        return result.replace(_contract(edges.toDF("a", "b")))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    merges, latest_step, latest_edges = [], RollingTable(), RollingTable()
     for seed in count():
         around = edges.select(F.stack(F.lit(4), "a", "b", "b", "a", "a", "a", "b", "b").alias("node", "near"))
         first = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
-        one_step = materialize(around.toDF("near", "component").groupBy("near").agg(first))
+        one_step = latest_step.replace(around.toDF("near", "component").groupBy("near").agg(first))
         merge = materialize(around.join(one_step, "near").groupBy("node").agg(first))
         merges.append(merge)
         merged = edges.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x != y")
-        edges = materialize(merged.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        edges = latest_edges.replace(merged.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
         if edges.isEmpty():
             break
     labels = merges.pop()
@@ -39,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return materialize(labels)
+    return labels
 
 
 def rating_islands(matrix: RatingMatrix) -> DataFrame:

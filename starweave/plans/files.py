@@ -12,21 +12,24 @@ from starweave.sources.archive import delivered_files
 from starweave.sources.delimited import validate_rating_lines
 from starweave.sources.exports import read_model_predictions, write_model_predictions
 from starweave.sources.tables import read_table
-from starweave.workspace import concurrently, output_folder
+from starweave.workspace import concurrently, output_folder, scratch_scope
 
 
+@scratch_scope()
 def user_based_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the test files' ratings from similar users, write them as CSV and return them with their RMSE."""
     output = output or output_folder(spark, "user_based")
     return run_user_based(spark, *_rating_files(spark, data_dir), output).as_frame()
 
 
+@scratch_scope()
 def item_based_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the test files' ratings from similar businesses, write them as CSV and return them with their RMSE."""
     output = output or output_folder(spark, "item_based")
     return run_item_based(spark, *_rating_files(spark, data_dir), output).as_frame()
 
 
+@scratch_scope()
 def als_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the test files' ratings from a factor model, write them as CSV and return them with their RMSE."""
     output = output or output_folder(spark, "als")

@@ -13,7 +13,7 @@ Each iteration solves the businesses and then the users. Two solvers minimise th
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import Self
 
 from pyspark.ml.recommendation import ALS
@@ -40,10 +40,12 @@ class TrainingSet:
 
     dictionary: (kind, id, idx, n_ratings)
     ratings: (user, business, stars, user_degree, business_degree)
+    largest_degree: for each kind, the most observations of any one id
     """
 
     dictionary: DataFrame
     ratings: DataFrame
+    largest_degree: dict[str, int]
 
     @classmethod
     def encode(cls, observations: DataFrame, also_number: DataFrame | None = None) -> Self:
@@ -51,17 +53,17 @@ class TrainingSet:
         observations = usable_rows(observations).select(*PAIR, "stars")
         rows = observations if also_number is None else union_all([observations, also_number.select(*PAIR)])
         counted = by_kind(rows, "stars").groupBy("kind", "id").agg(F.count("stars").alias("n_ratings"))
-        dictionary = materialize(with_position(counted, ["kind"], ["id"]).withColumnRenamed("position", "idx"))
+        numbered = with_position(counted, ["kind"], ["id"]).withColumnRenamed("position", "idx")
         for kind in (BUSINESS, USER):
-            side = of_kind(dictionary, kind, **{kind: "idx", f"{kind}_degree": "n_ratings"})
+            side = of_kind(numbered, kind, **{kind: "idx", f"{kind}_degree": "n_ratings"})
             observations = observations.join(side, f"{kind}_id")
-        return cls(dictionary, materialize(observations.drop(*PAIR)))
-
-    @cached_property
-    def largest_degree(self) -> dict[str, int]:
-        """The most observations of any one user, and of any one business."""
-        found = dict(self.dictionary.groupBy("kind").agg(F.max("n_ratings")).collect())
-        return {kind: found.get(kind, 0) for kind in (USER, BUSINESS)}
+        dictionary, ratings, largest = concurrently(
+            observations.sparkSession,
+            partial(materialize, numbered),
+            partial(materialize, observations.drop(*PAIR)),
+            numbered.groupBy("kind").agg(F.max("n_ratings")).collect,
+        )
+        return cls(dictionary, ratings, {USER: 0, BUSINESS: 0} | dict(largest))
 
     def fit(
         self,

@@ -4,13 +4,15 @@ A half-step is a join and an aggregation. Sums are formed before the shuffle and
 many slices, so no task ever holds all ratings of one user or business. Nothing is broadcast or collected, so
 many half-steps run as the stages of a single job.
 
-*Values* are a table (idx, n_ratings, ...) for the ids of one kind. A half-step is written as SQL pipe operators, and a
-job as one statement of them, which Spark analyses far more quickly than a frame for each operator.
+*Values* are a table (idx, n_ratings, ...) for the ids of one kind. A half-step is written as *operators*, SQL queries
+that each read ``FROM {}`` the one before. A job nests them in one statement, which Spark analyses far more quickly than
+a frame for each.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,9 @@ _JOB_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.exchange.reuse": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # Sums by id have too many keys for a small hash table in front of the large one.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # The analyser takes a pass for each operator of a statement.
     "spark.sql.analyzer.maxIterations": "10000",
     # With these two, all half-steps of all fits share their generated classes.
@@ -54,15 +59,15 @@ class RatingLayout:
 
     def half_steps(self, values: DataFrame, kinds: Sequence[str], solver: Solver) -> DataFrame:
         """The values after solving for each of ``kinds`` in turn, as a single job."""
-        operators = ["FROM {values}"]
+        operators = []
         for kind in kinds:
             fixed = other_kind(kind)
-            join = f"JOIN by_{fixed} ON idx = `{fixed}`"
+            join = f"SELECT * FROM {{}} JOIN by_{fixed} ON idx = `{fixed}`"
             if self.is_sliced[fixed]:
-                slices = f"explode(sequence(0, (n_ratings - 1) div {LANE_ROWS}))"
-                join = f"SELECT *, {slices} AS copy |> {join} AND copy = slice"
+                operators.append(f"SELECT *, explode(sequence(0, (n_ratings - 1) div {LANE_ROWS})) AS copy FROM {{}}")
+                join += " AND copy = slice"
             operators += [join, *solver(kind, values)]
-        return self.session.sql(" |> ".join(operators), values=hand_over(values, self.session))
+        return self.session.sql(_nested(operators), rows=hand_over(values, self.session))
 
     def alternate(
         self, users: DataFrame, solver: Solver, iterations: int, per_job: int | None = None
@@ -105,11 +110,15 @@ def solve_vectors(
     """(key, n_ratings, features) by ``least_squares``, from rows and from ``implicit_against`` with ``features``."""
     others = implicit_against.selectExpr(*unpacked(rank)) if implicit_against is not None else None
     operators = [
-        f"FROM {{rows}} |> SELECT `{key}`, stars, {', '.join(unpacked(rank))}",
+        f"SELECT `{key}`, stars, {', '.join(unpacked(rank))} FROM {{}}",
         *least_squares(key, rank, penalty, others),
-        f"SELECT idx AS `{key}`, n_ratings, {packed(rank)}",
+        f"SELECT idx AS `{key}`, n_ratings, {packed(rank)} FROM {{}}",
     ]
-    return observations.sparkSession.sql(" |> ".join(operators), rows=observations)
+    return observations.sparkSession.sql(_nested(operators), rows=observations)
+
+
+def _nested(operators: Sequence[str]) -> str:
+    return reduce(lambda source, operator: f"({operator.format(source)})", operators, "{rows}")
 
 
 def unpacked(rank: int) -> list[str]:
@@ -145,7 +154,7 @@ def least_squares(key: str, rank: int, penalty: float, implicit_against: DataFra
         sums[i, i] += f" + {float(penalty)!r}D * double(count(*))"
     # Nothing here is ever null. Saying so takes the null checks out of the generated code.
     system = ", ".join(f"coalesce({sums[i, j]}, 0D) AS a{i}_{j}" for i, j in cells)
-    operators = [f"AGGREGATE count(*) AS n_ratings, {system} GROUP BY `{key}` AS idx"]
+    operators = [f"SELECT `{key}` AS idx, count(*) AS n_ratings, {system} FROM {{}} GROUP BY `{key}`"]
 
     def reduced(i: int, j: int, pivot: int) -> str:
         ratio = f"coalesce(a{pivot}_{j} / a{pivot}_{pivot}, 0D)"
@@ -153,5 +162,6 @@ def least_squares(key: str, rank: int, penalty: float, implicit_against: DataFra
         return f"{value} AS x{i}" if pivot == rank - 1 else f"{value} AS a{i}_{j}"
 
     for pivot in range(rank):
-        operators.append(f"SELECT idx, n_ratings, {', '.join(reduced(i, j, pivot) for i, j in cells if j > pivot)}")
+        remaining = ", ".join(reduced(i, j, pivot) for i, j in cells if j > pivot)
+        operators.append(f"SELECT idx, n_ratings, {remaining} FROM {{}}")
     return operators

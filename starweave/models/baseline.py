@@ -20,7 +20,7 @@ def fit_biases(matrix: RatingMatrix, iterations: int = 10, damping: float = 5.0)
 
     def refit(kind: str, _: DataFrame) -> list[str]:
         bias = f"sum(stars - {matrix.mean_stars!r}D - bias) / (count(*) + {float(damping)!r}D)"
-        return [f"AGGREGATE count(*) AS n_ratings, {bias} AS bias GROUP BY `{kind}` AS idx"]
+        return [f"SELECT `{kind}` AS idx, count(*) AS n_ratings, {bias} AS bias FROM {{}} GROUP BY `{kind}`"]
 
     unbiased = matrix.users.selectExpr("user AS idx", "user_degree AS n_ratings", "0D AS bias")
     with rating_layout(matrix.entries, {kind: matrix.largest_degree(kind) for kind in (USER, BUSINESS)}) as layout:

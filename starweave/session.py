@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting wherever a finished shuffle shows that every partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Every sort and aggregation of every task starts by taking a whole page, which is up to 64 MB by default.
+    "spark.buffer.pageSize": "4m",
     # A prediction generates more classes than the default cache holds, and a stream needs them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Events count however late they come, so stream state is never evicted and must not live on the heap.

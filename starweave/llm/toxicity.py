@@ -13,7 +13,7 @@ junk that repeats a faintly suspicious word would outscore any insult.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.llm.descent import minimize
 from starweave.llm.text import Characters, is_letter_or_mark, lists, map_texts, records, runs, scramble
 from starweave.llm.training import balanced_sample, document_labels
 from starweave.operators.skew import spread
 from starweave.workspace import materialize, scratch_scope
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
-# Up to this many examples and hits in all are collected for the fit; with more, Spark sums each step's gradient.
+# Up to this many examples and hits in all are collected for the fit; with more, Spark sums each pass over them.
 COLLECTED_HITS = 2_000_000
 
 # A feature may get a weight if this many toxic examples have it, and at this many times the rate of the others.
@@ -40,9 +41,9 @@ _EVIDENCE_BY_CHANCE = 9.0
 _EVEN_ODDS = 8.0
 _MAX_FLOOR = _EVEN_ODDS - math.log(9)
 # However many labels stay unexplained, a text without evidence must not look toxic.
-_MAX_LEAK = 0.1
-_STEPS = 300
-_LEARNING_RATE = 0.15
+_MIN_LEAK, _MAX_LEAK = 1e-8, 0.1
+_TOLERANCE = 1e-6
+_MAX_PASSES = 300
 _VERDICT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
 
@@ -240,30 +241,42 @@ class _Bags:
     def sentence_sums(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self._sentence, weights[self._features])
 
-    def gradient(self, parameters: np.ndarray) -> np.ndarray:
-        """That of their labels' negative log-likelihood. ``parameters`` are the weights, then the log of the leak."""
+    def misfit(self, parameters: np.ndarray) -> np.ndarray:
+        """Their labels' negative log-likelihood, its gradient and its curvatures, in one array that adds up over bags.
+
+        ``parameters`` are the weights, then the log of the leak.
+        """
         weights, leak = parameters[:-1], np.exp(parameters[-1])
         sums = self.sentence_sums(weights)
-        toxic = -np.expm1(-leak - np.bincount(self._bag, _hazard(sums), len(self._labels)))
+        hazards = leak + np.bincount(self._bag, _hazard(sums), len(self._labels))
+        toxic, offends = -np.expm1(-hazards), 1 / (1 + np.exp(_EVEN_ODDS - sums))
+        loss = self._importance @ np.where(self._labels, -np.log(toxic), hazards)
+        # The first and the second derivative by a document's hazard.
         pull = self._importance * (1 - self._labels / toxic)
-        sentence_pull = pull[self._bag] / (1 + np.exp(_EVEN_ODDS - sums))
-        return np.append(np.bincount(self._features, sentence_pull[self._sentence], len(weights)), pull.sum() * leak)
+        bend = self._importance * self._labels * (1 - toxic) / toxic**2
+
+        def by_parameter(of_sentences: np.ndarray, of_leak: float) -> np.ndarray:
+            return np.append(np.bincount(self._features, of_sentences[self._sentence], len(weights)), of_leak)
+
+        slope = by_parameter(pull[self._bag] * offends, pull.sum() * leak)
+        curvature = by_parameter(
+            bend[self._bag] * offends**2 + np.maximum(pull, 0)[self._bag] * offends * (1 - offends),
+            bend.sum() * leak**2 + np.maximum(pull, 0).sum() * leak,
+        )
+        return np.concatenate([[loss], slope, curvature])
 
 
-def _summed_gradient(bags: DataFrame, parameters: np.ndarray) -> np.ndarray:
-    """``_Bags.gradient`` of any number of bags, of which a task holds one batch at a time."""
+def _summed_misfit(bags: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    """``_Bags.misfit`` of any number of bags, of which a task holds one batch at a time."""
+    size = 1 + 2 * len(parameters)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slope = np.zeros_like(parameters)
-        for batch in batches:
-            slope += _Bags(pa.table(batch)).gradient(parameters)
-        places = np.flatnonzero(slope)
-        yield pa.record_batch({"place": places, "slope": slope[places]})
+        total = sum((_Bags(pa.table(batch)).misfit(parameters) for batch in batches), np.zeros(size))
+        places = np.flatnonzero(total)
+        yield pa.record_batch({"place": places, "amount": total[places]})
 
-    sums = bags.mapInArrow(add_up, "place long, slope double").groupBy("place").sum("slope").toArrow()
-    gradient = np.zeros_like(parameters)
-    gradient[sums[0].to_numpy()] = sums[1].to_numpy()
-    return gradient
+    sums = bags.mapInArrow(add_up, "place long, amount double").groupBy("place").sum("amount").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 
 def _heaviest_sentence(bags: DataFrame, weights: np.ndarray) -> float:
@@ -277,7 +290,7 @@ def _heaviest_sentence(bags: DataFrame, weights: np.ndarray) -> float:
 
 
 def _fit_noisy_or(bags: DataFrame, start: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights near ``start`` and the leak that make the labels of the stored ``bags`` likeliest, by Adam steps."""
+    """The weights near ``start`` and the leak that make the labels of the stored ``bags`` likeliest."""
     size, lightest, toxic_share = bags.agg(
         F.sum(F.size("hits") + 1), F.min("weight"), F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
     ).first()
@@ -285,21 +298,19 @@ def _fit_noisy_or(bags: DataFrame, start: np.ndarray, penalty: float) -> tuple[n
         return np.zeros_like(start), 0.0
     bags = bags.withColumn("weight", F.col("weight") / lightest)
     if size <= COLLECTED_HITS:
-        gradient = _Bags(bags.toArrow().sort_by([("content", "ascending"), ("label", "ascending")])).gradient
+        misfit = _Bags(bags.toArrow().sort_by([("content", "ascending"), ("label", "ascending")])).misfit
     else:
-        # Every step is a job of its own, so it should take a single wave of tasks.
-        gradient = partial(_summed_gradient, bags.coalesce(bags.sparkSession.sparkContext.defaultParallelism))
-
-    parameters = np.append(start, np.log(toxic_share / 10))
-    weights, momentum, scale = parameters[:-1], np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, _STEPS + 1):
-        slope = gradient(parameters)
-        slope[:-1] += penalty * (weights - start)
-        momentum, scale = 0.9 * momentum + 0.1 * slope, 0.9 * scale + 0.1 * slope**2
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.9**step)) + 1e-8)
-        parameters -= _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * direction
-        np.maximum(weights, 0, out=weights)
-    return weights, min(float(np.exp(parameters[-1])), _MAX_LEAK)
+        # Every pass is a job of its own, so it should take a single wave of tasks.
+        misfit = partial(_summed_misfit, bags.coalesce(bags.sparkSession.sparkContext.defaultParallelism))
+
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        (loss,), slope, curvature = np.split(misfit(parameters), [1, 1 + len(parameters)])
+        away = np.append(parameters[:-1] - start, 0)
+        return loss + penalty * away @ away / 2, slope + penalty * away, curvature + max(penalty, _TOLERANCE)
+
+    lowest = np.append(np.zeros_like(start), np.log(_MIN_LEAK))
+    best = minimize(objective, np.append(start, np.log(toxic_share / 10 + _MIN_LEAK)), lowest, _TOLERANCE, _MAX_PASSES)
+    return best[:-1], min(float(np.exp(best[-1])), _MAX_LEAK)
 
 
 def _hazard(sums: np.ndarray) -> np.ndarray:

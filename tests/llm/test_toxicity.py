@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from starweave.llm import toxicity
+from starweave.llm.descent import minimize
 from starweave.llm.toxicity import fit_toxicity_model
 from starweave.llm.training import document_labels
 from tests.llm.corpus import by_id, documents, ids_of, odd_rows, prose, with_clashing_columns
@@ -56,8 +57,8 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
 
 def test_scores_equal_a_plain_scorer_that_works_on_strings(spark):
     draw = random.Random(8)
-    texts = [prose(seed, 40).replace(". ", draw.choice([". ", "!\n", "? ", ", "])) * draw.randint(1, 2) for seed in range(60)]
-    texts = [text.replace(".", ". ") for text in texts]
+    texts = [prose(seed, 40).replace(". ", draw.choice([". ", "!\n", "? ", ", "])) for seed in range(60)]
+    texts = [f"{text} " * draw.randint(1, 2) for text in texts]
 
     def features_of(word: str) -> list[str]:
         return [f"{word}$", *(word[:size] for size in range(3, min(len(word), 8) + 1))]
@@ -123,9 +124,7 @@ def test_every_word_of_a_large_toxic_vocabulary_gets_a_weight(spark):
     assert sum(sentence.score > 0 for sentence in found.sentences) == len(words)
 
 
-def test_gradients_summed_by_spark_give_the_same_model(spark, monkeypatch):
-    # Each step is a Spark job, and a few are enough to compare the two ways.
-    monkeypatch.setattr(toxicity, "_STEPS", 8)
+def test_passes_summed_by_spark_converge_to_the_same_model(spark, monkeypatch):
     rows = list(map(example, range(400)))
     collected = fit(spark, rows, max_examples=300)
     monkeypatch.setattr(toxicity, "COLLECTED_HITS", 0)
@@ -134,6 +133,19 @@ def test_gradients_summed_by_spark_give_the_same_model(spark, monkeypatch):
     assert [*summed.weights, summed.leak] == pytest.approx([*collected.weights, collected.leak])
 
 
+def test_the_descent_meets_the_conditions_of_a_bounded_minimum_in_few_passes():
+    draw, passes = np.random.default_rng(1), []
+    matrix, target = draw.normal(size=(80, 30)) * draw.uniform(0.3, 30, 30), draw.normal(size=80)
+
+    def objective(point: np.ndarray) -> tuple:
+        passes.append(miss := matrix @ point - target)
+        return miss @ miss / 2, matrix.T @ miss, (matrix**2).sum(axis=0)
+
+    best = minimize(objective, np.ones(30), np.zeros(30), tolerance=1e-12, max_passes=300)
+    slope = objective(best)[1]
+    assert np.abs(slope[best > 0]).max() < 0.01 < slope[best == 0].min() and len(passes) < 60
+
+
 def test_odd_rows_are_harmless_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (None, "Grobnik."), (-4, "Ba snarfwit.")]))
     scores = model.score(docs).collect()

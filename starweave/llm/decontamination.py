@@ -26,11 +26,11 @@ from starweave.operators.skew import spread
 from starweave.workspace import materialize
 
 _FILTER_BITS_PER_WINDOW = 256
-_MAX_FILTER_BITS = 1 << 29
+_MAX_FILTER_BITS = _MAX_VOCABULARY_BITS = 1 << 29
 _FILTER_SHIFTS = (0, 11, 23, 35)
 _WINDOWS = (
     "struct<n_tokens: long, windows: array<struct<"
-    "hash: long, place: long, size: long, start: long, end: long, slots: array<long>>>>"
+    "hash: long, place: long, size: long, width: long, start: long, end: long, slots: array<long>>>>"
 )
 
 
@@ -83,15 +83,16 @@ class Decontaminator:
         """Each document's key and id, the ``start`` and ``end`` of its windows, ``n_items`` and the ``best`` match."""
         item_windows = self._item_windows()
         window, min_literals = self.window, self.min_literals
-        counts = dict(item_windows.groupBy(F.least("size", F.lit(window))).count().collect())
+        counts = dict(item_windows.groupBy("width").count().collect())
         sizes, n_windows = sorted(counts) or [window], sum(counts.values())
-        bloom = _BloomFilter(item_windows, n_windows)
+        bloom, vocabulary = _BloomFilter(item_windows, n_windows, _MAX_FILTER_BITS), self._vocabulary()
         # An item's length bears on its verdict only if fewer than ``min_tokens`` can cover enough of it.
         telling_length = F.when(F.col("n_tokens") * self.min_coverage <= self.min_tokens, F.col("n_tokens"))
         index = FramedIndex.fold(item_windows, n_windows, telling_length.otherwise(0))
 
         def probe(texts: list[bytes]) -> pa.StructArray:
-            return _windows(texts, sizes, window, min_literals, lambda hashes, *_: bloom.may_hold(hashes))
+            tokens = Templates(texts, vocabulary.may_hold)
+            return _windows(tokens, sizes, window, min_literals, lambda hashes, *_: bloom.may_hold(hashes))
 
         windows = map_texts(F.col("text"), probe, _WINDOWS)["windows"]
         scanned = docs.select(*row_key(), "doc_id", windows.alias("windows"))
@@ -112,10 +113,13 @@ class Decontaminator:
         window, min_literals = self.window, self.min_literals
 
         def index(texts: list[bytes]) -> pa.StructArray:
-            sizes = range(1, window + 1)
-            return _windows(
-                texts, sizes, window, min_literals, lambda _, size, lengths: np.minimum(lengths, window) == size
-            )
+            tokens = Templates(texts)
+
+            def is_widest(_, size: int, firsts: np.ndarray, is_template: np.ndarray) -> np.ndarray:
+                owners = tokens.text[firsts]
+                return np.minimum(np.where(is_template, tokens.sizes[owners], tokens.words[owners]), window) == size
+
+            return _windows(tokens, range(1, window + 1), window, min_literals, is_widest)
 
         items = self.benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
         scanned = items.select(
@@ -124,6 +128,17 @@ class Decontaminator:
         windows = scanned.select("item", "item_id", "scan.n_tokens", F.inline("scan.windows"))
         return materialize(windows.drop("start", "end"))
 
+    def _vocabulary(self) -> "_BloomFilter":
+        """The words that the items have outside their slots. Of millions of other words, one may pass as well."""
+
+        def literals(texts: list[bytes]) -> pa.ListArray:
+            tokens = Templates(texts)
+            return lists(tokens.literal.view(np.int64), tokens.text, len(texts))
+
+        hashes = self.benchmark.select(map_texts(F.col("text"), literals, "array<long>").alias("hashes"))
+        distinct = materialize(hashes.select(F.explode("hashes").alias("hash")).distinct())
+        return _BloomFilter(distinct, distinct.count(), _MAX_VOCABULARY_BITS)
+
     def _matches(self, hits: DataFrame) -> DataFrame:
         """(excerpt, frame, member, match), with the numbers of the ``first`` and ``last`` window in the match.
 
@@ -131,11 +146,11 @@ class Decontaminator:
         """
 
         def extent(counts: Column) -> Column:
-            place, size, number = F.col("item_place"), F.col("size"), F.col("number")
+            place, size, number = F.col("item_place"), F.col("item_size"), F.col("number")
             spans = F.collect_set(F.when(counts, F.struct(place.alias("first"), (place + size - 1).alias("last"))))
             tokens = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))
             # Windows differ in size, so the one that starts last need not end last.
-            reach = F.struct((F.col("place") + size).alias("end"), number)
+            reach = F.struct((F.col("place") + F.col("size")).alias("end"), number)
             return F.struct(
                 F.array_distinct(tokens).alias("tokens"),
                 F.min(F.when(counts, number)).alias("first"),
@@ -186,8 +201,8 @@ def _excerpt(windows: Column) -> Column:
 class _BloomFilter:
     """Four bits for each ``hash`` of a table, each named by another stretch of it. Spark combines them into words."""
 
-    def __init__(self, table: DataFrame, n_rows: int):
-        n_bits = min(1 << (_FILTER_BITS_PER_WINDOW * max(n_rows, 1)).bit_length(), _MAX_FILTER_BITS)
+    def __init__(self, table: DataFrame, n_rows: int, max_bits: int):
+        n_bits = min(1 << (_FILTER_BITS_PER_WINDOW * max(n_rows, 1)).bit_length(), max_bits)
         stretches = F.array(*(F.shiftright("hash", shift).bitwiseAND(n_bits - 1) for shift in _FILTER_SHIFTS))
         bits = table.select(F.explode(stretches).alias("bit"))
         words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow()
@@ -205,18 +220,18 @@ class _BloomFilter:
 
 
 def _windows(
-    texts: list[bytes], sizes: Iterable[int], window: int, min_literals: int, wanted: Callable
+    tokens: Templates, sizes: Iterable[int], window: int, min_literals: int, wanted: Callable
 ) -> pa.StructArray:
-    """The windows of each text that ``wanted(hashes, size, token counts of their texts)`` marks, in text order.
+    """The windows of each text that ``wanted(hashes, size, first tokens, is_template)`` marks, in text order.
 
     Consistency depends only on which slots are equal. So ``slots`` holds no values, but for each slot the place
     of the first one with its value in these windows. Sizes below ``window`` are whole items, and never extended.
+    ``width`` is the size that a window was made for, and ``size`` the number of tokens that it stands for.
     """
-    tokens = Templates(texts)
     parts, openings = [], []
     for size in sizes:
         firsts, lengths, hashes, is_template = tokens.windows(size, min_literals, extend=size == window)
-        chosen = np.flatnonzero(wanted(hashes, size, tokens.sizes[tokens.text[firsts]]))
+        chosen = np.flatnonzero(wanted(hashes, size, firsts, is_template))
         firsts, lengths = firsts[chosen], lengths[chosen]
         holders = np.repeat(np.arange(len(firsts)), lengths)
         covered = np.arange(len(holders)) + (firsts + lengths - np.cumsum(lengths))[holders]
@@ -230,6 +245,7 @@ def _windows(
                 hash=hashes[chosen],
                 place=tokens.place[firsts],
                 size=lengths,
+                width=np.full(len(firsts), size),
                 start=tokens.start[firsts],
                 end=tokens.end[firsts + lengths - 1],
                 slots=lists(tokens.place[slots[earliest]][same], holders, len(firsts)),
@@ -237,5 +253,5 @@ def _windows(
         )
     openings = np.concatenate(openings)
     in_order = np.argsort(openings, kind="stable")
-    windows = lists(pa.concat_arrays(parts).take(in_order), tokens.text[openings[in_order]], len(texts))
+    windows = lists(pa.concat_arrays(parts).take(in_order), tokens.text[openings[in_order]], len(tokens.sizes))
     return records(n_tokens=tokens.sizes, windows=windows)

@@ -23,7 +23,7 @@ BROADCAST_WINDOWS = 500_000
 
 @dataclass(frozen=True)
 class FramedIndex:
-    """``windows``: (hash, size, item_place, item_slots, frame, member), with a null member for those of a frame.
+    """``windows``: (hash, item_size, item_place, item_slots, frame, member), with a null member for those of a frame.
     ``members``: (frame, member, n_members, item_id, n_tokens), numbered from 0 in the order of their ids.
     """
 
@@ -59,7 +59,8 @@ class FramedIndex:
         folded = items.select("frame", "member", F.inline("own")).unionByName(
             items.where("member = 0").select("frame", F.inline("shared")), allowMissingColumns=True
         )
-        tables = materialize(folded.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})), members
+        folded = folded.withColumnsRenamed({name: f"item_{name}" for name in ("size", "place", "slots")})
+        tables = materialize(folded), members
         return cls(*(map(F.broadcast, tables) if n_windows <= BROADCAST_WINDOWS else tables))
 
     def hits(self, candidates: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ class FramedIndex:
 
         A member gets the hits of its frame only in an excerpt that has one of its own windows too.
         """
-        hits = candidates.join(self.windows, ["hash", "size"])
+        hits = candidates.join(self.windows, "hash")
         met = hits.where("member IS NOT NULL").select("excerpt", "frame", "member").distinct()
         inherited = met.join(hits.where("member IS NULL").drop("member").hint("merge"), ["excerpt", "frame"])
         return hits.unionByName(inherited)

@@ -2,10 +2,13 @@
 
 "Ana walks 3 km" and "Bo walks 12.5 miles" both become ``<name> walks <number> <unit>``. Case, punctuation and
 white space are ignored otherwise. Tokens are represented by 64-bit hashes.
+
+A value of several *words*, such as "Ann Lee" or "twenty-five", is a single token. A name is known by its capital. In a
+sentence without any capital, it is known instead by not being among the words that are searched for.
 """
 
 import unicodedata
-from functools import cached_property
+from collections.abc import Callable
 
 import numpy as np
 
@@ -32,6 +35,8 @@ OPENERS = """
 
 # What ends a line, a sentence or a label such as "Question:".
 SENTENCE_ENDS = "\n.!?:。！？："
+# Any longer row of names is a heading or a list.
+WORDS_PER_SLOT = 4
 
 _LETTER, _DIGIT, _SINGLE = 1, 2, 3
 _NUMBER, _UNIT, _NAME = scramble(np.arange(1, 4, dtype=np.uint64))
@@ -70,10 +75,11 @@ class Templates:
     """The tokens of some texts, in one sequence.
 
     ``text`` is the index of each token's text and ``place`` its number there. ``start`` and ``end`` locate it in
-    code points. ``slot`` is the hash of a slot's value, and 0 for other tokens.
+    code points. ``slot`` is the hash of a slot's value, and 0 for other tokens, whose own hash is their ``literal``.
+    ``is_sought`` marks the hashes of the literals that are searched for; without it, every name needs a capital.
     """
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], is_sought: Callable[[np.ndarray], np.ndarray] | None = None):
         characters = Characters(texts)
         kinds = characters.map(_kind, np.uint8)
         between_digits = np.flatnonzero((kinds[:-2] == _DIGIT) & (kinds[2:] == _DIGIT)) + 1
@@ -90,45 +96,57 @@ class Templates:
         canonical[_UNITS.holds(values)] = _UNIT
         canonical[(kinds[starts] == _DIGIT) | _NUMBER_WORDS.holds(values)] = _NUMBER
 
-        self.text = characters.text_at(starts)
+        breaks = np.flatnonzero(characters.map(SENTENCE_ENDS.__contains__) & (kinds == 0))
+        self._opens_sentence = np.zeros(len(starts) + 1, bool)
+        self._opens_sentence[np.append(0, np.searchsorted(starts, breaks))] = True
+        if is_sought:
+            bounds = np.flatnonzero(self._opens_sentence)
+            is_uncased = np.repeat(~np.logical_or.reduceat(capital[starts], bounds[:-1]), np.diff(bounds))
+            doubtful = np.flatnonzero(is_uncased & (canonical == values) & (kinds[starts] == _LETTER))
+            canonical[doubtful[~is_sought(values[doubtful].view(np.int64))]] = _NAME
+
+        continues = _continues_a_slot(characters.codes, starts, ends, canonical) & (kinds[starts] == _LETTER)
+        heads = np.flatnonzero(~_in_short_runs(continues, WORDS_PER_SLOT - 1))
+        n_words = np.diff(heads, append=len(starts))
+        self._token_of_word = np.repeat(np.arange(len(heads)), n_words)
+        self._text_of_word, self._verbatim = characters.text_at(starts), SpanHashes(values)
+        self.words = np.bincount(self._text_of_word, minlength=len(texts))
+
+        self.text = self._text_of_word[heads]
         self.sizes = np.bincount(self.text, minlength=len(texts))
-        self.place = np.arange(len(starts)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.place = np.arange(len(heads)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         origins = np.repeat(characters.bounds[:-1], self.sizes)
-        self.start, self.end = starts - origins, ends - origins
-        self.slot = values * (canonical != values)
-        self._is_literal = canonical == values
+        self.start, self.end = starts[heads] - origins, ends[heads + n_words - 1] - origins
+        self._is_literal = (canonical == values)[heads]
+        self.literal, self.slot = values[heads] * self._is_literal, np.zeros(len(heads), np.uint64)
+        slots = np.flatnonzero(~self._is_literal)
+        self.slot[slots] = self._verbatim(heads[slots], heads[slots] + n_words[slots])
         self._literals_before = np.append(0, np.cumsum(self._is_literal))
-        self._verbatim, self._canonical = SpanHashes(values), SpanHashes(canonical)
-        self._characters, self._spans = characters, (starts, ends)
-
-    @cached_property
-    def _opens_sentence(self) -> np.ndarray:
-        """For each token, and for the place behind the last one."""
-        ends_before = np.append(0, np.cumsum(self._characters.map(SENTENCE_ENDS.__contains__)))
-        starts, ends = self._spans
-        return np.append(ends_before[starts], ends_before[-1]) > np.append(-1, ends_before[ends])
+        self._canonical = SpanHashes(canonical[heads])
 
     def windows(self, size: int, min_literals: int, extend: bool) -> tuple[np.ndarray, ...]:
-        """(first token, number of tokens, hash, is_template) of all runs of ``size`` tokens within a text.
+        """(first token, number of tokens, hash, is_template) of the runs within a text.
 
-        Each run is hashed as it stands. One with a slot is hashed as a template too. A template needs
-        ``min_literals`` other tokens, or any list of names or numbers would match it; with ``extend``, a run that
+        Each run of ``size`` words is hashed as it stands, and each of ``size`` tokens with a slot as a template. That
+        needs ``min_literals`` other tokens, or any list of names or numbers would match it; with ``extend``, a run that
         has fewer takes in its neighbours. Without, a run too short for a template must be a whole line or sentence.
         """
-        firsts = np.flatnonzero(self.place[size - 1 :] >= size - 1)
+        words = _runs_within(self._text_of_word, size)
         if size < min_literals and not extend:
-            firsts = firsts[self._opens_sentence[firsts] & self._opens_sentence[firsts + size]]
+            words = words[self._opens_sentence[words] & self._opens_sentence[words + size]]
+        opening, closing = self._token_of_word[words], self._token_of_word[words + size - 1]
+        firsts = _runs_within(self.text, size)
         literals = self._literals_before[firsts + size] - self._literals_before[firsts]
         slotted = firsts[(literals < size) & (literals >= min_literals)]
         parts = [
-            (firsts, np.full(len(firsts), size), self._verbatim(firsts, firsts + size)),
+            (opening, closing - opening + 1, self._verbatim(words, words + size)),
             (slotted, np.full(len(slotted), size), self._canonical(slotted, slotted + size)),
         ]
         if extend:
             dense = firsts[literals < min(size, min_literals)]
             parts += [self._forwards(dense, size, min_literals), self._backwards(dense, size, min_literals)]
         openings, lengths, hashes = map(np.concatenate, zip(*parts))
-        return openings, lengths, hashes.view(np.int64), np.arange(len(openings)) >= len(firsts)
+        return openings, lengths, hashes.view(np.int64), np.arange(len(openings)) >= len(words)
 
     def _forwards(self, firsts: np.ndarray, size: int, min_literals: int) -> tuple[np.ndarray, ...]:
         """(first token, number of tokens, hash) of runs, hashed up to the literal that completes their template.
@@ -153,3 +171,25 @@ class Templates:
         inside = self.text[starts] == self.text[firsts]
         firsts, starts = firsts[inside], starts[inside]
         return firsts, np.full(len(firsts), size), self._canonical(starts, firsts + size)
+
+
+def _continues_a_slot(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, canonical: np.ndarray) -> np.ndarray:
+    """Whether each word is a name or a number that follows another one after a single blank or hyphen."""
+    later = np.flatnonzero(canonical[1:] == canonical[:-1]) + 1
+    later = later[np.isin(canonical[later], [_NAME, _NUMBER]) & (starts[later] == ends[later - 1] + 1)]
+    continues = np.zeros(len(starts), bool)
+    continues[later] = np.isin(codes[ends[later - 1]], list(b" -"))
+    return continues
+
+
+def _in_short_runs(mask: np.ndarray, longest: int) -> np.ndarray:
+    starts, ends = runs(mask)
+    kept = mask.copy()
+    kept[mask] = np.repeat(ends - starts <= longest, ends - starts)
+    return kept
+
+
+def _runs_within(owners: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` entries in a row have the same one of the ascending ``owners``."""
+    lasts = owners[size - 1 :]
+    return np.flatnonzero(owners[: len(lasts)] == lasts)

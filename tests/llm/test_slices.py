@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starweave.llm import decontamination, language, quality, repetition, toxicity
+from starweave.llm.templates import Templates
 from starweave.llm.text import map_texts, records
 from tests.llm.corpus import documents
 
@@ -17,7 +18,8 @@ def sentence_tallies(texts: list[bytes]) -> list[list]:
 
 
 def all_windows(texts: list[bytes]) -> list:
-    return decontamination._windows(texts, [2, 3], 3, 1, lambda hashes, *_: np.ones(len(hashes), bool)).to_pylist()
+    tokens = Templates(texts, is_sought=lambda hashes: hashes % 2 == 0)
+    return decontamination._windows(tokens, [2, 3], 3, 1, lambda hashes, *_: np.ones(len(hashes), bool)).to_pylist()
 
 
 STEPS = {

@@ -1,4 +1,8 @@
+import math
+import re
+from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -6,7 +10,7 @@ import pytest
 from starweave.llm.language import LanguageModel, fit_language_model, fit_svm
 from starweave.llm.training import balanced_sample
 from tests.llm.corpus import by_id, documents, ids_of, odd_rows, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 LABELLED = "doc_id long, text string, lang string"
 # Made-up languages under real codes. Relatives differ in two syllables only.
@@ -36,6 +40,36 @@ def test_each_family_has_a_machine_for_every_two_of_its_languages(model):
     assert shape == {"germanic": (("da", "nb", "sv"), 3), "romance": (("es", "pt-BR"), 1), "el": (("el",), 0)}
 
 
+def plain_prediction(model: LanguageModel, text: str) -> tuple[str, str, float]:
+    """(family, language, score), one n-gram and one duel at a time."""
+    letters, counts = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower())), Counter()
+    for end in range(4, len(letters) + 1):
+        for gram in (letters[end - 2 : end], letters[end - 4 : end]):
+            code = 0
+            for letter in reversed(gram):
+                code = (code ^ code >> 15 ^ ord(letter)) * 0x9E3779B1 % 2**32
+            counts[code >> 17] += 1
+
+    def margin(weights: np.ndarray) -> float:
+        return sum(float(weights[feature]) * math.sqrt(count / counts.total()) for feature, count in counts.items())
+
+    family, runner_up, *_ = sorted(model.families, key=lambda family: -margin(family.weights))
+    results = {language: [math.inf] for language in family.languages}
+    for (first, second), duel in zip(combinations(family.languages, 2), family.duels):
+        results[first].append(margin(duel))
+        results[second].append(-margin(duel))
+    winner = max(results, key=lambda language: (sum(lead > 0 for lead in results[language]), min(results[language])))
+    leads = (margin(family.weights) - margin(runner_up.weights)) / 2, min(results[winner])
+    return family.name, winner, math.prod(1 / (1 + math.exp(-3 * lead)) for lead in leads)
+
+
+def test_predictions_for_mixed_texts_equal_a_plain_classifier(spark, model):
+    mixtures = [f"{one} {other} 7" for one, other in combinations(SYLLABLES.values(), 2)] * 4
+    texts = [prose(at, 2 + at, syllables) + " a" for at, syllables in enumerate(mixtures)]
+    expected = [(at, *plain_prediction(model, text)) for at, text in enumerate(texts)]
+    assert_same_rows(model.predict(documents(spark, enumerate(texts))), expected, 1e-5)
+
+
 def test_close_relatives_are_told_apart_in_unseen_texts(spark, model):
     rows = sample(1000, 20)
     found = by_id(model.predict(documents(spark, [row[:2] for row in rows])))

@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -43,10 +46,32 @@ def test_unlabelled_documents_get_their_class(statistics, labels):
     assert [int(found[doc_id].score >= 0.5) for doc_id in range(200, 300)] == [example(at)[2] for at in range(200, 300)]
 
 
-def test_log_densities_equal_the_textbook_formula(statistics, labels):
+def plain_statistics(text: str) -> list[float]:
+    words, visible = text.lower().split(), "".join(text.split())
+    letters, digits = sum(map(str.isalpha, visible)), sum(map(str.isdigit, visible))
+    marks, trigrams = sum(character in ".,;:?'\"()-" for character in visible), list(zip(words, words[1:], words[2:]))
+    of_words = [
+        sum(len(word) <= 3 for word in words),
+        sum(not any(map(str.isalpha, word)) for word in words),
+        len(words) - len(set(words)),
+        max(Counter(words).values()) - 1,
+        len(trigrams) - len(set(trigrams)),
+    ]
+    sizes = [len(words), len(visible) / len(words), len(words) / len(text.split("\n"))]
+    shares = [sum(map(str.isupper, visible)) / letters]
+    shares += [count / len(visible) for count in (digits, marks, len(visible) - letters - digits - marks)]
+    shares += [count / len(words) for count in of_words]
+    return [*map(math.log1p, sizes), *(math.asin(math.sqrt(share)) for share in shares)]
+
+
+def test_texts_get_the_densities_and_scores_of_the_textbook_formula(statistics, labels):
     model = fit_quality_model(statistics, labels, pooling=0.3, shrinkage=0.2)
     rows = statistics.select("*", *(side.log_density("statistics") for side in (model.bad, model.good)))
-    _, points, *densities = map(np.array, zip(*sorted(rows.collect())))
+    _, measured, *densities = map(np.array, zip(*sorted(rows.collect())))
+    points = np.array([plain_statistics(example(doc_id)[1]) for doc_id in range(300)])
+    assert measured == pytest.approx(points)
+    scores = [score for _, score in sorted(model.score(statistics).collect())]
+    assert scores == pytest.approx(np.exp(densities[1] - np.logaddexp(*densities)))
     classes = [points[[at for at in range(200) if example(at)[2] == label]] for label in (0, 1)]
     pooled = sum(len(members) * np.cov(members.T, bias=True) for members in classes) / 200
     for members, actual in zip(classes, densities):

@@ -53,7 +53,7 @@ def _versioned(name: str, number: str) -> str:
 
 def _short_name(name: str) -> str:
     """A name that could mean something else counts only at the end of a sentence or next to a telling word."""
-    another = " (?:and |or |the ){0,3}(?:gnu|[al]?gpl|[em]pl|apache|mozilla|eclipse|mit\\b|bsd|isc\\b|zlib|cc ?(?:by|0))"
+    another = r" (?:and |or |the ){0,3}(?:gnu|[al]?gpl|[em]pl|apache|mozilla|eclipse|mit\b|bsd|isc\b|zlib|cc ?(?:by|0))"
     return f"{name}(?:(?: style)? licenses?|$|(?<=license {name})|(?={another}))"
 
 

@@ -18,6 +18,7 @@ _SENTENCE_END = r"\.(?<!\bv\.)\s|\n[ \t\r]*+\n"
 _TAG = "spdx-license-identifier"
 _ID = r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?"
 _EXPRESSION = rf"^{_TAG}[: \t(]++({_ID}(?:[+) \t]++(?:and|or|with)[( \t]++{_ID})*+)"
+_QUALIFIER = rf"\swith\s+{_ID}|-only\b|-or-later\b"
 _UNKNOWN = "?"
 
 
@@ -97,7 +98,7 @@ def _tagged(sentence: Column) -> Column:
     """An identifier for each licence in the SPDX expression that a raw sentence opens with."""
     spellings = {rule.license.lower(): rule.license for rule in RULES}
     spelling_of = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))
-    expression = F.regexp_replace(F.regexp_extract(sentence, _EXPRESSION, 1), rf"\swith\s+{_ID}|-only\b|-or-later\b", "")
+    expression = F.regexp_replace(F.regexp_extract(sentence, _EXPRESSION, 1), _QUALIFIER, "")
     ids = F.array_except(F.regexp_extract_all(expression, F.lit(_ID), 0), F.lit(["and", "or"]))
     named = F.transform(ids, lambda found: F.format_string("<spdx.%s>", F.coalesce(spelling_of[found], F.upper(found))))
     return F.array_join(named, "")

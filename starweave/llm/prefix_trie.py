@@ -85,7 +85,8 @@ class PrefixTrie:
         these are streamed through the hash in order.
         """
         ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-        stretches = self.endings.groupBy("node", F.expr(f"conv_id div {_IDS_PER_STRETCH} AS stretch")).agg(ids.alias("ids"))
+        stretch = F.expr(f"conv_id div {_IDS_PER_STRETCH} AS stretch")
+        stretches = self.endings.groupBy("node", stretch).agg(ids.alias("ids"))
         ordered = spread(stretches, "node").sortWithinPartitions("node", "stretch")
         digests = ordered.mapInArrow(_hash_stretches, "node binary, ends_sha256 string")
         return self.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
@@ -107,12 +108,12 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     )
     placed = with_position(materialize(hashed), ["conv_id"], ["turn", "role", "content"])
     mark = F.sha2(F.concat_ws(":", "position", F.hex("content"), "role"), 256)
-    terms = {"low": 1, "high": 17}
+    terms = {"low": F.substring(mark, 1, 16), "high": F.substring(mark, 17, 16)}
     marked = placed.select(
         "conv_id",
         (F.col("position") + 1).alias("depth"),
         "words",
-        *[F.conv(F.substring(mark, start, 16), 16, 10).cast("decimal(24)").alias(name) for name, start in terms.items()],
+        *[F.conv(digits, 16, 10).cast("decimal(24)").alias(name) for name, digits in terms.items()],
     )
     summed = with_preceding(marked, ["conv_id"], ["depth"], {f"{name}_before": name for name in terms})
     before = {name: F.coalesce(f"{name}_before", F.lit(0)) for name in terms}
@@ -123,7 +124,8 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         _digest(*before.values()).alias("parent"),
         "words",
     )
-    ids = union_all(table.select(F.col("conv_id").cast("long")) for table in (turns, conversations) if table is not None)
+    tables = [turns] if conversations is None else [turns, conversations]
+    ids = union_all(table.select(F.col("conv_id").cast("long")) for table in tables)
     zero = F.lit(0).cast("long")
     roots = ids.dropna().distinct().withColumns({"depth": zero, "node": _digest(zero, zero), "words": zero})
     return union_all([below_root, roots])
@@ -207,11 +209,9 @@ def _joints(nodes: DataFrame, tops: DataFrame) -> DataFrame:
     while not (rising := joints.where("above IS NOT NULL")).isEmpty():
         totals = joints.select("node", *_SUBTREE_SUMS).union(rising.select("above", *_SUBTREE_SUMS))
         further = rising.select("node", "above").join(rising.selectExpr("node AS above", "above AS next"), "above")
-        joints = latest.replace(
-            union_all([totals, joints.select("node", "piece", "n_children"), further.selectExpr("node", "next AS above")])
-            .groupBy("node")
-            .agg(*sums, *[F.max(name).alias(name) for name in ("piece", "n_children", "above")])
-        )
+        parts = [totals, joints.select("node", "piece", "n_children"), further.selectExpr("node", "next AS above")]
+        carried = [F.max(name).alias(name) for name in ("piece", "n_children", "above")]
+        joints = latest.replace(union_all(parts).groupBy("node").agg(*sums, *carried))
     return joints.drop("above")
 
 

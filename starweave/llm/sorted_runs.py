@@ -1,7 +1,7 @@
-"""Counts by hash, kept as levelled sorted runs so that adding a batch costs about as much as the batch.
+"""Counts by hash, kept as levelled sorted runs so that adding a batch writes about as much as the batch.
 
 A run is a Parquet table, bucketed and sorted by ``hash``. All runs have the same buckets, so Spark merges them
-and joins to them without shuffling them.
+and joins to them in one sequential read, without shuffling them.
 """
 
 import uuid

@@ -57,7 +57,7 @@ CASES = [
         " Everyone is permitted to copy and distribute verbatim copies\n of this license document.",
         ["GFDL-1.3"],
     ),
-    ("The contents of this file are subject to the Mozilla Public License\nVersion 1.1. All Rights Reserved.", ["MPL-1.1"]),
+    ("The contents are subject to the Mozilla Public License\nVersion 1.1. All Rights Reserved.", ["MPL-1.1"]),
 ]
 
 

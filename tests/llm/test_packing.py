@@ -153,7 +153,8 @@ def test_short_texts_end_their_sequences_at_powers_of_two(spark, tokenizer, word
     left = {doc_id: [*plain_ids(tokenizer, text), 1] for doc_id, text in rows}
     for piece in sorted(pieces, key=lambda piece: piece.start):
         ids = left[piece.doc_id]
-        assert (piece.start, piece.ids_crc32) == (piece.doc_tokens - len(ids), zlib.crc32(as_bytes(ids[: piece.length])))
+        assert piece.start == piece.doc_tokens - len(ids)
+        assert piece.ids_crc32 == zlib.crc32(as_bytes(ids[: piece.length]))
         del ids[: piece.length]
     assert not any(left.values())
 

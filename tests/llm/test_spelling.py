@@ -108,7 +108,9 @@ def test_frequent_stretches_give_longer_grams():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.text("ab>", min_size=1, max_size=12), st.dictionaries(st.text("ab<>", max_size=4), st.integers(1, 99)), st.data())
+@given(
+    st.text("ab>", min_size=1, max_size=12), st.dictionaries(st.text("ab<>", max_size=4), st.integers(1, 99)), st.data()
+)
 def test_no_edit_escapes_both_probes_or_the_bound(word, frequent, data):
     dictionary, at = GramDictionary(frequent), data.draw(st.integers(0, len(word) - 1))
     other = word[:at] + data.draw(st.text("abc", max_size=1)) + word[at + 1 :]

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starweave.functions.instants import DAY
 from starweave.models.item_based import ItemBasedModel
-from starweave.operators.events import first_feedback, rate_events
+from starweave.operators.events import first_feedback, rate_events, valid_events
+from starweave.operators.frames import union_all
 from starweave.operators.ratings import PAIR, has_both_ids, missing_id_reason
 from starweave.sources.tables import PREDICTION_REQUESTS
 from starweave.sources.versioned import VersionedTable
+from starweave.streaming.history import touched_rows, with_history
 from starweave.streaming.job import StreamJob
 
 
@@ -40,30 +42,24 @@ class RequestFeedback(StreamJob):
     """Every request with the first rating of its pair that followed in time; nulls while there is none.
 
     A stream-to-stream outer join needs watermarks, which would drop late rows and hold back waiting requests.
-    Both sides are therefore kept as tables, and each batch looks up and links again the pairs that it touches.
+    Each batch therefore gets all earlier rows of the pairs that it touches from the state store, and links them again.
     """
 
-    FEEDBACK = "event_id bigint, event_time timestamp, stars double"
-
     @property
     def table(self) -> VersionedTable:
-        return self._table("links", f"{PREDICTION_REQUESTS}, {self.FEEDBACK}", ["request_id"], looked_up_by=PAIR)
-
-    @property
-    def rates(self) -> VersionedTable:
-        schema = f"user_id string, business_id string, {self.FEEDBACK}"
-        return self._table("rates", schema, ["event_id"], looked_up_by=PAIR)
+        schema = f"{PREDICTION_REQUESTS}, event_id bigint, event_time timestamp, stars double"
+        return self._table("links", schema, ["request_id"])
 
     def start(self, requests: DataFrame, events: DataFrame, within: int = 7 * DAY) -> Self:
         """A rating counts up to ``within`` microseconds after the request, both ends included."""
 
         def link(batch: DataFrame, version: int) -> None:
-            self.rates.upsert(batch.where(F.isnotnull("event_id")), version)
-            earlier = self.table.look_up(batch, as_of=version - 1).select(*requests.columns)
-            touched = earlier.union(batch.where(F.isnotnull("request_id")).select(*requests.columns))
-            self.table.upsert(first_feedback(touched, self.rates.look_up(batch, version), within), version)
+            rows = touched_rows(batch)
+            asked = distinct_requests(rows.where(F.isnotnull("request_id")))
+            self.table.upsert(first_feedback(asked, rate_events(rows), within), version)
 
-        self._process(distinct_requests(requests).unionByName(rate_events(events), allowMissingColumns=True), link)
+        deliveries = union_all([requests.where(has_both_ids()), valid_events(events).dropna(subset="stars")])
+        self._process(with_history(deliveries, PAIR), link, "append")
         return self
 
     def result(self) -> DataFrame:

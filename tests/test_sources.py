@@ -90,14 +90,14 @@ def test_versioned_table_applies_changes_in_order_and_once(spark, tmp_path):
 
 
 def test_small_changes_to_a_large_table_are_merged_by_count(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), KEYED, ["name"], compact_every=2, looked_up_by=["name"])
+    table = VersionedTable(spark, str(tmp_path), KEYED, ["name"], compact_every=2)
     table.replace(spark.range(20_000).selectExpr("string(id) AS name", "0 AS value"))
     for change in [("1", None), ("2", 5), ("2", 6), ("new", 7), ("3", 8)]:
         table.upsert(frame(spark, [change], KEYED), delete_when=F.isnull("value"))
     folders = {Path(path).relative_to(f"file:{tmp_path}").parts[0] for path in table.read().inputFiles()}
     assert [name.split("-")[1] for name in sorted(folders)] == ["snapshot", "merged", "changes"]
     wanted = frame(spark, zip(["1", "2", "3", "4", "new", "absent"]), "name string")
-    assert rows_of(table.look_up(wanted)) == [("2", 6), ("3", 8), ("4", 0), ("new", 7)]
+    assert rows_of(table.read().join(wanted, "name")) == [("2", 6), ("3", 8), ("4", 0), ("new", 7)]
     assert table.read().count() == 20_000
 
 

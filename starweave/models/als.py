@@ -81,7 +81,9 @@ class TrainingSet:
         """One model for each of the settings. The fits run side by side and share the cached ratings."""
         return self._fit(all_settings, solver, blocks, path=None)
 
-    def _fit(self, all_settings: Sequence[AlsSettings], solver: str, blocks: int, path: str | None) -> list[FactorModel]:
+    def _fit(
+        self, all_settings: Sequence[AlsSettings], solver: str, blocks: int, path: str | None
+    ) -> list[FactorModel]:
         if solver not in SOLVERS:
             raise ValueError(f"solver must be one of {SOLVERS}, not {solver!r}")
         spark = self.ratings.sparkSession

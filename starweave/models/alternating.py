@@ -72,7 +72,7 @@ class RatingLayout:
     def alternate(
         self, users: DataFrame, solver: Solver, iterations: int, per_job: int | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """The stored values of the businesses and the lazy ones of the users, in the session of the starting ``users``."""
+        """The businesses' stored values and the users' lazy ones, in the session of the starting ``users``."""
         spark, values, latest = users.sparkSession, users, RollingTable()
         for kinds in batched([BUSINESS, *[USER, BUSINESS] * (iterations - 1)], per_job or STEPS_PER_JOB):
             values = latest.replace(self.half_steps(values, kinds, solver))
@@ -131,7 +131,7 @@ def packed(rank: int) -> str:
 
 
 def least_squares(key: str, rank: int, penalty: float, implicit_against: DataFrame | None = None) -> list[str]:
-    """Operators that give (idx, n_ratings, x0, x1, ...): for each key the p that solves (VᵀV + penalty · n · I) p = Vᵀr.
+    """Operators for (idx, n_ratings, x0, x1, ...): each key's solution p of (VᵀV + penalty · n · I) p = Vᵀr.
 
     The key's n rows give V through their x0, x1, ... and r through their ``stars``. The system is positive
     definite, so Gauss-Jordan elimination needs no pivoting and is written out as plain column arithmetic.

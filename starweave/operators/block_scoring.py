@@ -20,7 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PRESENCE = -1
 
 RUNS = (
-    "via long, query long, tier int, block long, place long, n long, total double, weight double, "
+    "via long, query long, summed long, wanted long, tier int, block long, "
+    "place long, n long, total double, weight double, "
     "first_grade double, first_entity long, grade double, entity_2 long, via_value double, similarity double"
 )
 
@@ -61,7 +62,7 @@ class _Sparse:
 
 @dataclass(frozen=True)
 class BlockScorer:
-    """``finish`` gets, for each (p, q) of ``powers``, the sums of x^p · y^q over the first ``max_overlap`` shared tokens."""
+    """For each (p, q) of ``powers``, ``finish`` gets Σ x^p · y^q over the first ``max_overlap`` shared tokens."""
 
     powers: Sequence[tuple[int, int]]
     finish: Callable[..., tuple[np.ndarray, np.ndarray]]
@@ -114,24 +115,24 @@ def _best_runs(
     visits: pa.RecordBatch, codes: np.ndarray, via_values: np.ndarray, scores: np.ndarray, grades: np.ndarray
 ) -> pa.RecordBatch:
     floor, head, depth, stride = (visits[name].to_numpy() for name in ("floor", "head", "depth", "stride"))
-    wanted = grades > floor[:, None]
+    passes = grades > floor[:, None]
     if depth.max() < len(codes):
-        wanted &= grades >= np.partition(grades, -depth.max(), axis=1)[:, [-depth.max()]]
-    visit, holder = np.nonzero(wanted)
+        passes &= grades >= np.partition(grades, -depth.max(), axis=1)[:, [-depth.max()]]
+    visit, holder = np.nonzero(passes)
     # The sort is stable, so holders of equal grade stay in the order of their codes.
     holder = holder[np.lexsort((-grades[visit, holder], visit))]
-    n_wanted = wanted.sum(axis=1)
-    place = np.arange(1, len(visit) + 1) - np.repeat(np.cumsum(n_wanted) - n_wanted, n_wanted)
+    n_passing = passes.sum(axis=1)
+    place = np.arange(1, len(visit) + 1) - np.repeat(np.cumsum(n_passing) - n_passing, n_passing)
     kept = place <= depth[visit]
     visit, holder, place = visit[kept], holder[kept], place[kept]
 
-    past_head, is_last = place - head[visit], place == np.minimum(n_wanted, depth)[visit]
+    past_head, is_last = place - head[visit], place == np.minimum(n_passing, depth)[visit]
     lasts = np.flatnonzero(is_last | ((past_head >= 0) & (past_head % stride[visit] == 0)))
     sizes = np.diff(lasts, prepend=-1)
     firsts, scores, grades = lasts - sizes + 1, scores[visit, holder], grades[visit, holder]
     return pa.record_batch(
         {
-            **{name: visits[name].take(visit[lasts]) for name in ("via", "query", "tier", "block")},
+            **{name: visits[name].take(visit[lasts]) for name in ("via", "query", "summed", "wanted", "tier", "block")},
             "place": place[lasts],
             "n": sizes,
             "total": np.add.reduceat(scores * via_values[holder], firsts),

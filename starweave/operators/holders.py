@@ -51,13 +51,13 @@ class IndexLimits:
     cheap_visits: int = 500_000
     # The same for the charts of ``operators.crowds``, whose plan has many more steps.
     cheap_crowds: int = 5_000_000
-    # The holders in a block of a ``ProfileIndex``; by default at least 1024, and 4 for each one that is wanted.
+    # The holders in a block of a ``ProfileIndex``; by default at least 2048, and 4 for each one that is wanted.
     block_size: int | None = None
     # An ask that rarer tokens link to more holders than this is compared with all of them, without a chart.
     most_links: int = LANE_ROWS
 
     def block_for(self, k: int) -> int:
-        return self.block_size or max(1024, min(4 * k, LANE_ROWS))
+        return self.block_size or max(2048, min(4 * k, LANE_ROWS))
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,10 @@ _ANGLE_ERROR = 1e-6
 
 @dataclass(frozen=True)
 class Measure:
-    """With ``by_direction``, boxes and queries are scaled to length 1. A holder that shares no token is ``unrelated``."""
+    """With ``by_direction``, boxes and queries are scaled to length 1.
+
+    ``unrelated`` is the grade of a holder that shares no token with the query, and ``highest`` the best there is.
+    """
 
     scorer: BlockScorer
     bound: Column

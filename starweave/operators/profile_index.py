@@ -36,7 +36,7 @@ FAN_OUT = 16
 # The visits to a block are shared among tasks so that each reads and reports about this many numbers.
 BAND_LOAD = 200_000
 
-# A profile is sorted by at most this many of its most common tokens, and by none that is this much rarer than the first.
+# A profile is sorted by at most this many of its most common tokens, and by none this much rarer than the first.
 _AXES, _RAREST_AXIS = 16, 8
 _DIRECTION_BITS = 40
 
@@ -89,10 +89,9 @@ class ProfileIndex:
         starts = [0]
         while (start := max(block_size, starts[-1] * TIER_GROWTH)) < largest:
             starts.append(start)
-        presence = holders.select(*_HOLDER, F.lit(PRESENCE).cast("long").alias("token"), F.col("via_value").alias("value"))
+        presence = holders.selectExpr(*_HOLDER, f"{PRESENCE}L AS token", "via_value AS value")
         if len(starts) == 1:
-            entries = profiles.select(presence.columns).union(presence)
-            entries = entries.withColumns({"tier": F.lit(0), "block": F.lit(0).cast("long")})
+            entries = profiles.select(presence.columns).union(presence).withColumns(_first_block())
             return cls(measure, block_size, starts, materialize(entries), None)
 
         profiles = materialize(profiles)
@@ -103,37 +102,42 @@ class ProfileIndex:
         return cls(measure, block_size, starts, entries.select(*BLOCK, *presence.columns[1:]), materialize(boxes))
 
     def search(self, queries: DataFrame) -> Charts:
-        """Answer the rows of ``as_queries`` that have a ``via_size``, a ``depth`` and a ``head``, which is only summed."""
+        """Answer rows of ``as_queries`` with a ``via_size``, a ``depth`` and a ``head``, which is only summed."""
         head, spans_blocks = F.col("head"), F.col("via_size") > self.block_size
-        stride = F.when(spans_blocks & (head > 0), F.ceil(F.sqrt(head) / 2)).otherwise(1)
-        queries = materialize(queries.withColumns({"stride": stride, "floor": F.lit(-math.inf)}))
-        surveying = queries.withColumn("head", F.when(spans_blocks, 0).otherwise(head))
-
-        latest = RollingTable()
-        runs = latest.replace(self._visit(surveying.withColumns({"tier": F.lit(0), "block": F.lit(0).cast("long")})))
-        runs = runs.withColumn("through", F.col("place"))
+        sizes = {
+            "summed": head,
+            "wanted": F.col("depth"),
+            # Where the head ends within a block is known beforehand only if there is no other block.
+            "head": F.when(spans_blocks, 0).otherwise(head),
+            "stride": F.when(spans_blocks & (head > 0), F.ceil(F.sqrt(head) / 2)).otherwise(1),
+            "floor": F.lit(-math.inf),
+        }
+        queries, settled = materialize(queries.withColumns(sizes)), []
+        runs = materialize(self._visit(queries.withColumns(_first_block()))).withColumn("through", F.col("place"))
         for tier, start in list(enumerate(self.tier_starts))[1:]:
+            unsettled = _with_floors(queries.where(F.col("via_size") > start), runs)
+            unsettled = materialize(unsettled.where(F.col("floor") < self.measure.highest))
+            if unsettled.isEmpty():
+                break
+            settled.append(runs.join(unsettled, QUERY, "left_anti"))
+            merged = RollingTable()
             with scratch_scope():
-                unfinished = _with_floors(surveying.where(F.col("via_size") > start), runs)
-                unfinished = materialize(unfinished.where(F.col("floor") < self.measure.highest))
-                if unfinished.isEmpty():
-                    break
-                found = self._visit(self._promising_blocks(unfinished, tier))
-                runs = latest.replace(_within_depth(union_all([runs, found]), queries))
+                found = self._visit(self._promising_blocks(unsettled, tier))
+                runs = merged.replace(_within_depth(union_all([runs.join(unsettled, QUERY, "left_semi"), found])))
+        runs = union_all([*settled, runs])
         if self.boxes is not None and not (coarse := queries.where("stride > 1")).isEmpty():
-            with scratch_scope():
-                runs = latest.replace(_within_depth(self._look_into_cut(runs, coarse), queries))
-        return _charts(runs.join(queries.select(*QUERY, "head"), QUERY))
+            runs = materialize(_within_depth(self._look_into_cut(runs, coarse)))
+        return _charts(runs)
 
     def _promising_blocks(self, queries: DataFrame, tier: int) -> DataFrame:
         """Repeat each of the stored queries for the blocks of a tier that could beat its floor, box within box."""
         frontier = queries.withColumn("block", F.lit(0).cast("long"))
         # While an unrelated holder would do, every box is a match: all of them have this token.
-        tokens = F.concat("tokens", F.when(F.col("floor") < self.measure.unrelated, F.lit([PRESENCE])).otherwise(F.array()))
+        anyone = F.when(F.col("floor") < self.measure.unrelated, F.lit([PRESENCE])).otherwise(F.array())
         value = F.get("values", F.col("place"))
         value = F.coalesce(F.try_divide(value, "length") if self.measure.by_direction else value, F.lit(0.0))
         for level in reversed(range(_height(self.tier_starts[tier], self.block_size))):
-            steps = frontier.select("*", F.posexplode(tokens).alias("place", "token")).select(
+            steps = frontier.select("*", F.posexplode(F.concat("tokens", anyone)).alias("place", "token")).select(
                 F.struct("via", F.col("block").alias("parent"), "token").alias("branch"),
                 *QUERY,
                 "floor",
@@ -150,7 +154,7 @@ class ProfileIndex:
         return frontier.withColumn("tier", F.lit(tier))
 
     def _visit(self, visits: DataFrame) -> DataFrame:
-        """Score queries against their blocks. Those of a busy block are dealt to bands, each with its own copy of it."""
+        """Score queries against their blocks. Those of a busy block are dealt to bands, each with a copy of it."""
         reported = F.least(F.expr("depth - head"), F.lit(self.block_size)) / F.col("stride")
         loads = visits.groupBy(BLOCK).agg(F.sum(F.size("tokens") + reported + self.block_size // 32).alias("load"))
         banded = visits.join(loads.where(F.col("load") > BAND_LOAD), BLOCK, "left")
@@ -169,8 +173,8 @@ class ProfileIndex:
         Of each other block, only a part of one run can rank before a run's last holder without being counted.
         """
         n_blocks = F.count_if(F.col("place") == F.col("n")).over(Window.partitionBy(QUERY))
-        is_open = F.col("through") + (n_blocks - 1) * (F.col("stride") - 1) > F.col("head")
-        marked = runs.join(queries.select(*QUERY, "head", "stride"), QUERY, "left")
+        is_open = F.col("through") + (n_blocks - 1) * (F.col("stride") - 1) > F.col("summed")
+        marked = runs.join(queries.select(*QUERY, "stride"), QUERY, "left")
         marked = materialize(marked.select(*runs.columns, F.coalesce(is_open, F.lit(False)).alias("is_open")))
         stretches = marked.where("is_open").groupBy(*BLOCK, "query")
         visits = stretches.agg(F.min(F.expr("place - n")).alias("head"), F.max("place").alias("depth"))
@@ -178,6 +182,10 @@ class ProfileIndex:
         return union_all([marked.join(visits, [*BLOCK, "query"], "left_anti").drop("is_open"), self._visit(visits)])
 
 
+def _first_block() -> dict[str, Column]:
+    return {"tier": F.lit(0), "block": F.lit(0).cast("long")}
+
+
 def _length() -> Column:
     return F.sqrt(F.sum(F.col("value") ** 2))
 
@@ -218,7 +226,7 @@ def _cells(scale: Column) -> Column:
 
 
 def _curve() -> Column:
-    """The place of the ``cells`` on a curve that keeps near directions together: interleaved bits, read as Gray code."""
+    """The place of the ``cells`` on a curve that keeps near directions together: interleaved bits as Gray code."""
     n_axes = F.size("cells")
 
     def append(code: Column, step: Column) -> Column:
@@ -230,8 +238,13 @@ def _curve() -> Column:
 
 def _boxes(entries: DataFrame, starts: list[int], block_size: int) -> DataFrame:
     value = F.when(F.col("token") == PRESENCE, 0.0).otherwise(F.col("value"))
-    parts = {"low": (F.min, value), "high": (F.max, value), "shortest": (F.min, "length"), "widest": (F.max, "n_tokens")}
-    parts["n"] = (F.sum, F.lit(1))
+    parts = {
+        "low": (F.min, value),
+        "high": (F.max, value),
+        "shortest": (F.min, "length"),
+        "widest": (F.max, "n_tokens"),
+        "n": (F.sum, F.lit(1)),
+    }
     of_blocks = entries.where("tier > 0").groupBy(*BLOCK, "tier_size", "token")
     of_blocks = of_blocks.agg(*[fold(source).alias(name) for name, (fold, source) in parts.items()])
 
@@ -250,25 +263,24 @@ def _boxes(entries: DataFrame, starts: list[int], block_size: int) -> DataFrame:
 
 
 def _with_floors(queries: DataFrame, runs: DataFrame) -> DataFrame:
-    enough = runs.join(queries.select(*QUERY, "depth"), QUERY).where("through >= depth")
-    floors = enough.groupBy(QUERY).agg(F.max("grade").alias("floor"))
+    floors = runs.where("through >= wanted").groupBy(QUERY).agg(F.max("grade").alias("floor"))
     return queries.drop("floor").join(floors, QUERY, "left").fillna(-math.inf, "floor")
 
 
-def _within_depth(runs: DataFrame, queries: DataFrame) -> DataFrame:
+def _within_depth(runs: DataFrame) -> DataFrame:
     """Count the holders ``through`` each run, and drop the runs that start behind the one that reaches the depth."""
     query, last = Window.partitionBy(QUERY), standing(F.col("grade"))
     so_far = query.orderBy(F.desc("grade"), "entity_2").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        runs.join(queries.select(*QUERY, "depth"), QUERY)
-        .withColumn("through", F.sum("n").over(so_far))
-        .withColumn("cut", F.min(F.when(F.expr("through >= depth"), last)).over(query))
+        runs.withColumn("through", F.sum("n").over(so_far))
+        .withColumn("cut", F.min(F.when(F.expr("through >= wanted"), last)).over(query))
         .where(F.isnull("cut") | (standing(F.col("first_grade"), "first_entity") <= F.col("cut")))
-        .drop("depth", "cut")
+        .drop("cut")
     )
 
 
 def _charts(runs: DataFrame) -> Charts:
-    places = runs.where("through > head").selectExpr(*QUERY, "through - 1 AS position", "entity_2", "via_value", "similarity")
+    places = runs.where("through > summed").withColumn("position", F.col("through") - 1)
     sums = [F.sum(name).alias(name) for name in ("n", "total", "weight")]
-    return Charts(places, runs.where("through <= head").groupBy(QUERY).agg(*sums, F.max(standing(F.col("grade"))).alias("last")))
+    heads = runs.where("through <= summed").groupBy(QUERY).agg(*sums, F.max(standing(F.col("grade"))).alias("last"))
+    return Charts(places.select(*QUERY, "position", "entity_2", "via_value", "similarity"), heads)

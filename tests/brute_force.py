@@ -71,6 +71,23 @@ def predictions(neighbors: list[tuple], pairs: set[tuple], base: dict[str, float
     ]
 
 
+def user_based_lists(rows: list[tuple], asking: list[str], n: int = 10, k: int = 14) -> list[tuple]:
+    """(user, business, rank, prediction, supporting neighbours)"""
+    stars, users, lists = vectors(rows), vectors(rows, centered=True), []
+    for user in asking:
+        own, mean = users[user], fmean(stars[user].values())
+        others = [name for name in users if name != user and len(own.keys() & users[name].keys()) >= 3]
+        scores = {name: score for name in others if (score := cosine(own, users[name], 14)) > 0}
+        votes = defaultdict(list)
+        for name in best(scores, k):
+            for business in users[name].keys() - own.keys():
+                votes[business].append((users[name][business], scores[name]))
+        predicted = {business: denoised(mean + fmean(*zip(*cast))) for business, cast in votes.items()}
+        order = sorted(votes, key=lambda business: (-round(predicted[business], 9), -len(votes[business]), business))
+        lists += [(user, name, rank, predicted[name], len(votes[name])) for rank, name in enumerate(order[:n], start=1)]
+    return lists
+
+
 def jaccard(sets: dict[str, dict]) -> list[tuple]:
     """(smaller id, larger id, shared, either) for all overlapping pairs."""
     counted = [(a, b, len(sets[a].keys() & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]

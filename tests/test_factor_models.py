@@ -299,7 +299,8 @@ def test_half_steps_shuffle_only_sums_and_leave_the_session_as_it_was(spark, cap
     training_set, before = TrainingSet.encode(frame(spark, TINY_TRAIN)), spark.conf.getAll
     start = training_set.start_vectors(AlsSettings()).selectExpr("idx", "n_ratings", *alternating.unpacked(3))
     with alternating.rating_layout(training_set.ratings, training_set.largest_degree) as layout:
-        layout.half_steps(start, ["business", "user"] * 3, lambda kind, _: alternating.least_squares(kind, 3, 0.1)).explain()
+        job = layout.half_steps(start, ["business", "user"] * 3, lambda kind, _: alternating.least_squares(kind, 3, 1))
+        job.explain()
         cached = layout.session.table("by_user")
         assert cached.storageLevel.useMemory
     plan = capsys.readouterr().out

@@ -49,7 +49,8 @@ def search(spark, holders: list[dict], queries: list[tuple[dict, int, int]], mea
 def searches(request, spark):
     def found_and_expected(shape):
         *drawn, max_overlap = SHAPES[shape]
-        holders, sizes = profiles(190, *drawn, seed=1), [(0, 1), (0, 5), (0, 14), (3, 5), (60, 64), (90, 90), (190, 190)]
+        holders = profiles(190, *drawn, seed=1)
+        sizes = [(0, 1), (0, 5), (0, 14), (3, 5), (60, 64), (90, 90), (190, 190)]
         queries = [(own, *sizes[at % len(sizes)]) for at, own in enumerate(profiles(140, *drawn, seed=2))]
         queries += [({token: -value for token, value in own.items()}, *rest) for own, *rest in queries]
         places, heads = [], []
@@ -91,19 +92,23 @@ def test_no_holder_exceeds_the_bound_of_its_box(spark, max_overlap):
     def scale(vector: dict) -> float:
         return float(np.linalg.norm(list(vector.values()))) if measure.by_direction else 1.0
 
+    def grade(*pair: dict) -> float:
+        return weighted_mean(*pair) if max_overlap == "mean" else round(brute_force.cosine(*pair, max_overlap) * 1e9)
+
     for case in range(3000):
         own, centre = ({token: draw.uniform(-2, 2) for token in range(4) if draw.random() < 0.8} for _ in range(2))
         own = own if measure.by_direction else {token: abs(value) for token, value in own.items()}
         spread, kept = draw.choice([0, 0.1, 1]), draw.choice([1, 1, 0.7])
         box = [{t: v + draw.gauss(0, spread) for t, v in centre.items() if draw.random() < kept} for _ in range(5)]
-        grade = weighted_mean if max_overlap == "mean" else lambda *pair: round(brute_force.cosine(*pair, max_overlap) * 1e9)
         best[case] = max(grade(own, other) for other in box)
         for nth, (token, value) in enumerate(own.items(), start=1):
             if having := [other for other in box if token in other]:
                 values = [other[token] / scale(other) for other in having]
-                ranges = min(values), max(values), len(having) == len(box), min(map(scale, having)), max(map(len, having))
-                rows.append((case, value / scale(own), scale(own), nth, *ranges))
-    schema = "id long, value double, length double, nth int, low double, high double, everywhere boolean, shortest double, widest int"
+                ranges = min(values), max(values), len(having) == len(box)
+                sizes = min(map(scale, having)), max(map(len, having))
+                rows.append((case, value / scale(own), scale(own), nth, *ranges, *sizes))
+    schema = "id long, value double, length double, nth int, "
+    schema += "low double, high double, everywhere boolean, shortest double, widest int"
     bounds = dict(frame(spark, rows, schema).groupBy("id").agg(measure.bound).collect())
     assert all(bound >= best[case] for case, bound in bounds.items())
     assert np.median([bound - best[case] for case, bound in bounds.items()]) < 0.3e9

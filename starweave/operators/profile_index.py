@@ -112,10 +112,11 @@ class ProfileIndex:
             "stride": F.when(spans_blocks & (head > 0), F.ceil(F.sqrt(head) / 2)).otherwise(1),
             "floor": F.lit(-math.inf),
         }
-        queries, settled = materialize(queries.withColumns(sizes)), []
+        queries = unsettled = materialize(queries.withColumns(sizes))
+        settled = []
         runs = materialize(self._visit(queries.withColumns(_first_block()))).withColumn("through", F.col("place"))
         for tier, start in list(enumerate(self.tier_starts))[1:]:
-            unsettled = _with_floors(queries.where(F.col("via_size") > start), runs)
+            unsettled = _with_floors(unsettled.where(F.col("via_size") > start), runs)
             unsettled = materialize(unsettled.where(F.col("floor") < self.measure.highest))
             if unsettled.isEmpty():
                 break

@@ -15,12 +15,16 @@ from tests.support import assert_same_rows, compute_ahead, frame
 
 STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
 DEVIATIONS = [-2.0, -0.5, 0.0, 0.75, 1.5, 3e-10]
-# The number of tokens, the chance of having each, the values to draw from and the overlap limit.
+# The heads and depths that queries ask for.
+LISTED = [(0, 1), (0, 5), (0, 14)]
+MIXED = [*LISTED, (3, 5), (60, 64), (90, 90), (190, 190)]
+# The number of tokens, the chance of having each, the values to draw from, the overlap limit and the queries' sizes.
 SHAPES = {
-    "few tokens with ties, zeros and noise": (3, 0.8, DEVIATIONS, None),
-    "mostly opposed": (2, 1.0, [-2.0] * 9 + [-1.0] * 9 + [-3e-10, 1.0], None),
-    "more tokens than the limit": (40, 0.85, DEVIATIONS, 14),
-    "sparse": (60, 0.04, STARS, 2),
+    "few tokens with ties, zeros and noise": (3, 0.8, DEVIATIONS, None, MIXED),
+    "mostly opposed": (2, 1.0, [-2.0] * 9 + [-1.0] * 9 + [-3e-10, 1.0], None, MIXED),
+    "more tokens than the limit": (40, 0.85, DEVIATIONS, 14, MIXED),
+    "sparse": (60, 0.04, STARS, 2, MIXED),
+    "settled in different tiers": (12, 0.2, STARS, None, LISTED),
 }
 
 
@@ -48,9 +52,8 @@ def search(spark, holders: list[dict], queries: list[tuple[dict, int, int]], mea
 @pytest.fixture(scope="module")
 def searches(request, spark):
     def found_and_expected(shape):
-        *drawn, max_overlap = SHAPES[shape]
+        *drawn, max_overlap, sizes = SHAPES[shape]
         holders = profiles(190, *drawn, seed=1)
-        sizes = [(0, 1), (0, 5), (0, 14), (3, 5), (60, 64), (90, 90), (190, 190)]
         queries = [(own, *sizes[at % len(sizes)]) for at, own in enumerate(profiles(140, *drawn, seed=2))]
         queries += [({token: -value for token, value in own.items()}, *rest) for own, *rest in queries]
         places, heads = [], []

@@ -117,6 +117,33 @@ def solve_vectors(
     return observations.sparkSession.sql(_nested(operators), rows=observations)
 
 
+def normal_equations(
+    observations: DataFrame, key: str, rank: int, penalty: float, implicit_against: DataFrame | None = None
+) -> DataFrame:
+    """(key, n_ratings, matrix, right_side): the systems that ``solve_vectors`` solves, as upper triangles by rows."""
+    others = implicit_against.selectExpr(*unpacked(rank)) if implicit_against is not None else None
+    matrix, right_side = (", ".join(names) for names in _cell_names(rank))
+    operators = [
+        f"SELECT `{key}`, stars, {', '.join(unpacked(rank))} FROM {{}}",
+        _summing(key, rank, penalty, others),
+        f"SELECT idx AS `{key}`, n_ratings, array({matrix}) AS matrix, array({right_side}) AS right_side FROM {{}}",
+    ]
+    return observations.sparkSession.sql(_nested(operators), rows=observations)
+
+
+def with_solution(rows: DataFrame, right_side: str, rank: int, name: str) -> DataFrame:
+    """Add the vector ``name`` that solves each row's ``matrix``, from ``normal_equations``, for any ``right_side``."""
+    sources = zip(("matrix", right_side), _cell_names(rank))
+    cells = ", ".join(f"`{source}`[{at}] AS {cell}" for source, names in sources for at, cell in enumerate(names))
+    kept = ", ".join(f"`{column}`" for column in rows.columns)
+    operators = [
+        f"SELECT *, {cells} FROM {{}}",
+        *_eliminating(rank, kept),
+        f"SELECT {kept}, {packed(rank, name)} FROM {{}}",
+    ]
+    return rows.sparkSession.sql(_nested(operators), rows=rows)
+
+
 def _nested(operators: Sequence[str]) -> str:
     return reduce(lambda source, operator: f"({operator.format(source)})", operators, "{rows}")
 
@@ -126,8 +153,8 @@ def unpacked(rank: int) -> list[str]:
     return [f"coalesce(features[{i}], 0D) AS x{i}" for i in range(rank)]
 
 
-def packed(rank: int) -> str:
-    return f"array({', '.join(f'x{i}' for i in range(rank))}) AS features"
+def packed(rank: int, name: str = "features") -> str:
+    return f"array({', '.join(f'x{i}' for i in range(rank))}) AS `{name}`"
 
 
 def least_squares(key: str, rank: int, penalty: float, implicit_against: DataFrame | None = None) -> list[str]:
@@ -139,9 +166,21 @@ def least_squares(key: str, rank: int, penalty: float, implicit_against: DataFra
     For implicit feedback (Hu et al., ICDM 2008), ``implicit_against`` holds all vectors of the other side.
     The rows then ask for 1 with weight 1 + ``stars``, and every other vector asks for 0 with weight 1.
     """
-    # Column ``rank`` of the system is its right-hand side. By symmetry only the upper triangle is kept.
-    cells = [(i, j) for i in range(rank) for j in range(i, rank + 1)]
-    products = {(i, j): f"x{i} * x{j}" for i, j in cells if j < rank}
+    return [_summing(key, rank, penalty, implicit_against), *_eliminating(rank, "idx, n_ratings")]
+
+
+def _cells(rank: int) -> list[tuple[int, int]]:
+    """Column ``rank`` of a system is its right-hand side. By symmetry only the upper triangle is kept."""
+    return [(i, j) for i in range(rank) for j in range(i, rank + 1)]
+
+
+def _cell_names(rank: int) -> tuple[list[str], list[str]]:
+    """The columns that hold a system's matrix, and those that hold its right-hand side."""
+    return [f"a{i}_{j}" for i, j in _cells(rank) if j < rank], [f"a{i}_{rank}" for i in range(rank)]
+
+
+def _summing(key: str, rank: int, penalty: float, implicit_against: DataFrame | None) -> str:
+    products = {(i, j): f"x{i} * x{j}" for i, j in _cells(rank) if j < rank}
     if implicit_against is None:
         sums = {cell: f"sum({product})" for cell, product in products.items()}
         sums |= {(i, rank): f"sum(x{i} * stars)" for i in range(rank)}
@@ -153,15 +192,18 @@ def least_squares(key: str, rank: int, penalty: float, implicit_against: DataFra
     for i in range(rank):
         sums[i, i] += f" + {float(penalty)!r}D * double(count(*))"
     # Nothing here is ever null. Saying so takes the null checks out of the generated code.
-    system = ", ".join(f"coalesce({sums[i, j]}, 0D) AS a{i}_{j}" for i, j in cells)
-    operators = [f"SELECT `{key}` AS idx, count(*) AS n_ratings, {system} FROM {{}} GROUP BY `{key}`"]
+    system = ", ".join(f"coalesce({sums[i, j]}, 0D) AS a{i}_{j}" for i, j in _cells(rank))
+    return f"SELECT `{key}` AS idx, count(*) AS n_ratings, {system} FROM {{}} GROUP BY `{key}`"
+
 
+def _eliminating(rank: int, kept: str) -> list[str]:
     def reduced(i: int, j: int, pivot: int) -> str:
         ratio = f"coalesce(a{pivot}_{j} / a{pivot}_{pivot}, 0D)"
         value = ratio if i == pivot else f"a{i}_{j} - a{min(i, pivot)}_{max(i, pivot)} * {ratio}"
         return f"{value} AS x{i}" if pivot == rank - 1 else f"{value} AS a{i}_{j}"
 
+    operators = []
     for pivot in range(rank):
-        remaining = ", ".join(reduced(i, j, pivot) for i, j in cells if j > pivot)
-        operators.append(f"SELECT idx, n_ratings, {remaining} FROM {{}}")
+        remaining = ", ".join(reduced(i, j, pivot) for i, j in _cells(rank) if j > pivot)
+        operators.append(f"SELECT {kept}, {remaining} FROM {{}}")
     return operators

@@ -25,7 +25,7 @@ def cosine_pairs(vectors: DataFrame, min_shared: int = 1, max_overlap: int | Non
     sums = overlap_sums(vectors.where(F.col("size") >= min_shared), riders=min(min_shared - 1, MAX_RIDERS))
     similarity = cosine(F.col("products"), F.col("squares_1"), F.col("squares_2"))
     scored = sums.where(F.col("n_shared") >= min_shared).select(*SIZED_PAIR, "n_shared", similarity.alias("similarity"))
-    if max_overlap is None:
+    if max_overlap is None or not _two_are_longer(vectors, max_overlap):
         return scored.drop("size_1", "size_2")
     if min_shared > 1:
         counted = scored = materialize(scored)
@@ -74,6 +74,11 @@ def whole_vector_cosine_pairs(vectors: DataFrame, threshold: float) -> DataFrame
     return sums.where(F.col("products") >= lowest).select(*ENTITY_PAIR, F.col("products").alias("similarity"))
 
 
+def _two_are_longer(vectors: DataFrame, size: int) -> bool:
+    """Whether any pair can share more than ``size`` tokens."""
+    return bool(vectors.where(F.col("size") > size).agg(F.min("entity") < F.max("entity")).first()[0])
+
+
 def _rescore_within_limit(scored: DataFrame, suspects: DataFrame, vectors: DataFrame, max_overlap: int) -> DataFrame:
     """Picking a pair's smallest tokens takes a sort, so only the pairs that may exceed the limit pay for one.
 

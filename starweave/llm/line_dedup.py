@@ -2,7 +2,8 @@
 
 Texts are split at ``\\n``. A line's key is the line without ASCII white space at its ends and with A-Z in lower
 case; blank lines have none and always stay. Keys are counted by their 128-bit hashes in levelled sorted runs,
-so a corpus can grow batch by batch without its earlier texts being read again.
+so a corpus can grow batch by batch without its earlier texts being read again. The hashes that have become common
+are also kept as runs of their own. These are far smaller than the counts, and they are all that stripping reads.
 """
 
 from dataclasses import dataclass
@@ -58,6 +59,7 @@ class LineIndex:
             raise ValueError(f"{path} has counted lines only up to {lowest} documents, not {min_documents}")
         self.min_documents = min_documents
         self.runs = SortedRuns(spark, path, fan_in, buckets)
+        self.common_runs = SortedRuns(spark, f"{path}/common-{min_documents}", fan_in, self.runs.buckets)
 
     def ingest(self, docs: DataFrame, batch: int, parts: int = 1) -> StrippedLines:
         """Count the lines of ``docs`` as batch number ``batch``, then strip those that are common by now.
@@ -69,18 +71,29 @@ class LineIndex:
         numbered = _line_hashes(docs).withColumn("part", F.pmod(F.xxhash64(*ROW_KEY), F.lit(parts)))
         lines = replace_table(numbered, scratch_folder(docs.sparkSession), ["part"])
         Folder(docs.sparkSession, f"{self.runs.path}/{_THRESHOLD_MARK}{self.min_documents}").commit()
+        self._record_common()
         for part in range(parts):
             if not self.runs.holds(batch + part):
                 counts = self.runs.bucketed(_document_counts(lines.where(F.col("part") == part)))
-                self.runs.append(self._without_common(counts), batch + part)
+                self._record_common(among=self.runs.append(self._without_common(counts), batch + part))
         return self._strip(docs, lines)
 
     def strip(self, docs: DataFrame) -> StrippedLines:
         """Strip the common lines from ``docs`` without counting them."""
         return self._strip(docs, materialize(_line_hashes(docs)))
 
+    def _counted_as_common(self, among: DataFrame | None = None) -> DataFrame:
+        return self.runs.totals(among).where(F.col("count") >= self.min_documents)
+
+    def _record_common(self, among: DataFrame | None = None) -> None:
+        """Bring the common runs up to the counts. Only the lines ``among`` can have become common, if it is given."""
+        if behind := self.runs.batches - self.common_runs.batches:
+            self.common_runs.append(self._counted_as_common(among), *behind)
+
     def _common(self) -> DataFrame:
-        return self.runs.totals().where(F.col("count") >= self.min_documents)
+        """The common runs lag behind after a stop between two writes, or under a new threshold; the counts never do."""
+        is_current = self.common_runs.batches == self.runs.batches
+        return self.common_runs.totals() if is_current else self._counted_as_common()
 
     def _without_common(self, frame: DataFrame) -> DataFrame:
         return frame.join(self._common().hint("merge"), "hash", "left_anti")

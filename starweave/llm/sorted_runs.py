@@ -67,19 +67,29 @@ class SortedRuns:
         """Whether this very batch has been added."""
         return any(batch in self._batches[run] for run in self.live)
 
-    def append(self, counts: DataFrame, batch: int) -> None:
-        """Add ``counts``, which should be ``bucketed``, as the run of a new batch. Batches may come in any order."""
-        if batch < 0 or self.holds(batch):
-            raise ValueError(f"batch {batch} is negative or has been added before")
-        self.live.append(self._write(counts, 0, {batch}))
+    @property
+    def batches(self) -> set[int]:
+        """The numbers of all batches that have been added."""
+        return self._batches_of(self.live)
+
+    def append(self, counts: DataFrame, *batches: int) -> DataFrame:
+        """Add ``counts``, which should be ``bucketed``, as one run for new ``batches``, and return what it stores.
+
+        Batches may come in any order.
+        """
+        for batch in batches:
+            if batch < 0 or self.holds(batch):
+                raise ValueError(f"batch {batch} is negative or has been added before")
+        added = self._write(counts, 0, set(batches))
+        self.live.append(added)
         while full := [level for level, runs in Counter(run.level for run in self.live).items() if runs >= self.fan_in]:
             merged = [run for run in self.live if run.level <= min(full)]
-            batches = set().union(*(self._batches[run] for run in merged))
-            self.live[-len(merged) :] = [self._write(self._merge(merged), min(full) + 1, batches)]
+            self.live[-len(merged) :] = [self._write(self._merge(merged), min(full) + 1, self._batches_of(merged))]
+        return self._read(added)
 
-    def totals(self) -> DataFrame:
-        """(hash, count) over all batches."""
-        return self._merge(self.live) if self.live else self.spark.createDataFrame([], COUNTS).limit(0)
+    def totals(self, among: DataFrame | None = None) -> DataFrame:
+        """(hash, count) over all batches. Given the bucketed hashes ``among``, only those are summed."""
+        return self._merge(self.live, among) if self.live else self.spark.createDataFrame([], COUNTS).limit(0)
 
     def bucketed(self, frame: DataFrame) -> DataFrame:
         """``frame`` partitioned like the runs."""
@@ -100,10 +110,15 @@ class SortedRuns:
         marks = [name.split("-")[1:] for name in self._folder(run).children() if name.startswith(_BATCHES_MARK)]
         return {batch for first, last in marks or [(run.first, run.last)] for batch in range(int(first), int(last) + 1)}
 
-    def _merge(self, runs: list[Run]) -> DataFrame:
+    def _batches_of(self, runs: list[Run]) -> set[int]:
+        return set().union(*(self._batches[run] for run in runs))
+
+    def _merge(self, runs: list[Run], among: DataFrame | None = None) -> DataFrame:
         # Spark 4.1 plans a union of bare bucketed scans bucket by bucket, but runs it as a concatenation, which
         # leaves equal hashes apart. With any row-wise step in between, such as this filter, it runs as planned.
         scans = [self._read(run).where(F.col("count") > 0) for run in runs]
+        if among is not None:
+            scans = [scan.join(among.select("hash").hint("merge"), "hash", "left_semi") for scan in scans]
         return union_all(scans).groupBy("hash").agg(F.sum("count").alias("count"))
 
     def _write(self, counts: DataFrame, level: int, batches: set[int]) -> Run:

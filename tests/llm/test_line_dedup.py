@@ -77,6 +77,37 @@ def test_a_late_batch_is_counted_once_even_inside_a_compacted_run(spark, tmp_pat
         runs.append(runs.totals(), 1)
 
 
+def test_a_batch_sums_only_its_own_lines_and_stripping_sums_none(spark, tmp_path, monkeypatch):
+    index, summed = LineIndex(spark, str(tmp_path), min_documents=2), []
+    index.ingest(documents(spark, [(at, f"menu\nold {at}") for at in range(50)]), 0)
+    totals = index.runs.totals
+
+    def watched(among=None):
+        summed.append(totals(among).count())
+        return totals(among)
+
+    monkeypatch.setattr(index.runs, "totals", watched)
+    docs = documents(spark, [(50, "menu\nold 7\nnew")])
+    assert index.ingest(docs, 1).documents().first().text == index.strip(docs).documents().first().text == "new"
+    assert summed == [2]
+
+
+def test_common_lines_catch_up_after_a_stop_and_under_a_lower_threshold(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    index, docs = LineIndex(spark, str(tmp_path), min_documents=3), documents(spark, [(9, "thrice\ntwice\nnew")])
+    monkeypatch.setattr(index.common_runs, "append", stop)
+    with pytest.raises(InterruptedError):
+        index.ingest(documents(spark, [(1, "thrice\ntwice"), (2, "thrice\ntwice"), (3, "thrice")]), 0)
+    for batch, (min_documents, kept) in enumerate([(3, "twice\nnew"), (2, "new")], start=1):
+        index = LineIndex(spark, str(tmp_path), min_documents)
+        assert index.strip(docs).documents().first().text == kept
+        index.ingest(documents(spark, [(batch, f"other {batch}")]), batch)
+        assert index.common_runs.batches == set(range(batch + 1))
+        assert index.strip(docs).documents().first().text == kept
+
+
 def test_a_line_that_turns_hot_after_it_was_counted_floods_no_bucket(spark, tmp_path, monkeypatch):
     index, largest, bucketed = LineIndex(spark, str(tmp_path), min_documents=2), [], SortedRuns.bucketed
     index.ingest(documents(spark, [(1, "menu\nonce"), (2, "menu")]), 0)

@@ -6,12 +6,13 @@ so a corpus can grow batch by batch without its earlier texts being read again.
 are also kept as runs of their own. These are far smaller than the counts, and they are all that stripping reads.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.joins import ROW_KEY, boxed, hottest, row_key
@@ -23,6 +24,8 @@ from starweave.workspace import materialize, scratch_folder
 
 # The share of the documents in which hot lines are looked for. It chooses their route, never their verdict.
 HOT_LINE_SAMPLE = 1 / 64
+# Up to this many common lines are broadcast to the texts. Beyond it, texts meet their verdicts through a shuffle.
+BROADCAST_LINES = 500_000
 
 _THRESHOLD_MARK = "min-documents-"
 
@@ -80,7 +83,7 @@ class LineIndex:
 
     def strip(self, docs: DataFrame) -> StrippedLines:
         """Strip the common lines from ``docs`` without counting them."""
-        return self._strip(docs, materialize(_line_hashes(docs)))
+        return self._strip(docs)
 
     def _counted_as_common(self, among: DataFrame | None = None) -> DataFrame:
         return self.runs.totals(among).where(F.col("count") >= self.min_documents)
@@ -114,11 +117,16 @@ class LineIndex:
         calm = entries.join(F.broadcast(hot), "hash", "left_anti")
         return rare(calm).unionByName(entries.join(F.broadcast(materialize(rare(hot))), "hash", "left_semi"))
 
-    def _strip(self, docs: DataFrame, lines: DataFrame) -> StrippedLines:
-        rare = F.flatten(F.collect_set("places")).alias("rare")
-        kept = materialize(self._rare_entries(lines).groupBy(ROW_KEY).agg(rare))
+    def _with_rare_places(self, docs: DataFrame, lines: DataFrame | None) -> DataFrame:
+        """Each document as the struct ``row``, and in ``rare`` the places of its lines whose keys aren't common."""
+        if self._common().count() <= BROADCAST_LINES:
+            return docs.select(F.struct("*").alias("row"), _places_outside(self._common()).alias("rare"))
+        entries = self._rare_entries(materialize(_line_hashes(docs)) if lines is None else lines)
+        kept = materialize(entries.groupBy(ROW_KEY).agg(F.flatten(F.collect_set("places")).alias("rare")))
+        return boxed(docs).join(kept, ROW_KEY, "left")
 
-        rows = boxed(docs).join(kept, ROW_KEY, "left")
+    def _strip(self, docs: DataFrame, lines: DataFrame | None = None) -> StrippedLines:
+        rows = self._with_rare_places(docs, lines)
         rows = rows.select("row", "rare", F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines"))
         blank = F.transform("lines", lambda line, place: F.when(~line.rlike(r"[^\x20\x09-\x0D]"), place))
         places = F.sort_array(F.concat(F.coalesce("rare", F.array()), F.array_compact(blank)))
@@ -146,6 +154,25 @@ def _document_counts(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode("lines.hash").alias("hash")).groupBy("hash").count()
 
 
+def _keyed_lines(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """The place of each line that has a key, and the hash of that key."""
+    for place, line in enumerate(text.lower().split(b"\n")):
+        if key := line.strip():
+            yield place, xxhash.xxh3_128_digest(key)
+
+
+def _places_outside(common: DataFrame) -> Column:
+    """The places of the lines of ``text`` whose keys are not among the ``common`` hashes, which must be few."""
+    shared = common.sparkSession.sparkContext.broadcast(frozenset(common.select("hash").toArrow()["hash"].to_pylist()))
+
+    def find(texts: list[bytes]) -> pa.ListArray:
+        hashes = shared.value
+        places = [[place for place, digest in _keyed_lines(text) if digest not in hashes] for text in texts]
+        return pa.array(places, pa.list_(pa.int32()))
+
+    return map_texts(F.col("text"), find, "array<int>")
+
+
 def _line_hashes(docs: DataFrame) -> DataFrame:
     """The row key and, in ``lines``, each distinct key's hash with the places of its lines."""
 
@@ -153,9 +180,8 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
         owners, hashes, places = [], [], []
         for owner, text in enumerate(texts):
             found: dict[bytes, list[int]] = {}
-            for place, line in enumerate(text.lower().split(b"\n")):
-                if key := line.strip():
-                    found.setdefault(xxhash.xxh3_128_digest(key), []).append(place)
+            for place, digest in _keyed_lines(text):
+                found.setdefault(digest, []).append(place)
             owners += [owner] * len(found)
             hashes += found
             places += found.values()

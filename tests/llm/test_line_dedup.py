@@ -26,8 +26,9 @@ def brute_force(rows: list[tuple], min_documents: int) -> list[tuple]:
     return report
 
 
-@pytest.mark.parametrize(("parts", "hot_keys"), [(1, 20_000), (3, 40)])
-def test_random_and_odd_rows_equal_brute_force(spark, monkeypatch, parts, hot_keys):
+@pytest.mark.parametrize(("parts", "hot_keys", "broadcast_lines"), [(1, 20_000, 0), (3, 40, 0), (2, 40, 1000)])
+def test_random_and_odd_rows_equal_brute_force(spark, monkeypatch, capsys, parts, hot_keys, broadcast_lines):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast_lines)
     monkeypatch.setattr(joins, "HOT_KEYS", hot_keys)
     monkeypatch.setattr(line_dedup, "HOT_LINE_SAMPLE", 0.8)
     draw = random.Random(2)
@@ -38,6 +39,8 @@ def test_random_and_odd_rows_equal_brute_force(spark, monkeypatch, parts, hot_ke
     expected = brute_force(rows, 3)
     assert_same_rows(stripped.report(), expected)
     assert_same_rows(stripped.documents(), with_clashing_columns(documents(spark, [row[:2] for row in expected])))
+    stripped.documents().explain()
+    assert ("Exchange" in capsys.readouterr().out) == (broadcast_lines == 0)
 
 
 def test_a_line_needs_ten_documents_and_repeated_rows_count(spark):
@@ -109,6 +112,7 @@ def test_common_lines_catch_up_after_a_stop_and_under_a_lower_threshold(spark, t
 
 
 def test_a_line_that_turns_hot_after_it_was_counted_floods_no_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
     index, largest, bucketed = LineIndex(spark, str(tmp_path), min_documents=2), [], SortedRuns.bucketed
     index.ingest(documents(spark, [(1, "menu\nonce"), (2, "menu")]), 0)
 

@@ -38,6 +38,14 @@ def hottest(table: DataFrame, weight: str) -> DataFrame:
     return table.where(F.col(weight) > table.agg(F.sum(weight) / HOT_KEYS).scalar())
 
 
+def split_by_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose non-null ``key`` has up to ``limit`` of them, and all others, or None if there are no others."""
+    large = materialize(rows.groupBy(key).count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return rows, None
+    return rows.join(large, key, "left_anti"), rows.join(large, key, "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, how: str = "inner") -> DataFrame:
     """Inner or left join to a stored table with one row per ``key``, whose ``weight`` counts that key's ``rows``."""
     hot = F.broadcast(hottest(table, weight))

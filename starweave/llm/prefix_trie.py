@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.joins import lookup
+from starweave.llm.joins import lookup, split_by_size
 from starweave.llm.perfect_hash import PerfectHash
 from starweave.operators.frames import union_all
 from starweave.operators.ranking import with_position, with_preceding
@@ -33,11 +33,15 @@ from starweave.workspace import RollingTable, materialize
 PIECE_LEAVES = 64
 PIECE_DEPTH = 1024
 SHARD_NODES = 200_000
+# The most turns of one conversation that a single task puts in order.
+TURNS_PER_TASK = 50_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _DIGEST_BYTES = 16
 _IDS_PER_STRETCH = 4096
 _SUBTREE_SUMS = ["n_leaves", "saved_tokens"]
+_TURN_ORDER = ["turn", "role", "content"]
+_RUNNING_SUMS = {"low_before": "low", "high_before": "high"}
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,7 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """(conv_id, depth, node, parent, words) for every prefix of every conversation, the empty one included.
 
     A prefix is the sum of the hashes of its numbered turns. Running sums, unlike a chain of hashes, can be formed in
-    parts, so no task needs a whole conversation.
+    parts, so no task needs the whole of a very long conversation.
     """
     text = F.coalesce("text", F.lit(""))
     hashed = turns.where("conv_id IS NOT NULL").select(
@@ -106,18 +110,8 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         F.unhex(F.sha2(text, 256)).alias("content"),
         F.regexp_count(text, F.lit(_WORD)).cast("long").alias("words"),
     )
-    placed = with_position(materialize(hashed), ["conv_id"], ["turn", "role", "content"])
-    mark = F.sha2(F.concat_ws(":", "position", F.hex("content"), "role"), 256)
-    terms = {"low": F.substring(mark, 1, 16), "high": F.substring(mark, 17, 16)}
-    marked = placed.select(
-        "conv_id",
-        (F.col("position") + 1).alias("depth"),
-        "words",
-        *[F.conv(digits, 16, 10).cast("decimal(24)").alias(name) for name, digits in terms.items()],
-    )
-    summed = with_preceding(marked, ["conv_id"], ["depth"], {f"{name}_before": name for name in terms})
-    before = {name: F.coalesce(f"{name}_before", F.lit(0)) for name in terms}
-    below_root = summed.select(
+    before = {term: F.coalesce(total, F.lit(0)) for total, term in _RUNNING_SUMS.items()}
+    below_root = _summed_terms(materialize(hashed)).select(
         "conv_id",
         "depth",
         _digest(*[total + F.col(name) for name, total in before.items()]).alias("node"),
@@ -131,6 +125,31 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     return union_all([below_root, roots])
 
 
+def _summed_terms(turns: DataFrame) -> DataFrame:
+    """The ``_terms`` of stored turns, with their sums over the earlier turns of each conversation.
+
+    Ordinary conversations take a single shuffle. Only very long ones are sorted by range, over many tasks.
+    """
+    ordinary, long = split_by_size(turns, "conv_id", TURNS_PER_TASK)
+    conversation = Window.partitionBy("conv_id")
+    position = F.row_number().over(conversation.orderBy(*_TURN_ORDER)).cast("long") - 1
+    earlier = conversation.orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {total: F.sum(term).over(earlier) for total, term in _RUNNING_SUMS.items()}
+    summed = _terms(ordinary.withColumn("position", position)).withColumns(sums)
+    if long is None:
+        return summed
+    numbered = with_position(long, ["conv_id"], _TURN_ORDER)
+    return summed.unionByName(with_preceding(_terms(numbered), ["conv_id"], ["depth"], _RUNNING_SUMS))
+
+
+def _terms(turns: DataFrame) -> DataFrame:
+    """(conv_id, depth, words, low, high), where the last two are 64-bit hashes of a turn and its ``position``."""
+    mark = F.sha2(F.concat_ws(":", "position", F.hex("content"), "role"), 256)
+    halves = {"low": F.substring(mark, 1, 16), "high": F.substring(mark, 17, 16)}
+    terms = [F.conv(digits, 16, 10).cast("decimal(24)").alias(name) for name, digits in halves.items()]
+    return turns.select("conv_id", (F.col("position") + 1).alias("depth"), "words", *terms)
+
+
 def _digest(*sums: Column) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws(":", *sums), 256), 1, 2 * _DIGEST_BYTES))
 

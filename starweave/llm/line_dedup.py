@@ -77,8 +77,8 @@ class LineIndex:
         self._record_common()
         for part in range(parts):
             if not self.runs.holds(batch + part):
-                counts = self.runs.bucketed(_document_counts(lines.where(F.col("part") == part)))
-                self._record_common(among=self.runs.append(self._without_common(counts), batch + part))
+                counts = self._rare_counts(lines.where(F.col("part") == part))
+                self._record_common(among=self.runs.append(counts, batch + part))
         return self._strip(docs, lines)
 
     def strip(self, docs: DataFrame) -> StrippedLines:
@@ -98,8 +98,12 @@ class LineIndex:
         is_current = self.common_runs.batches == self.runs.batches
         return self.common_runs.totals() if is_current else self._counted_as_common()
 
-    def _without_common(self, frame: DataFrame) -> DataFrame:
-        return frame.join(self._common().hint("merge"), "hash", "left_anti")
+    def _rare_counts(self, lines: DataFrame) -> DataFrame:
+        """(hash, count) for those of the stored ``lines`` that aren't common yet."""
+        common = self._common().select(F.col("hash").alias("common"))
+        # Naming the count keeps Spark from moving the join below the sum, where a hot line would flood its task.
+        is_common = (F.col("hash") == F.col("common")) & (F.col("count") > 0)
+        return self.runs.bucketed(_document_counts(lines)).join(common.hint("merge"), is_common, "left_anti")
 
     def _rare_entries(self, lines: DataFrame) -> DataFrame:
         """The row key, hash and places of each of the stored ``lines`` that isn't common.
@@ -109,7 +113,7 @@ class LineIndex:
         """
 
         def rare(frame: DataFrame) -> DataFrame:
-            return self._without_common(self.runs.bucketed(frame))
+            return self.runs.bucketed(frame).join(self._common().hint("merge"), "hash", "left_anti")
 
         sampled = _document_counts(lines.sample(HOT_LINE_SAMPLE, seed=0))
         hot = materialize(hottest(sampled, "count").where("count > 1"))

@@ -111,6 +111,15 @@ def test_common_lines_catch_up_after_a_stop_and_under_a_lower_threshold(spark, t
         assert index.strip(docs).documents().first().text == kept
 
 
+def test_the_lines_of_a_batch_are_summed_before_they_meet_the_runs(spark, tmp_path, monkeypatch, capsys):
+    index, docs = LineIndex(spark, str(tmp_path), min_documents=2), documents(spark, [(1, "menu"), (2, "menu")])
+    index.ingest(docs, 0)
+    monkeypatch.setattr(index.runs, "append", lambda counts, batch: counts.explain())
+    index.ingest(docs, 1)
+    plan = capsys.readouterr().out
+    assert plan.index("LeftAnti") < plan.index("Exchange") < plan.index("partial_count")
+
+
 def test_a_line_that_turns_hot_after_it_was_counted_floods_no_bucket(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
     index, largest, bucketed = LineIndex(spark, str(tmp_path), min_documents=2), [], SortedRuns.bucketed

@@ -41,6 +41,13 @@ def skewed_ratings(seed: int, users: list[str], businesses: list[str], per_user:
     return [(*pair, rng.choice([1.0, 2.0, 2.5, 3.0, 3.0, 4.0, 4.0, 5.0, 5.0, 0.0, -1.0])) for pair in pairs]
 
 
+def dense_ratings(n_users: int = 200, n_businesses: int = 200, per_user: int = 30) -> list[tuple]:
+    """Ratings in which most users, and most businesses, overlap with each other."""
+    rng, businesses = random.Random(4), names("b", n_businesses)
+    pairs = [(user, business) for user in names("u", n_users) for business in rng.sample(businesses, per_user)]
+    return [(*pair, float(rng.randint(1, 5))) for pair in pairs]
+
+
 def names(prefix: str, count: int) -> list[str]:
     return [f"{prefix}{number}" for number in range(count)]
 

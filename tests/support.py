@@ -3,6 +3,7 @@
 import inspect
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starweave import workspace
 from starweave.sources.tables import RATINGS, SCHEMAS
 
 
@@ -93,6 +95,30 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def shuffled(compute: Callable[[], DataFrame], folder: Path, metric: str = "shuffleRecordsWritten") -> int:
+    """A metric's sum over all shuffles behind a result, those of its scratch tables included."""
+    totals = []
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own, children = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0, node.children()
+        return own + sum(total(children.apply(index)) for index in range(children.size()))
+
+    def store(result: DataFrame, _=None) -> DataFrame:
+        path = str(folder / uuid.uuid4().hex)
+        pq.write_table(result.toArrow(), path)
+        totals.append(total(result._jdf.queryExecution().executedPlan()))
+        return result.sparkSession.read.schema(result.schema).parquet(path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "_store", store)
+        store(compute())
+    return sum(totals)
+
+
 def written_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, in the order of the parts."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starweave.functions.numeric import root_mean_square
 from starweave.functions.vectors import dot
 from starweave.models.als import VECTORS, TrainingSet, half_step
-from starweave.models.alternating import rating_layout
 from starweave.models.factors import AlsSettings
+from starweave.models.rating_blocks import rating_blocks
 from starweave.operators.encoding import encode_ids
 from starweave.operators.frames import fixed_rows, union_all
 from starweave.operators.matrix import other_kind
@@ -26,7 +26,7 @@ def fit_resumably(training_set: TrainingSet, settings: AlsSettings, folder: str)
     fit_name = f"rank{settings.rank}-penalty{settings.penalty}-seed{settings.seed}-{int(checksum or 0) % 2**64:016x}"
     latest = {USER: training_set.start_vectors(settings)}
     history = []
-    with rating_layout(training_set.ratings, training_set.largest_degree) as layout:
+    with rating_blocks(training_set.ratings, training_set.largest_degree) as layout:
         for number in range(1, settings.iterations + 1):
             for kind in (BUSINESS, USER):
                 step = Folder(spark, f"{folder}/{fit_name}/iteration-{number:04d}-{kind}")

@@ -3,7 +3,7 @@
 Each iteration solves the businesses and then the users. Two solvers minimise the same objective:
 
 ``joins``
-    The default at every size. The half-steps of ``models.alternating`` split hot ids and can be resumed. All
+    The default at every size. The half-steps of ``models.rating_blocks`` split hot ids and can be resumed. All
     users start in about the same direction, so the weakly linked regions of a matrix agree from the outset.
 ``spark_ml``
     Spark ML's ALS, for comparison. It keeps all ratings of an id in one task's memory and numbers ids with 32
@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.numeric import uniform_hash
-from starweave.models.alternating import RatingLayout, least_squares, packed, rating_layout, solve_vectors, unpacked
+from starweave.models.alternating import solve_vectors
 from starweave.models.factors import AlsSettings, FactorModel
+from starweave.models.rating_blocks import RatingBlocks, rating_blocks
 from starweave.operators.frames import union_all
 from starweave.operators.ranking import with_position
-from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, of_kind, usable_rows
-from starweave.workspace import concurrently, materialize, scratch_scope
+from starweave.operators.ratings import BUSINESS, PAIR, USER, by_kind, replace_ids, usable_rows
+from starweave.workspace import cached, concurrently, materialize, scratch_scope
 
 JOINS, SPARK_ML = SOLVERS = ("joins", "spark_ml")
 SPARK_ML_BLOCKS = 4
@@ -50,19 +51,15 @@ class TrainingSet:
     @classmethod
     def encode(cls, observations: DataFrame, also_number: DataFrame | None = None) -> Self:
         """Every usable row counts, repeats included. The ids in ``also_number`` only get numbers."""
-        observations = usable_rows(observations).select(*PAIR, "stars")
-        rows = observations if also_number is None else union_all([observations, also_number.select(*PAIR)])
-        counted = by_kind(rows, "stars").groupBy("kind", "id").agg(F.count("stars").alias("n_ratings"))
-        numbered = with_position(counted, ["kind"], ["id"]).withColumnRenamed("position", "idx")
-        for kind in (BUSINESS, USER):
-            side = of_kind(numbered, kind, **{kind: "idx", f"{kind}_degree": "n_ratings"})
-            observations = observations.join(side, f"{kind}_id")
-        dictionary, ratings, largest = concurrently(
-            observations.sparkSession,
-            partial(materialize, numbered),
-            partial(materialize, observations.drop(*PAIR)),
-            numbered.groupBy("kind").agg(F.max("n_ratings")).collect,
-        )
+        with cached(usable_rows(observations).select(*PAIR, "stars")) as observations:
+            rows = observations if also_number is None else union_all([observations, also_number.select(*PAIR)])
+            counted = by_kind(rows, "stars").groupBy("kind", "id").agg(F.count("stars").alias("n_ratings"))
+            dictionary = materialize(with_position(counted, ["kind"], ["id"]).withColumnRenamed("position", "idx"))
+            ratings, largest = concurrently(
+                observations.sparkSession,
+                lambda: materialize(replace_ids(observations, dictionary, "idx", degree="n_ratings")),
+                dictionary.groupBy("kind").agg(F.max("n_ratings")).collect,
+            )
         return cls(dictionary, ratings, {USER: 0, BUSINESS: 0} | dict(largest))
 
     def fit(
@@ -96,13 +93,14 @@ class TrainingSet:
                     return FactorModel(materialize(factors), settings)
                 return FactorModel(factors, settings).stored_at(path)
 
-            return concurrently(spark, *[partial(fit_one, settings) for settings in all_settings])
+            fits = [partial(fit_one, settings) for settings in all_settings]
+            return concurrently(spark, *fits)
 
         if not self.largest_degree[USER]:
             return models(lambda _: spark.createDataFrame([], VECTORS).limit(0))
         if solver == SPARK_ML:
             return models(partial(self._fit_with_spark_ml, blocks))
-        with rating_layout(self.ratings, self.largest_degree) as layout:
+        with rating_blocks(self.ratings, self.largest_degree) as layout:
             return models(partial(self._fit_with_joins, layout))
 
     def start_vectors(self, settings: AlsSettings) -> DataFrame:
@@ -110,12 +108,9 @@ class TrainingSet:
         users = self.dictionary.where((F.col("kind") == USER) & (F.col("n_ratings") > 0))
         return users.select("kind", "idx", "n_ratings", start_vector("id", settings).alias("features"))
 
-    def _fit_with_joins(self, layout: RatingLayout, settings: AlsSettings) -> DataFrame:
-        start = _as_values(self.start_vectors(settings), settings)
-        # An implicit half-step first sums over the other side's vectors, so each is a job of its own.
-        per_job = 1 if settings.implicit else None
-        businesses, users = layout.alternate(start, partial(_solving, settings), settings.iterations, per_job)
-        return _as_vectors(businesses, BUSINESS, settings).union(_as_vectors(users, USER, settings))
+    def _fit_with_joins(self, layout: RatingBlocks, settings: AlsSettings) -> DataFrame:
+        businesses, users = layout.alternate(self.start_vectors(settings), settings)
+        return _with_kind(businesses, BUSINESS).union(_with_kind(users, USER))
 
     def _fit_with_spark_ml(self, blocks: int, settings: AlsSettings) -> DataFrame:
         fitted = ALS(
@@ -158,19 +153,10 @@ def start_vector(identifier: str, settings: AlsSettings) -> Column:
     return F.array(F.lit(2.0), *noise)
 
 
-def half_step(layout: RatingLayout, kind: str, others: DataFrame, settings: AlsSettings) -> DataFrame:
+def half_step(layout: RatingBlocks, kind: str, others: DataFrame, settings: AlsSettings) -> DataFrame:
     """The best vectors of one kind given the ``others``; both are (kind, idx, n_ratings, features)."""
-    solved = layout.half_steps(_as_values(others, settings), [kind], partial(_solving, settings))
-    return _as_vectors(solved, kind, settings)
-
-
-def _solving(settings: AlsSettings, kind: str, others: DataFrame) -> list[str]:
-    return least_squares(kind, settings.rank, settings.penalty, others if settings.implicit else None)
-
-
-def _as_values(vectors: DataFrame, settings: AlsSettings) -> DataFrame:
-    return vectors.selectExpr("idx", "n_ratings", *unpacked(settings.rank))
+    return _with_kind(layout.half_steps(others, [kind], settings), kind)
 
 
-def _as_vectors(values: DataFrame, kind: str, settings: AlsSettings) -> DataFrame:
-    return values.selectExpr(f"'{kind}' AS kind", "idx", "n_ratings", packed(settings.rank))
+def _with_kind(vectors: DataFrame, kind: str) -> DataFrame:
+    return vectors.select(F.lit(kind).alias("kind"), "idx", "n_ratings", "features")

@@ -14,7 +14,7 @@ from starweave.operators.ratings import PAIR, USER, usable_rows
 from starweave.sources.folders import Folder
 from starweave.sources.tables import replace_table
 from starweave.sources.versioned import VersionedTable
-from starweave.workspace import concurrently
+from starweave.workspace import in_turn, materialize, release_shuffles, scratch_scope
 
 
 class PublishedModel:
@@ -67,15 +67,18 @@ def refresh_model(
     def fitted(version: str) -> FactorModel:
         path = f"{output}/models/{version}"
         if not Folder(spark, path).is_committed():
-            fit_als(ratings[version], settings).save(path)
+            release_shuffles(spark)
+            with scratch_scope():
+                fit_als(ratings[version], settings).save(path)
         if version == "old" and published.path() is None:
             published.point_to(path)
         return FactorModel.load(spark, path)
 
-    models = dict(zip(ratings, concurrently(spark, *[partial(fitted, version) for version in ratings])))
+    models = {version: fitted(version) for version in ratings}
     fair_test = usable_rows(test)
     for version, model in models.items():
         fair_test = model.score(fair_test).select(*PAIR, "stars").join(ratings[version], PAIR, "left_anti")
+    fair_test = materialize(fair_test)
 
     def measured(version: str) -> DataFrame:
         is_user = F.col("kind") == USER
@@ -90,7 +93,8 @@ def refresh_model(
         labelled = errors.withColumns({"version": F.lit(version), "sizes": sizes.scalar()})
         return labelled.select("version", "sizes.*", *errors.columns)
 
-    report = replace_table(measured("old").union(measured("new")), f"{output}/report")
+    old, new = in_turn(spark, partial(measured, "old"), partial(measured, "new"))
+    report = replace_table(old.union(new), f"{output}/report")
     test_rmse = dict(report.select("version", "test_rmse").take(len(ratings)))
     holds_up = test_rmse["new"] is not None and test_rmse["new"] <= tolerance * test_rmse["old"]
     winner = "new" if holds_up else "old"

@@ -96,16 +96,19 @@ def _prune(cones: DataFrame, items: DataFrame, rank: int) -> DataFrame:
     """For each cell, those of its parent's items that could be among the best of one of its queries."""
     norm, along, sine, cosine = F.col("norm"), F.col("along"), F.col("sine"), F.col("cosine")
     across = F.sqrt(F.greatest(norm * norm - along * along, F.lit(0.0)))
-    bounded = (
-        salted_join(cones, items.withColumn("norm", length("vector", rank)), ["parent"], "n_items", "item")
-        .withColumn("along", dot("vector", "axis", rank))
-        .withColumn("at_most", F.when(along >= norm * cosine, norm).otherwise(along * cosine + across * sine))
-        .withColumn("at_least", F.when(along <= -norm * cosine, -norm).otherwise(along * cosine - across * sine))
-    )
+
+    def bounded(cells: DataFrame) -> DataFrame:
+        return (
+            salted_join(cells, items.withColumn("norm", length("vector", rank)), ["parent"], "n_items", "item")
+            .withColumn("along", dot("vector", "axis", rank))
+            .withColumn("at_most", F.when(along >= norm * cosine, norm).otherwise(along * cosine + across * sine))
+            .withColumn("at_least", F.when(along <= -norm * cosine, -norm).otherwise(along * cosine - across * sine))
+        )
+
     # The best of each hash group are distinct items, so their depth-th best is a safe cut-off. Unlike the true
     # depth-th best it can be aggregated before the shuffle.
     cut_offs = (
-        bounded.where(F.col("depth") <= DEEPEST_PRUNING)
+        bounded(cones.where(F.col("depth") <= DEEPEST_PRUNING))
         .groupBy("cell", "depth", F.pmod(F.hash("item"), F.col("depth") * 4))
         .agg(F.max("at_least").alias("cut_off"))
         .withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("cut_off"))))
@@ -113,7 +116,8 @@ def _prune(cones: DataFrame, items: DataFrame, rank: int) -> DataFrame:
         .select("cell", "cut_off")
     )
     may_matter = F.col("cut_off").isNull() | (F.col("at_most") + SLACK * norm >= F.col("cut_off"))
-    survivors = bounded.join(materialize(cut_offs), "cell", "left").where(may_matter)
+    # The cut-offs join the cells before these meet the items, so an item that is dropped has never been shuffled.
+    survivors = bounded(cones.join(materialize(cut_offs), "cell", "left")).where(may_matter)
     return survivors.select("cell", "n_queries", "depth", "item", "vector")
 
 

@@ -29,3 +29,17 @@ def test_blocks_without_ratings_change_no_vector(spark, monkeypatch):
     for kind, vectors in expected.items():
         assert found[kind].keys() == vectors.keys()
         assert all(np.allclose(found[kind][name], vector, rtol=0, atol=1e-9) for name, vector in vectors.items())
+
+
+def test_a_block_holds_a_rating_in_less_than_eight_bytes(spark):
+    rows = dense_ratings(per_user=100)
+    training_set = TrainingSet.encode(frame(spark, rows))
+    with rating_blocks.rating_blocks(training_set.ratings, training_set.largest_degree) as layout:
+        assert sum(len(array) for block in layout.blocks["user"].collect() for array in block[1:]) < 8 * len(rows)
+
+
+def test_stars_stay_exact_however_many_different_ones_there_are(spark):
+    rows = [(f"u{number}", "b", 1.0 + number / 257) for number in range(1000)]
+    found = vectors_of(fit_als(frame(spark, rows), AlsSettings(iterations=1)))
+    v = np.array(found["business"]["b"])
+    assert all(np.allclose(found["user"][user], stars * v / (v @ v + 0.1), rtol=1e-9) for user, _, stars in rows)

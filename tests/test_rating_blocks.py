@@ -43,3 +43,15 @@ def test_stars_stay_exact_however_many_different_ones_there_are(spark):
     found = vectors_of(fit_als(frame(spark, rows), AlsSettings(iterations=1)))
     v = np.array(found["business"]["b"])
     assert all(np.allclose(found["user"][user], stars * v / (v @ v + 0.1), rtol=1e-9) for user, _, stars in rows)
+
+
+def test_finishing_a_hot_id_shuffles_no_other_vector(spark, tmp_path, monkeypatch):
+    rows = [(f"u{number % 50}", f"b{number}", 2.0) for number in range(500)]
+    training_set = TrainingSet.encode(frame(spark, rows + [(f"u{number}", "hot", 4.0) for number in range(50)]))
+
+    def fit() -> int:
+        return shuffled(lambda: training_set.fit(AlsSettings(iterations=1)).factors, tmp_path)
+
+    without_hot_ids = fit()
+    monkeypatch.setattr(alternating, "LANE_ROWS", 20)
+    assert fit() < without_hot_ids + 100

@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.numeric import root_mean_square
 from starweave.functions.vectors import dot
+from starweave.models import alternating
 from starweave.models.als import VECTORS, TrainingSet, half_step
 from starweave.models.factors import AlsSettings
 from starweave.models.rating_blocks import rating_blocks
 from starweave.operators.encoding import encode_ids
 from starweave.operators.frames import fixed_rows, union_all
 from starweave.operators.matrix import other_kind
-from starweave.operators.ratings import BUSINESS, USER, average_repeats, union_splits, usable_rows
+from starweave.operators.ratings import BUSINESS, USER, average_by_business, union_splits, usable_rows
+from starweave.operators.skew import spread
 from starweave.sources.folders import Folder
 from starweave.workspace import materialize
 
+SPLITS = ("train", "test")
+
 
 def fit_resumably(training_set: TrainingSet, settings: AlsSettings, folder: str) -> list[DataFrame]:
     """The vectors after each iteration. Iterations already committed under ``folder`` are read, not redone.
 
-    They are filed under a fingerprint of the ratings and the settings, so a changed input starts afresh.
+    They are filed under a fingerprint of the ratings and the settings, so a changed input starts afresh. A user's
+    vector comes with the ``squares`` of ``half_step``.
     """
     spark = training_set.ratings.sparkSession
     checksum = training_set.ratings.agg(F.sum(F.xxhash64(USER, BUSINESS, "stars").cast("decimal(38, 0)"))).first()[0]
@@ -29,11 +33,12 @@ def fit_resumably(training_set: TrainingSet, settings: AlsSettings, folder: str)
     with rating_blocks(training_set.ratings, training_set.largest_degree) as layout:
         for number in range(1, settings.iterations + 1):
             for kind in (BUSINESS, USER):
-                step = Folder(spark, f"{folder}/{fit_name}/iteration-{number:04d}-{kind}")
+                step = Folder(spark, f"{folder}/{fit_name}/step-{number:04d}-{kind}")
                 if not step.is_committed():
-                    half_step(layout, kind, latest[other_kind(kind)], settings).write.parquet(step.path, "overwrite")
+                    vectors = half_step(layout, kind, latest[other_kind(kind)], settings)
+                    (vectors if kind == USER else vectors.drop("squares")).write.parquet(step.path, "overwrite")
                     step.commit()
-                latest[kind] = spark.read.schema(VECTORS).parquet(step.path)
+                latest[kind] = spark.read.schema(f"{VECTORS}, squares double").parquet(step.path)
             history.append(union_all(latest.values()))
     return history
 
@@ -45,40 +50,50 @@ def training_curve(train: DataFrame, test: DataFrame, folder: str, settings: Als
     """
     if settings.implicit:
         raise ValueError("the curve measures errors in stars, which an implicit fit does not predict")
-    training_set = TrainingSet.encode(average_repeats(train))
+    training_set = TrainingSet.encode(average_by_business(train))
     steps = fit_resumably(training_set, settings, folder)
     history = union_all(step.withColumn("round_no", F.lit(i)) for i, step in enumerate(steps, start=1))
-    weighted_lengths = F.sum(F.col("n_ratings") * dot("features", "features", settings.rank))
-    penalties = history.groupBy("round_no").agg((settings.penalty * weighted_lengths).alias("penalties"))
+    weighted_length = F.col("n_ratings") * dot("features", "features", settings.rank)
+    # The fit has summed the training errors where the ratings lie, except those of hot users.
+    is_summed = (F.col("kind") == USER) & (F.col("n_ratings") <= alternating.LANE_ROWS)
+    from_fit = history.select(
+        "round_no",
+        (settings.penalty * weighted_length).alias("penalties"),
+        F.when(is_summed, F.col("n_ratings")).alias("n_train"),
+        F.when(is_summed, F.col("squares")).alias("train_squares"),
+    )
+    terms = union_all([from_fit, _remaining_errors(training_set, history, test, settings.rank)])
+    sums = terms.groupBy("round_no").agg(*[F.sum(name).alias(name) for name in terms.columns[1:]])
+    errors = [f"sqrt({split}_squares / n_{split}) AS {split}_rmse" for split in SPLITS]
+    return (
+        fixed_rows(train.sparkSession, round_no=range(1, settings.iterations + 1))
+        .join(sums, "round_no", "left")
+        .selectExpr("round_no", "n_train", "n_test", "train_squares + penalties AS objective", *errors)
+        .fillna(0, ["n_train", "n_test", "objective"])
+    )
 
-    # Each id's vectors travel together, so the ratings are joined once and not once per iteration.
-    track = F.sort_array(F.collect_list(F.struct("round_no", "features")))["features"]
-    tracks = materialize(history.groupBy("kind", "idx").agg(track.alias("track")))
+
+def _remaining_errors(training_set: TrainingSet, history: DataFrame, test: DataFrame, rank: int) -> DataFrame:
+    """What each test row, and each rating of a hot user, adds to n_<split> and <split>_squares in every round."""
     encoded_test = encode_ids(usable_rows(test), training_set.dictionary)
     rows = union_splits(
-        training_set.ratings.select(USER, BUSINESS, "stars"),
+        training_set.ratings.where(F.col("user_degree") > alternating.LANE_ROWS).select(USER, BUSINESS, "stars"),
         encoded_test.selectExpr("user_idx AS user", "business_idx AS business", "stars"),
     )
-    for kind in (BUSINESS, USER):
-        rows = rows.join(
-            tracks.where(F.col("kind") == kind).selectExpr(f"idx AS {kind}", f"track AS {kind}_track"), kind
-        )
-    is_test, miss = F.col("split") == "test", F.col("miss")
-    errors = (
-        rows.select("split", "stars", "business_track", F.posexplode("user_track").alias("step", "p"))
-        .withColumn("miss", F.col("stars") - dot("p", "business_track[step]", settings.rank))
-        .groupBy((F.col("step") + 1).alias("round_no"))
-        .agg(
-            F.count_if(~is_test).alias("n_train"),
-            F.count_if(is_test).alias("n_test"),
-            F.sum(F.when(~is_test, miss * miss)).alias("squares"),
-            root_mean_square(F.when(~is_test, miss)).alias("train_rmse"),
-            root_mean_square(F.when(is_test, miss)).alias("test_rmse"),
-        )
-    )
-    return (
-        fixed_rows(train.sparkSession, round_no=range(1, settings.iterations + 1))
-        .join(errors.join(penalties, "round_no"), "round_no", "left")
-        .selectExpr("round_no", "n_train", "n_test", "squares + penalties AS objective", "train_rmse", "test_rmse")
-        .fillna(0, ["n_train", "n_test", "objective"])
+    users, businesses = (
+        history.where(F.col("kind") == kind).selectExpr(f"idx AS {kind}", "round_no", "features")
+        for kind in (USER, BUSINESS)
     )
+    # A user's vectors travel together, so the rows are joined once and not once per iteration.
+    track = F.sort_array(F.collect_list(F.struct("round_no", "features")))["features"]
+    tracks = spread(users, USER).groupBy(USER).agg(track.alias("track"))
+    if training_set.largest_degree[USER] > alternating.LANE_ROWS:
+        # Adaptive execution splits a hot key only in a join with a stored table.
+        tracks = materialize(tracks)
+    miss = F.col("stars") - dot("track[round_no - 1]", "features", rank)
+    terms = [
+        F.when(F.col("split") == split, term).alias(name)
+        for split in SPLITS
+        for name, term in ((f"n_{split}", F.lit(1)), (f"{split}_squares", miss * miss))
+    ]
+    return rows.join(tracks, USER).join(businesses, BUSINESS).select("round_no", *terms)

@@ -173,9 +173,9 @@ def start_vector(identifier: str, settings: AlsSettings) -> Column:
 
 
 def half_step(layout: RatingBlocks, kind: str, others: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best vectors of one kind given the ``others``; both are (kind, idx, n_ratings, features)."""
-    return _with_kind(layout.half_steps(others, [kind], settings), kind)
+    """The best ``VECTORS`` of one kind given the ``others``, with the ``squares`` of ``RatingBlocks.half_steps``."""
+    return _with_kind(layout.half_steps(others, [kind], settings), kind, "squares")
 
 
-def _with_kind(vectors: DataFrame, kind: str) -> DataFrame:
-    return vectors.select(F.lit(kind).alias("kind"), "idx", "n_ratings", "features")
+def _with_kind(vectors: DataFrame, kind: str, *keep: str) -> DataFrame:
+    return vectors.select(F.lit(kind).alias("kind"), "idx", "n_ratings", "features", *keep)

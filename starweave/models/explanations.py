@@ -2,7 +2,7 @@
 
 A user's vector solves A p = Vᵀr, where V holds the vectors of the businesses that they rated, r their stars, and
 A = VᵀV + penalty · n · I. The prediction qᵀp for a business with the vector q is therefore a sum with one term for each
-of the user's ratings: stars · (A⁻¹q)ᵀv. One small system is solved per request, and a term costs one dot product.
+of the user's ratings: stars · (A⁻¹q)ᵀv. A term costs one small system and a dot product.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starweave.functions.vectors import dot
 from starweave.models.alternating import normal_equations, with_solution
 from starweave.models.factors import FactorModel
-from starweave.operators.ratings import BUSINESS, PAIR, distinct_pairs, of_kind, usable_rows
-from starweave.operators.skew import tiled_join
+from starweave.operators import skew
+from starweave.operators.ratings import BUSINESS, PAIR, USER, distinct_pairs, of_kind, usable_rows
 from starweave.workspace import materialize
 
 
@@ -26,25 +26,42 @@ def explain_predictions(model: FactorModel, ratings: DataFrame, pairs: DataFrame
 
     Each usable rating of a trained business counts, repeats included. A pair gives no rows if its business is
     untrained or its user has no such rating. In an implicit model, a rating weighs 1 + ``stars``.
+
+    ``ratings`` may be the model's own ``TrainingSet.ratings``, which are far smaller than rows with ids.
     """
     rank, penalty, implicit = model.settings.rank, model.settings.penalty, model.settings.implicit
-    businesses = of_kind(model.factors, BUSINESS, features="features")
-    history = materialize(usable_rows(ratings).select(*PAIR, "stars").join(businesses, "business_id"))
-    systems = materialize(normal_equations(history, "user_id", rank, penalty, businesses if implicit else None))
+    businesses = of_kind(model.factors, BUSINESS, business="idx", features="features")
+    if "user_id" in ratings.columns:
+        rows = usable_rows(ratings).select(F.col("user_id").alias(USER), "business_id", "stars")
+        history = materialize(rows.join(businesses, "business_id"))
+        sizes = materialize(history.groupBy(USER).agg(F.count("*").alias("user_degree")))
+        history, users = history.join(sizes, USER), sizes.withColumn("user_id", F.col(USER))
+    else:
+        history = ratings.join(businesses, BUSINESS)
+        users = of_kind(model.factors, USER, user="idx", user_degree="n_ratings")
+    history = history.select(USER, "user_degree", F.col("business_id").alias("rated_id"), "stars", "features")
+
+    # A history that fits in one slice is summed where it meets its requests. Other systems are sent with them.
+    apart = history.where((F.col("user_degree") > skew.SLICE_ROWS) | F.lit(implicit))
+    systems = materialize(normal_equations(apart, USER, rank, penalty, businesses if implicit else None))
+    asked = distinct_pairs(pairs).join(of_kind(model.factors, BUSINESS, business_features="features"), "business_id")
+    requests = materialize(asked.join(users.join(systems.drop("n_ratings"), USER, "left"), "user_id"))
+    v = [F.col("features")[i] for i in range(rank)]
+    sums = {
+        "slice_matrix": [v[i] * v[j] + penalty * (i == j) for i in range(rank) for j in range(i, rank)],
+        "slice_right_side": [component * F.col("stars") for component in v],
+    }
+    terms = skew.tiled_join(requests, history, USER, "user_degree", member="rated_id", row="business_id", **sums)
+    terms = terms.withColumns({name: F.coalesce(name, f"slice_{name}") for name in ("matrix", "right_side")})
 
-    asked = distinct_pairs(pairs).join(businesses, "business_id").join(systems, "user_id")
-    # The right-hand side already sums over the history, so a request's terms never have to meet in one task.
-    requests = with_solution(asked, "features", rank, "weights").select(
+    strength = F.col("stars") + 1 if implicit else F.col("stars")
+    return with_solution(terms, "business_features", rank, "weights").select(
         *PAIR,
-        "n_ratings",
-        "weights",
+        "rated_id",
+        "stars",
+        (strength * dot("weights", "features", rank)).alias("contribution"),
+        # The right-hand side already sums over the history, so a request's terms never have to meet in one task.
         dot("weights", "right_side", rank).alias("prediction"),
-        F.col("features").alias("business_features"),
+        "business_features",
+        F.col("features").alias("rated_features"),
     )
-    rated = history.withColumnsRenamed({"business_id": "rated_id", "features": "rated_features"})
-    rated = rated.join(systems.select("user_id", "n_ratings"), "user_id")
-    terms = tiled_join(materialize(requests), rated, "user_id", "n_ratings", member="rated_id", row="business_id")
-
-    strength = F.col("stars") + 1 if implicit else F.col("stars")
-    contribution = (strength * dot("weights", "rated_features", rank)).alias("contribution")
-    return terms.select(*PAIR, "rated_id", "stars", contribution, "prediction", "business_features", "rated_features")

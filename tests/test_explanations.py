@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.models.als import fit_als
+from starweave.models.als import TrainingSet, fit_als
 from starweave.models.explanations import explain_predictions
 from starweave.models.factors import FACTORS, AlsSettings, FactorModel
 from starweave.operators import skew
@@ -82,3 +82,14 @@ def test_a_user_with_many_ratings_and_requests_is_shared_among_tasks(spark, monk
     per_task = [row["count"] for row in explained.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 1000 * 1000
     assert max(per_task) < sum(per_task) / 4
+
+
+def test_numbered_ratings_are_explained_whether_or_not_a_history_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SLICE_ROWS", 3)
+    rows = [(f"u{user}", f"b{business}", 1.0 + user * business % 5) for user in range(8) for business in range(user)]
+    ratings = frame(spark, rows)
+    training_set = TrainingSet.encode(ratings)
+    model = training_set.fit(AlsSettings(iterations=1))
+    terms = explain_predictions(model, training_set.ratings, ratings)
+    sums = terms.groupBy(*PAIR, "prediction").agg(F.sum("contribution"), F.count("*"))
+    assert_same_rows(sums, [(*row, row[-1], int(row[0][1:])) for row in rows_of(model.predict(ratings))])

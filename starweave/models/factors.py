@@ -145,8 +145,9 @@ class FactorModel:
         found = top_by_dot_product(queries, materialize(items), self.settings.rank).where("query != item")
         return (
             top_k(found, ["query"], [F.desc("score"), "item"], n)
-            .join(businesses.withColumnRenamed("idx", "query"), "query")
             .join(businesses.selectExpr("idx AS item", "business_id AS neighbor_id"), "item")
+            # A business's own id and vector join last, so they don't travel with each of its neighbours.
+            .join(businesses.withColumnRenamed("idx", "query"), "query")
             .selectExpr("business_id", "rank", "neighbor_id", "score AS similarity", "features")
         )
 

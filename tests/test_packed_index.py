@@ -1,6 +1,7 @@
 """What comparisons between packed vectors shuffle."""
 
 from starweave.models.item_based import ItemBasedModel
+from starweave.models.requests import as_asks, resolve
 from starweave.operators.holders import IndexLimits
 from starweave.operators.matrix import RatingMatrix
 from tests.datasets import dense_ratings
@@ -12,3 +13,12 @@ def test_a_vector_is_not_shuffled_once_for_each_of_its_entries(spark, tmp_path):
     model = ItemBasedModel(RatingMatrix.index(frame(spark, rows)), limits=IndexLimits(broadcast_entries=0))
     requests = frame(spark, [(f"u{number}", f"b{number}", 0.0) for number in range(200)])
     assert shuffled(lambda: model.predict(requests), tmp_path, "dataSize") < 300 * len(rows)
+
+
+def test_a_small_batch_lists_long_vectors_without_shuffling_the_short_ones(spark, tmp_path):
+    rows = dense_ratings(per_user=20) + [(f"u{number}", "hot", 4.0) for number in range(200)]
+    matrix = RatingMatrix.index(frame(spark, rows))
+    index = ItemBasedModel(matrix, limits=IndexLimits(broadcast_entries=0, short_vector=100)).index
+    asks = as_asks(resolve(matrix, frame(spark, [("u0", "b0", 0.0), ("u1", "hot", 0.0)])), "business")
+    assert index.listed_comparisons(asks).count() == 1 + 21
+    assert shuffled(lambda: index.listed_comparisons(asks), tmp_path) < len(rows) / 4

@@ -10,7 +10,7 @@ from starweave.functions.instants import HOUR, micros_between, utc_date
 from starweave.models.item_based import ItemBasedModel
 from starweave.operators.evaluation import error, score
 from starweave.operators.events import DELETE, RATE, rate_events, valid_events
-from starweave.operators.ratings import average_repeats
+from starweave.operators.ratings import PAIR, average_repeats
 from starweave.sources.versioned import VersionedTable
 from starweave.streaming.job import StreamJob
 from starweave.workspace import materialize
@@ -90,7 +90,7 @@ class DailyPredictionError(StreamJob):
         def add_batch(rates: DataFrame, version: int) -> None:
             square = error() * error()
             terms = score(rates, model.predict(rates)).select(
-                utc_date("event_time"),
+                "event_date",
                 F.lit(1),
                 F.col("is_fallback").cast("long"),
                 square,
@@ -101,7 +101,9 @@ class DailyPredictionError(StreamJob):
                 so_far.groupBy("event_date").agg(*[F.sum(name).alias(name) for name in self.SUMS]), version
             )
 
-        self._process(rate_events(events), add_batch)
+        # A stream's deduplication shuffles every column that it is given, and each batch is stored whole.
+        rated = rate_events(events.select("event_id", *PAIR, "event_kind", "stars", "event_time"))
+        self._process(rated.select(*PAIR, "stars", utc_date("event_time").alias("event_date")), add_batch)
         return self
 
     def result(self) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from starweave.models.item_based import ItemBasedModel
 from starweave.models.requests import as_asks, resolve
+from starweave.operators import holders
 from starweave.operators.holders import IndexLimits
 from starweave.operators.matrix import RatingMatrix
+from tests import brute_force
 from tests.datasets import dense_ratings
-from tests.support import frame, shuffled
+from tests.support import assert_same_rows, frame, shuffled
 
 
 def test_a_vector_is_not_shuffled_once_for_each_of_its_entries(spark, tmp_path):
@@ -22,3 +24,15 @@ def test_a_small_batch_lists_long_vectors_without_shuffling_the_short_ones(spark
     asks = as_asks(resolve(matrix, frame(spark, [("u0", "b0", 0.0), ("u1", "hot", 0.0)])), "business")
     assert index.listed_comparisons(asks).count() == 1 + 21
     assert shuffled(lambda: index.listed_comparisons(asks), tmp_path) < len(rows) / 4
+
+
+def test_a_batch_that_needs_more_tasks_shuffles_no_more_vectors(spark, tmp_path, monkeypatch):
+    rows, test = dense_ratings(60, 20, 8), [(f"u{number}", f"b{number % 20}", 3.0) for number in range(60)]
+    model = ItemBasedModel(RatingMatrix.index(frame(spark, rows)), limits=IndexLimits(broadcast_entries=0))
+    in_few_tasks = shuffled(lambda: model.predict(frame(spark, test)), tmp_path)
+    monkeypatch.setattr(holders, "BAND_ENTRIES", 300)
+    assert shuffled(lambda: model.predict(frame(spark, test)), tmp_path) <= in_few_tasks
+    monkeypatch.setattr(holders, "MOST_TURNS", 2)
+    pairs = [row[:2] for row in test]
+    expected = brute_force.predictions(brute_force.item_neighbors(rows, pairs, model.k, model.max_overlap), pairs)
+    assert_same_rows(model.predict(frame(spark, test)), expected)

@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from starweave.operators import ratings
+from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import average_by_business, average_repeats
+from starweave.plans.inputs import training_matrix
 from tests.datasets import dense_ratings
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, shuffled, write_data_folder
 
 
 def test_only_a_hot_business_is_split_among_tasks(spark, monkeypatch):
@@ -19,3 +21,17 @@ def test_only_a_hot_business_is_split_among_tasks(spark, monkeypatch):
     assert_same_rows(averaged, average_repeats(rows))
     tasks = averaged.select("business_id", F.spark_partition_id()).distinct().groupBy("business_id").count()
     assert rows_of(tasks.where("count > 1").select("business_id")) == [("hot",)]
+
+
+def test_averaged_ratings_are_shuffled_only_once_more_to_get_their_codes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ratings, "SPOT_ONE_IN", 2)
+    monkeypatch.setattr(ratings, "LANE_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = dense_ratings(300, 200, 40) + [(f"u{number % 300}", "hot", 1.0 + number % 7) for number in range(310)]
+    data = write_data_folder(tmp_path / "data", train_ratings=rows)
+    assert shuffled(lambda: training_matrix(session, data).entries, tmp_path) < 1.5 * len(rows)
+    assert_same_rows(*(
+        matrix.decode(matrix.decode(matrix.entries, "user", user="user_id"), "business", business="business_id")
+        for matrix in (training_matrix(session, data), RatingMatrix.build(frame(session, rows)))
+    ))
